@@ -1,8 +1,9 @@
 """Loadbay: checked, restartable loads of Parquet and CSV batches into tables, on Spark."""
 
 from loadbay.connection import Database
+from loadbay.jobs.chunked import ChunkedLoad
 from loadbay.jobs.csv_loads import load_csv_folder
-from loadbay.jobs.direct import ChunkedLoad, direct_load
+from loadbay.jobs.direct import direct_load
 from loadbay.jobs.load import LoadResult, ensure_target, load
 from loadbay.jobs.staged import staged_load
 from loadbay.products import PRODUCT_LAYOUT

@@ -88,11 +88,10 @@ def load_together(
     if not actions or "skip" in actions.values():
         return dict.fromkeys(loads, LoadResult(load_id, "skipped" if actions else "already_loaded"))
 
-    fitted = {
-        target: _fitted(rows, target) if actions.get(target) == "append" else rows
+    writes = (
+        partial(stage, rows, target, actions.get(target, "append"), load_id)
         for target, rows in loads.items()
-    }
-    writes = (partial(target.stage, rows, load_id) for target, rows in fitted.items())
+    )
     staged = dict(zip(loads, concurrently(next(iter(loads)).spark, *writes)))
     try:
         _require_rows(sum(part.n_rows for part in staged.values()), expected_rows, "were staged")
@@ -108,7 +107,7 @@ def load_together(
         if target in done:
             target.discard(part)
             continue
-        (target.append if actions[target] == "append" else target.replace)(part)
+        publish(part, target, actions[target])
         if expected_rows is not None:
             _require_rows(target.count_load(load_id), part.n_rows, f"reached {target.name}")
         results[target] = LoadResult(load_id, "written", part.n_rows, time.monotonic() - started)
@@ -117,11 +116,17 @@ def load_together(
     return results
 
 
-def _fitted(rows: DataFrame, target: Target) -> DataFrame:
+def stage(rows: DataFrame, target: Target, action: str, load_id: str) -> Staged:
     """An append must neither fill a missing column with nulls nor drop an extra one unnoticed."""
-    layout = target.layout()
-    refuse_differences(layout, rows.schema, "missing", "extra", "wrong_type")
-    return select_layout(rows, layout)
+    if action == "append":
+        layout = target.layout()
+        refuse_differences(layout, rows.schema, "missing", "extra", "wrong_type")
+        rows = select_layout(rows, layout)
+    return target.stage(rows, load_id)
+
+
+def publish(staged: Staged, target: Target, action: str) -> None:
+    (target.append if action == "append" else target.replace)(staged)
 
 
 def _require_rows(found: int, expected: int | None, where: str) -> None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
@@ -61,18 +62,18 @@ class SortedCopy:
         )
         return cls(spark, folder, stored.schema, sorted(files.collect(), key=lambda f: f.part))
 
-    @property
+    @cached_property
     def n_rows(self) -> int:
         return sum(file.n_rows for file in self.files)
 
     def rows(self) -> DataFrame:
         """All rows, with ``row_pos`` counting from 0 as the first column."""
-        return self._numbered([self.folder], self._starts())
+        return self._numbered([self.folder], self._starts)
 
     def slice(self, offset: int, limit: int) -> DataFrame:
         """``limit`` rows from position ``offset`` on. Only the files that hold them are read."""
         end = offset + limit
-        needed = [(f, at) for f, at in self._starts() if at < end and at + f.n_rows > offset]
+        needed = [(f, at) for f, at in self._starts if at < end and at + f.n_rows > offset]
         rows = self._numbered([f"{self.folder}/{file.name}" for file, _ in needed], needed)
         return rows.where(F.col("row_pos").between(offset, end - 1))
 
@@ -93,6 +94,7 @@ class SortedCopy:
             totals[f"{name}_so_far"] = F.sum(name).over(up_to_here) + carried
         return stored.withColumns(totals).drop(_PART, _ORDINAL)
 
+    @cached_property
     def _starts(self) -> list[tuple[Row, int]]:
         return list(zip(self.files, accumulate((f.n_rows for f in self.files), initial=0)))
 

@@ -30,23 +30,16 @@ def split_crowded_ranges(rows: DataFrame, time: str, n_ranges: int, max_rows: in
     if not n_rows:
         return small_frame(spark, [], RANGES_DDL)
     cap = size_for(n_rows, n_ranges, max_rows)
-    whole = F.expr(f"named_struct('start', {first}L, 'width', {last - first + 1}L)")
-    cells = _count_cells(points, whole, cap, max_depth=(last - first).bit_length())
+    width = last - first + 1
+    whole = {"start": F.expr(f"{first}L"), "width": F.expr(f"{width}L")}
+    cells, depth = _count_cells(points.withColumns(whole), cap, (width - 1).bit_length())
 
-    path = F.aggregate(
-        F.array_repeat(F.lit(0), F.col("depth")),
-        F.array(whole, whole).cast("array<struct<start:bigint,width:bigint>>"),
-        lambda so_far, _: F.array_append(so_far, _half_with(F.element_at(so_far, -1), "at")),
-    )
-    steps = F.arrays_zip(F.slice("path", 2, F.size("path")).alias("own"), F.col("path"))
+    siblings = Window.partitionBy("n_splits", "parent")
     ranges = (
-        cells.select("n_rows", path.alias("path"))
-        .select("n_rows", F.posexplode(steps).alias("n_splits", "step"))
-        .select("n_rows", "n_splits", "step.own", F.col("step.path").alias("parent"))
-        .where(F.col("own").isNotNull() & ((F.col("n_splits") == 0) | (F.col("parent.width") > 1)))
-        .groupBy("n_splits", "own.start", "own.width", F.col("parent.start").alias("parent"))
+        _enclosing_ranges(cells.withColumns(whole), depth)
+        .groupBy("n_splits", "parent", "start", "width")
         .agg(F.sum("n_rows").alias("n_rows"))
-        .withColumn("in_parent", F.sum("n_rows").over(Window.partitionBy("n_splits", "parent")))
+        .withColumn("in_parent", F.sum("n_rows").over(siblings))
     )
     was_reached = (F.col("n_splits") == 0) | (F.col("in_parent") > cap)
     is_final = (F.col("n_rows") <= cap) | (F.col("width") == 1)
@@ -58,42 +51,62 @@ def split_crowded_ranges(rows: DataFrame, time: str, n_ranges: int, max_rows: in
     )
 
 
-def _half_with(span: Column, at: str) -> Column:
-    """The half of a range that holds the point. A range of width 1 stays as it is."""
-    start, half = span["start"], F.shiftright(span["width"], 1)
-    lower = F.struct(start.alias("start"), half.alias("width"))
-    upper = F.struct((start + half).alias("start"), (span["width"] - half).alias("width"))
-    return F.when(F.col(at) < start + half, lower).otherwise(upper)
+def _halved(points: DataFrame, depth: int) -> DataFrame:
+    """Add ``start_<n>`` and ``width_<n>``, the range around each point after n halvings.
+
+    A range of width 1 stays as it is.
+    """
+    points = points.withColumnsRenamed({"start": "start_0", "width": "width_0"})
+    for n in range(depth):
+        start, width, half = f"start_{n}", f"width_{n}", f"shiftright(width_{n}, 1)"
+        points = points.selectExpr(
+            "*",
+            f"if(at < {start} + {half}, {start}, {start} + {half}) AS start_{n + 1}",
+            f"if(at < {start} + {half}, {half}, {width} - {half}) AS width_{n + 1}",
+        )
+    return points
 
 
-def _count_cells(points: DataFrame, whole: Column, cap: int, max_depth: int) -> DataFrame:
-    """Sum the points up into cells that no final range cuts through.
+def _count_cells(points: DataFrame, cap: int, full_depth: int) -> tuple[DataFrame, int]:
+    """Sum the points up into cells that no final range cuts through, and say how deep they go.
 
     Such a cell is either not crowded or has all its rows at one instant. It is described by one
     of its points (``at``), its ``n_rows``, and the ``depth`` down to which its rows stay together.
     """
     scratch = Scratch(points.sparkSession)
-    is_instant = F.col("at") == F.col("last")
-    is_crowded = (F.col("n_rows") > cap) & ~is_instant
-    points = points.select("at", whole.cast("struct<start:bigint,width:bigint>").alias("cell"))
-    narrowed = F.aggregate(
-        F.array_repeat(F.lit(0), _HALVINGS_PER_SCAN), "cell", lambda cell, _: _half_with(cell, "at")
-    )
-    settled = []
+    is_full = F.col("n_rows") > cap
+    is_crowded = is_full & (F.col("at") != F.col("last"))
+    settled, deepest = [], 0
     while True:
-        points = points.withColumn("cell", narrowed).withColumn("start", F.col("cell.start"))
-        counted = points.groupBy("start").agg(
-            F.min("at").alias("at"), F.max("at").alias("last"), F.count("*").alias("n_rows")
-        )
-        cells, n_crowded = scratch.keep_measured(counted, F.count_if(is_crowded))
+        start, width = (f"{name}_{_HALVINGS_PER_SCAN} AS {name}" for name in ("start", "width"))
+        points = _halved(points, _HALVINGS_PER_SCAN).selectExpr("at", start, width)
         reached = (len(settled) + 1) * _HALVINGS_PER_SCAN
-        depth = F.when(F.col("n_rows") > cap, max_depth).otherwise(reached).alias("depth")
-        settled.append(cells.where(~is_crowded).select("at", "n_rows", depth))
+        counted = (
+            points.groupBy("start")
+            .agg(F.min("at").alias("at"), F.max("at").alias("last"), F.count("*").alias("n_rows"))
+            .withColumn("depth", F.when(is_full & ~is_crowded, full_depth).otherwise(reached))
+        )
+        cells, n_crowded, depth = scratch.keep_measured(
+            counted, F.count_if(is_crowded), F.max("depth")
+        )
+        settled.append(cells.where(~is_crowded).select("at", "n_rows", "depth"))
+        deepest = max(deepest, depth)
         if not n_crowded:
-            return union_all(settled)
+            return union_all(settled), deepest
         points = join_lookup(points, cells.where(is_crowded).select("start"), ["start"], "inner")
 
 
+def _enclosing_ranges(cells: DataFrame, depth: int) -> DataFrame:
+    """One row for each cell and each range on the way down to it, with that range's ``parent``."""
+    levels = (
+        f"""named_struct('n_splits', {n}, 'start', start_{n}, 'width', width_{n},
+                         'parent', start_{max(n - 1, 0)}, 'parent_width', width_{max(n - 1, 0)})"""
+        for n in range(depth + 1)
+    )
+    ranges = _halved(cells, depth).selectExpr("n_rows", "depth", f"inline(array({','.join(levels)}))")
+    return ranges.where("n_splits = 0 OR (n_splits <= depth AND parent_width > 1)")
+
+
 def find_gaps(rows: DataFrame, time: Column, longer_than_seconds: int) -> DataFrame:
     """``gap_start``, ``gap_end`` and ``gap_seconds`` between neighbouring times that lie far apart.
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loadbay.frames import literal
 from loadbay.functions.csv_text import DOUBLED_QUOTES, Quoting, without_byte_order_mark
 from loadbay.operators.distribute import spread_for_write
 from loadbay.operators.joins import join_lookup
@@ -52,9 +53,10 @@ class CsvRecords:
         def scan(file_format: str, size_fits: Column) -> DataFrame:
             reader = spark.read.format(file_format).option("lineSep", "\n")
             rows = scan_top_level(spark, reader, folder, f"*{CSV_SUFFIX}").where(size_fits)
-            if only is not None:
-                rows = rows.where(file_name().isin(only))
-            return rows.withColumn("file_path", file_name())
+            rows = rows.withColumn("file_path", file_name())
+            if only is None:
+                return rows
+            return rows.where(f"file_path IN ({', '.join(map(literal, only)) or 'NULL'})")
 
         is_small = F.col("_metadata.file_size") <= whole_file_bytes
         listed = scan("binaryFile", F.lit(True))

@@ -35,5 +35,8 @@ def scan_top_level(
     and ignoring the files beside it; files in subfolders are then pruned without being opened.
     """
     rows = reader.options(pathGlobFilter=pattern, recursiveFileLookup=True).load(folder)
-    parent = F.regexp_extract("_metadata.file_path", r"\A[^/]*(?://[^/]*)?(.*)/[^/]*\z", 1)
-    return rows.where(parent == urlsplit(storage.uri(spark, folder)).path.rstrip("/"))
+    depth = urlsplit(storage.uri(spark, folder)).path.rstrip("/").count("/") + 1
+    scheme_and_host = r"[^/]*+(?://[^/]*+)?+"
+    return rows.where(
+        F.col("_metadata.file_path").rlike(rf"\A{scheme_and_host}(?:/[^/]++){{{depth}}}\z")
+    )

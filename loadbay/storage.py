@@ -103,11 +103,12 @@ class Scratch:
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def keep_measured(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-        """Like ``keep``, and take one aggregate of the rows in the same pass."""
+    def keep_measured(self, rows: DataFrame, *measures: Column) -> tuple:
+        """Like ``keep``, followed by some aggregates of the rows that are taken in the same pass."""
         observation = Observation()
-        kept = self.keep(rows.observe(observation, measure.alias("value")))
-        return kept, observation.get["value"]
+        named = (measure.alias(f"measure_{index}") for index, measure in enumerate(measures))
+        kept = self.keep(rows.observe(observation, *named))
+        return kept, *observation.get.values()
 
     def remove(self) -> None:
         files, location = _locate(self.spark, self.folder)

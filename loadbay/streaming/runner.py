@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 # Bounds the work of one batch, and with it what any one key can bring to a task.
 BYTES_PER_BATCH = 64 * 1024**3
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -59,14 +60,14 @@ class Runner:
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = rows.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(write)
-        with _state_defaults(rows.sparkSession):
+        with _stream_defaults(rows.sparkSession):
             query = writer.start(checkpointLocation=self.checkpoint)
         stream_id.set_result(str(query.id))
         return query
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Settings for the stream being started, unless the session has its own.
 
     No stream here has a watermark, because a row counts however late it is and one clock reset
@@ -75,6 +76,8 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
     defaults = {
         f"{_STATE_STORE}.providerClass": _ROCKSDB,
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+        # Otherwise Spark spends one task on looking up each single file of a batch.
+        _LISTING_TASKS: str(spark.sparkContext.defaultParallelism),
     }
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:

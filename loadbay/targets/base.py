@@ -95,6 +95,9 @@ class Target(ABC):
     spark: SparkSession
     name: TableName
 
+    # How many small loads may be staged side by side.
+    parallel_stages = 1
+
     @abstractmethod
     def exists(self) -> bool: ...
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from loadbay import storage
 from loadbay.errors import SetupError
-from loadbay.frames import column, quoted, small_frame
+from loadbay.frames import MAX_CONCURRENT_JOBS, column, literal, quoted, small_frame
 from loadbay.targets.base import JOURNAL_DDL, Entry, Staged, TableName, Target, checked_load_id
 
 # Partition columns that tell one write, and one load, from another. Readers never see them.
@@ -27,10 +27,6 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PARTITIONS_PER_STEP = 100
 
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def _values(partition: str) -> dict[str, str | None]:
     """The columns and values named by a partition's relative path."""
     pairs = (piece.split("=", 1) for piece in partition.split("/"))
@@ -39,7 +35,7 @@ def _values(partition: str) -> dict[str, str | None]:
 
 def _partition_clause(partition: str) -> str:
     values = (
-        f"{quoted(name)} = {'null' if value is None else _literal(value)}"
+        f"{quoted(name)} = {'null' if value is None else literal(value)}"
         for name, value in _values(partition).items()
     )
     return f"PARTITION ({', '.join(values)})"
@@ -57,6 +53,8 @@ class CatalogTable(Target):
     A namespace that does not exist yet is created in ``warehouse``, or else in Spark's own.
     """
 
+    parallel_stages = MAX_CONCURRENT_JOBS
+
     def __init__(
         self,
         spark: SparkSession,
@@ -77,7 +75,7 @@ class CatalogTable(Target):
         namespace = self.name.namespace
         if not self.spark.catalog.databaseExists(namespace):
             place = f"{self._warehouse}/{namespace}.db"
-            location = f"LOCATION {_literal(place)}" if self._warehouse else ""
+            location = f"LOCATION {literal(place)}" if self._warehouse else ""
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(namespace)} {location}")
         return f"{self.spark.catalog.getDatabase(namespace).locationUri}/{self.name.table}"
 
@@ -225,14 +223,17 @@ class CatalogTable(Target):
         self._drop_store(generation + 1)
         self.spark.sql(
             f"CREATE TABLE {store} ({layout.toDDL()}, {_WRITE} string, {_LOAD} string) "
-            f"USING parquet PARTITIONED BY ({', '.join(keys)}) LOCATION {_literal(self.folder)}"
+            f"USING parquet PARTITIONED BY ({', '.join(keys)}) LOCATION {literal(self.folder)}"
         )
         self._add_partitions(generation + 1, partitions)
+        # The filter removes nothing. Without one on a partition column, Spark would not look at
+        # the files' sizes and would plan every join as if the table were huge.
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self._view} TBLPROPERTIES ("
             f"'loadbay.generation' = '{generation + 1}', "
-            f"'loadbay.day_column' = {_literal(self.day_column or '')}) "
-            f"AS SELECT {', '.join(map(quoted, layout.names))} FROM {store}"
+            f"'loadbay.day_column' = {literal(self.day_column or '')}) "
+            f"AS SELECT {', '.join(map(quoted, layout.names))} FROM {store} "
+            f"WHERE {_LOAD} IS NOT NULL"
         )
         # The generation just replaced stays registered for queries that are already under way.
         self._drop_store(generation - 1)

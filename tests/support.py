@@ -6,9 +6,14 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from loadbay.frames import small_frame
+from loadbay.plans.tables import LAYOUTS
+from loadbay.targets import Target
+
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB, with every table of the folder as a view."""
@@ -47,3 +52,28 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     layout = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
     assert result.schema.simpleString() == layout.simpleString()
     assert_same_rows(result, expected)
+
+
+def numbers(spark: SparkSession, *bounds: int) -> DataFrame:
+    """Rows of ``id`` and ``label`` for a range of ids."""
+    return spark.range(*bounds, numPartitions=2).selectExpr("id", "concat('row ', id) AS label")
+
+
+def ids(rows: DataFrame) -> list[int]:
+    return sorted(row.id for row in rows.collect())
+
+
+def products(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    return table_of(spark, "product_master", rows)
+
+
+def table_of(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
+    return small_frame(spark, rows, LAYOUTS[name])
+
+
+def actions(target: Target) -> list[str]:
+    return [entry.action for entry in target.journal().orderBy("recorded_at").collect()]
+
+
+def rows_per_task(rows: DataFrame) -> list[int]:
+    return [n for _, n in rows.groupBy(F.spark_partition_id()).count().collect()]
