@@ -124,6 +124,7 @@ def _place_lines(text_scan: DataFrame, quoting: Quoting) -> DataFrame:
     lines = Scratch(text_scan.sparkSession).keep(
         text_scan.select(
             "file_path",
+            "_metadata.file_size",
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("read_order"),
             F.col("value").alias("line"),
@@ -138,9 +139,16 @@ def _place_lines(text_scan: DataFrame, quoting: Quoting) -> DataFrame:
     earlier = in_file.orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     n_even = F.col("n_even")
     n_starts = F.when(F.col("entered") == 0, n_even).otherwise(F.col("line_no") - n_even)
+    # Lines and their ends make up the whole file, but for the three bytes of a byte-order mark.
+    lacks_line_end = (F.col("file_size") - F.sum("n_bytes").over(in_file)) % 3 != 0
+    is_last = F.col("split") == F.max("split").over(in_file)
     splits = (
-        lines.groupBy("file_path", "split")
-        .agg(F.sum("flips").alias("flips"), *(F.max(n).alias(n) for n in ("line_no", "n_even")))
+        lines.groupBy("file_path", "file_size", "split")
+        .agg(
+            F.sum("flips").alias("flips"),
+            F.sum(F.octet_length("line") + 1).alias("n_bytes"),
+            *(F.max(name).alias(name) for name in ("line_no", "n_even")),
+        )
         .withColumn("entered", F.coalesce(F.sum("flips").over(earlier), F.lit(0)) % 2)
         .select(
             "file_path",
@@ -148,12 +156,14 @@ def _place_lines(text_scan: DataFrame, quoting: Quoting) -> DataFrame:
             "entered",
             F.coalesce(F.sum(n_starts).over(earlier), F.lit(0)).alias("records_before"),
             (F.sum("flips").over(in_file) % 2 == 1).alias("left_open"),
+            F.when(is_last & lacks_line_end, F.col("line_no")).alias("unended_line"),
         )
     )
 
     line, state = F.col("line"), F.col("entered") + F.col("parity")
     ends_inside = (state + F.col("flips")) % 2 == 1
-    without_return = F.when(~ends_inside & line.endswith("\r"), F.left(line, F.length(line) - 1))
+    ends_in_crlf = line.endswith("\r") & ~F.col("line_no").eqNullSafe(F.col("unended_line"))
+    without_return = F.when(~ends_inside & ends_in_crlf, F.left(line, F.length(line) - 1))
     return join_lookup(lines, splits, ["file_path", "split"]).withColumns(
         {
             "record_no": F.col("records_before") + n_starts - 1,
