@@ -1,12 +1,9 @@
 """The command line: one command per job, for cron or any scheduler to call."""
 
 import argparse
-import importlib
-import inspect
 import json
 import logging
 import os
-import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, is_dataclass
@@ -15,7 +12,6 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from loadbay import plans
 from loadbay.connection import PASSWORD_VARIABLE, Database
 from loadbay.errors import CheckFailedError, LoadError, SetupError
 from loadbay.functions.csv_text import BACKSLASH_QUOTES, DOUBLED_QUOTES
@@ -29,6 +25,7 @@ from loadbay.jobs.upkeep import take_back_load
 from loadbay.operators.csv_checks import Header
 from loadbay.operators.layouts import select_layout
 from loadbay.operators.reconcile import count_differences
+from loadbay.plans import all_plans
 from loadbay.products import PRODUCT_LAYOUT, PRODUCT_TABLE, RUN_HOUR
 from loadbay.sources.parquet import list_landing_folder, scan_landing_folder, scan_parquet
 from loadbay.storage import new_id
@@ -138,7 +135,7 @@ def new_files(spark: SparkSession, args: Arguments) -> object:
 def stream(spark: SparkSession, args: Arguments) -> object:
     """Append Parquet files as they land in a folder, each exactly once."""
     rows = watch_parquet(spark, args.folder, _layout(args))
-    ingest_rows(rows, _target(spark, args), Runner(args.checkpoint, args.every)).awaitTermination()
+    ingest_rows(rows, _target(spark, args), Runner(args.checkpoint, args.every))
     return {"outcome": "caught_up"}
 
 
@@ -167,22 +164,9 @@ def take_back(spark: SparkSession, args: Arguments) -> object:
     return {"rows_removed": take_back_load(CatalogTable(spark, args.table), args.load)}
 
 
-def _plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    modules = (
-        importlib.import_module(module.name)
-        for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
-    )
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if name[0] != "_" and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
-    }
-
-
 def plan(spark: SparkSession, args: Arguments) -> object:
     """Run a ready-made report or rehearsal over a folder of the plant's tables."""
-    result = _plans()[args.name](spark, args.data_dir)
+    result = all_plans()[args.name](spark, args.data_dir)
     if args.output:
         result.write.parquet(args.output)
         return {"folder": args.output}
@@ -241,7 +225,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("--table", default=PRODUCT_TABLE)
 
     add = command(plan)
-    add("name", choices=sorted(_plans()), metavar="NAME")
+    add("name", choices=sorted(all_plans()), metavar="NAME")
     add("data_dir")
     add("--output", metavar="FOLDER", help="write the whole result instead of showing its start")
     return parser

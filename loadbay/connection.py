@@ -63,8 +63,12 @@ class Database:
 
     @classmethod
     def embedded(cls, folder: str, **settings: Any) -> Database:
-        """The Derby engine that ships with Spark. Only a single-process session can use it."""
-        return cls(f"jdbc:derby:{folder};create=true", **{"batch_size": 1000, **settings})
+        """The Derby engine that ships with Spark. Only a single-process session can use it.
+
+        Its writers to one table take turns, so more than two only get in each other's way.
+        """
+        defaults = {"max_connections": 2, "batch_size": 1000}
+        return cls(f"jdbc:derby:{folder};create=true", **(defaults | settings))
 
     @property
     def kind(self) -> str:
@@ -81,6 +85,8 @@ class Database:
             "batchsize": str(self.batch_size),
             "fetchsize": str(self.batch_size),
             "preferTimestampNTZ": "true",
+            # Derby cannot compare the CLOB columns in which Spark stores text there.
+            "pushDownPredicate": "false" if self.kind == "derby" else "true",
             **self.credentials(),
         }
 

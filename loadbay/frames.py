@@ -49,19 +49,6 @@ def constant_rows(rows: Iterable[Sequence], ddl: str) -> Column:
     return F.from_json(F.lit(json.dumps(records)), ArrayType(schema))
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, as shown by ``explain("cost")``. Runs no job."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def bytes_setting(spark: SparkSession, key: str) -> int:
-    """The value of a size setting such as ``10m`` or ``134217728b``, in bytes."""
-    text = spark.conf.get(key).strip().lower().removesuffix("b")
-    if text[-1].isdigit():
-        return int(text)
-    return int(text[:-1]) * 1024 ** ("kmgtp".index(text[-1]) + 1)
-
-
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
     if len(actions) == 1:

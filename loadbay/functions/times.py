@@ -4,6 +4,9 @@
 shift times on nights when clocks change. Nothing here does.
 """
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,7 +23,7 @@ def _epoch() -> Column:
 
 
 def micros_between(start: Column, end: Column) -> Column:
-    return ((end - start).cast("decimal(18,6)") * MICROS_PER_SECOND).cast("bigint")
+    return F.call_function("div", end - start, F.expr("INTERVAL 1 MICROSECOND"))
 
 
 def seconds_between(start: Column, end: Column) -> Column:
@@ -59,6 +62,12 @@ def hour_start(time: Column) -> Column:
     return at_hour(time.cast("date"), F.hour(time))
 
 
+def is_among_days(day: Column, days: Collection[date | None]) -> Column:
+    """None stands for the null day. Spark prunes partitions by this condition."""
+    listed = day.isin([F.expr(f"DATE '{value}'") for value in days if value is not None])
+    return listed | day.isNull() if None in days else listed
+
+
 def next_run_day(time: Column, run_hour: int) -> Column:
     """The day of the first daily run strictly after ``time``."""
     return F.date_add((time - hours(run_hour)).cast("date"), 1)
@@ -77,7 +86,7 @@ def parse_sender_time(text: Column) -> Column:
 
 def batch_time(file_path: Column) -> Column:
     """The time spelled by a name of the form ``YYYY-MM-DD HH-MM-SS.parquet``; else null."""
-    clock = F.translate(F.substring(file_path, 12, 8), "-", ":")
+    clock = F.replace(F.substring(file_path, 12, 8), F.lit("-"), F.lit(":"))
     spelled = F.concat(F.substring(file_path, 1, 11), clock)
     is_batch_name = file_path.rlike(rf"\A{_DATE} \d\d-\d\d-\d\d\.parquet\z")
     return F.when(is_batch_name, spelled.try_cast("timestamp_ntz"))

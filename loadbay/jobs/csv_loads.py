@@ -11,7 +11,7 @@ from loadbay import storage
 from loadbay.errors import BadFilesError
 from loadbay.functions.csv_text import DOUBLED_QUOTES, Quoting
 from loadbay.jobs.load import ensure_target, load, load_together
-from loadbay.jobs.receipts import append_with_receipts, settle
+from loadbay.jobs.receipts import load_with_receipts, settle
 from loadbay.operators.csv_checks import Header, check_csv
 from loadbay.sources.csv_records import CsvRecords
 from loadbay.targets import Entry, Target
@@ -51,8 +51,8 @@ def load_csv_files(
     load_id = load_id or storage.new_id()
     with storage.Scratch(target.spark) as scratch:
         checked = check_csv(source, layout, scratch, header)
-        n_files, n_bad = checked.files.select(F.count("*"), F.count("reason")).first()
-        report = _stamped(checked.rejects(), load_id)
+        n_files, n_bad = checked.n_files, checked.n_bad_files
+        report = _stamped(checked.rejects, load_id)
         if n_bad:
             log.warning("%d of %d files are bad; %s lists them", n_bad, n_files, rejects.name)
         if n_bad and strict:
@@ -139,7 +139,9 @@ def load_unlogged_csv_files(
         if not commits and not file_log.exists():
             commits = [0]
         outcome = F.when(F.col("reason").isNull(), "loaded").otherwise("rejected")
+        outcomes = checked.files.withColumn("outcome", outcome)
+        sound = checked.rows_of_sound_files(keep_file_path=True)
         for number in sorted(commits):
-            group = checked.where_file(commit_no == number)
-            rows = group.rows_of_sound_files(keep_file_path)
-            append_with_receipts(rows, target, group.files.withColumn("outcome", outcome), file_log)
+            rows = sound.where(commit_no == number)
+            rows = rows if keep_file_path else rows.drop("file_path")
+            load_with_receipts(rows, target, outcomes.where(commit_no == number), file_log)

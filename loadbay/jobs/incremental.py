@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from loadbay.functions.times import at_hour, next_run_day, utc_now
 from loadbay.jobs.load import LoadResult, load
-from loadbay.jobs.receipts import append_with_receipts, settle
+from loadbay.jobs.receipts import load_with_receipts, settle
 from loadbay.operators.joins import join_lookup
 from loadbay.operators.layouts import select_layout
 from loadbay.products import RUN_HOUR
@@ -51,7 +51,7 @@ def load_unrecorded_deliveries(
             *DELIVERY_IDENTITY,
             utc_now().alias("loaded_at"),
         )
-        return append_with_receipts(new_rows, target, entries, manifest)
+        return load_with_receipts(new_rows, target, entries, manifest)
 
 
 def run_daily_loads(
@@ -94,7 +94,7 @@ def run_daily_loads(
             .groupBy(F.lit(str(target.name)).alias("target_name"), "run_at")
             .agg(F.count("file").alias("n_files"), F.count("row").alias("n_rows"))
         )
-        return append_with_receipts(select_layout(new_rows, layout), target, counted, run_log)
+        return load_with_receipts(select_layout(new_rows, layout), target, counted, run_log)
 
 
 def daily_run_report(run_log: DataFrame) -> DataFrame:
@@ -111,7 +111,7 @@ def load_with_file_audit(
     *,
     load_id: str | None = None,
 ) -> LoadResult:
-    """Append product rows with their ``file_id``, and one audit row per file as found in the target.
+    """Append product rows with their ``file_id``, and audit each file as found in the target.
 
     The ``outcome`` is loaded, empty, or unlisted for a file that ``deliveries`` lacks.
     """

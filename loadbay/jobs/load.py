@@ -1,8 +1,11 @@
 """The step that every job ends in: stage rows, check them, publish them, record it."""
 
+from __future__ import annotations
+
 import logging
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from typing import TypeVar
@@ -48,6 +51,55 @@ def decide(target: Target, mode: str) -> str:
     return "append" if mode == "append" else "skip"
 
 
+@dataclass(frozen=True)
+class Pending:
+    """A load that is staged and waits to be published by its ``action``, append or replace."""
+
+    target: Target
+    action: str
+    staged: Staged
+    began: float
+
+    @classmethod
+    def stage(cls, rows: DataFrame, target: Target, action: str, load_id: str) -> Pending:
+        began = time.monotonic()
+        if action == "append":
+            # Unchecked, a missing column would be filled with nulls and an extra one dropped.
+            layout = target.layout()
+            refuse_differences(layout, rows.schema, "missing", "extra", "wrong_type")
+            rows = select_layout(rows, layout)
+        return cls(target, action, target.stage(rows, load_id), began)
+
+    def publish(self, *, recount: bool = False) -> LoadResult:
+        """Show the rows to readers and record that; ``recount`` checks the target's growth."""
+        target, load_id, n_rows = self.target, self.staged.load_id, self.staged.n_rows
+        (target.append if self.action == "append" else target.replace)(self.staged)
+        if recount:
+            require_rows(target.count_load(load_id), n_rows, f"reached {target.name}")
+        result = LoadResult(load_id, "written", n_rows, time.monotonic() - self.began)
+        target.record(Entry(load_id, self.action, n_rows, result.seconds))
+        log.info("load %s wrote %d rows to %s", load_id, n_rows, target.name)
+        return result
+
+    def discard(self) -> None:
+        self.target.discard(self.staged)
+
+
+@contextmanager
+def discarded_on_error(*loads: Pending) -> Iterator[None]:
+    try:
+        yield
+    except Exception:
+        for pending in loads:
+            pending.discard()
+        raise
+
+
+def require_rows(found: int, expected: int | None, where: str = "were staged") -> None:
+    if expected is not None and found != expected:
+        raise CheckFailedError(f"{found} rows {where}, but {expected} were expected")
+
+
 def load(
     rows: DataFrame,
     target: Target,
@@ -81,7 +133,6 @@ def load_together(
     All are staged and checked before the first is published. After a stop between two
     publications, repeating the ``load_id`` publishes just the rest.
     """
-    started = time.monotonic()
     done = {target for target in loads if load_id and target.has_load(load_id)}
     load_id = load_id or new_id()
     actions = {target: decide(target, mode) for target in loads if target not in done}
@@ -89,51 +140,24 @@ def load_together(
         return dict.fromkeys(loads, LoadResult(load_id, "skipped" if actions else "already_loaded"))
 
     writes = (
-        partial(stage, rows, target, actions.get(target, "append"), load_id)
+        partial(Pending.stage, rows, target, actions.get(target, "append"), load_id)
         for target, rows in loads.items()
     )
-    staged = dict(zip(loads, concurrently(next(iter(loads)).spark, *writes)))
-    try:
-        _require_rows(sum(part.n_rows for part in staged.values()), expected_rows, "were staged")
+    parts = dict(zip(loads, concurrently(next(iter(loads)).spark, *writes)))
+    with discarded_on_error(*parts.values()):
+        require_rows(sum(part.staged.n_rows for part in parts.values()), expected_rows)
         for target, check in (checks or {}).items():
-            check(target.read_staged(staged[target]))
-    except Exception:
-        for target, part in staged.items():
-            target.discard(part)
-        raise
+            check(target.read_staged(parts[target].staged))
 
     results = dict.fromkeys(loads, LoadResult(load_id, "already_loaded"))
-    for target, part in staged.items():
+    for target, part in parts.items():
         if target in done:
-            target.discard(part)
-            continue
-        publish(part, target, actions[target])
-        if expected_rows is not None:
-            _require_rows(target.count_load(load_id), part.n_rows, f"reached {target.name}")
-        results[target] = LoadResult(load_id, "written", part.n_rows, time.monotonic() - started)
-        target.record(Entry(load_id, actions[target], part.n_rows, results[target].seconds))
-        log.info("load %s wrote %d rows to %s", load_id, part.n_rows, target.name)
+            part.discard()
+        else:
+            results[target] = part.publish(recount=expected_rows is not None)
     return results
 
 
-def stage(rows: DataFrame, target: Target, action: str, load_id: str) -> Staged:
-    """An append must neither fill a missing column with nulls nor drop an extra one unnoticed."""
-    if action == "append":
-        layout = target.layout()
-        refuse_differences(layout, rows.schema, "missing", "extra", "wrong_type")
-        rows = select_layout(rows, layout)
-    return target.stage(rows, load_id)
-
-
-def publish(staged: Staged, target: Target, action: str) -> None:
-    (target.append if action == "append" else target.replace)(staged)
-
-
-def _require_rows(found: int, expected: int | None, where: str) -> None:
-    if expected is not None and found != expected:
-        raise CheckFailedError(f"{found} rows {where}, but {expected} were expected")
-
-
 def ensure_target(target: Target, layout: StructType) -> bool:
     """Create the namespace and an empty table unless they exist. True if the table is new.
 
@@ -156,6 +180,6 @@ def with_retries(
         except RefusedError:
             raise
         except Exception as error:
-            log.warning("attempt %d failed, trying again in %g s: %s", attempt, delay_seconds, error)
+            log.warning("attempt %d failed, next in %g s: %s", attempt, delay_seconds, error)
             time.sleep(delay_seconds)
     return action()

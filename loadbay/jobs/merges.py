@@ -1,13 +1,11 @@
 """Loads that take the target's present rows into account."""
 
-import time
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.errors import SetupError
+from loadbay.jobs.days import Rewrite
 from loadbay.jobs.load import LoadResult, load
 from loadbay.operators.distribute import repeat_rows
 from loadbay.operators.joins import join_lookup
@@ -15,15 +13,10 @@ from loadbay.operators.layouts import select_layout
 from loadbay.operators.reconcile import count_copies
 from loadbay.products import PRODUCT_COLUMNS, with_create_date
 from loadbay.reports.deliveries import newest_per_path
-from loadbay.storage import Scratch, new_id
-from loadbay.targets import CatalogTable, Entry, Target
+from loadbay.storage import Scratch
+from loadbay.targets import Target
 
-PRODUCT_KEY = ["sensor_serial", "create_at"]
-
-
-def days_of(rows: DataFrame, day_column: str) -> list[date | None]:
-    """The distinct days of some rows. The calendar bounds their number."""
-    return [day for (day,) in rows.select(day_column).distinct().collect()]
+PRODUCT_KEY = ["create_at", "sensor_serial"]
 
 
 def append_missing_rows(source: DataFrame, target: Target) -> LoadResult:
@@ -36,29 +29,6 @@ def append_missing_rows(source: DataFrame, target: Target) -> LoadResult:
     return load(repeat_rows(lacking, "_wanted"), target, "append")
 
 
-def overwrite_days(
-    rows: DataFrame,
-    table: CatalogTable,
-    *,
-    also: Sequence[date | None] = (),
-    load_id: str | None = None,
-) -> LoadResult:
-    """Replace every day that has ``rows``, and empty those in ``also``, in one step.
-
-    The table's other days are neither read nor written.
-    """
-    if not table.day_column:
-        raise SetupError(f"{table.name} is not stored by day")
-    if not table.exists():
-        return load(rows, table, load_id=load_id)
-    began = time.monotonic()
-    staged = table.stage(select_layout(rows, table.layout()), load_id or new_id())
-    table.replace_days(staged, also)
-    result = LoadResult(staged.load_id, "written", staged.n_rows, time.monotonic() - began)
-    table.record(Entry(result.load_id, "replace_days", result.rows_written, result.seconds))
-    return result
-
-
 def replace_by_key(
     table: Target,
     outdated: DataFrame,
@@ -74,14 +44,9 @@ def replace_by_key(
     """
     if not table.exists():
         return load(added, table, load_id=load_id)
-    day_column = table.day_column if isinstance(table, CatalogTable) else None
-    if day_column:
-        days = days_of(outdated.select(day_column).union(added.select(day_column)), day_column)
-    held = table.read_days(days) if day_column else table.read()
-    merged = join_lookup(held, outdated.select(*keys), keys, "left_anti").unionByName(added)
-    if day_column:
-        return overwrite_days(merged, table, also=days, load_id=load_id)
-    return load(merged, table, "overwrite", load_id=load_id)
+    part = Rewrite.around(table, outdated, added)
+    staying = join_lookup(part.rows(), outdated.select(*keys), keys, "left_anti")
+    return part.replace(staying.unionByName(added), load_id=load_id)
 
 
 def upsert_products(
@@ -111,7 +76,7 @@ def upsert_products(
         .select(*PRODUCT_KEY, "latest.*")
         .select(*PRODUCT_COLUMNS)
     )
-    if isinstance(target, CatalogTable) and target.day_column:
+    if target.day_column:
         winners = with_create_date(winners)
     with Scratch(target.spark) as scratch:
         winners = scratch.keep(winners)

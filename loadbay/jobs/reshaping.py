@@ -13,7 +13,7 @@ from loadbay.frames import column, concurrently, union_all
 from loadbay.jobs.load import LoadResult, load, load_together
 from loadbay.operators.joins import join_lookup
 from loadbay.operators.layouts import refuse_differences
-from loadbay.operators.ordering import number_rows
+from loadbay.sizing import scan_tasks
 from loadbay.targets import CatalogTable, Entry, Target
 from loadbay.targets.csv_files import columns_unfit_for_csv
 
@@ -109,15 +109,20 @@ class Lookup:
     text_column: str
 
     def add_unseen(self, rows: DataFrame) -> None:
-        """Number the texts that have no id yet, going on from the greatest id so far."""
+        """Give the texts that have no id yet one above the greatest so far.
+
+        Of n tasks each hands out every n-th id, so ids stay small and nothing has to be sorted.
+        """
         unseen, last_id = rows.select(self.text_column).dropna().distinct(), 0
         if self.target.exists():
             known = self.target.read()
             unseen = unseen.join(known, self.text_column, "left_anti")
             last_id = known.select(F.max(self.id_column)).first()[0] or 0
-        new_id = (F.col("row_pos") + last_id + 1).alias(self.id_column)
-        numbered = number_rows(unseen, [self.text_column]).select(new_id, self.text_column)
-        load(numbered, self.target, "append")
+        n_tasks, task = scan_tasks(rows), F.spark_partition_id()
+        place_in_task = F.monotonically_increasing_id() - F.shiftleft(task.cast("bigint"), 33)
+        new_id = (place_in_task * n_tasks + task + last_id + 1).alias(self.id_column)
+        dealt = unseen.repartition(n_tasks, self.text_column)
+        load(dealt.select(new_id, self.text_column), self.target, "append")
 
 
 def load_normalized(

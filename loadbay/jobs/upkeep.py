@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from loadbay.errors import CheckFailedError
 from loadbay.frames import column, concurrently
+from loadbay.jobs.days import Rewrite, days_of, overwrite_days
 from loadbay.jobs.load import load
-from loadbay.jobs.merges import days_of, overwrite_days
 from loadbay.operators.joins import join_lookup
 from loadbay.products import create_date
 from loadbay.storage import Scratch, new_id
@@ -23,15 +23,18 @@ def remove_repeats(target: Target, removal_log: Target) -> int:
 
     ``removal_log`` gets each row that had repeats, with ``copies_removed`` and the ``load_id``.
     It is written first, so a stop loses neither a row nor the knowledge of how often it was there.
+    A table stored by day has only the days with repeats rewritten.
     """
     held, load_id, removed = target.read(), new_id(), F.col("copies_removed")
-    counted = held.groupBy(*map(column, held.columns)).agg((F.count("*") - 1).alias("copies_removed"))
+    surplus = (F.count("*") - 1).alias("copies_removed")
+    counted = held.groupBy(*map(column, held.columns)).agg(surplus)
     with Scratch(target.spark) as scratch:
         counted, n_removed = scratch.keep_measured(counted, F.coalesce(F.sum(removed), F.lit(0)))
         repeats = counted.where(removed > 0).withColumn("load_id", F.lit(load_id))
         load(repeats, removal_log, "append", load_id=load_id)
         if n_removed:
-            load(counted.drop("copies_removed"), target, "overwrite", load_id=load_id)
+            part = Rewrite.around(target, repeats)
+            part.replace(part.select(counted).drop("copies_removed"), load_id=load_id)
     target.record(Entry(load_id, "repeats_removed", n_removed))
     return n_removed
 
@@ -51,7 +54,8 @@ def archive_expired(target: Target, archive: CatalogTable, cutoff: datetime) ->
     """Move the products that expire before ``cutoff`` to the archive, and return how many.
 
     The archive is published first, so a stop loses nothing. If the target did not follow, the
-    next run takes that copy back before it starts, so nothing is repeated either.
+    next run takes that copy back before it starts, so nothing is repeated either. A target stored
+    by day has only the days with expired products rewritten.
     """
     last = archive.latest_entry(f"moving from {target.name}")
     if last and archive.has_load(last.load_id) and not target.has_load(last.load_id):
@@ -62,9 +66,9 @@ def archive_expired(target: Target, archive: CatalogTable, cutoff: datetime) ->
     archive.record(Entry(load_id, f"moving from {target.name}", detail=cutoff.isoformat()))
     n_moved = load(held.where(is_expired), archive, "append", load_id=load_id).rows_written
     if n_moved:
-        staying = held.where(~is_expired | F.col("product_expire").isNull())
-        n_staying = target.count() - n_moved
-        load(staying, target, "overwrite", load_id=load_id, expected_rows=n_staying)
+        part = Rewrite.around(target, held.where(is_expired))
+        staying = part.rows().where(~is_expired | F.col("product_expire").isNull())
+        part.replace(staying, load_id=load_id, expected_rows=part.rows().count() - n_moved)
     return n_moved
 
 
@@ -124,5 +128,7 @@ def compact_by_landing_day(
             F.max("count").alias("largest_file_rows"),
         )
     )
-    inputs = written.groupBy("landing_date").agg(F.count_distinct("file_id").alias("n_source_files"))
-    return join_lookup(inputs, outputs, ["landing_date"])
+    n_source_files = F.count_distinct("file_id").alias("n_source_files")
+    inputs = written.groupBy(F.col("landing_date").alias("day")).agg(n_source_files)
+    both = inputs.join(outputs, F.col("day").eqNullSafe(F.col("landing_date")))
+    return both.drop("landing_date").withColumnRenamed("day", "landing_date")

@@ -91,7 +91,7 @@ class DurationModel:
     def fit(cls, timed: DataFrame) -> DurationModel:
         """Solve the normal equations, which takes one pass over the runs."""
         examples = _examples(timed, F.log("actual_seconds"))
-        n_runs, mean, spread = examples.selectExpr("count(*)", "avg(label)", "stddev(label)").first()
+        n_runs, mean, spread = examples.agg(F.count("*"), F.avg("label"), F.std("label")).first()
         if n_runs <= len(_features()) or not spread:
             return cls(math.log(GOAL_SECONDS) if mean is None else mean, spread=spread or 0.0)
         fitted = LinearRegression(solver="normal", regParam=1e-4).fit(examples)

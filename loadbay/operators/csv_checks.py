@@ -38,33 +38,32 @@ class CheckedCsv:
 
     ``records`` has ``file_path``, ``record_no`` (data counts from 1), ``fault``, and either the
     typed ``row`` or, if faulty, the ``raw_text``. ``files`` has ``file_path``, the ``reason`` to
-    reject it or null, ``n_records``, ``n_bad`` and ``first_bad_record``.
+    reject it or null, ``n_records``, ``n_bad`` and ``first_bad_record``. ``rejects`` are the
+    files that have a reason.
     """
 
     records: DataFrame
     files: DataFrame
-
-    def rejects(self) -> DataFrame:
-        return self.files.where(F.col("reason").isNotNull())
+    rejects: DataFrame
+    n_files: int
+    n_bad_files: int
 
     def rows_of_sound_files(self, keep_file_path: bool = False) -> DataFrame:
         """The typed rows of the files that have no fault at all."""
-        rejected = self.rejects().select("file_path")
-        sound = join_lookup(self._data(), rejected, ["file_path"], "left_anti")
+        sound = self._data_but_of(self.rejects)
         return sound.select("file_path", "row.*") if keep_file_path else sound.select("row.*")
 
     def unreadable_files(self) -> DataFrame:
-        return self.files.where(F.col("reason").isin(*UNREADABLE))
+        return self.rejects.where(F.col("reason").isin(*UNREADABLE))
 
     def records_of_readable_files(self) -> DataFrame:
-        unreadable = self.unreadable_files().select("file_path")
-        return join_lookup(self._data(), unreadable, ["file_path"], "left_anti")
-
-    def where_file(self, condition: Column) -> CheckedCsv:
-        return CheckedCsv(self.records.where(condition), self.files.where(condition))
+        return self._data_but_of(self.unreadable_files())
 
-    def _data(self) -> DataFrame:
-        return self.records.where(F.col("record_no") > 0)
+    def _data_but_of(self, bad_files: DataFrame) -> DataFrame:
+        data = self.records.where(F.col("record_no") > 0)
+        if not self.n_bad_files:
+            return data
+        return join_lookup(data, bad_files.select("file_path"), ["file_path"], "left_anti")
 
 
 def check_csv(
@@ -81,22 +80,32 @@ def check_csv(
     if header is Header.NONE:
         records = records.withColumn("record_no", F.col("record_no") + 1)
     elif header is Header.NAMES:
-        headers = scratch.keep(_header_positions(records, layout.names, source.quoting))
-        records = join_lookup(records, headers, ["file_path"])
-        positions = [F.col("positions")[index] for index in range(len(layout))]
+        # Only the files with another header than the expected one are looked up.
+        unusual = scratch.keep(_unusual_headers(records, layout.names, source.quoting))
+        found = F.coalesce("positions", F.when(F.col("record_no").isNotNull(), F.array(*positions)))
+        records = join_lookup(records, unusual, ["file_path"]).withColumn("positions", found)
+        positions = [F.get("positions", index) for index in range(len(layout))]
     judged = scratch.keep(_judge_records(records, layout, positions, source.quoting))
-    return CheckedCsv(judged, scratch.keep(_judge_files(source.files, judged, header)))
+    files, *counts = scratch.keep_measured(_judge_files(judged), F.count("*"), F.count("reason"))
+    rejects = scratch.sized(files.where(F.col("reason").isNotNull()))
+    return CheckedCsv(judged, files, rejects, *counts)
+
 
+def _unusual_headers(records: DataFrame, names: Sequence[str], quoting: Quoting) -> DataFrame:
+    """The ``positions`` of the columns in each file that has them in another order.
 
-def _header_positions(records: DataFrame, names: Sequence[str], quoting: Quoting) -> DataFrame:
-    """Per file, where each column stands; null unless its header is just these names."""
+    The list is empty for a file whose header is anything but these names.
+    """
     found = F.transform("fields", lambda field: ascii_lower(quoting.value(field)))
+    is_usual = F.col("found").eqNullSafe(F.lit([name.lower() for name in names]))
     positions = F.array(*(F.array_position("found", name.lower()) - 1 for name in names))
     fits = (F.size("found") == len(names)) & (F.array_min(positions) >= 0)
+    listed = F.when(fits, positions).otherwise(F.array()).cast("array<int>")
     return (
         records.where(F.col("record_no") == 0)
         .withColumn("found", found)
-        .select("file_path", F.when(fits, positions.cast("array<int>")).alias("positions"))
+        .where(~is_usual)
+        .select("file_path", listed.alias("positions"))
     )
 
 
@@ -112,9 +121,9 @@ def _judge_records(
     )
     fault = (
         F.when(F.col("fault").isNotNull(), F.col("fault"))
-        .when(F.col("fields").isNull(), "quoting")
+        .when(F.col("fields").isNull() & F.col("record_no").isNotNull(), "quoting")
         .when(positions[0].isNull(), "header")
-        .when(F.col("record_no") == 0, None)
+        .when(F.col("record_no").isNull() | (F.col("record_no") == 0), None)
         .when(F.size("fields") != len(layout), "field_count")
     )
     for text, field in zip(texts, layout):
@@ -136,11 +145,9 @@ def _judge_records(
     )
 
 
-def _judge_files(files: DataFrame, judged: DataFrame, header: Header) -> DataFrame:
+def _judge_files(judged: DataFrame) -> DataFrame:
     faults = F.array(*map(F.lit, FAULTS))
     reason = F.get(faults, F.min(F.array_position(faults, F.col("fault"))).cast("int") - 1)
-    if header is Header.NAMES:
-        reason = F.when(F.count("record_no") == 0, "header").otherwise(reason)
     is_data = F.col("record_no") > 0
     is_bad = is_data & F.col("fault").isNotNull()
     counts = {
@@ -149,14 +156,9 @@ def _judge_files(files: DataFrame, judged: DataFrame, header: Header) -> DataFra
         "first_bad_record": F.min(F.when(is_bad, F.col("record_no"))),
     }
     is_readable = reason.isNull() | ~reason.isin(*UNREADABLE)
-    return (
-        judged.select("file_path", "record_no", "fault")
-        .unionByName(files, allowMissingColumns=True)
-        .groupBy("file_path")
-        .agg(
-            reason.alias("reason"),
-            *(F.when(is_readable, count).alias(name) for name, count in counts.items()),
-        )
+    return judged.groupBy("file_path").agg(
+        reason.alias("reason"),
+        *(F.when(is_readable, count).alias(name) for name, count in counts.items()),
     )
 
 

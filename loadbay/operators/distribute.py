@@ -1,17 +1,72 @@
-"""Spreading rows over tasks."""
+"""Spreading rows over tasks, also when one key holds a large share of them."""
 
-from pyspark.sql import DataFrame
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from itertools import chain
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.frames import bytes_setting, estimated_bytes
+from loadbay.frames import column
+from loadbay.functions.hashing import flat_value
+from loadbay.sizing import ceil_div, n_cores, scan_tasks
 
 COPIES_PER_TASK = 100_000
+ROWS_PER_LANE = 50_000
+
+# Each key beyond the busiest 128 has under 1% of the rows; adaptive execution deals with those.
+_MAX_HOT_KEYS = 128
+_MAX_LANES = 8192
+_SAMPLED_ROWS_PER_LANE = 50
+
+_WRITERS_PER_VALUE = 4
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys that are too frequent for one task, and over how many lanes each is salted.
+
+    They are found from a sample, which steers only where rows go and never what a result holds.
+    """
+
+    key_hash: Column
+    salt: Column
+    lanes: dict[int, int]
+
+    @classmethod
+    def find(
+        cls, rows: DataFrame, keys: Sequence[str], rows_per_lane: int = ROWS_PER_LANE
+    ) -> HotKeys:
+        # The casts let another frame, whose keys may be wider, arrive at the same hashes.
+        key_hash = F.xxhash64(*(column(key).try_cast(rows.schema[key].dataType) for key in keys))
+        fraction = min(1.0, _SAMPLED_ROWS_PER_LANE / rows_per_lane)
+        busiest = (
+            rows.select(*map(column, keys))
+            .sample(fraction=fraction, seed=0)
+            .groupBy(key_hash)
+            .agg(F.ceil(F.count("*") / (fraction * rows_per_lane)).alias("lanes"))
+            .where(F.col("lanes") > 1)
+            .orderBy(F.desc("lanes"))
+            .take(_MAX_HOT_KEYS)
+        )
+        # The input partition is part of the salt so that even identical rows are spread.
+        salt = F.xxhash64(*map(flat_value, rows.schema), F.spark_partition_id())
+        return cls(key_hash, salt, {key: min(lanes, _MAX_LANES) for key, lanes in busiest})
 
+    def n_lanes(self) -> Column:
+        """The number of lanes of a row's key, which is 1 unless the key is hot."""
+        if not self.lanes:
+            return F.lit(1)
+        pairs = ((F.lit(key).cast("bigint"), F.lit(lanes)) for key, lanes in self.lanes.items())
+        known = F.try_element_at(F.create_map(*chain.from_iterable(pairs)), self.key_hash)
+        return F.coalesce(known, F.lit(1))
 
-def scan_tasks(rows: DataFrame) -> int:
-    """About how many tasks a scan of this many bytes is given."""
-    per_task = bytes_setting(rows.sparkSession, "spark.sql.files.maxPartitionBytes")
-    return max(1, -(-estimated_bytes(rows) // per_task))
+    def lane(self) -> Column:
+        return F.pmod(self.salt, self.n_lanes()).cast("int")
 
 
 def spread_for_write(rows: DataFrame, n_writers: int | None = None) -> DataFrame:
@@ -20,10 +75,39 @@ def spread_for_write(rows: DataFrame, n_writers: int | None = None) -> DataFrame
     A large scan already comes in many splits of about equal size, whatever the sizes of its
     files, and is left alone: shuffling it would cost more than the write.
     """
-    n_writers = n_writers or rows.sparkSession.sparkContext.defaultParallelism
+    n_writers = n_writers or n_cores(rows.sparkSession)
     return rows.repartition(n_writers) if scan_tasks(rows) < n_writers else rows
 
 
+def gather_for_write(rows: DataFrame, by: str) -> DataFrame:
+    """Bring the rows of each value together, so that a folder per value gets few, large files.
+
+    Rebalancing cuts a crowded value into as many tasks as its bytes call for. A small input
+    would end up in one task that creates every file in turn, so it is given all cores instead.
+    """
+    n_tasks, cores = scan_tasks(rows), n_cores(rows.sparkSession)
+    n_writers = min(ceil_div(n_tasks, 2), _WRITERS_PER_VALUE)
+    salted = rows.withColumn("_writer", F.spark_partition_id() % n_writers)
+    if n_tasks < cores:
+        return salted.repartition(cores, by, "_writer").drop("_writer")
+    return salted.hint("rebalance", by, "_writer").drop("_writer")
+
+
+def drop_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one row per ``key`` of each Arrow batch. The key is an integer and never null.
+
+    A stream's ``dropDuplicates`` merges nothing before its shuffle, so on its own it would send
+    every copy of a much-repeated row to one task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return rows.mapInArrow(thin_out, rows.schema)
+
+
 def repeat_rows(
     counted: DataFrame, copies: str, copies_per_task: int = COPIES_PER_TASK
 ) -> DataFrame:
@@ -38,7 +122,7 @@ def repeat_rows(
         counted.where(wanted > copies_per_task)
         .withColumn("_done", done_before)
         .withColumn(copies, F.least(wanted - F.col("_done"), F.lit(copies_per_task)))
-        .repartition(counted.sparkSession.sparkContext.defaultParallelism, "_done")
+        .repartition(n_cores(counted.sparkSession), "_done")
         .drop("_done")
     )
     copy = F.explode(F.array_repeat(F.lit(True), wanted.cast("int")))

@@ -1,20 +1,13 @@
 """A lookup join that stays balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
-from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.frames import bytes_setting, column, estimated_bytes
-from loadbay.functions.hashing import flat_value
-
-ROWS_PER_LANE = 50_000
-
-# Each key beyond the busiest 128 has under 1% of the rows; adaptive execution deals with those.
-_MAX_HOT_KEYS = 128
-_MAX_LANES = 8192
-_SAMPLED_ROWS_PER_LANE = 50
+from loadbay.frames import column
+from loadbay.operators.distribute import ROWS_PER_LANE, HotKeys
+from loadbay.sizing import fits_broadcast
 
 
 def join_lookup(
@@ -30,38 +23,17 @@ def join_lookup(
     broadcast threshold is left for Spark to broadcast. Otherwise the join is a shuffle, in which
     the rows of each hot key are salted over several lanes and its lookup row is sent to them all.
     """
+    if not fits_broadcast(lookup):
+        hot = HotKeys.find(rows, keys, rows_per_lane)
+        if len(keys) > 1:
+            # Sorting by a hash first spares nearly all comparisons of the wide key itself.
+            rows, lookup = (side.withColumn("_key_hash", hot.key_hash) for side in (rows, lookup))
+            keys = ["_key_hash", *keys]
+        if hot.lanes:
+            rows = rows.withColumn("_lane", hot.lane())
+            lookup = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), hot.n_lanes() - 1)))
+            keys = [*keys, "_lane"]
     aliases = {key: f"_lookup_key_{index}" for index, key in enumerate(keys)}
-    threshold = bytes_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
-    hot = {} if estimated_bytes(lookup) <= threshold else _hot_keys(rows, keys, rows_per_lane)
-    if hot:
-        # The input partition is part of the salt so that even identical rows are spread.
-        salt = F.xxhash64(*map(flat_value, rows.schema), F.spark_partition_id())
-        like_rows = [column(key).cast(rows.schema[key].dataType) for key in keys]
-        every_lane = F.explode(F.sequence(F.lit(0), _lanes(hot, like_rows) - 1))
-        rows = rows.withColumn("_lane", F.pmod(salt, _lanes(hot, like_rows)).cast("int"))
-        lookup = lookup.withColumn("_lane", every_lane)
-        aliases["_lane"] = "_lookup_lane"
     matches = [column(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     joined = rows.join(lookup.withColumnsRenamed(aliases), matches, how)
-    return joined.drop("_lane", *aliases.values())
-
-
-def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_lane: int) -> dict[int, int]:
-    """Lanes per hash of a hot key. The sample only steers the salting, never the result."""
-    fraction = min(1.0, _SAMPLED_ROWS_PER_LANE / rows_per_lane)
-    busiest = (
-        rows.select(*map(column, keys))
-        .sample(fraction=fraction, seed=0)
-        .groupBy(F.xxhash64(*map(column, keys)).alias("key_hash"))
-        .agg(F.ceil(F.count("*") / (fraction * rows_per_lane)).alias("lanes"))
-        .where(F.col("lanes") > 1)
-        .orderBy(F.desc("lanes"))
-        .limit(_MAX_HOT_KEYS)
-    )
-    return {key_hash: min(lanes, _MAX_LANES) for key_hash, lanes in busiest.collect()}
-
-
-def _lanes(hot: dict[int, int], keys: Sequence[Column]) -> Column:
-    pairs = ((F.lit(key_hash).cast("bigint"), F.lit(lanes)) for key_hash, lanes in hot.items())
-    lanes = F.create_map(*chain.from_iterable(pairs))
-    return F.coalesce(F.try_element_at(lanes, F.xxhash64(*keys)), F.lit(1))
+    return joined.drop("_key_hash", "_lane", *aliases.values())

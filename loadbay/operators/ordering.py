@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -14,6 +15,7 @@ from pyspark.sql.types import DateType, IntegralType, StructType, TimestampNTZTy
 from loadbay.errors import SetupError
 from loadbay.frames import column
 from loadbay.functions.hashing import flat_value
+from loadbay.sizing import scan_tasks, shuffle_tasks
 from loadbay.storage import Scratch
 
 _PART = "_sort_part"
@@ -39,15 +41,12 @@ class SortedCopy:
 
     @classmethod
     def write(cls, rows: DataFrame, order_by: Sequence[str], folder: str) -> SortedCopy:
-        """Sort ascending with nulls first. The remaining columns break ties."""
-        rest = [field for field in rows.schema if field.name not in order_by]
-        order = [*map(column, order_by), *map(flat_value, rest)]
-        ordered = (
-            # Identical rows are interchangeable, so a large group of them may span many ranges.
-            rows.withColumn(_PART, F.spark_partition_id())
-            .repartitionByRange(*order, _PART)
-            .sortWithinPartitions(*order)
-            .withColumns({_PART: F.spark_partition_id(), _ORDINAL: F.monotonically_increasing_id()})
+        """Sort ascending with nulls first; the remaining columns break ties.
+
+        Without ``order_by`` the rows keep the order in which they are read, which needs no shuffle.
+        """
+        ordered = (_sorted(rows, order_by) if order_by else rows).withColumns(
+            {_PART: F.spark_partition_id(), _ORDINAL: F.monotonically_increasing_id()}
         )
         ordered.write.option("maxRecordsPerFile", 0).parquet(folder)
         return cls.open(rows.sparkSession, folder, ordered.schema)
@@ -62,27 +61,30 @@ class SortedCopy:
         )
         return cls(spark, folder, stored.schema, sorted(files.collect(), key=lambda f: f.part))
 
-    @cached_property
+    @property
     def n_rows(self) -> int:
-        return sum(file.n_rows for file in self.files)
+        return self._starts[-1]
 
     def rows(self) -> DataFrame:
         """All rows, with ``row_pos`` counting from 0 as the first column."""
-        return self._numbered([self.folder], self._starts)
+        return self._numbered(self._read(self.folder), range(len(self.files)))
 
     def slice(self, offset: int, limit: int) -> DataFrame:
-        """``limit`` rows from position ``offset`` on. Only the files that hold them are read."""
-        end = offset + limit
-        needed = [(f, at) for f, at in self._starts if at < end and at + f.n_rows > offset]
-        rows = self._numbered([f"{self.folder}/{file.name}" for file, _ in needed], needed)
-        return rows.where(F.col("row_pos").between(offset, end - 1))
+        """``limit`` rows from position ``offset`` on. Only the pages that hold them are read."""
+        end = min(offset + limit, self.n_rows)
+        if offset >= end:
+            return self.rows().limit(0)
+        held_by = range(bisect_right(self._starts, offset) - 1, bisect_left(self._starts, end))
+        stored = self._read(*(f"{self.folder}/{self.files[index].name}" for index in held_by))
+        first, last = offset - self._shift(held_by[0]), end - 1 - self._shift(held_by[-1])
+        return self._numbered(stored.where(F.col(_ORDINAL).between(first, last)), held_by)
 
     def running_totals(self, amounts: Sequence[str]) -> DataFrame:
         """All rows, with ``<amount>_so_far``: the sum up to and including each row.
 
         The amounts are integers and not null.
         """
-        stored = self.spark.read.schema(self.schema).parquet(self.folder)
+        stored = self._read(self.folder)
         sums = stored.groupBy(_PART).agg(*(F.sum(name).alias(name) for name in amounts))
         parts = sorted(sums.collect())
         in_part = Window.partitionBy(_PART).orderBy(_ORDINAL)
@@ -92,18 +94,39 @@ class SortedCopy:
             before = accumulate((part[name] for part in parts), initial=0)
             carried = _by_part({part[_PART]: total for part, total in zip(parts, before)})
             totals[f"{name}_so_far"] = F.sum(name).over(up_to_here) + carried
-        return stored.withColumns(totals).drop(_PART, _ORDINAL)
+        by_part = stored.repartitionById(max(1, len(self.files)), _PART)
+        return by_part.withColumns(totals).drop(_PART, _ORDINAL)
 
     @cached_property
-    def _starts(self) -> list[tuple[Row, int]]:
-        return list(zip(self.files, accumulate((f.n_rows for f in self.files), initial=0)))
+    def _starts(self) -> list[int]:
+        """The position of each file's first row, followed by the number of all rows."""
+        return list(accumulate((file.n_rows for file in self.files), initial=0))
+
+    def _shift(self, index: int) -> int:
+        """What turns the ordinals stored in one file into positions."""
+        return self._starts[index] - self.files[index].first_ordinal
 
-    def _numbered(self, paths: Sequence[str], starts: Sequence[tuple[Row, int]]) -> DataFrame:
-        shift = _by_part({file.part: at - file.first_ordinal for file, at in starts})
-        stored = self.spark.read.schema(self.schema).parquet(*paths)
+    def _read(self, *paths: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def _numbered(self, stored: DataFrame, indexes: range) -> DataFrame:
+        shift = _by_part({self.files[index].part: self._shift(index) for index in indexes})
         return stored.select((F.col(_ORDINAL) + shift).alias("row_pos"), "*").drop(_PART, _ORDINAL)
 
 
+def _sorted(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    rest = [field for field in rows.schema if field.name not in order_by]
+    order = [*map(column, order_by), *map(flat_value, rest)]
+    # Identical rows are interchangeable, so a large group of them may span many ranges. They
+    # compress so well that adaptive execution would merge those again, unless given their number.
+    n_ranges = [shuffle_tasks(rows)] if scan_tasks(rows) > 1 else []
+    return (
+        rows.withColumn(_PART, F.spark_partition_id())
+        .repartitionByRange(*n_ranges, *order, _PART)
+        .sortWithinPartitions(*order)
+    )
+
+
 def _by_part(values: dict[int, int]) -> Column:
     """The value that belongs to each row's sort task, looked up in a constant array."""
     first, last = min(values, default=0), max(values, default=0)

@@ -15,6 +15,7 @@ from loadbay.frames import column, quoted
 from loadbay.functions.hashing import row_hash
 from loadbay.functions.times import epoch_micros
 from loadbay.operators.joins import join_lookup
+from loadbay.storage import Scratch
 
 # 2**14 registers give a standard error under 1% in at most 16 KB.
 _HLL_PRECISION = 14
@@ -114,6 +115,7 @@ def sample_per_group(
     average, and the chance that fewer than ``size`` pass is below 1e-40.
     """
     sizes = rows.groupBy(group).agg(F.count("*").alias("group_rows"))
+    sizes = Scratch(rows.sparkSession).sized(sizes)
     ticket = F.xxhash64(F.lit(seed), *identity)
     is_contender = ticket / 2.0**64 + 0.5 <= (4 * size + 100) / F.col("group_rows")
     place = F.row_number().over(Window.partitionBy(group).orderBy(ticket, *identity))

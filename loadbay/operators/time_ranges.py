@@ -30,20 +30,13 @@ def split_crowded_ranges(rows: DataFrame, time: str, n_ranges: int, max_rows: in
     if not n_rows:
         return small_frame(spark, [], RANGES_DDL)
     cap = size_for(n_rows, n_ranges, max_rows)
-    width = last - first + 1
-    whole = {"start": F.expr(f"{first}L"), "width": F.expr(f"{width}L")}
-    cells, depth = _count_cells(points.withColumns(whole), cap, (width - 1).bit_length())
-
-    siblings = Window.partitionBy("n_splits", "parent")
-    ranges = (
-        _enclosing_ranges(cells.withColumns(whole), depth)
-        .groupBy("n_splits", "parent", "start", "width")
-        .agg(F.sum("n_rows").alias("n_rows"))
-        .withColumn("in_parent", F.sum("n_rows").over(siblings))
-    )
-    was_reached = (F.col("n_splits") == 0) | (F.col("in_parent") > cap)
-    is_final = (F.col("n_rows") <= cap) | (F.col("width") == 1)
-    return ranges.where(was_reached & is_final).select(
+    whole = {"start": F.expr(f"{first}L"), "width": F.expr(f"{last - first + 1}L")}
+    if n_rows <= cap or first == last:
+        ranges = small_frame(spark, [(0, n_rows)], "n_splits int, n_rows bigint").withColumns(whole)
+    else:
+        cells = _count_cells(points.withColumns(whole), cap)
+        ranges = _final_ranges(cells, cap).unionByName(_crowded_instants(cells, cap))
+    return ranges.select(
         from_epoch_micros(F.col("start")).alias("range_start"),
         from_epoch_micros(F.col("start") + F.col("width")).alias("range_end"),
         "n_splits",
@@ -51,60 +44,73 @@ def split_crowded_ranges(rows: DataFrame, time: str, n_ranges: int, max_rows: in
     )
 
 
-def _halved(points: DataFrame, depth: int) -> DataFrame:
-    """Add ``start_<n>`` and ``width_<n>``, the range around each point after n halvings.
+def _half_around_point(start: str, width: str) -> tuple[str, str]:
+    """SQL for the start and width of the half that holds ``at``. Width 1 stays as it is."""
+    half = f"shiftright({width}, 1)"
+    is_early = f"at < {start} + {half}"
+    return f"if({is_early}, {start}, {start} + {half})", f"if({is_early}, {half}, {width} - {half})"
 
-    A range of width 1 stays as it is.
-    """
-    points = points.withColumnsRenamed({"start": "start_0", "width": "width_0"})
-    for n in range(depth):
-        start, width, half = f"start_{n}", f"width_{n}", f"shiftright(width_{n}, 1)"
-        points = points.selectExpr(
-            "*",
-            f"if(at < {start} + {half}, {start}, {start} + {half}) AS start_{n + 1}",
-            f"if(at < {start} + {half}, {half}, {width} - {half}) AS width_{n + 1}",
-        )
+
+def _halved(points: DataFrame) -> DataFrame:
+    """Add ``start_<n>`` and ``width_<n>``, the range around each point after n more halvings."""
+    for n in range(_HALVINGS_PER_SCAN):
+        start, width = _half_around_point(f"start_{n}", f"width_{n}")
+        points = points.selectExpr("*", f"{start} AS start_{n + 1}", f"{width} AS width_{n + 1}")
     return points
 
 
-def _count_cells(points: DataFrame, cap: int, full_depth: int) -> tuple[DataFrame, int]:
-    """Sum the points up into cells that no final range cuts through, and say how deep they go.
+def _count_cells(points: DataFrame, cap: int) -> DataFrame:
+    """The cells of every scan, each with ``n_rows`` and its first (``at``) and ``last`` point.
 
-    Such a cell is either not crowded or has all its rows at one instant. It is described by one
-    of its points (``at``), its ``n_rows``, and the ``depth`` down to which its rows stay together.
+    A cell lies in the crowded range ``start_0``, ``width_0``, which took ``depth`` splits.
     """
-    scratch = Scratch(points.sparkSession)
-    is_full = F.col("n_rows") > cap
-    is_crowded = is_full & (F.col("at") != F.col("last"))
-    settled, deepest = [], 0
+    scratch, scans = Scratch(points.sparkSession), []
+    cell = [F.col(f"{name}_{_HALVINGS_PER_SCAN}").alias(name) for name in ("start", "width")]
+    needs_scan = (F.col("n_rows") > cap) & (F.col("at") != F.col("last"))
     while True:
-        start, width = (f"{name}_{_HALVINGS_PER_SCAN} AS {name}" for name in ("start", "width"))
-        points = _halved(points, _HALVINGS_PER_SCAN).selectExpr("at", start, width)
-        reached = (len(settled) + 1) * _HALVINGS_PER_SCAN
+        points = _halved(points.withColumnsRenamed({"start": "start_0", "width": "width_0"}))
         counted = (
-            points.groupBy("start")
+            points.groupBy("start_0", "width_0", *cell)
             .agg(F.min("at").alias("at"), F.max("at").alias("last"), F.count("*").alias("n_rows"))
-            .withColumn("depth", F.when(is_full & ~is_crowded, full_depth).otherwise(reached))
+            .withColumn("depth", F.lit(len(scans) * _HALVINGS_PER_SCAN))
         )
-        cells, n_crowded, depth = scratch.keep_measured(
-            counted, F.count_if(is_crowded), F.max("depth")
-        )
-        settled.append(cells.where(~is_crowded).select("at", "n_rows", "depth"))
-        deepest = max(deepest, depth)
-        if not n_crowded:
-            return union_all(settled), deepest
-        points = join_lookup(points, cells.where(is_crowded).select("start"), ["start"], "inner")
+        cells, n_left = scratch.keep_measured(counted, F.count_if(needs_scan))
+        scans.append(cells)
+        if not n_left:
+            return union_all(scans)
+        crowded = scratch.sized(cells.where(needs_scan).select("start"))
+        points = join_lookup(points.select("at", *cell), crowded, ["start"], "inner")
 
 
-def _enclosing_ranges(cells: DataFrame, depth: int) -> DataFrame:
-    """One row for each cell and each range on the way down to it, with that range's ``parent``."""
+def _final_ranges(cells: DataFrame, cap: int) -> DataFrame:
+    """The ranges on the way down to the cells that need no split, although their parent did."""
     levels = (
-        f"""named_struct('n_splits', {n}, 'start', start_{n}, 'width', width_{n},
-                         'parent', start_{max(n - 1, 0)}, 'parent_width', width_{max(n - 1, 0)})"""
-        for n in range(depth + 1)
+        f"""named_struct('n_splits', depth + {n + 1}, 'start', start_{n + 1},
+                         'width', width_{n + 1}, 'parent', start_{n}, 'parent_width', width_{n})"""
+        for n in range(_HALVINGS_PER_SCAN)
     )
-    ranges = _halved(cells, depth).selectExpr("n_rows", "depth", f"inline(array({','.join(levels)}))")
-    return ranges.where("n_splits = 0 OR (n_splits <= depth AND parent_width > 1)")
+    siblings = Window.partitionBy("n_splits", "parent")
+    return (
+        _halved(cells)
+        .selectExpr("n_rows", f"inline(array({', '.join(levels)}))")
+        .where(F.col("parent_width") > 1)
+        .groupBy("n_splits", "parent", "start", "width")
+        .agg(F.sum("n_rows").alias("n_rows"))
+        .withColumn("in_parent", F.sum("n_rows").over(siblings))
+        .where((F.col("in_parent") > cap) & ((F.col("n_rows") <= cap) | (F.col("width") == 1)))
+        .select("start", "width", "n_splits", "n_rows")
+    )
+
+
+def _crowded_instants(cells: DataFrame, cap: int) -> DataFrame:
+    """A crowded cell with all its rows at one instant is halved down to it without a scan."""
+    start, width = _half_around_point("range.start", "range.width")
+    n_splits = f"""
+        aggregate(sequence(1, 63), struct(start, width, depth + {_HALVINGS_PER_SCAN} AS n),
+                  (range, step) -> struct({start} AS start, {width} AS width,
+                                          range.n + int(range.width > 1) AS n)).n"""
+    instants = cells.where(f"n_rows > {cap} AND at = last AND width > 1")
+    return instants.selectExpr("at AS start", "1L AS width", f"{n_splits} AS n_splits", "n_rows")
 
 
 def find_gaps(rows: DataFrame, time: Column, longer_than_seconds: int) -> DataFrame:

@@ -5,3 +5,21 @@ Every plan is a function of ``(spark, data_dir)`` that returns a DataFrame. ``da
 load at full size without touching a real table. Beside most plans stands a ``*_SQL`` constant
 that states the same result in plain DuckDB SQL; the tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def all_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every plan of this package, by its name."""
+    listed = pkgutil.iter_modules(__path__, f"{__name__}.")
+    return {
+        name: function
+        for module in (importlib.import_module(found.name) for found in listed)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if name[0] != "_" and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    }

@@ -12,7 +12,7 @@ from loadbay.plans.sandbox import Sandbox
 from loadbay.plans.tables import (
     FEED_POSITION,
     PRODUCT_SQL,
-    feed_products,
+    read_products,
     read_table,
     read_tables,
     same_product_sql,
@@ -20,7 +20,7 @@ from loadbay.plans.tables import (
 from loadbay.products import PRODUCT_COLUMNS, TEXT_COLUMNS, create_date
 from loadbay.storage import Scratch
 
-_COPIES_SQL = f"""
+COPIES_SQL = f"""
 SELECT {PRODUCT_SQL}, count(*) FILTER (is_source) AS source_copies,
        count(*) FILTER (NOT is_source) AS target_copies
 FROM (SELECT {PRODUCT_SQL}, true AS is_source FROM product_feed
@@ -30,14 +30,14 @@ GROUP BY ALL
 
 
 def _feed_and_master(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return feed_products(spark, data_dir), read_table(spark, data_dir, "product_master")
+    return read_products(spark, data_dir), read_table(spark, data_dir, "product_master")
 
 
 DAILY_COUNTS_SQL = f"""
 SELECT create_at::DATE AS create_date, sum(source_copies)::BIGINT AS source_rows,
        sum(target_copies)::BIGINT AS target_rows, target_rows - source_rows AS difference,
        CASE sign(difference) WHEN 0 THEN 'equal' WHEN -1 THEN 'short' ELSE 'surplus' END AS verdict
-FROM ({_COPIES_SQL}) GROUP BY create_date
+FROM ({COPIES_SQL}) GROUP BY create_date
 """
 
 
@@ -46,7 +46,7 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.reconcile_counts(*_feed_and_master(spark, data_dir), by=[create_date()])
 
 
-DIFFERING_ROWS_SQL = f"SELECT * FROM ({_COPIES_SQL}) WHERE source_copies <> target_copies"
+DIFFERING_ROWS_SQL = f"SELECT * FROM ({COPIES_SQL}) WHERE source_copies <> target_copies"
 
 
 def reconcile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ SELECT {PRODUCT_SQL}, target_copies, source_copies,
             WHEN {_in_damaged_feed_sql(_TRIMMED, "{}")} THEN 'trimmed'
             WHEN {_in_damaged_feed_sql(_TRIMMED, _CUT)} THEN 'cut_and_trimmed'
             ELSE 'not_in_source' END AS verdict
-FROM ({_COPIES_SQL}) held WHERE target_copies > 0
+FROM ({COPIES_SQL}) held WHERE target_copies > 0
 """
 
 
@@ -140,7 +140,7 @@ HAZARD_COUNTS_SQL = " UNION ALL ".join(
 
 def csv_hazard_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the feed's values that a careless CSV dialect would change or split."""
-    return profiles.profile_csv_hazards(feed_products(spark, data_dir))
+    return profiles.profile_csv_hazards(read_products(spark, data_dir))
 
 
 def _key_profile_sql(names: tuple[str, ...]) -> str:
@@ -164,7 +164,7 @@ KEY_PROFILES_SQL = f"WITH products AS (SELECT DISTINCT {PRODUCT_SQL} FROM produc
 
 def key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how close each combination of up to three product columns is to being a key."""
-    return profiles.profile_keys(feed_products(spark, data_dir))
+    return profiles.profile_keys(read_products(spark, data_dir))
 
 
 def approx_distinct_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,7 +174,7 @@ def approx_distinct_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
         "products": ["product_name"],
         "distinct_rows": PRODUCT_COLUMNS,
     }
-    daily = sketches.sketch_distinct(feed_products(spark, data_dir), [create_date()], counted)
+    daily = sketches.sketch_distinct(read_products(spark, data_dir), [create_date()], counted)
     stored = Sandbox(spark).table("daily_sketches", holding=daily).read()
     days = sketches.estimate_distinct(stored, list(counted), by=["create_date"])
     whole = sketches.estimate_distinct(stored, list(counted))
@@ -197,11 +197,12 @@ def approx_new_row_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell from a stored Bloom filter of the target which feed rows are certainly new."""
     feed, master = read_tables(spark, data_dir, "product_feed", "product_master")
     summary = sketches.RowFilter.write(master, Sandbox(spark).path("row_filter"))
-    return summary.mark(feed, PRODUCT_COLUMNS, "maybe_loaded").select(*FEED_POSITION, "maybe_loaded")
+    marked = summary.mark(feed, PRODUCT_COLUMNS, "maybe_loaded")
+    return marked.select(*FEED_POSITION, "maybe_loaded")
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw the same 100 feed rows from each department every time and look for them in the target."""
+    """Draw the same 100 feed rows per department every time and look for them in the target."""
     feed, master = read_tables(spark, data_dir, "product_feed", "product_master")
     drawn = sketches.sample_per_group(feed, "department_name", FEED_POSITION, size=100)
     drawn = Scratch(spark).keep(drawn)

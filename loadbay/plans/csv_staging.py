@@ -12,7 +12,7 @@ from loadbay.jobs import csv_loads
 from loadbay.jobs.load import load
 from loadbay.operators.csv_checks import Header, audit_headers, check_csv, lacks_header
 from loadbay.plans.sandbox import Sandbox
-from loadbay.plans.tables import PRODUCT_SQL, feed_products, read_table, read_tables
+from loadbay.plans.tables import PRODUCT_SQL, read_products, read_table, read_tables
 from loadbay.products import PRODUCT_COLUMNS, PRODUCT_LAYOUT
 from loadbay.sources.csv_records import CSV_SUFFIX, CsvRecords
 from loadbay.sources.files import is_top_level
@@ -66,7 +66,8 @@ def _judged_sql(header: Header = Header.SKIP, escaped: str = '"(")', plain: str
                 FOR f IN regexp_extract_all(raw || ',', '(?s)({field}),', 1)] AS v
         FROM numbered
     ), named AS (
-        SELECT *, first([lower(x) FOR x IN v]) OVER (PARTITION BY file_path ORDER BY record_no) AS names
+        SELECT *, first([lower(x) FOR x IN v])
+                  OVER (PARTITION BY file_path ORDER BY record_no) AS names
         FROM split
     ), judged AS (
         SELECT file_path, record_no, names, v[{at[0]}] AS department_name,
@@ -80,7 +81,8 @@ def _judged_sql(header: Header = Header.SKIP, escaped: str = '"(")', plain: str
         FROM named
     ), verdicts AS (
         SELECT file_path,
-               coalesce(unreadable, if({header is Header.NAMES} AND NOT {has_names}, 'header', NULL),
+               coalesce(unreadable,
+                        if({header is Header.NAMES} AND NOT {has_names}, 'header', NULL),
                         max(fault)) AS reason,
                if(unreadable IS NULL, count(*) FILTER (record_no > 0), NULL) AS n_records,
                if(unreadable IS NULL, count(fault), NULL) AS n_bad,
@@ -112,7 +114,7 @@ def _through_csv(rows: DataFrame) -> DataFrame:
 
 def export_csv_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the feed as files of at most 100,000 records, and read each back with its number."""
-    records = _through_csv(feed_products(spark, data_dir))
+    records = _through_csv(read_products(spark, data_dir))
     return records.select(exported_file_no().alias("file_no"), *PRODUCT_COLUMNS)
 
 
@@ -153,7 +155,7 @@ def csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     source = CsvRecords.from_contents(read_table(spark, data_dir, "staged_files"))
     rejects = Sandbox(spark).table("rejected_files")
     with Scratch(spark) as scratch:
-        load(check_csv(source, PRODUCT_LAYOUT, scratch).rejects(), rejects)
+        load(check_csv(source, PRODUCT_LAYOUT, scratch).rejects, rejects)
     return rejects.read()
 
 
@@ -210,7 +212,7 @@ AND file_path IN (SELECT file_path FROM ({_CSV_FILES_SQL})
 
 
 def headerless_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover the files of an older exporter, which wrote no header and escaped with backslashes."""
+    """Recover the files of an older exporter, which wrote no header and backslash escapes."""
     staged = read_table(spark, data_dir, "staged_files")
     older = staged.where(lacks_header(F.col("content"), "sensor_serial"))
     return _load_with_paths(spark, CsvRecords.from_contents(older, BACKSLASH_QUOTES), Header.NONE)
@@ -248,7 +250,8 @@ def csv_salvage_load(spark: SparkSession, data_dir: str) -> DataFrame:
 HEADER_VERDICTS_SQL = rf"""
 WITH first_lines AS (
     SELECT file_path, octet_length(content) = 0 AS is_empty,
-           regexp_extract_all(regexp_replace({_FIRST_LINE_HEX_SQL}, '^EFBBBF|0D$', '', 'g'), '..') AS b,
+           regexp_extract_all(regexp_replace({_FIRST_LINE_HEX_SQL}, '^EFBBBF|0D$', '', 'g'),
+                              '..') AS b,
            lower(array_to_string([if(x < '80', decode(unhex(if(x < '80', x, ''))), '?')
                                   FOR x IN b IF x <> '22'], '')) AS line,
            string_split(coalesce(line, ''), ',') AS pieces

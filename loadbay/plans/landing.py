@@ -125,7 +125,8 @@ WITH pairs AS (
 )
 SELECT file_id, previous_file_id, coalesce(n, 0) AS n_kept,
        (SELECT count(*) FROM product_feed f WHERE f.file_id = pairs.file_id) - n_kept AS n_added,
-       (SELECT count(*) FROM product_feed f WHERE f.file_id = previous_file_id) - n_kept AS n_removed
+       (SELECT count(*) FROM product_feed f WHERE f.file_id = previous_file_id) - n_kept
+           AS n_removed
 FROM pairs LEFT JOIN kept USING (file_id)
 """
 

@@ -54,5 +54,14 @@ def _embedded_database(spark: SparkSession) -> Database:
     if not storage.runs_in_one_process(spark):
         raise SetupError(f"executors cannot share an embedded database; set {URL_SETTING}")
     home = tempfile.mkdtemp(prefix="loadbay-derby-")
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{home}/derby.log")
+    # The database ends with the process, so it need not wait for the disk on every commit.
+    settings = {
+        "derby.stream.error.file": f"{home}/derby.log",
+        "derby.system.durability": "test",
+        "derby.storage.logBufferSize": str(2**20),
+        "derby.storage.logSwitchInterval": str(2**27),
+        "derby.storage.checkpointInterval": str(2**27),
+    }
+    for key, value in settings.items():
+        spark._jvm.java.lang.System.setProperty(key, value)
     return Database.embedded(f"{home}/database")

@@ -88,8 +88,8 @@ ROW_COUNTS_SQL = " UNION ALL ".join(
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of all nine tables, from their Parquet footers."""
     return union_all(
-        read_table(spark, data_dir, name).selectExpr(f"'{name}' AS table_name", "count(*) AS n_rows")
-        for name in LAYOUTS
+        rows.selectExpr(f"'{name}' AS table_name", "count(*) AS n_rows")
+        for name, rows in zip(LAYOUTS, read_tables(spark, data_dir, *LAYOUTS))
     )
 
 

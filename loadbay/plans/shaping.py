@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loadbay.jobs import reshaping, screening
 from loadbay.plans.sandbox import Sandbox
-from loadbay.plans.tables import PRODUCT_SQL, read_table, read_tables
+from loadbay.plans.tables import PRODUCT_SQL, read_products, read_table, read_tables
 from loadbay.products import PRODUCT_COLUMNS, PRODUCT_LAYOUT
 
 
@@ -132,9 +132,9 @@ def normalized_load(spark: SparkSession, data_dir: str) -> DataFrame:
         reshaping.Lookup(sandbox.table("sensors"), "sensor_id", "sensor_serial"),
         reshaping.Lookup(sandbox.table("products"), "product_id", "product_name"),
     ]
-    sources = read_tables(spark, data_dir, "product_master", "product_feed")
-    for load_no, rows in enumerate(sources, start=1):
-        reshaping.load_normalized(rows.select(*PRODUCT_COLUMNS), facts, lookups, load_id=str(load_no))
+    for load_no, name in enumerate(["product_master", "product_feed"], start=1):
+        rows = read_products(spark, data_dir, name)
+        reshaping.load_normalized(rows, facts, lookups, load_id=str(load_no))
     return reshaping.with_texts(facts.read_with_load_id(), lookups).select(
         F.col("load_id").cast("int").alias("load_no"),
         *(lookup.id_column for lookup in lookups),

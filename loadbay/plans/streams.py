@@ -4,7 +4,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from loadbay.plans.sandbox import Sandbox
 from loadbay.plans.tables import PRODUCT_SQL, read_table, read_tables
@@ -15,13 +14,13 @@ from loadbay.streaming import ingest, monitors
 from loadbay.streaming.runner import Runner, watch_parquet
 
 
-def _play(sandbox: Sandbox, start: Callable[[Runner], StreamingQuery], *replays: Replay) -> Runner:
+def _play(sandbox: Sandbox, run: Callable[[Runner], None], *replays: Replay) -> Runner:
     """Land one wave after another, each time running the stream from its checkpoint."""
     runner = Runner(sandbox.path("checkpoint"))
     for _ in range(replays[0].n_waves):
         for replay in replays:
             replay.land_next_wave()
-        start(runner).awaitTermination()
+        run(runner)
     return runner
 
 
@@ -39,7 +38,7 @@ def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(read_table(spark, data_dir, "product_feed"), "file_id", n_waves=2)
     rows = _watch(replay)
     runner = _play(sandbox, lambda runner: ingest.ingest_rows(rows, target, runner), replay)
-    ingest.ingest_rows(rows, target, runner).awaitTermination()
+    ingest.ingest_rows(rows, target, runner)
     return target.read()
 
 
@@ -50,7 +49,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, runner = sandbox.path("staging"), Runner(sandbox.path("checkpoint"))
     for wave in range(N_WAVES):
         restore_files(staged.where(wave_of("staged_id") == wave), folder)
-        ingest.ingest_csv_files(folder, target, rejects, PRODUCT_LAYOUT, runner).awaitTermination()
+        ingest.ingest_csv_files(folder, target, rejects, PRODUCT_LAYOUT, runner)
     return target.read().withColumn("file_path", percent_decoded(F.col("file_path")))
 
 
@@ -99,10 +98,10 @@ def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     sandbox, replay = Sandbox(spark), Replay(feed, "file_id")
     table = sandbox.table("hourly_volume", day_column="create_date")
 
-    def start(runner: Runner) -> StreamingQuery:
-        return monitors.track_hourly_volume(_watch(replay), deliveries, table, runner)
+    def run(runner: Runner) -> None:
+        monitors.track_hourly_volume(_watch(replay), deliveries, table, runner)
 
-    _play(sandbox, start, replay)
+    _play(sandbox, run, replay)
     return table.read().drop("create_date")
 
 
@@ -144,8 +143,8 @@ def stream_load_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     table = sandbox.table("load_latency", day_column="landing_date")
     replays = Replay(deliveries, "file_id"), Replay(manifest, "loaded_at")
 
-    def start(runner: Runner) -> StreamingQuery:
-        return monitors.track_load_latency(*map(_watch, replays), PRODUCT_TABLE, table, runner)
+    def run(runner: Runner) -> None:
+        monitors.track_load_latency(*map(_watch, replays), PRODUCT_TABLE, table, runner)
 
-    _play(sandbox, start, *replays)
+    _play(sandbox, run, *replays)
     return monitors.load_latency_report(table)

@@ -27,7 +27,9 @@ LAYOUTS = {
     # What the target holds before a job starts.
     "product_master": _PRODUCT,
     # One row per delivery of a file to the landing folder.
-    "source_files": "file_id bigint, file_path string, size_bytes bigint, modified_at timestamp_ntz",
+    "source_files": (
+        "file_id bigint, file_path string, size_bytes bigint, modified_at timestamp_ntz"
+    ),
     # A CSV staging folder, one row per file with all its bytes.
     "staged_files": "staged_id bigint, file_path string, modified_at timestamp_ntz, content binary",
     # The files that earlier loads recorded as loaded.
@@ -75,6 +77,6 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def feed_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five product columns of every delivered row."""
-    return read_table(spark, data_dir, "product_feed").select(*PRODUCT_COLUMNS)
+def read_products(spark: SparkSession, data_dir: str, name: str = "product_feed") -> DataFrame:
+    """The five product columns of a table, by default of every delivered row."""
+    return read_table(spark, data_dir, name).select(*PRODUCT_COLUMNS)

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.frames import union_all
-from loadbay.jobs import incremental, merges, upkeep
+from loadbay.jobs import days, incremental, merges, upkeep
 from loadbay.jobs.load import load
 from loadbay.operators.joins import join_lookup
+from loadbay.plans.checking import COPIES_SQL
 from loadbay.plans.sandbox import Sandbox
-from loadbay.plans.tables import FEED_POSITION, PRODUCT_SQL, feed_products, read_table, read_tables
+from loadbay.plans.tables import FEED_POSITION, PRODUCT_SQL, read_products, read_table, read_tables
 from loadbay.products import PRODUCT_COLUMNS, PRODUCT_LAYOUT, PRODUCT_TABLE, with_create_date
 
 # The last daily run whose work is already in ``product_master``.
@@ -93,7 +94,7 @@ def append_missing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top up the partly loaded target with just the feed rows that it still lacks."""
     master = read_table(spark, data_dir, "product_master")
     target = Sandbox(spark).table("product_master", holding=master)
-    merges.append_missing_rows(feed_products(spark, data_dir), target)
+    merges.append_missing_rows(read_products(spark, data_dir), target)
     return target.read()
 
 
@@ -154,10 +155,30 @@ def overwrite_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the days that the feed covers and leave the target's other history alone."""
     master = with_create_date(read_table(spark, data_dir, "product_master"))
     target = Sandbox(spark).table("product_master", holding=master, day_column="create_date")
-    merges.overwrite_days(with_create_date(feed_products(spark, data_dir)), target)
+    days.overwrite_days(with_create_date(read_products(spark, data_dir)), target)
     return target.read()
 
 
+REPAIRED_DAYS_SQL = f"""
+SELECT create_at::DATE AS create_date, sum(source_copies)::BIGINT AS source_rows,
+       sum(target_copies)::BIGINT AS rows_before,
+       CASE WHEN bool_and(source_copies = target_copies) THEN 'intact'
+            WHEN source_rows = 0 THEN 'kept' WHEN rows_before = 0 THEN 'added'
+            ELSE 'reloaded' END AS outcome,
+       if(source_rows = 0, rows_before, source_rows) AS rows_after
+FROM ({COPIES_SQL}) GROUP BY create_date
+"""
+
+
+def repair_damaged_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload only the days on which the target differs from the feed, and count each day anew."""
+    master = with_create_date(read_table(spark, data_dir, "product_master"))
+    target = Sandbox(spark).table("product_master", holding=master, day_column="create_date")
+    report = days.repair_days(with_create_date(read_products(spark, data_dir)), target)
+    after = target.read().groupBy("create_date").agg(F.count("*").alias("rows_after"))
+    return join_lookup(report, after, ["create_date"])
+
+
 DAILY_SUMMARY_SQL = f"""
 SELECT create_at::DATE AS create_date, department_name, count(*) AS n_rows,
        count(DISTINCT sensor_serial) AS n_sensors, max(create_at) AS last_created
@@ -172,7 +193,8 @@ def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     sensor_totals = sandbox.table("sensor_totals", day_column="create_date")
     summary = sandbox.table("daily_summary", day_column="create_date")
     for name in ("product_master", "product_feed"):
-        upkeep.refresh_daily_summary(read_table(spark, data_dir, name), name, sensor_totals, summary)
+        appended = read_table(spark, data_dir, name)
+        upkeep.refresh_daily_summary(appended, name, sensor_totals, summary)
     return summary.read()
 
 

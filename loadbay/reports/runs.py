@@ -68,7 +68,8 @@ def compare_routes(runs: DataFrame, goal_seconds: int = GOAL_SECONDS) -> DataFra
     )
     keys = ["route", "total_cores"]
     rows, micros = (
-        F.sum(F.col(name).cast("decimal(28,0)")).cast("double") for name in ("source_rows", "micros")
+        F.sum(F.col(name).cast("decimal(28,0)")).cast("double")
+        for name in ("source_rows", "micros")
     )
     totals = timed.groupBy(*keys).agg(
         F.count("*").alias("n_runs"),
@@ -90,9 +91,7 @@ def find_resume_points(runs: DataFrame, events: DataFrame) -> DataFrame:
     The first chunk that is not done is either chunk 0 or follows a done one. Listing those
     candidates turns the search into two groupings, with no sort of a run's chunks.
     """
-    unfinished = runs.where(
-        (F.col("route") == "chunked") & (F.col("run_state") != "success") & (F.col("chunk_size") > 0)
-    )
+    unfinished = runs.where("route = 'chunked' AND run_state <> 'success' AND chunk_size > 0")
     commits = events.where((F.col("unit_state") == "committed") & (F.col("unit_no") >= 0))
     unit = F.col("unit_no").cast("bigint")
     progress = (

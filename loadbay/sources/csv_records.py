@@ -11,7 +11,8 @@ from loadbay.frames import literal
 from loadbay.functions.csv_text import DOUBLED_QUOTES, Quoting, without_byte_order_mark
 from loadbay.operators.distribute import spread_for_write
 from loadbay.operators.joins import join_lookup
-from loadbay.sources.files import file_name, is_top_level, scan_top_level
+from loadbay.sizing import shuffle_tasks
+from loadbay.sources.files import Folder, file_name, is_top_level
 from loadbay.storage import Scratch
 
 CSV_SUFFIX = ".csv"
@@ -24,11 +25,11 @@ WHOLE_FILE_BYTES = 32 * 1024 * 1024
 class CsvRecords:
     """The ``*.csv`` files that lie directly in a staging folder.
 
-    ``files`` has their ``file_path``. ``records`` has ``file_path``, ``record_no`` from 0,
-    ``raw_text`` without its line end, and a ``fault`` if the file was found unreadable there.
+    ``records`` has ``file_path``, ``record_no`` from 0, ``raw_text`` without its line end, and a
+    ``fault`` if the file was found unreadable there. A file without records has one row that is
+    null but for its path.
     """
 
-    files: DataFrame
     records: DataFrame
     quoting: Quoting
 
@@ -36,7 +37,7 @@ class CsvRecords:
     def from_contents(cls, contents: DataFrame, quoting: Quoting = DOUBLED_QUOTES) -> CsvRecords:
         """From a table with one row per file: its ``file_path`` and its bytes as ``content``."""
         files = contents.where(is_top_level(F.col("file_path"), CSV_SUFFIX))
-        return cls(files.select("file_path"), spread_for_write(_cut_whole(files, quoting)), quoting)
+        return cls(spread_for_write(_cut_whole(files, quoting)), quoting)
 
     @classmethod
     def from_folder(
@@ -52,7 +53,7 @@ class CsvRecords:
 
         def scan(file_format: str, size_fits: Column) -> DataFrame:
             reader = spark.read.format(file_format).option("lineSep", "\n")
-            rows = scan_top_level(spark, reader, folder, f"*{CSV_SUFFIX}").where(size_fits)
+            rows = Folder(spark, folder).scan_files(reader, CSV_SUFFIX).where(size_fits)
             rows = rows.withColumn("file_path", file_name())
             if only is None:
                 return rows
@@ -60,26 +61,27 @@ class CsvRecords:
 
         is_small = F.col("_metadata.file_size") <= whole_file_bytes
         listed = scan("binaryFile", F.lit(True))
-        records = _cut_whole(listed.where(is_small), quoting)
+        # Left alone, Spark gives every 32 files a task and an output file, however tiny they are.
+        small = listed.where(is_small).coalesce(shuffle_tasks(listed))
+        records = spread_for_write(_cut_whole(small, quoting))
         if not listed.where(~is_small).isEmpty():
             records = records.unionByName(_cut_in_splits(scan("text", ~is_small), quoting))
-        return cls(listed.select("file_path"), records, quoting)
+        return cls(records, quoting)
 
     def without(self, paths: DataFrame) -> CsvRecords:
         """All but the files whose ``file_path`` is in ``paths``."""
-        paths = paths.select("file_path")
-        files = self.files.join(paths, "file_path", "left_anti")
-        records = join_lookup(self.records, paths, ["file_path"], "left_anti")
-        return CsvRecords(files, records, self.quoting)
+        left = join_lookup(self.records, paths.select("file_path"), ["file_path"], "left_anti")
+        return CsvRecords(left, self.quoting)
 
 
 def _cut_whole(files: DataFrame, quoting: Quoting) -> DataFrame:
     text = F.col("content").cast("string")
     records = F.when(F.is_valid_utf8(text), quoting.split_records(without_byte_order_mark(text)))
     # A file that is not UTF-8 is represented by one record without text.
-    numbered = F.posexplode(records.otherwise(F.array(F.lit(None)))).alias("record_no", "raw_text")
-    fault = F.when(F.col("raw_text").isNull(), "encoding")
-    return files.select("file_path", numbered).withColumn("fault", fault)
+    numbered = F.posexplode_outer(records.otherwise(F.array(F.lit(None))))
+    fault = F.when(F.col("record_no").isNotNull() & F.col("raw_text").isNull(), "encoding")
+    cut = files.select("file_path", numbered.alias("record_no", "raw_text"))
+    return cut.withColumn("fault", fault)
 
 
 def _cut_in_splits(text_scan: DataFrame, quoting: Quoting) -> DataFrame:
@@ -88,17 +90,17 @@ def _cut_in_splits(text_scan: DataFrame, quoting: Quoting) -> DataFrame:
     Most lines are a record of their own. The others are gathered per record, unless their file's
     quoting is broken: a stray quote would make one record of everything after it.
     """
-    lines = _place_lines(text_scan, quoting)
+    scratch = Scratch(text_scan.sparkSession)
+    lines = _place_lines(text_scan, quoting, scratch)
     line, starts_inside, ends_inside = F.col("line"), F.col("starts_inside"), F.col("ends_inside")
     encoding = F.when(~F.is_valid_utf8(line), "encoding")
 
     pieces = lines.where(starts_inside | ends_inside)
     closed = F.concat_ws("", F.when(starts_inside, '"'), line, F.when(ends_inside, '\n"'))
     is_faulty = F.col("left_open") | encoding.isNotNull() | ~quoting.is_well_formed(closed)
-    broken = pieces.where(is_faulty).groupBy("file_path").agg(
-        F.min("record_no").alias("record_no"),
-        F.coalesce(F.max(encoding), F.lit("quoting")).alias("fault"),
-    )
+    fault = F.coalesce(F.max(encoding), F.lit("quoting")).alias("fault")
+    faulty_files = pieces.where(is_faulty).groupBy("file_path")
+    broken = scratch.keep(faulty_files.agg(F.min("record_no").alias("record_no"), fault))
     in_order = F.sort_array(F.collect_list(F.struct("split", "line_no", "line")))["line"]
     gathered = (
         join_lookup(pieces, broken.select("file_path"), ["file_path"], "left_anti")
@@ -113,7 +115,7 @@ def _cut_in_splits(text_scan: DataFrame, quoting: Quoting) -> DataFrame:
     )
 
 
-def _place_lines(text_scan: DataFrame, quoting: Quoting) -> DataFrame:
+def _place_lines(text_scan: DataFrame, quoting: Quoting, scratch: Scratch) -> DataFrame:
     """Tell for every line its ``record_no`` and whether it starts or ends inside quotes.
 
     A split does not know whether it begins inside quotes, so it first counts as if it did not.
@@ -121,7 +123,7 @@ def _place_lines(text_scan: DataFrame, quoting: Quoting) -> DataFrame:
     """
     in_split = Window.partitionBy("file_path", "split").orderBy("read_order")
     flips_before = F.sum("flips").over(in_split) - F.col("flips")
-    lines = Scratch(text_scan.sparkSession).keep(
+    lines = scratch.keep(
         text_scan.select(
             "file_path",
             "_metadata.file_size",
@@ -164,7 +166,7 @@ def _place_lines(text_scan: DataFrame, quoting: Quoting) -> DataFrame:
     ends_inside = (state + F.col("flips")) % 2 == 1
     ends_in_crlf = line.endswith("\r") & ~F.col("line_no").eqNullSafe(F.col("unended_line"))
     without_return = F.when(~ends_inside & ends_in_crlf, F.left(line, F.length(line) - 1))
-    return join_lookup(lines, splits, ["file_path", "split"]).withColumns(
+    return join_lookup(lines, scratch.sized(splits), ["file_path", "split"]).withColumns(
         {
             "record_no": F.col("records_before") + n_starts - 1,
             "starts_inside": state % 2 == 1,

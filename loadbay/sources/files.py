@@ -9,6 +9,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from loadbay import storage
 
+Reader = DataFrameReader | DataStreamReader
+
 
 def is_top_level(file_path: Column, suffix: str) -> Column:
     """Whether a path within a folder names no subfolder and ends in exactly this suffix."""
@@ -16,7 +18,10 @@ def is_top_level(file_path: Column, suffix: str) -> Column:
 
 
 def percent_decoded(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    """Undo percent-encoding. Names in which only blanks are encoded take a cheaper way."""
+    with_blanks = F.replace(text, F.lit("%20"), F.lit(" "))
+    decoded = F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.when(with_blanks.contains("%"), decoded).otherwise(with_blanks)
 
 
 def file_name() -> Column:
@@ -24,19 +29,43 @@ def file_name() -> Column:
     return percent_decoded(F.col("_metadata.file_name"))
 
 
-def scan_top_level(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str, pattern: str
-) -> DataFrame:
-    """Read the files directly in ``folder`` whose names match ``pattern``.
+class Folder:
+    """Scans of what lies directly in a folder.
 
-    Like every Spark file source this passes over names that start with ``.`` or ``_``. The
-    folder is listed once, where a glob path would be listed match by match. The lookup is
-    recursive only because that stops Spark from taking a subfolder named ``a=b`` for a partition
-    and ignoring the files beside it; files in subfolders are then pruned without being opened.
+    Like every Spark file source they pass over names that start with ``.`` or ``_``. The folder
+    is listed once, where a glob path would be listed match by match. The lookup is recursive,
+    which stops Spark from taking a subfolder named ``a=b`` for a partition and ignoring the files
+    beside it; files that lie too deep are then pruned without being opened.
     """
-    rows = reader.options(pathGlobFilter=pattern, recursiveFileLookup=True).load(folder)
-    depth = urlsplit(storage.uri(spark, folder)).path.rstrip("/").count("/") + 1
-    scheme_and_host = r"[^/]*+(?://[^/]*+)?+"
-    return rows.where(
-        F.col("_metadata.file_path").rlike(rf"\A{scheme_and_host}(?:/[^/]++){{{depth}}}\z")
-    )
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._depth = urlsplit(storage.uri(spark, path)).path.rstrip("/").count("/")
+
+    def scan_files(self, reader: Reader, suffix: str) -> DataFrame:
+        """Read the files whose names end in ``suffix``."""
+        return self._load(reader, suffix).where(self._is_within(levels=1))
+
+    def scan_entries(self, reader: Reader, suffix: str) -> DataFrame:
+        """Read those files, and the folders of ``part-*`` files that stand in for such a file."""
+        is_part = (
+            F.col("_metadata.file_name").startswith("part-")
+            & self._is_within(levels=2)
+            & self._path_down_to(levels=1).endswith(suffix)
+        )
+        return self._load(reader, suffix).where(self._is_within(levels=1) | is_part)
+
+    def entry_name(self) -> Column:
+        """The name under which the folder lists what a scanned row came from."""
+        return percent_decoded(F.substring_index(self._path_down_to(levels=1), "/", -1))
+
+    def _load(self, reader: Reader, suffix: str) -> DataFrame:
+        return reader.options(pathGlobFilter=f"*{suffix}", recursiveFileLookup=True).load(self.path)
+
+    def _path_down_to(self, levels: int) -> Column:
+        path = F.col("_metadata.file_path")
+        n_pieces = F.when(path.contains("://"), 3).otherwise(1) + (self._depth + levels)
+        return F.call_function("substring_index", path, F.lit("/"), n_pieces)
+
+    def _is_within(self, levels: int) -> Column:
+        return self._path_down_to(levels) == F.col("_metadata.file_path")

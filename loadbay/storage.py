@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from loadbay.errors import SetupError
+from loadbay.sizing import fits_broadcast
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -104,12 +105,20 @@ class Scratch:
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def keep_measured(self, rows: DataFrame, *measures: Column) -> tuple:
-        """Like ``keep``, followed by some aggregates of the rows that are taken in the same pass."""
+        """Like ``keep``, followed by some aggregates of the rows, taken in the same pass."""
         observation = Observation()
         named = (measure.alias(f"measure_{index}") for index, measure in enumerate(measures))
         kept = self.keep(rows.observe(observation, *named))
         return kept, *observation.get.values()
 
+    def sized(self, rows: DataFrame) -> DataFrame:
+        """The same rows, stored if need be, so that a join with them is planned by their true size.
+
+        Spark takes the result of a filter or a grouping to be about as large as its input, and
+        would shuffle a whole table to look up a handful of rows.
+        """
+        return rows if fits_broadcast(rows) else self.keep(rows)
+
     def remove(self) -> None:
         files, location = _locate(self.spark, self.folder)
         files.delete(location, True)

@@ -4,12 +4,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from loadbay.frames import small_frame
 from loadbay.functions.times import hour_start, hours, seconds_between
-from loadbay.jobs.load import ensure_target, load
-from loadbay.jobs.merges import days_of, overwrite_days, replace_by_key
+from loadbay.jobs.days import days_of, overwrite_days
+from loadbay.jobs.load import ensure_target
+from loadbay.jobs.merges import replace_by_key
+from loadbay.operators.distribute import drop_nearby_copies
 from loadbay.operators.joins import join_lookup
 from loadbay.reports.deliveries import DELIVERY_IDENTITY
 from loadbay.storage import Scratch
@@ -20,7 +21,7 @@ LATE_AFTER_HOURS = 24
 OVERDUE_AFTER_HOURS = 48
 
 
-def track_latest_per_sensor(rows: DataFrame, table: Target, runner: Runner) -> StreamingQuery:
+def track_latest_per_sensor(rows: DataFrame, table: Target, runner: Runner) -> None:
     """Keep each sensor's row count and its latest row, by time, then file, then position."""
     details = ["department_name", "product_name", "product_expire"]
     latest = F.max(F.struct("create_at", "file_id", "row_no", *details)).alias("latest")
@@ -31,18 +32,19 @@ def track_latest_per_sensor(rows: DataFrame, table: Target, runner: Runner) -> S
         .select("sensor_serial", "n_rows", "latest.*")
         .drop("file_id", "row_no")
     )
-    return _mirror_state(sensors, ["sensor_serial"], F.lit(True), table, runner)
+    _mirror_state(sensors, ["sensor_serial"], F.lit(True), table, runner)
 
 
-def track_open_units(events: DataFrame, table: Target, runner: Runner) -> StreamingQuery:
+def track_open_units(events: DataFrame, table: Target, runner: Runner) -> None:
     """Keep the list of chunks and files whose last message says that they have started.
 
     Closed units stay in the stream's state, so an older start that comes late reopens nothing.
     """
     last = F.max(F.struct("logged_at", "event_id", "unit_state"))
     open_since = F.when(last["unit_state"] == "started", last["logged_at"])
+    messages = events.select("event_id", "run_id", "unit_no", "logged_at", "unit_state")
     units = (
-        events.select("event_id", "run_id", "unit_no", "logged_at", "unit_state")
+        drop_nearby_copies(messages, "event_id")
         .dropDuplicates(["event_id"])
         .groupBy("run_id", "unit_no")
         .agg(
@@ -50,12 +52,12 @@ def track_open_units(events: DataFrame, table: Target, runner: Runner) -> Stream
             F.count_if(F.col("unit_state") == "started").alias("n_starts"),
         )
     )
-    return _mirror_state(units, ["run_id", "unit_no"], F.col("open_since").isNotNull(), table, runner)
+    _mirror_state(units, ["run_id", "unit_no"], F.col("open_since").isNotNull(), table, runner)
 
 
 def track_hourly_volume(
     rows: DataFrame, deliveries: DataFrame, table: CatalogTable, runner: Runner
-) -> StreamingQuery:
+) -> None:
     """Keep ``n_rows`` and ``n_late`` per hour and department, in a table stored by ``create_date``.
 
     A row is late if its file landed more than a day after it was created. It still counts.
@@ -76,12 +78,16 @@ def track_hourly_volume(
         return counts.groupBy(*keys).agg(*(F.sum(n).alias(n) for n in ("n_rows", "n_late")))
 
     timed = rows.select("file_id", "create_at", "department_name").dropna(subset=["create_at"])
-    return _fold_into_days(timed, count, add_up, table, runner)
+    _fold_into_days(timed, count, add_up, table, runner)
 
 
 def track_load_latency(
-    deliveries: DataFrame, manifest: DataFrame, target_name: str, table: CatalogTable, runner: Runner
-) -> StreamingQuery:
+    deliveries: DataFrame,
+    manifest: DataFrame,
+    target_name: str,
+    table: CatalogTable,
+    runner: Runner,
+) -> None:
     """Match landed files with manifest entries, in a table stored by ``landing_date``.
 
     The table holds every delivery with its ``first_loaded_at``, and every entry still waiting for
@@ -109,7 +115,7 @@ def track_load_latency(
         unmatched = earliest.where(F.col("file_id").isNull())
         return join_lookup(files, earliest.drop("file_id"), keys).unionByName(unmatched)
 
-    return _fold_into_days(sightings, lambda batch: batch, match, table, runner)
+    _fold_into_days(sightings, lambda batch: batch, match, table, runner)
 
 
 def load_latency_report(table: CatalogTable) -> DataFrame:
@@ -122,7 +128,7 @@ def load_latency_report(table: CatalogTable) -> DataFrame:
 
 def _mirror_state(
     aggregated: DataFrame, keys: Sequence[str], is_listed: Column, table: Target, runner: Runner
-) -> StreamingQuery:
+) -> None:
     """Copy the changed rows of a streaming aggregation into a table, or strike them from it."""
     ensure_target(table, aggregated.schema)
 
@@ -131,7 +137,7 @@ def _mirror_state(
             changed = scratch.keep(batch)
             replace_by_key(table, changed, changed.where(is_listed), keys, load_id=load_id)
 
-    return runner.start(aggregated, merge, "update")
+    runner.run(aggregated, merge, "update")
 
 
 def _fold_into_days(
@@ -140,10 +146,10 @@ def _fold_into_days(
     combine: Callable[[DataFrame], DataFrame],
     table: CatalogTable,
     runner: Runner,
-) -> StreamingQuery:
-    """Use the table itself as the state: ``combine`` each prepared batch with the days it touches."""
-    no_rows = small_frame(table.spark, [], rows.schema.toDDL())
-    ensure_target(table, prepare(no_rows).schema)
+) -> None:
+    """Use the table as the state: ``combine`` each prepared batch with the days it touches."""
+    if not table.exists():
+        ensure_target(table, prepare(small_frame(table.spark, [], rows.schema.toDDL())).schema)
 
     def fold(batch: DataFrame, load_id: str) -> None:
         if table.has_load(load_id):
@@ -153,4 +159,4 @@ def _fold_into_days(
             held = table.read_days(days_of(new, table.day_column))
             overwrite_days(combine(held.unionByName(new)), table, load_id=load_id)
 
-    return runner.start(rows, fold)
+    runner.run(rows, fold)

@@ -1,4 +1,4 @@
-"""Reading folders as streams, and starting streams whose batches become loads."""
+"""Reading folders as streams, and running streams whose batches become loads."""
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future
@@ -6,9 +6,12 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from loadbay.sizing import n_cores
+from loadbay.storage import runs_in_one_process
+
 # Bounds the work of one batch, and with it what any one key can bring to a task.
 BYTES_PER_BATCH = 64 * 1024**3
 
@@ -36,18 +39,19 @@ def watch_parquet(
 class Runner:
     """Where a stream keeps its progress, and how often it looks for files.
 
-    Without ``every`` (such as ``"5 minutes"``) it takes the files that are there and stops.
+    Without ``every`` (such as ``"5 minutes"``) it takes the files that are there and returns.
+    With it the stream goes on until it is stopped through ``spark.streams``.
     """
 
     checkpoint: str
     every: str | None = None
 
-    def start(
+    def run(
         self,
         rows: DataFrame,
         write_batch: Callable[[DataFrame, str], object],
         output_mode: str = "append",
-    ) -> StreamingQuery:
+    ) -> None:
         """Call ``write_batch`` with each batch and a load id that a replay of it gets again.
 
         The id includes the stream's own, so a stream that starts over with a new checkpoint is
@@ -62,13 +66,13 @@ class Runner:
         writer = rows.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(write)
         with _stream_defaults(rows.sparkSession):
             query = writer.start(checkpointLocation=self.checkpoint)
-        stream_id.set_result(str(query.id))
-        return query
+            stream_id.set_result(str(query.id))
+            query.awaitTermination()
 
 
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Settings for the stream being started, unless the session has its own.
+    """Settings for the time that a stream runs, unless the session has its own.
 
     No stream here has a watermark, because a row counts however late it is and one clock reset
     to 2036 would make all others late. State therefore only grows, and belongs on disk.
@@ -77,8 +81,11 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
         f"{_STATE_STORE}.providerClass": _ROCKSDB,
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
         # Otherwise Spark spends one task on looking up each single file of a batch.
-        _LISTING_TASKS: str(spark.sparkContext.defaultParallelism),
+        _LISTING_TASKS: str(n_cores(spark)),
     }
+    if runs_in_one_process(spark):
+        # Each partition has a state store of its own, and adaptive execution cannot merge them.
+        defaults["spark.sql.shuffle.partitions"] = str(n_cores(spark))
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])

@@ -95,6 +95,9 @@ class Target(ABC):
     spark: SparkSession
     name: TableName
 
+    # The date column by which the table is stored, if it is.
+    day_column: str | None = None
+
     # How many small loads may be staged side by side.
     parallel_stages = 1
 

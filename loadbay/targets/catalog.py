@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 from loadbay import storage
 from loadbay.errors import SetupError
 from loadbay.frames import MAX_CONCURRENT_JOBS, column, literal, quoted, small_frame
+from loadbay.functions.times import is_among_days
+from loadbay.operators.distribute import gather_for_write
 from loadbay.targets.base import JOURNAL_DDL, Entry, Staged, TableName, Target, checked_load_id
 
 # Partition columns that tell one write, and one load, from another. Readers never see them.
@@ -95,9 +97,7 @@ class CatalogTable(Target):
 
     def read_days(self, days: Collection[date | None]) -> DataFrame:
         """The rows of some days, None being the null day. No other day's files are opened."""
-        day = column(self.day_column)
-        chosen = day.isin([value for value in days if value is not None])
-        return self.read().where(chosen | day.isNull() if None in days else chosen)
+        return self.read().where(is_among_days(column(self.day_column), days))
 
     def count(self) -> int:
         return self.read().count()
@@ -106,8 +106,7 @@ class CatalogTable(Target):
         place = f"{_WRITE}={storage.new_id()}/{_LOAD}={checked_load_id(load_id)}"
         days = [self.day_column] if self.day_column else []
         if days:
-            # Unlike repartition, this hint spreads a crowded day over many tasks.
-            rows = rows.hint("rebalance", *days)
+            rows = gather_for_write(rows, self.day_column)
         written = Observation()
         rows.observe(written, F.count("*").alias("n_rows")).write.parquet(
             f"{self.folder}/{place}", partitionBy=days, compression="snappy"

@@ -81,6 +81,8 @@ def read_export(spark: SparkSession, folder: str, layout: T.StructType) -> DataF
         enforceSchema=False,
         unescapedQuoteHandling="RAISE_ERROR",
         pathGlobFilter="*.csv",
+        # Left unset, this is the NUL character, which would vanish from fields that hold a quote.
+        charToEscapeQuoteEscaping='"',
         # Spark reads an unquoted empty field as this marker and the marker as null. With the
         # default marker, empty text, a quoted empty field would become null too.
         nullValue=new_id() + new_id(),

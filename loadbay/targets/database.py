@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 import threading
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -11,13 +12,18 @@ from pyspark.sql.types import StructType
 
 from loadbay.connection import Database, Transaction
 from loadbay.errors import CheckFailedError
-from loadbay.frames import small_frame
+from loadbay.frames import column, small_frame
 from loadbay.operators.distribute import spread_for_write
 from loadbay.sources.database import read_in_ranges, read_query, sql_name
 from loadbay.targets.base import JOURNAL_DDL, Entry, Staged, TableName, Target, checked_load_id
 
+log = logging.getLogger(__name__)
+
 DEFAULT_NAMESPACE = "public"
 
+# An executor that is lost just after its commit has its rows sent again, and the write is redone.
+_WRITE_ATTEMPTS = 3
+
 # Bookkeeping tables, shared by all targets of a namespace.
 _LOADS = "loadbay_loads"
 _JOURNAL = "loadbay_journal"
@@ -73,23 +79,15 @@ class DatabaseTable(Target):
         digest = hashlib.sha256(f"{self.name.table}/{checked_load_id(load_id)}".encode())
         place = f"loadbay_stage_{digest.hexdigest()[:24]}"
         self._prepare_namespace()
-        connections = self.database.max_connections
-        sent = Observation()
-        (
-            spread_for_write(rows, connections)
-            .coalesce(connections)
-            .observe(sent, F.count("*").alias("n_rows"))
-            .write.format("jdbc")
-            .options(**self.database.spark_options(), dbtable=self._qualified(place))
-            .save(mode="overwrite")
-        )
-        staged = Staged(load_id, place, rows.schema.toNullable(), self._count(place))
-        if staged.n_rows != sent.get["n_rows"]:
-            self.discard(staged)
-            raise CheckFailedError(
-                f"{sent.get['n_rows']} rows were sent to {self.name} but {staged.n_rows} arrived"
-            )
-        return staged
+        for _ in range(_WRITE_ATTEMPTS):
+            staged = Staged(load_id, place, rows.schema.toNullable(), self._send(rows, place))
+            n_arrived = self._count(place)
+            if n_arrived == staged.n_rows:
+                return staged
+            mismatch = f"{staged.n_rows} rows were sent to {self.name} but {n_arrived} arrived"
+            log.warning(mismatch)
+        self.discard(staged)
+        raise CheckFailedError(mismatch)
 
     def read_staged(self, staged: Staged) -> DataFrame:
         return read_in_ranges(self.spark, self.database, self._qualified(staged.place))
@@ -101,18 +99,11 @@ class DatabaseTable(Target):
 
     def replace(self, staged: Staged) -> None:
         with self.database.transaction(self.spark) as sql:
-            exists = self._has(sql, self.name.table)
-            if exists and self.keep_definition:
+            if self.keep_definition and self._has(sql, self.name.table):
                 sql.execute(f"TRUNCATE TABLE {self._sql_table}")
                 self._move_rows(sql, staged)
             else:
-                if exists:
-                    sql.execute(f"DROP TABLE {self._sql_table}")
-                else:
-                    forget = f'DELETE FROM {self._qualified(_LOADS)} WHERE "table_name" = ?'
-                    sql.execute(forget, self.name.table)
-                staging = self._qualified(staged.place)
-                sql.execute(self.database.rename_statement(staging, sql_name(self.name.table)))
+                self._swap_in(sql, staged)
             self._register(sql, staged)
 
     def discard(self, staged: Staged) -> None:
@@ -166,16 +157,43 @@ class DatabaseTable(Target):
                 if not self._has(sql, table):
                     sql.execute(f"CREATE TABLE {self._qualified(table)} ({columns})")
 
+    def _send(self, rows: DataFrame, table: str) -> int:
+        """Create the table afresh with these rows, and return how many Spark has sent."""
+        connections, sent = self.database.max_connections, Observation()
+        # Spark would declare a column NOT NULL if these particular rows cannot have a null there.
+        nullable = {name: F.when(column(name).isNotNull(), column(name)) for name in rows.columns}
+        (
+            spread_for_write(rows.withColumns(nullable), connections)
+            .coalesce(connections)
+            .observe(sent, F.count("*").alias("n_rows"))
+            .write.format("jdbc")
+            .options(**self.database.spark_options(), dbtable=self._qualified(table))
+            .save(mode="overwrite")
+        )
+        return sent.get["n_rows"]
+
     def _move_rows(self, sql: Transaction, staged: Staged) -> None:
         columns = ", ".join(map(sql_name, staged.layout.names))
         staging = self._qualified(staged.place)
-        grown = sql.execute(
-            f"INSERT INTO {self._sql_table} ({columns}) SELECT {columns} FROM {staging}"
-        )
-        if grown != staged.n_rows:
-            raise CheckFailedError(f"{self.name} would grow by {grown} rows, not {staged.n_rows}")
+        insert = f"INSERT INTO {self._sql_table} ({columns}) SELECT {columns} FROM {staging}"
+        self._require_unchanged(staged, sql.execute(insert))
         sql.execute(f"DROP TABLE {staging}")
 
+    def _swap_in(self, sql: Transaction, staged: Staged) -> None:
+        if self._has(sql, self.name.table):
+            sql.execute(f"DROP TABLE {self._sql_table}")
+        else:
+            forget = f'DELETE FROM {self._qualified(_LOADS)} WHERE "table_name" = ?'
+            sql.execute(forget, self.name.table)
+        staging = self._qualified(staged.place)
+        sql.execute(self.database.rename_statement(staging, sql_name(self.name.table)))
+        self._require_unchanged(staged, sql.number(f"SELECT COUNT(*) FROM {self._sql_table}"))
+
+    def _require_unchanged(self, staged: Staged, n_rows: int) -> None:
+        """A task that Spark gave up on may still have committed since the rows were counted."""
+        if n_rows != staged.n_rows:
+            raise CheckFailedError(f"{self.name} would get {n_rows} rows, not {staged.n_rows}")
+
     def _register(self, sql: Transaction, staged: Staged) -> None:
         """The primary key makes a second publication of the same load roll back."""
         insert = f"INSERT INTO {self._qualified(_LOADS)} VALUES (?, ?, ?)"

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadbay.operators.chunks import chunk_of
-from loadbay.operators.distribute import scan_tasks
 from loadbay.operators.joins import join_lookup
+from loadbay.sizing import ceil_div, scan_tasks, shuffle_tasks
 from loadbay.storage import Scratch
 
 _MAX_WRITERS_PER_SHARE = 4096
@@ -16,7 +16,7 @@ def write_shares(rows: DataFrame, folder: str, n_shares: int) -> DataFrame:
 
     Rows are dealt in turn, so no key's skew matters. A large source gets several tasks per share.
     """
-    writers_per_share = min(-(-scan_tasks(rows) // n_shares), _MAX_WRITERS_PER_SHARE)
+    writers_per_share = min(ceil_div(scan_tasks(rows), n_shares), _MAX_WRITERS_PER_SHARE)
     dealt = rows.repartition(n_shares * writers_per_share)
     shared = dealt.withColumn("share_no", F.spark_partition_id() % n_shares)
     shared.write.parquet(folder, partitionBy="share_no", compression="snappy")
@@ -42,10 +42,12 @@ def write_fewest_files(rows: DataFrame, folder: str, by: str, rows_per_file: int
             .agg(F.count("*").alias("n_rows"), F.min("_ordinal").alias("first"))
             .select(by, "_task", (up_to_task - F.col("n_rows") - F.col("first")).alias("_shift"))
         )
+        n_tasks = shuffle_tasks(pinned)
+        file_no = chunk_of(F.col("_ordinal") + F.col("_shift"), rows_per_file)
         # Files that share a task are full but for one per value, so rolling over adds none.
         (
-            join_lookup(pinned, shifts, [by, "_task"])
-            .repartition(by, chunk_of(F.col("_ordinal") + F.col("_shift"), rows_per_file))
+            join_lookup(pinned, scratch.sized(shifts), [by, "_task"])
+            .repartitionById(n_tasks, F.pmod(F.hash(by) + file_no, F.lit(n_tasks)).cast("int"))
             .drop("_task", "_ordinal", "_shift")
             .write.option("maxRecordsPerFile", rows_per_file)
             .parquet(folder, partitionBy=by, compression="snappy")

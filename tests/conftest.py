@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 from loadbay.plans.sandbox import Sandbox
 from tests.odd_tables import write_odd_tables
 
+# The tests run thousands of tiny jobs, for which the JVM's quick compiler is the faster choice.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,6 +19,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_START)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # Clocks change here within the data's span, so any detour through the zone shows up.

@@ -65,7 +65,9 @@ ODD_CSV_FILES = {
     "header only.csv": _HEADER,
     "marked and quoted.csv": '\ufeff"' + '","'.join(PRODUCT_COLUMNS) + f'"\r\n{_RECORD}\r\n',
     "nulls and empties.csv": f'{_HEADER}\n,,,,\n"","",,"",\n\\N,NULL,,"a ""b""\r\n,c",',
-    "swapped.csv": "PRODUCT_NAME,sensor_serial,product_expire,department_name,create_at\n" + _RECORD,
+    "swapped.csv": (
+        f"PRODUCT_NAME,sensor_serial,product_expire,department_name,create_at\n{_RECORD}"
+    ),
     "name twice.csv": f"{_HEADER.replace('product_name', 'sensor_serial')}\n{_RECORD}\n",
     "blank line.csv": f"{_HEADER}\n{_RECORD}\n\n",
     "only a blank line.csv": "\n",
@@ -238,6 +240,7 @@ def write_odd_tables(source_dir: str, folder: Path) -> None:
     odd_rows = _odd_rows()
     for path in Path(source_dir).glob("*.parquet"):
         table = pq.read_table(path)
-        added = [dict(zip(table.column_names, row, strict=True)) for row in odd_rows.get(path.stem, [])]
+        rows = odd_rows.get(path.stem, [])
+        added = [dict(zip(table.column_names, row, strict=True)) for row in rows]
         both = pa.concat_tables([table, pa.Table.from_pylist(added, table.schema)])
         pq.write_table(both, folder / path.name)

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -77,3 +78,17 @@ def actions(target: Target) -> list[str]:
 
 def rows_per_task(rows: DataFrame) -> list[int]:
     return [n for _, n in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def read_rows(data_dir: str, table: str, columns: str = "*") -> list[tuple]:
+    """A table's rows as plain tuples, read without Spark."""
+    return list(bag(run_sql(data_dir, f"SELECT {columns} FROM {table}")).elements())
+
+
+def product(sensor: str | None, created: datetime | None, name: str = "jam", expires=None) -> tuple:
+    return "Packing", sensor, created, name, expires
+
+
+def feed_of(spark: SparkSession, files: dict[int, list[tuple]]) -> DataFrame:
+    rows = [(file_id, no, *row) for file_id, held in files.items() for no, row in enumerate(held)]
+    return table_of(spark, "product_feed", rows)

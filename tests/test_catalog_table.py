@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loadbay import CatalogTable, load
 from loadbay.errors import SetupError
 from loadbay.frames import small_frame
-from loadbay.jobs.merges import overwrite_days
+from loadbay.jobs.days import overwrite_days
 from loadbay.jobs.upkeep import take_back_load
 from tests.support import actions, assert_same_rows, ids, numbers
 

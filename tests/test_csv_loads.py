@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 from loadbay import load_csv_folder
 from loadbay.errors import BadFilesError
 from loadbay.jobs.csv_loads import load_unlogged_csv_files, salvage_csv_records
-from loadbay.plans.drills import PlannedStop, failing_mid_write, stopping_after_commit
+from loadbay.plans.faults import PlannedStop, failing_mid_write, stopping_after_commit
 from loadbay.sources.csv_records import CsvRecords
 from tests.support import actions, assert_same_rows, ids, numbers
 
@@ -63,7 +63,8 @@ def test_a_missing_or_empty_folder_loads_nothing(sandbox, tmp_path):
 
 def test_salvage_keeps_sound_records_and_the_text_of_the_others(spark, sandbox, folder):
     target, quarantine, rejects = map(sandbox.table, ["t", "quarantine", "rejects"])
-    salvage_csv_records(CsvRecords.from_folder(spark, str(folder)), target, quarantine, rejects, LAYOUT)
+    source = CsvRecords.from_folder(spark, str(folder))
+    salvage_csv_records(source, target, quarantine, rejects, LAYOUT)
     assert ids(target.read()) == [1, 2, 3, 4]
     assert_same_rows(quarantine.read().drop("load_id"), [("short.csv", 2, "field_count", "5")])
     assert_same_rows(rejects.read().select("file_path"), [("cut.csv",)])

@@ -74,7 +74,9 @@ def test_random_files(spark, tmp_path, tiny_splits, backslash, whole_file_bytes)
         (tmp_path / name).write_bytes(content)
 
     quoting = BACKSLASH_QUOTES if backslash else DOUBLED_QUOTES
-    source = CsvRecords.from_folder(spark, str(tmp_path), quoting, whole_file_bytes=whole_file_bytes)
+    source = CsvRecords.from_folder(
+        spark, str(tmp_path), quoting, whole_file_bytes=whole_file_bytes
+    )
     checked = check_csv(source, LAYOUT, Scratch(spark))
     verdicts, judged = judge(files, backslash)
     reasons = {reason for _, reason, *_ in verdicts}
@@ -97,7 +99,7 @@ def test_other_types_than_times(spark):
     files = {"good.csv": b"h\n1,true\n,\n", "bad.csv": b"h\n1,true\n1.5x,true\n"}
     checked = check(spark, files, StructType.fromDDL("n int, ok boolean"))
     assert_same_rows(checked.rows_of_sound_files(), [(1, True), (None, None)])
-    assert_same_rows(checked.rejects(), [("bad.csv", "bad_value", 2, 1, 2)])
+    assert_same_rows(checked.rejects, [("bad.csv", "bad_value", 2, 1, 2)])
 
 
 def test_binding_by_header_names(spark):
@@ -111,4 +113,4 @@ def test_binding_by_header_names(spark):
     }
     checked = check(spark, files, header=Header.NAMES)
     assert_same_rows(checked.rows_of_sound_files(), [("a", None, "b")] * 2)
-    assert_same_rows(checked.rejects().select("reason"), [("header",)] * 4)
+    assert_same_rows(checked.rejects.select("reason"), [("header",)] * 4)

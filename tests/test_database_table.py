@@ -38,8 +38,9 @@ def test_the_rows_do_not_depend_on_how_the_read_is_cut(readings_table, readings)
         readings_table.read("label")
 
 
-def test_far_off_times_do_not_unbalance_the_ranges(readings_table):
-    sizes = rows_per_task(readings_table.read("at", 8))
+def test_far_off_times_do_not_unbalance_the_ranges(spark, readings_table):
+    database = replace(readings_table.database, max_connections=8)
+    sizes = rows_per_task(DatabaseTable(spark, database, str(readings_table.name)).read("at", 8))
     assert len(sizes) == 8 and max(sizes) < 1.5 * min(sizes)
 
 
@@ -77,6 +78,20 @@ def test_rows_that_a_stray_task_adds_to_the_staging_table_are_noticed(spark, san
     assert ids(table.read()) == [0, 1]
 
 
+def test_a_write_is_redone_if_a_task_commits_twice(spark, sandbox, monkeypatch):
+    table, sent = sandbox.database_table("t"), []
+
+    def send_with_one_repeat(rows, staging):
+        sent.append(DatabaseTable._send(table, rows, staging))
+        if len(sent) == 1:
+            execute(table, f"""INSERT INTO {{}}."{staging}" VALUES (1, 'row 1')""")
+        return sent[-1]
+
+    monkeypatch.setattr(table, "_send", send_with_one_repeat)
+    load(numbers(spark, 2), table)
+    assert (ids(table.read()), sent) == ([0, 1], [2, 2])
+
+
 def test_a_table_made_from_filled_columns_still_takes_nulls(spark, sandbox):
     table = sandbox.database_table("t", holding=numbers(spark, 1))
     load(small_frame(spark, [(None, None)], "id bigint, label string"), table, "append")

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from loadbay import PRODUCT_LAYOUT, direct_load, ensure_target, load
 from loadbay.errors import CheckFailedError, LayoutError, SetupError, TargetExistsError
 from loadbay.jobs.load import SAVE_MODES, load_together, with_retries
-from loadbay.plans.drills import PlannedStop, stopping_after_commit
+from loadbay.plans.faults import PlannedStop, stopping_after_commit
 from loadbay.targets import TableName
 from tests.support import actions, ids, numbers
 
@@ -97,9 +97,8 @@ def test_nothing_is_published_if_a_check_fails(spark, new_target):
 def test_a_retry_after_an_unconfirmed_commit_adds_nothing(spark, new_target):
     target = new_target("t", holding=numbers(spark, 2))
     unreliable = stopping_after_commit(target)
-    direct_load(
-        numbers(spark, 2), unreliable, "append", verify_content=True, retries=1, retry_delay_seconds=0
-    )
+    retry_once = {"retries": 1, "retry_delay_seconds": 0}
+    direct_load(numbers(spark, 2), unreliable, "append", verify_content=True, **retry_once)
     assert ids(target.read()) == [0, 0, 1, 1]
 
 
@@ -129,7 +128,9 @@ def test_ensure_target_creates_once(spark, new_target):
     assert target.count() == 2
 
 
-@pytest.mark.parametrize(("error", "n_calls"), [(OSError, 4), (CheckFailedError, 4), (LayoutError, 1)])
+@pytest.mark.parametrize(
+    ("error", "n_calls"), [(OSError, 4), (CheckFailedError, 4), (LayoutError, 1)]
+)
 def test_only_passing_faults_are_retried(error, n_calls):
     calls = []
 

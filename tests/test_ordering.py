@@ -77,7 +77,10 @@ def test_running_totals_and_predecessors(spark):
 
 
 def test_exact_medians(spark, rows):
-    groups = {label: [n for n, other in rows if other == label and n is not None] for _, label in rows}
+    groups = {
+        label: [n for n, other in rows if other == label and n is not None]
+        for label in {label for _, label in rows}
+    }
     medians = exact_medians(small_frame(spark, rows, DDL), ["label"], "n")
     assert_same_rows(medians, [(label, median(values)) for label, values in groups.items()])
 

@@ -4,10 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadbay.frames import small_frame
-from loadbay.operators.distribute import repeat_rows
+from loadbay.operators.distribute import gather_for_write, repeat_rows
 from loadbay.operators.joins import join_lookup
+from loadbay.plans import scanning
 from loadbay.targets.parquet_files import write_fewest_files, write_shares
-from tests.support import assert_same_rows, rows_per_task
+from tests.support import assert_same_rows, read_rows, rows_per_task
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -21,7 +22,8 @@ def skewed(spark):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_salted_join_gives_what_a_plain_one_gives(spark, skewed, how):
-    lookup = small_frame(spark, [(None, "none"), (7, "hot"), (5, "cold")], "key bigint, label string")
+    labels = [(None, "none"), (7, "hot"), (5, "cold")]
+    lookup = small_frame(spark, labels, "key bigint, label string")
     plain = skewed.join(lookup.toDF("other", "label"), F.expr("key <=> other"), how).drop("other")
     assert_same_rows(join_lookup(skewed, lookup, ["key"], how, rows_per_lane=200), plain)
 
@@ -53,5 +55,27 @@ def test_a_crowded_value_gets_the_fewest_full_files(spark, sandbox):
     write_fewest_files(rows, sandbox.path("out"), "day", rows_per_file=100)
     written = spark.read.parquet(sandbox.path("out"))
     sizes = written.groupBy("day", "_metadata.file_name").count().select("day", "count")
-    assert_same_rows(sizes, [(1, 100)] * 10 + [(1, 50)] + [(2, 100)] * 3 + [(None, 100), (None, 50)])
+    full_files = [(1, 100)] * 10 + [(2, 100)] * 3 + [(None, 100)]
+    assert_same_rows(sizes, [*full_files, (1, 50), (None, 50)])
     assert_same_rows(written, rows)
+
+
+def test_the_feed_is_shared_out_whole(spark, odd_tables):
+    shares = scanning.rebalance_for_write(spark, odd_tables)
+    feed = read_rows(odd_tables, "product_feed")
+    sizes = dict(shares.groupBy("share_no").count().collect())
+    assert all(abs(sizes.get(share_no, 0) - len(feed) / 32) <= 32 for share_no in range(32))
+    assert_same_rows(shares.drop("share_no"), feed)
+
+
+def test_a_salted_join_on_several_columns(spark, skewed):
+    rows = skewed.selectExpr("key", "string(key % 2) AS parity")
+    lookup = small_frame(spark, [(None, None), (7, "1"), (5, "0")], "key bigint, parity string")
+    found = join_lookup(rows, lookup, ["key", "parity"], "inner", rows_per_lane=200)
+    assert_same_rows(found, [(None, None), (7, "1")] * 10_000)
+
+
+@pytest.mark.usefixtures("tiny_splits")
+def test_a_crowded_day_has_several_writers(spark):
+    one_day = spark.range(0, 8000, 1, 16).selectExpr("DATE '2025-03-03' AS day")
+    assert max(rows_per_task(gather_for_write(one_day, "day"))) <= 4000

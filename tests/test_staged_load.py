@@ -1,25 +1,29 @@
 """CSV exports and the staged route."""
 
 from datetime import datetime
+from itertools import product
 
 import pytest
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
 from loadbay import PRODUCT_LAYOUT, export_csv, staged_load
 from loadbay.errors import LayoutError
 from loadbay.frames import small_frame
 from loadbay.jobs.staged import TableOutcome, load_tables
-from loadbay.plans.drills import PlannedStop, failing_mid_write, stopping_after_commit
+from loadbay.plans import csv_staging
+from loadbay.plans.faults import PlannedStop, failing_mid_write, stopping_after_commit
+from loadbay.plans.tables import PRODUCT_SQL
 from loadbay.storage import new_folder
 from loadbay.targets.csv_files import exported_file_no, read_export
 from tests.odd_tables import ODD_TEXTS, ODD_TIMES
 from tests.plain_csv import read_records, read_time
-from tests.support import assert_same_rows, ids, numbers, products
+from tests.support import assert_same_rows, ids, numbers, products, read_rows
 
 ODD_PRODUCTS = [(text, None, time, text, time) for text in ODD_TEXTS for time in ODD_TIMES[:3]]
 
-texts = st.none() | st.text(st.sampled_from('a ,"\\#\r\n\t\0N\ufeff') | st.characters(codec="utf-8"))
+characters = st.sampled_from('a ,"\\#\r\n\t\0N\ufeff') | st.characters(codec="utf-8")
+texts = st.none() | st.text(characters)
 typed_rows = st.tuples(
     texts,
     st.none() | st.integers(-(2**63), 2**63 - 1),
@@ -33,7 +37,14 @@ typed_rows = st.tuples(
 )
 
 
-@settings(max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck))
+@settings(
+    max_examples=8,
+    deadline=None,
+    database=None,
+    # Shrinking a failure would take hundreds of Spark jobs.
+    phases=[Phase.generate],
+    suppress_health_check=list(HealthCheck),
+)
 @given(rows=st.lists(typed_rows, min_size=40))
 def test_any_values_survive_the_trip(spark, rows):
     frame = small_frame(
@@ -47,8 +58,16 @@ def test_any_values_survive_the_trip(spark, rows):
     assert_same_rows(read_export(spark, folder, frame.schema), rows)
 
 
+def test_every_short_text_of_special_characters_survives(spark, sandbox):
+    spelled = ["".join(letters) for n in range(6) for letters in product('a ,"\\\r\n\0', repeat=n)]
+    frame = small_frame(spark, zip(spelled, spelled), "first string, last string")
+    export_csv(frame, sandbox.path("out"))
+    assert_same_rows(read_export(spark, sandbox.path("out"), frame.schema), frame)
+
+
 def test_instants_survive_the_hour_that_a_clock_change_repeats(spark, sandbox):
-    instants = spark.range(4).selectExpr("id", "timestamp_micros(1761436800000001 + id * 1800000000) t")
+    half_hours = "timestamp_micros(1761436800000001 + id * 1800000000) AS at"
+    instants = spark.range(4).selectExpr("id", half_hours)
     export_csv(instants, sandbox.path("out"))
     assert_same_rows(read_export(spark, sandbox.path("out"), instants.schema), instants)
 
@@ -126,3 +145,9 @@ def test_one_tables_failure_does_not_stop_the_others(spark, sandbox):
         TableOutcome("awkward", "loaded", None, 1, 1, 0),
     ]
     assert [target.exists() for _, target in pairs] == [False, False, True]
+
+
+def test_the_exported_feed_reads_back_whole(spark, odd_tables):
+    records = csv_staging.export_csv_staging(spark, odd_tables)
+    assert records.where("file_no IS NULL").isEmpty()
+    assert_same_rows(records.drop("file_no"), read_rows(odd_tables, "product_feed", PRODUCT_SQL))

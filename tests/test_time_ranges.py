@@ -48,7 +48,8 @@ def test_ranges_against_plain_halving(spark, times):
 
 def test_gaps_against_plain_sorting(spark):
     rng = random.Random(5)
-    times = [datetime(1970, 1, 1) + timedelta(minutes=rng.randrange(-3000, 3000)) for _ in range(150)]
+    minutes = [rng.randrange(-3000, 3000) for _ in range(150)]
+    times = [datetime(1970, 1, 1) + timedelta(minutes=n) for n in minutes]
     times += [START, START, START + timedelta(seconds=3600), START + timedelta(seconds=7201)]
     times += [datetime(1, 1, 1), datetime(9999, 1, 1)]
     pairs = [(a, b, int((b - a).total_seconds())) for a, b in pairwise(sorted(times))]
