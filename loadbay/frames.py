@@ -49,6 +49,11 @@ def constant_rows(rows: Iterable[Sequence], ddl: str) -> Column:
     return F.from_json(F.lit(json.dumps(records)), ArrayType(schema))
 
 
+def evaluate(rows: DataFrame) -> None:
+    """Compute every row for the sake of the side effects, and keep none."""
+    rows.write.format("noop").mode("append").save()
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
     if len(actions) == 1:

@@ -69,7 +69,7 @@ def run_daily_loads(
 
     A delivery belongs to the first 01:00 run strictly after it landed. The range defaults to the
     first and last run that have a delivery; give the same day twice for a single run. However
-    many runs are due, the source is scanned once. Returns None if none is due.
+    many runs are due, they are written in one pass. Returns None if none is due.
     """
     settle(target, run_log)
     run_day = next_run_day(F.col("modified_at"), RUN_HOUR)
@@ -87,12 +87,12 @@ def run_daily_loads(
         if not n_due and run_log.exists():
             return None
         taken = scratch.keep(join_lookup(landed, due, ["run_at"], "left_semi"))
-        new_rows = join_lookup(rows, taken, [key], "inner")
+        new_rows = join_lookup(rows, taken.select(key), [key], "left_semi")
+        files = taken.join(rows.groupBy(key).count(), key, "left")
         counted = (
-            due.unionByName(taken.select("run_at", F.lit(1).alias("file")), True)
-            .unionByName(new_rows.select("run_at", F.lit(1).alias("row")), True)
+            due.unionByName(files, allowMissingColumns=True)
             .groupBy(F.lit(str(target.name)).alias("target_name"), "run_at")
-            .agg(F.count("file").alias("n_files"), F.count("row").alias("n_rows"))
+            .agg(F.count(key).alias("n_files"), F.zeroifnull(F.sum("count")).alias("n_rows"))
         )
         return load_with_receipts(select_layout(new_rows, layout), target, counted, run_log)
 

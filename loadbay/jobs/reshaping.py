@@ -13,7 +13,7 @@ from loadbay.frames import column, concurrently, union_all
 from loadbay.jobs.load import LoadResult, load, load_together
 from loadbay.operators.joins import join_lookup
 from loadbay.operators.layouts import refuse_differences
-from loadbay.sizing import scan_tasks
+from loadbay.sizing import shuffle_partitions
 from loadbay.targets import CatalogTable, Entry, Target
 from loadbay.targets.csv_files import columns_unfit_for_csv
 
@@ -118,11 +118,10 @@ class Lookup:
             known = self.target.read()
             unseen = unseen.join(known, self.text_column, "left_anti")
             last_id = known.select(F.max(self.id_column)).first()[0] or 0
-        n_tasks, task = scan_tasks(rows), F.spark_partition_id()
+        n_tasks, task = shuffle_partitions(rows.sparkSession), F.spark_partition_id()
         place_in_task = F.monotonically_increasing_id() - F.shiftleft(task.cast("bigint"), 33)
         new_id = (place_in_task * n_tasks + task + last_id + 1).alias(self.id_column)
-        dealt = unseen.repartition(n_tasks, self.text_column)
-        load(dealt.select(new_id, self.text_column), self.target, "append")
+        load(unseen.coalesce(n_tasks).select(new_id, self.text_column), self.target, "append")
 
 
 def load_normalized(

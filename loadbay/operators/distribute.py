@@ -68,6 +68,10 @@ class HotKeys:
     def lane(self) -> Column:
         return F.pmod(self.salt, self.n_lanes()).cast("int")
 
+    def every_lane(self) -> Column:
+        """Repeats a row once for each lane of its key."""
+        return F.explode(F.sequence(F.lit(0), self.n_lanes() - 1))
+
 
 def spread_for_write(rows: DataFrame, n_writers: int | None = None) -> DataFrame:
     """Deal the rows out evenly if there are too few bytes for the scan to occupy every writer.

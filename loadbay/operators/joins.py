@@ -31,7 +31,7 @@ def join_lookup(
             keys = ["_key_hash", *keys]
         if hot.lanes:
             rows = rows.withColumn("_lane", hot.lane())
-            lookup = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), hot.n_lanes() - 1)))
+            lookup = lookup.withColumn("_lane", hot.every_lane())
             keys = [*keys, "_lane"]
     aliases = {key: f"_lookup_key_{index}" for index, key in enumerate(keys)}
     matches = [column(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]

@@ -9,6 +9,8 @@ from pyspark.sql.types import StringType, StructField, TimestampNTZType
 
 from loadbay.frames import column, small_frame, union_all
 from loadbay.functions.times import sub_millisecond_micros
+from loadbay.operators.joins import join_lookup
+from loadbay.storage import Scratch
 
 # Texts that common CSV dialects use to mean null.
 NULL_LIKE_TEXTS = ["\\N", "NULL"]
@@ -84,33 +86,77 @@ def profile_keys(rows: DataFrame, max_columns: int = 3) -> DataFrame:
     Rows with a null in the combination count as ``n_incomplete``. Among the others ``n_keys``
     counts its values, ``n_clashing_keys`` those of several rows, and ``largest_group`` the most
     rows that share one.
+
+    Only the clashes are searched for, and the number of keys follows from them. A value that is
+    alone in its column cannot clash, which keeps most rows out of most combinations' shuffle.
     """
-    names = rows.columns
+    names, scratch = rows.columns, Scratch(rows.sparkSession)
     candidates = [
         chosen for size in range(1, max_columns + 1) for chosen in combinations(names, size)
     ]
+    distinct, n_rows, *n_values = scratch.keep_measured(
+        rows.distinct(), F.count("*"), *(F.approx_count_distinct(column(n), 0.1) for n in names)
+    )
+    contenders = distinct
+    for name, n_distinct in zip(names, n_values):
+        if n_distinct > n_rows / 2:
+            repeated = distinct.groupBy(column(name)).agg(F.count("*").alias("_copies"))
+            repeated = scratch.sized(repeated.where(F.col("_copies") > 1))
+            unless_alone = F.when(F.col("_copies").isNotNull(), column(name))
+            marked = join_lookup(contenders, repeated, [name])
+            contenders = marked.withColumn(name, unless_alone).drop("_copies")
+
+    labels = [(_left_out(names, chosen), ",".join(chosen)) for chosen in candidates]
+    n_keys = F.col("n_complete") - F.col("n_surplus")
+    return (
+        small_frame(rows.sparkSession, labels, "_left_out bigint, key_columns string")
+        .join(_count_complete(distinct, candidates), "_left_out", "left")
+        .join(_count_clashes(contenders, candidates), "_left_out", "left")
+        .fillna(0)
+        .select(
+            "key_columns",
+            (n_rows - F.col("n_complete")).alias("n_incomplete"),
+            n_keys.alias("n_keys"),
+            "n_clashing_keys",
+            F.greatest("largest_clash", F.least(n_keys, F.lit(1))).alias("largest_group"),
+        )
+    )
 
-    def left_out(chosen: Sequence[str]) -> int:
-        """The ``grouping_id`` of a combination: one bit per column, set if it is left out."""
-        return int("".join("0" if name in chosen else "1" for name in names), 2)
 
-    groups = (
-        rows.distinct()
-        .groupingSets([list(map(column, chosen)) for chosen in candidates], *map(column, names))
-        .agg(F.grouping_id().alias("_left_out"), F.count("*").alias("_n_rows"))
-    )
-    n_nulls = sum(column(name).isNull().cast("int") for name in names)
-    is_complete = n_nulls == F.bit_count("_left_out")
-    size = F.col("_n_rows")
-    measured = groups.groupBy("_left_out").agg(
-        F.sum(F.when(~is_complete, size)).alias("n_incomplete"),
-        F.count_if(is_complete).alias("n_keys"),
-        F.count_if(is_complete & (size > 1)).alias("n_clashing_keys"),
-        F.max(F.when(is_complete, size)).alias("largest_group"),
+def _left_out(names: Sequence[str], chosen: Sequence[str]) -> int:
+    """The ``grouping_id`` of a combination: one bit per column, set if it is left out."""
+    return int("".join("0" if name in chosen else "1" for name in names), 2)
+
+
+def _null_bits(names: Sequence[str]) -> Column:
+    """The same bits, set for the columns that are null."""
+    return sum(column(name).isNull().cast("bigint") * 2**at for at, name in enumerate(names[::-1]))
+
+
+def _count_complete(rows: DataFrame, candidates: Sequence[Sequence[str]]) -> DataFrame:
+    """Per combination, the rows that have nulls only in the columns it leaves out."""
+    each_candidate = F.explode(F.lit([_left_out(rows.columns, chosen) for chosen in candidates]))
+    return (
+        rows.groupBy(_null_bits(rows.columns).alias("nulls"))
+        .count()
+        .withColumn("_left_out", each_candidate)
+        .where("nulls & _left_out = nulls")
+        .groupBy("_left_out")
+        .agg(F.sum("count").alias("n_complete"))
     )
-    labels = small_frame(
-        rows.sparkSession,
-        [(left_out(chosen), ",".join(chosen)) for chosen in candidates],
-        "_left_out bigint, key_columns string",
+
+
+def _count_clashes(rows: DataFrame, candidates: Sequence[Sequence[str]]) -> DataFrame:
+    """Per combination, its complete values that several rows share."""
+    sets, size = [list(map(column, chosen)) for chosen in candidates], F.col("_size")
+    return (
+        rows.groupingSets(sets, *map(column, rows.columns))
+        .agg(F.grouping_id().alias("_left_out"), F.count("*").alias("_size"))
+        .where((_null_bits(rows.columns) == F.col("_left_out")) & (size > 1))
+        .groupBy("_left_out")
+        .agg(
+            F.count("*").alias("n_clashing_keys"),
+            F.sum(size - 1).alias("n_surplus"),
+            F.max(size).alias("largest_clash"),
+        )
     )
-    return labels.join(measured, "_left_out", "left").drop("_left_out").fillna(0)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from loadbay.frames import concurrently, small_frame, union_all
 from loadbay.operators import chunks, ordering
-from loadbay.operators.joins import join_lookup
 from loadbay.operators.layouts import COLUMN_DIFF_DDL, diff_layouts
 from loadbay.operators.time_ranges import split_crowded_ranges
 from loadbay.plans.sandbox import Sandbox
@@ -52,9 +51,7 @@ def scan_landing_glob(spark: SparkSession, data_dir: str) -> DataFrame:
     feed, deliveries = read_tables(spark, data_dir, "product_feed", "source_files")
     folder = Sandbox(spark).path("landing")
     visible = deliveries.where(~F.col("file_path").rlike(r"\A[._]"))
-    files = newest_per_path(visible).select("file_id", "file_path")
-    rows = join_lookup(feed, files, ["file_id"], "inner").select("file_path", *PRODUCT_COLUMNS)
-    restore_parquet_files(rows, files, folder)
+    restore_parquet_files(feed.drop("row_no"), newest_per_path(visible), folder)
     landed = scan_landing_folder(spark, folder, layout_if_empty=PRODUCT_LAYOUT)
     return landed.withColumn("file_path", percent_decoded(F.col("file_path")))
 

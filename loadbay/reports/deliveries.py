@@ -151,7 +151,8 @@ def group_overlapping_files(rows: DataFrame) -> DataFrame:
     linked to the least file that holds it, which connects them all without forming pairs.
     """
     linking = rows.dropna(subset=["sensor_serial", "create_at"]).select("file_id", *PRODUCT_COLUMNS)
-    shared = (
+    scratch = Scratch(rows.sparkSession)
+    shared = scratch.sized(
         linking.groupBy(*PRODUCT_COLUMNS)
         .agg(F.min("file_id").alias("least"), F.max("file_id").alias("greatest"))
         .where(F.col("least") != F.col("greatest"))
@@ -163,7 +164,7 @@ def group_overlapping_files(rows: DataFrame) -> DataFrame:
         .join(connected_groups(links).withColumnRenamed("node", "file_id"), "file_id", "left")
         .withColumn("group_id", F.coalesce("group_id", "file_id"))
     )
-    files = Scratch(rows.sparkSession).keep(files)
+    files = scratch.keep(files)
     groups = files.groupBy("group_id").agg(
         F.count("*").alias("group_files"), F.sum("count").alias("group_rows")
     )

@@ -18,6 +18,10 @@ def n_cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the size shown by ``explain("cost")`` is within the session's broadcast limit."""
     limit = _bytes_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
@@ -30,7 +34,7 @@ def input_bytes(rows: DataFrame) -> int:
     size = sum(_estimated_bytes(sources.apply(index)) for index in range(sources.size()))
     if size < _UNKNOWN_BYTES:
         return size
-    return int(spark.conf.get("spark.sql.shuffle.partitions")) * _largest_split(spark)
+    return shuffle_partitions(spark) * _largest_split(spark)
 
 
 def scan_tasks(rows: DataFrame) -> int:

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadbay.frames import literal
 from loadbay.functions.csv_text import DOUBLED_QUOTES, Quoting, without_byte_order_mark
 from loadbay.operators.distribute import spread_for_write
 from loadbay.operators.joins import join_lookup
@@ -46,27 +45,21 @@ class CsvRecords:
         folder: str,
         quoting: Quoting = DOUBLED_QUOTES,
         *,
-        only: list[str] | None = None,
         whole_file_bytes: int = WHOLE_FILE_BYTES,
     ) -> CsvRecords:
-        """From files of any size, or ``only`` those named. Files of zero bytes are not listed."""
-
-        def scan(file_format: str, size_fits: Column) -> DataFrame:
-            reader = spark.read.format(file_format).option("lineSep", "\n")
-            rows = Folder(spark, folder).scan_files(reader, CSV_SUFFIX).where(size_fits)
-            rows = rows.withColumn("file_path", file_name())
-            if only is None:
-                return rows
-            return rows.where(f"file_path IN ({', '.join(map(literal, only)) or 'NULL'})")
-
-        is_small = F.col("_metadata.file_size") <= whole_file_bytes
-        listed = scan("binaryFile", F.lit(True))
+        """From files of any size. Files of zero bytes are not listed."""
+        listed = _scan(spark, folder, "binaryFile")
+        is_large = F.col("_metadata.file_size") > whole_file_bytes
         # Left alone, Spark gives every 32 files a task and an output file, however tiny they are.
-        small = listed.where(is_small).coalesce(shuffle_tasks(listed))
-        records = spread_for_write(_cut_whole(small, quoting))
-        if not listed.where(~is_small).isEmpty():
-            records = records.unionByName(_cut_in_splits(scan("text", ~is_small), quoting))
-        return cls(records, quoting)
+        small = listed.where(~is_large).coalesce(shuffle_tasks(listed))
+        source = cls(spread_for_write(_cut_whole(small, quoting)), quoting)
+        return source if listed.where(is_large).isEmpty() else source.with_large(folder, is_large)
+
+    def with_large(self, folder: str, chosen: Column) -> CsvRecords:
+        """Add the ``chosen`` files of a folder, each read by many tasks."""
+        lines = _scan(self.records.sparkSession, folder, "text").where(chosen)
+        added = _cut_in_splits(lines, self.quoting)
+        return CsvRecords(self.records.unionByName(added), self.quoting)
 
     def without(self, paths: DataFrame) -> CsvRecords:
         """All but the files whose ``file_path`` is in ``paths``."""
@@ -74,6 +67,11 @@ class CsvRecords:
         return CsvRecords(left, self.quoting)
 
 
+def _scan(spark: SparkSession, folder: str, file_format: str) -> DataFrame:
+    reader = spark.read.format(file_format).option("lineSep", "\n")
+    return Folder(spark, folder).scan_files(reader, CSV_SUFFIX).withColumn("file_path", file_name())
+
+
 def _cut_whole(files: DataFrame, quoting: Quoting) -> DataFrame:
     text = F.col("content").cast("string")
     records = F.when(F.is_valid_utf8(text), quoting.split_records(without_byte_order_mark(text)))

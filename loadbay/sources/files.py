@@ -1,5 +1,6 @@
 """Choosing the files that lie directly in a folder."""
 
+import re
 from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,32 +41,32 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._depth = urlsplit(storage.uri(spark, path)).path.rstrip("/").count("/")
+        self._uri = storage.uri(spark, path).replace(":///", ":/", 1).rstrip("/") + "/"
 
     def scan_files(self, reader: Reader, suffix: str) -> DataFrame:
         """Read the files whose names end in ``suffix``."""
-        return self._load(reader, suffix).where(self._is_within(levels=1))
+        return self._load(reader, suffix).where(self._is_file_in_folder())
 
     def scan_entries(self, reader: Reader, suffix: str) -> DataFrame:
         """Read those files, and the folders of ``part-*`` files that stand in for such a file."""
-        is_part = (
-            F.col("_metadata.file_name").startswith("part-")
-            & self._is_within(levels=2)
-            & self._path_down_to(levels=1).endswith(suffix)
-        )
-        return self._load(reader, suffix).where(self._is_within(levels=1) | is_part)
+        is_part = self._path_within().rlike(rf"\A[^/]*{re.escape(suffix)}/part-[^/]*+\z")
+        return self._load(reader, suffix).where(self._is_file_in_folder() | is_part)
 
     def entry_name(self) -> Column:
         """The name under which the folder lists what a scanned row came from."""
-        return percent_decoded(F.substring_index(self._path_down_to(levels=1), "/", -1))
+        return percent_decoded(F.substring_index(self._path_within(), "/", 1))
 
     def _load(self, reader: Reader, suffix: str) -> DataFrame:
         return reader.options(pathGlobFilter=f"*{suffix}", recursiveFileLookup=True).load(self.path)
 
-    def _path_down_to(self, levels: int) -> Column:
-        path = F.col("_metadata.file_path")
-        n_pieces = F.when(path.contains("://"), 3).otherwise(1) + (self._depth + levels)
-        return F.call_function("substring_index", path, F.lit("/"), n_pieces)
-
-    def _is_within(self, levels: int) -> Column:
-        return self._path_down_to(levels) == F.col("_metadata.file_path")
+    def _is_file_in_folder(self) -> Column:
+        return self._path_within() == F.col("_metadata.file_name")
+
+    def _path_within(self) -> Column:
+        """Spark works this out for every row, so the usual spelling is cut off without a search."""
+        path, depth = F.col("_metadata.file_path"), urlsplit(self._uri).path.count("/")
+        after_prefix = F.substr(path.cast("binary"), F.lit(len(self._uri.encode()) + 1))
+        scheme_and_host = r"[^/]*+(?://[^/]*+)?+"
+        after_depth = F.regexp_replace(path, rf"\A{scheme_and_host}(?:[^/]*+/){{{depth}}}", "")
+        is_usual = path.startswith(self._uri)
+        return F.when(is_usual, after_prefix.cast("string")).otherwise(after_depth)

@@ -85,7 +85,7 @@ class Scratch:
     """A new working folder whose tables cut lineage and outlive the loss of any executor.
 
     As a context manager it removes the folder on exit. Operators that hand back a lazy result
-    use it without ``with``, because that result still reads from the folder.
+    use it without ``with``, and their tables are removed when the application ends.
     """
 
     def __init__(self, spark: SparkSession, parent: str | None = None):
@@ -96,6 +96,8 @@ class Scratch:
             self.folder = f"{parent.rstrip('/')}/scratch-{new_id()}"
 
     def path(self) -> str:
+        """Where one more table can go."""
+        self.remove_at_exit()
         return f"{self.folder}/{new_id()}"
 
     def keep(self, rows: DataFrame) -> DataFrame:
@@ -121,8 +123,14 @@ class Scratch:
 
     def remove(self) -> None:
         files, location = _locate(self.spark, self.folder)
+        files.cancelDeleteOnExit(location)
         files.delete(location, True)
 
+    def remove_at_exit(self) -> None:
+        files, location = _locate(self.spark, self.folder)
+        files.mkdirs(location)
+        files.deleteOnExit(location)
+
     def __enter__(self) -> Scratch:
         return self
 

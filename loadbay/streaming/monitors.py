@@ -43,14 +43,13 @@ def track_open_units(events: DataFrame, table: Target, runner: Runner) -> None:
     last = F.max(F.struct("logged_at", "event_id", "unit_state"))
     open_since = F.when(last["unit_state"] == "started", last["logged_at"])
     messages = events.select("event_id", "run_id", "unit_no", "logged_at", "unit_state")
+    is_start = F.col("unit_state") == "started"
+    # Only starts are counted, so only their ids have to be remembered.
+    starts = drop_nearby_copies(messages.where(is_start), "event_id").dropDuplicates(["event_id"])
     units = (
-        drop_nearby_copies(messages, "event_id")
-        .dropDuplicates(["event_id"])
+        starts.unionByName(messages.where(~is_start))
         .groupBy("run_id", "unit_no")
-        .agg(
-            open_since.alias("open_since"),
-            F.count_if(F.col("unit_state") == "started").alias("n_starts"),
-        )
+        .agg(open_since.alias("open_since"), F.count_if(is_start).alias("n_starts"))
     )
     _mirror_state(units, ["run_id", "unit_no"], F.col("open_since").isNotNull(), table, runner)
 

@@ -65,6 +65,10 @@ def test_a_delivery_is_a_file_or_a_folder_of_parts(spark, landing):
     )
 
 
+def test_a_landing_folder_may_be_given_as_a_pattern(spark, landing):
+    assert ids(scan_landing_folder(spark, f"{landing.parent}/land*")) == [0, 1, 2, 3]
+
+
 def test_a_file_a_list_or_a_pattern_can_be_read(spark, landing):
     one, other = f"{landing}/{NAMED_BY_TIME}", f"{landing}/capitals.PARQUET"
     assert scan_batch_files(spark, one).first().file_path == NAMED_BY_TIME
@@ -73,19 +77,20 @@ def test_a_file_a_list_or_a_pattern_can_be_read(spark, landing):
 
 
 def test_a_very_large_delivery_is_restored_by_several_tasks(spark, tmp_path):
-    path = "if(id < 5, 'small.parquet', 'large.parquet') AS file_path"
-    rows = spark.range(200_000).selectExpr(path, "id")
-    names = [("small.parquet",), ("large.parquet",), ("empty.parquet",)]
-    restore_parquet_files(rows, small_frame(spark, names, "file_path string"), str(tmp_path))
+    rows = spark.range(-3, 200_000).selectExpr("int(sign(id)) AS file_id", "id")
+    names = [(0, "small.parquet"), (1, "large.parquet"), (2, "empty.parquet")]
+    deliveries = small_frame(spark, names, "file_id int, file_path string")
+    restore_parquet_files(rows, deliveries, str(tmp_path))
     assert len(list(tmp_path.glob("large.parquet/part-*"))) >= 3
     assert pq.read_table(tmp_path / "empty.parquet").num_rows == 0
-    assert_same_rows(scan_landing_folder(spark, str(tmp_path)).drop("batch_time"), rows)
+    listed = rows.join(deliveries, "file_id").select("file_path", "id")
+    assert_same_rows(scan_landing_folder(spark, str(tmp_path)).drop("batch_time"), listed)
 
 
 def test_no_restored_path_leads_out_of_the_folder(spark, tmp_path):
     # The hostile paths are made up for the test.
-    paths = ["../out.csv", "/root.csv", "a/../../out.csv", "b.csv", "b.csv/in.csv", "c//d", "e/"]
-    files = [(path, path.encode()) for path in paths]
+    paths = ["../out.csv", "/root.csv", "a/../../out.csv", "b.csv", "b.csv/in.csv", "c//d", "c"]
+    files = [(path, path.encode()) for path in [*paths, "", "names no file/"]]
     contents = small_frame(spark, files, "file_path string, content binary")
     restore_files(contents, str(tmp_path / "staging"))
     written = [path.read_text() for path in (tmp_path / "staging").rglob("*") if path.is_file()]

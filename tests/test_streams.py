@@ -7,6 +7,7 @@ from itertools import count
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.types import StructType
 
 from loadbay.plans.faults import stopping_after_commit
 from loadbay.streaming import ingest, monitors
@@ -114,3 +115,21 @@ def test_an_entry_may_arrive_before_its_delivery(spark, sandbox, tmp_path, runne
     monitors.track_load_latency(files.stream, entries.stream, "a.b", table, runner)
     found = monitors.load_latency_report(table).drop("first_loaded_at")
     assert_same_rows(found, [(1, 0, False), (2, 3600, False)])
+
+
+def test_small_and_large_csv_files_in_one_batch(sandbox, tmp_path, runner):
+    # The damaged file is made up for the test.
+    large = "id,label\n" + '2,"two\nlines"\n' * 10
+    files = {"small.csv": "id,label\n1,x\n", "large 100%.csv": large, "cut.csv": large[:-2]}
+    folder, layout = tmp_path / "staging", StructType.fromDDL("id bigint, label string")
+    folder.mkdir()
+    for name, text in files.items():
+        (folder / name).write_text(text)
+    target, rejects = sandbox.table("t"), sandbox.table("rejects")
+    with planned_stop():
+        unreliable = stopping_after_commit(rejects)
+        ingest.ingest_csv_files(str(folder), target, unreliable, layout, runner)
+    ingest.ingest_csv_files(str(folder), target, rejects, layout, runner, whole_file_bytes=50)
+    expected = [("small.csv", 1, "x"), *[("large 100%.csv", 2, "two\nlines")] * 10]
+    assert_same_rows(target.read(), expected)
+    assert_same_rows(rejects.read().select("file_path", "reason"), [("cut.csv", "quoting")])
