@@ -54,25 +54,29 @@ def _layout(args: Arguments) -> StructType | None:
     return StructType.fromDDL(args.layout) if args.layout else None
 
 
+def _rows(spark: SparkSession, args: Arguments) -> DataFrame:
+    return scan_parquet(spark, args.source, merge_schemas=args.merge_schemas)
+
+
 def direct(spark: SparkSession, args: Arguments) -> object:
     """Load Parquet files straight into a table, in one go or in chunks."""
-    target, settings = _target(spark, args), {"layout": _layout(args), "load_id": args.load_id}
+    rows, target = _rows(spark, args), _target(spark, args)
+    settings = {"mode": args.mode, "layout": _layout(args), "load_id": args.load_id}
     if args.chunk_size is None:
-        return direct_load(args.source, target, args.mode, verify_content=args.verify, **settings)
-    return ChunkedLoad(
-        args.source, target, args.chunk_size, args.mode, order_by=args.order_by, **settings
-    ).run()
+        return direct_load(rows, target, verify_content=args.verify, **settings)
+    return ChunkedLoad(rows, target, args.chunk_size, order_by=args.order_by, **settings).run()
 
 
 def staged(spark: SparkSession, args: Arguments) -> object:
     """Load Parquet files into a table through size-capped CSV files."""
     return staged_load(
-        args.source,
+        _rows(spark, args),
         args.staging,
         _target(spark, args),
         args.mode,
         layout=_layout(args),
         max_records_per_file=args.max_records_per_file,
+        n_writers=args.writers,
         file_log=_target(spark, args, "_staged_files"),
         load_id=args.load_id,
     )
@@ -80,9 +84,10 @@ def staged(spark: SparkSession, args: Arguments) -> object:
 
 def export(spark: SparkSession, args: Arguments) -> object:
     """Turn Parquet files into size-capped CSV files for a bulk loader."""
-    rows, layout = scan_parquet(spark, args.source), _layout(args)
+    rows, layout = _rows(spark, args), _layout(args)
     rows = select_layout(rows, layout) if layout else rows
-    export_csv(rows, args.output, mode=args.mode, max_records_per_file=args.max_records_per_file)
+    sizes = {"max_records_per_file": args.max_records_per_file, "n_writers": args.writers}
+    export_csv(rows, args.output, mode=args.mode, **sizes)
     return {"folder": args.output}
 
 
@@ -193,11 +198,11 @@ def build_parser() -> argparse.ArgumentParser:
     add("--order-by", nargs="+", default=[], metavar="COLUMN", help="the order of the chunks")
     add("--verify", action="store_true", help="compare the rows themselves before publishing")
 
-    add = command(staged, _source, _table, _load, mode="append")
+    add = command(staged, _source, _writers, _table, _load, mode="append")
     add("--staging", required=True, metavar="FOLDER")
     add("--max-records-per-file", type=int, default=STAGED_RECORDS_PER_FILE)
 
-    add = command(export, _source, mode="overwrite")
+    add = command(export, _source, _writers, mode="overwrite")
     add("--output", required=True, metavar="FOLDER")
     add("--max-records-per-file", type=int, default=DEFAULT_RECORDS_PER_FILE)
 
@@ -235,6 +240,11 @@ def _source(add: Callable) -> None:
     add("source", nargs="+", help="Parquet files, folders or patterns")
     add("--layout", help='"products" or column definitions; by default the source\'s own')
     add("--mode", choices=SAVE_MODES)
+    add("--merge-schemas", action="store_true", help="take the columns of all files, not of one")
+
+
+def _writers(add: Callable) -> None:
+    add("--writers", type=int, help="the least number of tasks that write files")
 
 
 def _folder(add: Callable) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -23,6 +24,10 @@ _JDBC_CLASSES = {
     "derby": "org.apache.derby.iapi.jdbc.AutoloadedDriver",
 }
 
+# Threads take turns at everything but sending rows, since changes to a database's catalog that
+# run side by side can deadlock.
+CONTROL_LOCK = threading.RLock()
+
 
 @dataclass(frozen=True)
 class Database:
@@ -65,9 +70,9 @@ class Database:
     def embedded(cls, folder: str, **settings: Any) -> Database:
         """The Derby engine that ships with Spark. Only a single-process session can use it.
 
-        Its writers to one table take turns, so more than two only get in each other's way.
+        Its writers to one table take turns, so more than a few only get in each other's way.
         """
-        defaults = {"max_connections": 2, "batch_size": 1000}
+        defaults = {"max_connections": 4, "batch_size": 1000}
         return cls(f"jdbc:derby:{folder};create=true", **(defaults | settings))
 
     @property
@@ -107,9 +112,10 @@ class Database:
         jdbc = loader.loadClass(self.jdbc_class or _JDBC_CLASSES[self.kind]).newInstance()
         connection = jdbc.connect(self.url, properties)
         try:
-            connection.setAutoCommit(False)
-            yield Transaction(connection)
-            connection.commit()
+            with CONTROL_LOCK:
+                connection.setAutoCommit(False)
+                yield Transaction(connection)
+                connection.commit()
         except BaseException:
             connection.rollback()
             raise

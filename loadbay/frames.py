@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
+from loadbay.sizing import n_cores
+
 T = TypeVar("T")
 
-MAX_CONCURRENT_JOBS = 8
+_MAX_CONCURRENT_JOBS = 64
 
 
 def quoted(name: str) -> str:
@@ -54,10 +56,14 @@ def evaluate(rows: DataFrame) -> None:
     rows.write.format("noop").mode("append").save()
 
 
+def max_concurrent_jobs(spark: SparkSession) -> int:
+    return min(n_cores(spark), _MAX_CONCURRENT_JOBS)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
     if len(actions) == 1:
         return [actions[0]()]
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(max_concurrent_jobs(spark)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -8,6 +8,8 @@ from loadbay.jobs.load import LoadResult, load_together
 from loadbay.models.odd_batches import score_deliveries
 from loadbay.operators.joins import join_lookup
 from loadbay.operators.layouts import conform
+from loadbay.sizing import fits_broadcast
+from loadbay.storage import Scratch
 from loadbay.targets import Target
 
 
@@ -20,7 +22,13 @@ def judge_products(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
         .when(created > F.col("modified_at"), "created_after_delivery")
         .when(F.col("product_expire") < created, "expires_before_creation")
     )
-    landed = join_lookup(rows, deliveries.select("file_id", "modified_at"), ["file_id"])
+    landings = deliveries.select("file_id", "modified_at")
+    if not fits_broadcast(landings):
+        # If few files have a row from after their landing, the rows themselves need no shuffle.
+        latest = rows.groupBy("file_id").agg(F.max(created).alias("latest"))
+        suspect = landings.join(latest, "file_id").where("latest > modified_at").drop("latest")
+        landings = Scratch(rows.sparkSession).keep(suspect)
+    landed = join_lookup(rows, landings, ["file_id"])
     return landed.withColumn("reason", reason).drop("modified_at")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loadbay.frames import column
 from loadbay.functions.hashing import flat_value
-from loadbay.sizing import ceil_div, n_cores, scan_tasks
+from loadbay.sizing import ceil_div, input_bytes, n_cores, scan_tasks
 
 COPIES_PER_TASK = 100_000
 ROWS_PER_LANE = 50_000
@@ -24,6 +24,7 @@ _MAX_LANES = 8192
 _SAMPLED_ROWS_PER_LANE = 50
 
 _WRITERS_PER_VALUE = 4
+_LEAST_BYTES_PER_WRITER = 256 * 1024
 
 
 @dataclass(frozen=True)
@@ -77,9 +78,11 @@ def spread_for_write(rows: DataFrame, n_writers: int | None = None) -> DataFrame
     """Deal the rows out evenly if there are too few bytes for the scan to occupy every writer.
 
     A large scan already comes in many splits of about equal size, whatever the sizes of its
-    files, and is left alone: shuffling it would cost more than the write.
+    files, and is left alone: shuffling it would cost more than the write. By default every core
+    is a writer, as far as there is enough to write.
     """
-    n_writers = n_writers or n_cores(rows.sparkSession)
+    worthwhile = ceil_div(input_bytes(rows), _LEAST_BYTES_PER_WRITER)
+    n_writers = n_writers or min(n_cores(rows.sparkSession), worthwhile)
     return rows.repartition(n_writers) if scan_tasks(rows) < n_writers else rows
 
 

@@ -77,8 +77,10 @@ def frequent_values(rows: DataFrame, names: Sequence[str], share: float = 0.01)
         )
         for name in names
     )
+    # Combining no sketches at all is an error, which grouping by a constant never comes to.
     return (
-        partial.agg(F.sum("_n_rows").alias("n_rows"), F.array(*merged).alias("sketches"))
+        partial.groupBy(F.lit(True))
+        .agg(F.sum("_n_rows").alias("n_rows"), F.array(*merged).alias("sketches"))
         .select("n_rows", F.inline("sketches"))
         .select("*", F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")))
         .where(F.col("item").isNotNull() & (F.col("count") >= F.col("n_rows") * share * 0.75))

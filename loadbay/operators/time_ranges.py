@@ -20,9 +20,9 @@ def split_crowded_ranges(rows: DataFrame, time: str, n_ranges: int, max_rows: in
     A range is crowded if it is wider than a microsecond and has more than ``1 / n_ranges`` of
     the non-null rows, or more than ``max_rows``. Ranges include their start and exclude their end.
 
-    Each scan of the column halves the crowded ranges ten times over and counts the resulting
-    cells, so six scans reach single microseconds from a span of decades. The ranges are then
-    put together from those counts alone.
+    Each scan of the column counts the crowded ranges in cells that ten more halvings do not cut,
+    so six scans reach single microseconds from a span of decades. The halving itself is done on
+    those counts alone.
     """
     spark = rows.sparkSession
     points = rows.select(time).dropna().select(epoch_micros(F.col(time)).alias("at"))
@@ -30,12 +30,12 @@ def split_crowded_ranges(rows: DataFrame, time: str, n_ranges: int, max_rows: in
     if not n_rows:
         return small_frame(spark, [], RANGES_DDL)
     cap = size_for(n_rows, n_ranges, max_rows)
-    whole = {"start": F.expr(f"{first}L"), "width": F.expr(f"{last - first + 1}L")}
+    whole = [f"{first}L AS start", f"{last - first + 1}L AS width", "0 AS n_splits"]
     if n_rows <= cap or first == last:
-        ranges = small_frame(spark, [(0, n_rows)], "n_splits int, n_rows bigint").withColumns(whole)
+        ranges = spark.range(1).selectExpr(*whole, f"{n_rows}L AS n_rows")
     else:
-        cells = _count_cells(points.withColumns(whole), cap)
-        ranges = _final_ranges(cells, cap).unionByName(_crowded_instants(cells, cap))
+        cells = _count_cells(points.selectExpr("at", *whole), cap)
+        ranges = _final_ranges(cells, cap).unionByName(_crowded_instants(cells))
     return ranges.select(
         from_epoch_micros(F.col("start")).alias("range_start"),
         from_epoch_micros(F.col("start") + F.col("width")).alias("range_end"),
@@ -44,73 +44,82 @@ def split_crowded_ranges(rows: DataFrame, time: str, n_ranges: int, max_rows: in
     )
 
 
-def _half_around_point(start: str, width: str) -> tuple[str, str]:
-    """SQL for the start and width of the half that holds ``at``. Width 1 stays as it is."""
-    half = f"shiftright({width}, 1)"
-    is_early = f"at < {start} + {half}"
-    return f"if({is_early}, {start}, {start} + {half})", f"if({is_early}, {half}, {width} - {half})"
+def _halved(whole: Column, times: Column | int) -> Column:
+    """The part of a range that holds ``at`` after some halvings. Width 1 stays as it is."""
 
+    def halve(part: Column, _: Column) -> Column:
+        start, width, half = part["start"], part["width"], F.shiftright(part["width"], 1)
+        is_early = F.col("at") < start + half
+        return F.struct(
+            F.when(is_early, start).otherwise(start + half).alias("start"),
+            F.when(is_early, half).otherwise(width - half).alias("width"),
+            (part["n_splits"] + (half > 0).cast("int")).alias("n_splits"),
+        )
+
+    return F.aggregate(F.array_repeat(F.lit(0), times), whole, halve)
 
-def _halved(points: DataFrame) -> DataFrame:
-    """Add ``start_<n>`` and ``width_<n>``, the range around each point after n more halvings."""
-    for n in range(_HALVINGS_PER_SCAN):
-        start, width = _half_around_point(f"start_{n}", f"width_{n}")
-        points = points.selectExpr("*", f"{start} AS start_{n + 1}", f"{width} AS width_{n + 1}")
-    return points
+
+def _cell_no() -> Column:
+    """A number that two points of a range share only if a scan's halvings leave them together.
+
+    Rounding moves a cut by less than a microsecond per halving from where even division would
+    put it. Only the points that near to an even cut need a cell of their own.
+    """
+    offset, width = F.col("at") - F.col("start"), F.col("width")
+    # The second term covers the error of dividing in floating point.
+    margin = _HALVINGS_PER_SCAN + width / 2**48
+    below, above = (
+        F.floor((offset + shift) / width * 2**_HALVINGS_PER_SCAN) for shift in (-margin, margin)
+    )
+    return F.when(below == above, below).otherwise(-1 - offset)
 
 
 def _count_cells(points: DataFrame, cap: int) -> DataFrame:
-    """The cells of every scan, each with ``n_rows`` and its first (``at``) and ``last`` point.
+    """The cells of every scan, each with its ``n_rows`` and its first point, ``at``.
 
-    A cell lies in the crowded range ``start_0``, ``width_0``, which took ``depth`` splits.
+    A cell lies in the crowded range ``outer``, and after the scan's halvings in ``inner``.
     """
-    scratch, scans = Scratch(points.sparkSession), []
-    cell = [F.col(f"{name}_{_HALVINGS_PER_SCAN}").alias(name) for name in ("start", "width")]
-    needs_scan = (F.col("n_rows") > cap) & (F.col("at") != F.col("last"))
+    scratch, scans, same_inner = Scratch(points.sparkSession), [], Window.partitionBy("inner")
+    outer = F.struct("start", "width", "n_splits")
+    ranges = {"outer": outer, "inner": _halved(outer, _HALVINGS_PER_SCAN)}
+    verdicts = {
+        "is_crowded": F.sum("n_rows").over(same_inner) > cap,
+        "is_instant": F.min("at").over(same_inner) == F.max("last").over(same_inner),
+    }
+    cell_no, needs_scan = _cell_no(), F.col("is_crowded") & ~F.col("is_instant")
     while True:
-        points = _halved(points.withColumnsRenamed({"start": "start_0", "width": "width_0"}))
-        counted = (
-            points.groupBy("start_0", "width_0", *cell)
-            .agg(F.min("at").alias("at"), F.max("at").alias("last"), F.count("*").alias("n_rows"))
-            .withColumn("depth", F.lit(len(scans) * _HALVINGS_PER_SCAN))
+        points = points.withColumn("cell_no", cell_no)
+        counted = points.groupBy("start", "width", "n_splits", "cell_no").agg(
+            F.min("at").alias("at"), F.max("at").alias("last"), F.count("*").alias("n_rows")
         )
-        cells, n_left = scratch.keep_measured(counted, F.count_if(needs_scan))
+        judged = counted.withColumns(ranges).withColumns(verdicts)
+        cells, n_left = scratch.keep_measured(judged, F.count_if(needs_scan))
         scans.append(cells)
         if not n_left:
             return union_all(scans)
-        crowded = scratch.sized(cells.where(needs_scan).select("start"))
-        points = join_lookup(points.select("at", *cell), crowded, ["start"], "inner")
+        crowded = scratch.sized(cells.where(needs_scan).select("start", "cell_no", "inner"))
+        points = join_lookup(points, crowded, ["start", "cell_no"], "inner").select("at", "inner.*")
 
 
 def _final_ranges(cells: DataFrame, cap: int) -> DataFrame:
-    """The ranges on the way down to the cells that need no split, although their parent did."""
-    levels = (
-        f"""named_struct('n_splits', depth + {n + 1}, 'start', start_{n + 1},
-                         'width', width_{n + 1}, 'parent', start_{n}, 'parent_width', width_{n})"""
-        for n in range(_HALVINGS_PER_SCAN)
-    )
-    siblings = Window.partitionBy("n_splits", "parent")
+    """The ranges from ``outer`` down to ``inner`` that need no split, although their parent did."""
+    each_level = F.explode(F.sequence(F.lit(0), F.lit(_HALVINGS_PER_SCAN - 1)))
+    needs_no_split = (F.col("n_rows") <= cap) | (F.col("half.width") == 1)
     return (
-        _halved(cells)
-        .selectExpr("n_rows", f"inline(array({', '.join(levels)}))")
-        .where(F.col("parent_width") > 1)
-        .groupBy("n_splits", "parent", "start", "width")
+        cells.withColumn("level", each_level)
+        .withColumn("parent", _halved(F.col("outer"), F.col("level")))
+        .groupBy("parent", _halved(F.col("parent"), 1).alias("half"))
         .agg(F.sum("n_rows").alias("n_rows"))
-        .withColumn("in_parent", F.sum("n_rows").over(siblings))
-        .where((F.col("in_parent") > cap) & ((F.col("n_rows") <= cap) | (F.col("width") == 1)))
-        .select("start", "width", "n_splits", "n_rows")
+        .withColumn("in_parent", F.sum("n_rows").over(Window.partitionBy("parent")))
+        .where((F.col("in_parent") > cap) & (F.col("parent.width") > 1) & needs_no_split)
+        .select("half.*", "n_rows")
     )
 
 
-def _crowded_instants(cells: DataFrame, cap: int) -> DataFrame:
-    """A crowded cell with all its rows at one instant is halved down to it without a scan."""
-    start, width = _half_around_point("range.start", "range.width")
-    n_splits = f"""
-        aggregate(sequence(1, 63), struct(start, width, depth + {_HALVINGS_PER_SCAN} AS n),
-                  (range, step) -> struct({start} AS start, {width} AS width,
-                                          range.n + int(range.width > 1) AS n)).n"""
-    instants = cells.where(f"n_rows > {cap} AND at = last AND width > 1")
-    return instants.selectExpr("at AS start", "1L AS width", f"{n_splits} AS n_splits", "n_rows")
+def _crowded_instants(cells: DataFrame) -> DataFrame:
+    """A crowded range with all its rows at one instant is halved down to it without a scan."""
+    instants = cells.where(F.col("is_crowded") & F.col("is_instant") & (F.col("inner.width") > 1))
+    return instants.withColumn("instant", _halved(F.col("inner"), 63)).select("instant.*", "n_rows")
 
 
 def find_gaps(rows: DataFrame, time: Column, longer_than_seconds: int) -> DataFrame:

@@ -53,15 +53,23 @@ class Sandbox:
 def _embedded_database(spark: SparkSession) -> Database:
     if not storage.runs_in_one_process(spark):
         raise SetupError(f"executors cannot share an embedded database; set {URL_SETTING}")
-    home = tempfile.mkdtemp(prefix="loadbay-derby-")
+    scratch = storage.Scratch(spark, parent=f"file:{tempfile.gettempdir()}")
+    scratch.remove_at_exit()
+    home = scratch.folder.removeprefix("file:")
+    database, system = Database.embedded(f"{home}/database"), spark._jvm.java.lang.System
     # The database ends with the process, so it need not wait for the disk on every commit.
-    settings = {
+    boot_settings = {
         "derby.stream.error.file": f"{home}/derby.log",
         "derby.system.durability": "test",
         "derby.storage.logBufferSize": str(2**20),
         "derby.storage.logSwitchInterval": str(2**27),
         "derby.storage.checkpointInterval": str(2**27),
     }
-    for key, value in settings.items():
-        spark._jvm.java.lang.System.setProperty(key, value)
-    return Database.embedded(f"{home}/database")
+    for key, value in boot_settings.items():
+        system.setProperty(key, value)
+    try:
+        with database.transaction(spark):
+            return database
+    finally:
+        for key in boot_settings:
+            system.clearProperty(key)

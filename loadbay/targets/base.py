@@ -98,9 +98,6 @@ class Target(ABC):
     # The date column by which the table is stored, if it is.
     day_column: str | None = None
 
-    # How many small loads may be staged side by side.
-    parallel_stages = 1
-
     @abstractmethod
     def exists(self) -> bool: ...
 
@@ -117,6 +114,10 @@ class Target(ABC):
     def stage(self, rows: DataFrame, load_id: str) -> Staged:
         """Write the rows where readers do not see them, creating the namespace if it is absent."""
 
+    @abstractmethod
+    def parallel_writers(self) -> list[Target]:
+        """Handles on this table through which as many small loads can be staged side by side."""
+
     @abstractmethod
     def read_staged(self, staged: Staged) -> DataFrame: ...
 

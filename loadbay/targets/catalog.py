@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from loadbay import storage
 from loadbay.errors import SetupError
-from loadbay.frames import MAX_CONCURRENT_JOBS, column, literal, quoted, small_frame
+from loadbay.frames import column, literal, max_concurrent_jobs, quoted, small_frame
 from loadbay.functions.times import is_among_days
 from loadbay.operators.distribute import gather_for_write
 from loadbay.targets.base import JOURNAL_DDL, Entry, Staged, TableName, Target, checked_load_id
@@ -55,8 +55,6 @@ class CatalogTable(Target):
     A namespace that does not exist yet is created in ``warehouse``, or else in Spark's own.
     """
 
-    parallel_stages = MAX_CONCURRENT_JOBS
-
     def __init__(
         self,
         spark: SparkSession,
@@ -113,6 +111,9 @@ class CatalogTable(Target):
         )
         return Staged(load_id, place, rows.schema.toNullable(), written.get["n_rows"])
 
+    def parallel_writers(self) -> list[Target]:
+        return [self] * max_concurrent_jobs(self.spark)
+
     def read_staged(self, staged: Staged) -> DataFrame:
         rows = self.spark.read.schema(staged.layout).parquet(f"{self.folder}/{staged.place}")
         return rows.select(*map(column, staged.layout.names))

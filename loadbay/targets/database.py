@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import hashlib
 import logging
-import threading
+from copy import copy
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadbay.connection import Database, Transaction
+from loadbay.connection import CONTROL_LOCK, Database, Transaction
 from loadbay.errors import CheckFailedError
-from loadbay.frames import column, small_frame
+from loadbay.frames import small_frame
 from loadbay.operators.distribute import spread_for_write
 from loadbay.sources.database import read_in_ranges, read_query, sql_name
 from loadbay.targets.base import JOURNAL_DDL, Entry, Staged, TableName, Target, checked_load_id
@@ -38,8 +39,6 @@ _BOOKKEEPING = {
     ),
 }
 
-_namespace_lock = threading.Lock()
-
 
 class DatabaseTable(Target):
     """A ``schema.table`` in a database reached through JDBC.
@@ -89,6 +88,11 @@ class DatabaseTable(Target):
         self.discard(staged)
         raise CheckFailedError(mismatch)
 
+    def parallel_writers(self) -> list[Target]:
+        writer = copy(self)
+        writer.database = replace(self.database, max_connections=1)
+        return [writer] * self.database.max_connections
+
     def read_staged(self, staged: Staged) -> DataFrame:
         return read_in_ranges(self.spark, self.database, self._qualified(staged.place))
 
@@ -150,7 +154,7 @@ class DatabaseTable(Target):
             return sql.number(f"SELECT COUNT(*) FROM {self._qualified(table)}")
 
     def _prepare_namespace(self) -> None:
-        with _namespace_lock, self.database.transaction(self.spark) as sql:
+        with self.database.transaction(self.spark) as sql:
             if not sql.has_namespace(self.name.namespace):
                 sql.execute(f"CREATE SCHEMA {sql_name(self.name.namespace)}")
             for table, columns in _BOOKKEEPING.items():
@@ -159,17 +163,14 @@ class DatabaseTable(Target):
 
     def _send(self, rows: DataFrame, table: str) -> int:
         """Create the table afresh with these rows, and return how many Spark has sent."""
+        options = {**self.database.spark_options(), "dbtable": self._qualified(table)}
+        no_rows = small_frame(self.spark, [], rows.schema.toNullable().toDDL())
+        with CONTROL_LOCK:
+            no_rows.write.save(format="jdbc", mode="overwrite", **options)
         connections, sent = self.database.max_connections, Observation()
-        # Spark would declare a column NOT NULL if these particular rows cannot have a null there.
-        nullable = {name: F.when(column(name).isNotNull(), column(name)) for name in rows.columns}
-        (
-            spread_for_write(rows.withColumns(nullable), connections)
-            .coalesce(connections)
-            .observe(sent, F.count("*").alias("n_rows"))
-            .write.format("jdbc")
-            .options(**self.database.spark_options(), dbtable=self._qualified(table))
-            .save(mode="overwrite")
-        )
+        spread = spread_for_write(rows, connections).coalesce(connections)
+        counted = spread.observe(sent, F.count("*").alias("n_rows"))
+        counted.write.save(format="jdbc", mode="append", **options)
         return sent.get["n_rows"]
 
     def _move_rows(self, sql: Transaction, staged: Staged) -> None:

@@ -51,12 +51,14 @@ def test_hot_keys(spark, odd_tables, feed):
     assert all(abs(n - counts[key]) <= 0.005 * len(feed) for key, n in found.items())
 
 
+@pytest.mark.usefixtures("like_a_cluster")
 def test_hot_keys_among_far_more_values_than_a_sketch_tracks(spark):
     value = """CASE WHEN id % 100 = 0 THEN '' WHEN id % 250 = 1 THEN 'too rare'
                     WHEN id % 3 = 0 THEN null ELSE string(id) END AS name"""
     rows = spark.range(0, 200_000, 1, 5).selectExpr(value)
     [(_, hot_value, est_rows)] = frequent_values(rows, ["name"]).collect()
     assert hot_value == "" and abs(est_rows - 2000) <= 1000
+    assert frequent_values(rows.where("name = 'absent'"), ["name"]).isEmpty()
 
 
 def assert_even_bounds(found, times, n_ranges):

@@ -30,6 +30,7 @@ CASES = {
     "one row": [START],
     "one instant": [START] * 9,
     "neighbouring instants": [START + MICROSECOND * (n % 3) for n in range(30)],
+    "every instant of an odd width": [START + MICROSECOND * n for n in range(45_055)],
     "crowded and far off": [
         datetime(1, 1, 1),
         datetime(9999, 12, 31),
@@ -39,6 +40,7 @@ CASES = {
 }
 
 
+@pytest.mark.usefixtures("like_a_cluster")
 @pytest.mark.parametrize("times", CASES.values(), ids=CASES)
 def test_ranges_against_plain_halving(spark, times):
     cap = min(-(-len(times) // 8), 5)
