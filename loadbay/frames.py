@@ -1,6 +1,7 @@
 """Small conveniences for building and running DataFrames."""
 
 import json
+import re
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -25,7 +26,8 @@ def quoted(name: str) -> str:
 
 
 def literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """Text as Spark SQL. A brace is escaped too, since ``${name}`` would be substituted."""
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", text) + "'"
 
 
 def column(name: str) -> Column:

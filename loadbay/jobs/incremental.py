@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loadbay.frames import literal
 from loadbay.functions.times import at_hour, next_run_day, utc_now
 from loadbay.jobs.load import LoadResult, load
 from loadbay.jobs.receipts import load_with_receipts, settle
@@ -20,6 +21,8 @@ from loadbay.reports.deliveries import DELIVERY_IDENTITY, mark_recorded
 from loadbay.storage import Scratch, new_id
 from loadbay.targets import CatalogTable, Target
 
+_MAX_NAMED_FILES = 20_000
+
 
 def load_unrecorded_deliveries(
     rows: DataFrame,
@@ -45,6 +48,7 @@ def load_unrecorded_deliveries(
         pending, n_pending = scratch.keep_measured(deliveries, F.count("*"))
         if not n_pending:
             return None
+        rows = _skipping_other_files(rows, pending, key)
         new_rows = select_layout(join_lookup(rows, pending.select(key), [key], "left_semi"), layout)
         entries = pending.select(
             F.lit(target_name).alias("target_name"),
@@ -87,6 +91,7 @@ def run_daily_loads(
         if not n_due and run_log.exists():
             return None
         taken = scratch.keep(join_lookup(landed, due, ["run_at"], "left_semi"))
+        rows = _skipping_other_files(rows, taken, key)
         new_rows = join_lookup(rows, taken.select(key), [key], "left_semi")
         files = taken.join(rows.groupBy(key).count(), key, "left")
         counted = (
@@ -97,6 +102,16 @@ def run_daily_loads(
         return load_with_receipts(select_layout(new_rows, layout), target, counted, run_log)
 
 
+def _skipping_other_files(rows: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
+    """Name the chosen files, if they are few. With a join alone, a scan opens its whole folder."""
+    if key != "file_path":
+        return rows
+    paths = [literal(path) for (path,) in chosen.select(key).take(_MAX_NAMED_FILES + 1)]
+    if len(paths) > _MAX_NAMED_FILES:
+        return rows
+    return rows.where(f"file_path IN ({', '.join(paths) or 'NULL'})")
+
+
 def daily_run_report(run_log: DataFrame) -> DataFrame:
     """The logged runs with ``target_rows``, the rows of each run and all earlier ones."""
     so_far = Window.partitionBy("target_name").orderBy("run_at")

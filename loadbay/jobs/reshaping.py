@@ -133,9 +133,8 @@ def load_normalized(
     text has a null id.
     """
     concurrently(facts.spark, *(partial(lookup.add_unseen, rows) for lookup in lookups))
-    for lookup in lookups:
-        joined = join_lookup(rows, lookup.target.read(), [lookup.text_column])
-        rows = joined.drop(lookup.text_column)
+    texts = [lookup.text_column for lookup in lookups]
+    with_ids = _look_up(rows, lookups, texts).drop(*texts)
 
     def has_no_orphans(staged: DataFrame) -> None:
         orphans = (
@@ -149,11 +148,16 @@ def load_normalized(
         if n_orphans := union_all(orphans).count():
             raise CheckFailedError(f"{n_orphans} ids in {facts.name} have no lookup row")
 
-    return load(rows, facts, "append", load_id=load_id, check=has_no_orphans)
+    return load(with_ids, facts, "append", load_id=load_id, check=has_no_orphans)
 
 
 def with_texts(facts: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     """Facts with their texts looked up again."""
-    for lookup in lookups:
-        facts = join_lookup(facts, lookup.target.read(), [lookup.id_column])
-    return facts
+    return _look_up(facts, lookups, [lookup.id_column for lookup in lookups])
+
+
+def _look_up(rows: DataFrame, lookups: Sequence[Lookup], keys: Sequence[str]) -> DataFrame:
+    joined = rows
+    for lookup, key in zip(lookups, keys):
+        joined = join_lookup(joined, lookup.target.read(), [key], keys_from=rows)
+    return joined

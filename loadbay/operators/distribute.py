@@ -16,12 +16,12 @@ from loadbay.functions.hashing import flat_value
 from loadbay.sizing import ceil_div, input_bytes, n_cores, scan_tasks
 
 COPIES_PER_TASK = 100_000
-ROWS_PER_LANE = 50_000
+ROWS_PER_LANE = 25_000
 
 # Each key beyond the busiest 128 has under 1% of the rows; adaptive execution deals with those.
 _MAX_HOT_KEYS = 128
 _MAX_LANES = 8192
-_SAMPLED_ROWS_PER_LANE = 50
+_SAMPLED_ROWS_PER_LANE = 25
 
 _WRITERS_PER_VALUE = 4
 _LEAST_BYTES_PER_WRITER = 256 * 1024
@@ -35,7 +35,6 @@ class HotKeys:
     """
 
     key_hash: Column
-    salt: Column
     lanes: dict[int, int]
 
     @classmethod
@@ -54,9 +53,7 @@ class HotKeys:
             .orderBy(F.desc("lanes"))
             .take(_MAX_HOT_KEYS)
         )
-        # The input partition is part of the salt so that even identical rows are spread.
-        salt = F.xxhash64(*map(flat_value, rows.schema), F.spark_partition_id())
-        return cls(key_hash, salt, {key: min(lanes, _MAX_LANES) for key, lanes in busiest})
+        return cls(key_hash, {key: min(lanes, _MAX_LANES) for key, lanes in busiest})
 
     def n_lanes(self) -> Column:
         """The number of lanes of a row's key, which is 1 unless the key is hot."""
@@ -66,8 +63,10 @@ class HotKeys:
         known = F.try_element_at(F.create_map(*chain.from_iterable(pairs)), self.key_hash)
         return F.coalesce(known, F.lit(1))
 
-    def lane(self) -> Column:
-        return F.pmod(self.salt, self.n_lanes()).cast("int")
+    def lane(self, rows: DataFrame) -> Column:
+        """One lane for each of the rows. Their input partition spreads even identical ones."""
+        salt = F.xxhash64(*map(flat_value, rows.schema), F.spark_partition_id())
+        return F.pmod(salt, self.n_lanes()).cast("int")
 
     def every_lane(self) -> Column:
         """Repeats a row once for each lane of its key."""

@@ -15,22 +15,25 @@ def join_lookup(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "left",
+    *,
     rows_per_lane: int = ROWS_PER_LANE,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has at most one row per key. Null keys match each other.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. A lookup under Spark's
     broadcast threshold is left for Spark to broadcast. Otherwise the join is a shuffle, in which
     the rows of each hot key are salted over several lanes and its lookup row is sent to them all.
+    If ``rows`` are costly to compute, ``keys_from`` names a cheaper frame to find those keys in.
     """
     if not fits_broadcast(lookup):
-        hot = HotKeys.find(rows, keys, rows_per_lane)
+        hot = HotKeys.find(rows if keys_from is None else keys_from, keys, rows_per_lane)
         if len(keys) > 1:
             # Sorting by a hash first spares nearly all comparisons of the wide key itself.
             rows, lookup = (side.withColumn("_key_hash", hot.key_hash) for side in (rows, lookup))
             keys = ["_key_hash", *keys]
         if hot.lanes:
-            rows = rows.withColumn("_lane", hot.lane())
+            rows = rows.withColumn("_lane", hot.lane(rows))
             lookup = lookup.withColumn("_lane", hot.every_lane())
             keys = [*keys, "_lane"]
     aliases = {key: f"_lookup_key_{index}" for index, key in enumerate(keys)}

@@ -26,7 +26,7 @@ _QUANTILE_ACCURACY = 10_000
 
 
 @dataclass(frozen=True)
-class SortedCopy:
+class NumberedCopy:
     """A table stored in order, one file per range, with the number of rows in each file.
 
     Storing the sorted rows pins the ranges, which Spark would otherwise sample anew on every
@@ -40,7 +40,7 @@ class SortedCopy:
     files: Sequence[Row]
 
     @classmethod
-    def write(cls, rows: DataFrame, order_by: Sequence[str], folder: str) -> SortedCopy:
+    def write(cls, rows: DataFrame, order_by: Sequence[str], folder: str) -> NumberedCopy:
         """Sort ascending with nulls first; the remaining columns break ties.
 
         Without ``order_by`` the rows keep the order in which they are read, which needs no shuffle.
@@ -52,7 +52,9 @@ class SortedCopy:
         return cls.open(rows.sparkSession, folder, ordered.schema)
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str, schema: StructType | None = None) -> SortedCopy:
+    def open(
+        cls, spark: SparkSession, folder: str, schema: StructType | None = None
+    ) -> NumberedCopy:
         stored = (spark.read.schema(schema) if schema else spark.read).parquet(folder)
         files = stored.groupBy(F.col("_metadata.file_name").alias("name")).agg(
             F.min(_PART).alias("part"),
@@ -134,8 +136,8 @@ def _by_part(values: dict[int, int]) -> Column:
     return F.expr(f"array({items})[{_PART} - {first}]")
 
 
-def sorted_copy(rows: DataFrame, order_by: Sequence[str]) -> SortedCopy:
-    return SortedCopy.write(rows, order_by, Scratch(rows.sparkSession).path())
+def sorted_copy(rows: DataFrame, order_by: Sequence[str]) -> NumberedCopy:
+    return NumberedCopy.write(rows, order_by, Scratch(rows.sparkSession).path())
 
 
 def number_rows(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:

@@ -103,7 +103,7 @@ def profile_keys(rows: DataFrame, max_columns: int = 3) -> DataFrame:
             repeated = distinct.groupBy(column(name)).agg(F.count("*").alias("_copies"))
             repeated = scratch.sized(repeated.where(F.col("_copies") > 1))
             unless_alone = F.when(F.col("_copies").isNotNull(), column(name))
-            marked = join_lookup(contenders, repeated, [name])
+            marked = join_lookup(contenders, repeated, [name], keys_from=distinct)
             contenders = marked.withColumn(name, unless_alone).drop("_copies")
 
     labels = [(_left_out(names, chosen), ",".join(chosen)) for chosen in candidates]

@@ -100,6 +100,7 @@ def time_bounds(rows: DataFrame, name: str, n_ranges: int) -> DataFrame:
     shares = [step / n_ranges for step in range(1, n_ranges)]
     quantiles = F.percentile_approx("position", shares, _QUANTILE_ACCURACY).alias("quantiles")
     bounds = times.select(quantiles).select(F.posexplode("quantiles").alias("step", "position"))
+    # There are fewer than ``n_ranges`` bounds, however many rows the table has.
     return (
         times.join(F.broadcast(bounds), "position")
         .groupBy((F.col("step") + 1).alias("bound_no"))

@@ -50,7 +50,8 @@ def classify_deliveries(deliveries: DataFrame, manifest: DataFrame, target_name:
         .when(F.col("last_loaded_at").isNotNull(), "changed")
         .otherwise("new")
     )
-    known = join_lookup(mark_recorded(deliveries, manifest, target_name), paths, ["file_path"])
+    marked = mark_recorded(deliveries, manifest, target_name)
+    known = join_lookup(marked, paths, ["file_path"], keys_from=deliveries)
     return known.select("file_id", "file_path", verdict.alias("verdict"), "last_loaded_at")
 
 

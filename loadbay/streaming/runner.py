@@ -10,7 +10,6 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from loadbay.sizing import n_cores
-from loadbay.storage import runs_in_one_process
 
 # Bounds the work of one batch, and with it what any one key can bring to a task.
 BYTES_PER_BATCH = 64 * 1024**3
@@ -83,7 +82,7 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
         # Otherwise Spark spends one task on looking up each single file of a batch.
         _LISTING_TASKS: str(n_cores(spark)),
     }
-    if runs_in_one_process(spark):
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() != "true":
         # Each partition has a state store of its own, and adaptive execution cannot merge them.
         defaults["spark.sql.shuffle.partitions"] = str(n_cores(spark))
     unset = [key for key in defaults if spark.conf.get(key, None) is None]

@@ -21,6 +21,9 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", QUICK_START)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Together these let the tests share the code that Spark generates for their queries.
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # Clocks change here within the data's span, so any detour through the zone shows up.
         .config("spark.sql.session.timeZone", "Europe/Berlin")

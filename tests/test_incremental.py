@@ -121,6 +121,23 @@ def test_a_stop_before_the_manifest_is_updated_repeats_no_row(new_target, landed
     assert (target.count(), manifest.count()) == (3, 3)
 
 
+def test_a_file_that_is_already_loaded_is_not_opened_again(spark, sandbox, landing):
+    def run():
+        rows = scan_landing_folder(spark, str(landing))
+        deliveries, layout = list_landing_folder(spark, str(landing)), rows.select("id").schema
+        load_unrecorded_deliveries(rows, deliveries, target, manifest, layout, key="file_path")
+
+    target, manifest = sandbox.table("t"), sandbox.table("manifest")
+    run()
+    # The damage is made up for the test, and keeps the file's size and date.
+    loaded = landing / "a+b \u00e9.parquet"
+    loaded.write_bytes(bytes(loaded.stat().st_size))
+    os.utime(loaded, (0, 3600))
+    pq.write_table(pa.table({"id": [9]}), landing / "it's ${spark.master}.parquet")
+    run()
+    assert ids(target.read()) == [0, 1, 2, 3, 9]
+
+
 def test_daily_runs_one_by_one_and_as_a_range(sandbox, landed):
     target, run_log = sandbox.table("t"), sandbox.table("runs")
     last_day = {"first_run": date(2025, 3, 3), "last_run": date(2025, 3, 3)}
