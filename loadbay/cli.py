@@ -6,9 +6,10 @@ import logging
 import os
 import sys
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, is_dataclass
+from dataclasses import asdict, is_dataclass, replace
 from datetime import date, datetime, timedelta, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -45,6 +46,7 @@ def _target(spark: SparkSession, args: Arguments, suffix: str = "") -> Target:
         database = Database(args.jdbc_url, args.jdbc_user, password, args.max_connections)
     if database is None:
         return CatalogTable(spark, args.table + suffix)
+    database = replace(database, use_copy=args.copy)
     return DatabaseTable(spark, database, args.table + suffix, keep_definition=args.keep_definition)
 
 
@@ -257,6 +259,7 @@ def _table(add: Callable) -> None:
     add("--jdbc-url", help="the table's database; without one it is in Spark's catalog")
     add("--jdbc-user", help=f"the password is taken from ${PASSWORD_VARIABLE}")
     add("--max-connections", type=int, default=Database.max_connections)
+    add("--copy", action="store_true", help="send rows to PostgreSQL by COPY; needs psycopg")
     add("--keep-definition", action="store_true", help="overwrite by refilling the database table")
 
 
@@ -274,7 +277,7 @@ def run(spark: SparkSession, args: Arguments) -> int:
     """Carry out a parsed command, print its result as JSON, and return the exit code."""
     try:
         result = with_retries(lambda: args.run(spark, args), args.retries, args.retry_delay)
-    except LoadError as error:
+    except (LoadError, AnalysisException) as error:
         print(f"loadbay: {error}", file=sys.stderr)
         return 1
     if result is not None:

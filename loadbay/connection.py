@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +26,9 @@ _JDBC_CLASSES = {
     "derby": "org.apache.derby.iapi.jdbc.AutoloadedDriver",
 }
 
+# The connection options that JDBC and psycopg spell alike.
+_TLS_OPTIONS = ("sslmode", "sslcert", "sslkey", "sslrootcert", "sslpassword")
+
 # Threads take turns at everything but sending rows, since changes to a database's catalog that
 # run side by side can deadlock.
 CONTROL_LOCK = threading.RLock()
@@ -34,7 +39,8 @@ class Database:
     """A database with transactional DDL, such as PostgreSQL or Derby.
 
     No read or write opens more than ``max_connections`` connections at a time, however large
-    the cluster is. ``batch_size`` is the number of rows per network exchange.
+    the cluster is. ``batch_size`` is the number of rows per network exchange. With ``use_copy``
+    rows go to PostgreSQL by ``COPY``, for which every machine needs the psycopg package.
     """
 
     url: str
@@ -43,12 +49,15 @@ class Database:
     max_connections: int = 8
     batch_size: int = 10_000
     jdbc_class: str | None = None
+    use_copy: bool = False
 
     def __post_init__(self) -> None:
         if not self.url.startswith("jdbc:") or not (self.jdbc_class or self.kind in _JDBC_CLASSES):
             raise SetupError("give a PostgreSQL or Derby JDBC URL, or name the jdbc_class")
         if self.max_connections < 1 or self.batch_size < 1:
             raise SetupError("max_connections and batch_size must be positive")
+        if self.use_copy and self.kind != "postgresql":
+            raise SetupError("only PostgreSQL takes rows by COPY")
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> Database | None:
@@ -95,6 +104,19 @@ class Database:
             **self.credentials(),
         }
 
+    def copy_connector(self) -> Callable[[], Any]:
+        """A function that opens a psycopg connection, with the URL's options for TLS."""
+        try:
+            import psycopg
+        except ImportError:
+            raise SetupError("use_copy needs the psycopg package") from None
+        url = urlsplit(self.url.removeprefix("jdbc:"))
+        tls = {key: value for key, value in parse_qsl(url.query) if key in _TLS_OPTIONS}
+        if ("ssl", "true") in parse_qsl(url.query):
+            tls.setdefault("sslmode", "verify-full")
+        address = url._replace(query="").geturl()
+        return partial(psycopg.connect, address, **tls, **self.credentials())
+
     def rename_statement(self, table: str, new_name: str) -> str:
         if self.kind == "derby":
             return f"RENAME TABLE {table} TO {new_name}"

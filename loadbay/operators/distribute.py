@@ -27,6 +27,14 @@ _WRITERS_PER_VALUE = 4
 _LEAST_BYTES_PER_WRITER = 256 * 1024
 
 
+def _salt(rows: DataFrame) -> Column:
+    """Scatters rows, and sends each the same way again when a lost task is repeated.
+
+    The input partition is part of it so that even identical rows are spread.
+    """
+    return F.xxhash64(*map(flat_value, rows.schema), F.spark_partition_id())
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys that are too frequent for one task, and over how many lanes each is salted.
@@ -64,9 +72,7 @@ class HotKeys:
         return F.coalesce(known, F.lit(1))
 
     def lane(self, rows: DataFrame) -> Column:
-        """One lane for each of the rows. Their input partition spreads even identical ones."""
-        salt = F.xxhash64(*map(flat_value, rows.schema), F.spark_partition_id())
-        return F.pmod(salt, self.n_lanes()).cast("int")
+        return F.pmod(_salt(rows), self.n_lanes()).cast("int")
 
     def every_lane(self) -> Column:
         """Repeats a row once for each lane of its key."""
@@ -82,7 +88,7 @@ def spread_for_write(rows: DataFrame, n_writers: int | None = None) -> DataFrame
     """
     worthwhile = ceil_div(input_bytes(rows), _LEAST_BYTES_PER_WRITER)
     n_writers = n_writers or min(n_cores(rows.sparkSession), worthwhile)
-    return rows.repartition(n_writers) if scan_tasks(rows) < n_writers else rows
+    return rows.repartition(n_writers, _salt(rows)) if scan_tasks(rows) < n_writers else rows
 
 
 def gather_for_write(rows: DataFrame, by: str) -> DataFrame:

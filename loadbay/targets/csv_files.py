@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 from loadbay.errors import LayoutError, SetupError
 from loadbay.frames import column
 from loadbay.operators.distribute import spread_for_write
-from loadbay.storage import new_id
+from loadbay.storage import exists, new_id
 
 DEFAULT_RECORDS_PER_FILE = 100_000
 
@@ -50,6 +50,14 @@ def refuse_unfit_for_csv(rows: DataFrame) -> None:
         raise LayoutError(f"nulls in the only column, {rows.columns[0]}, would be blank lines")
 
 
+def _refuse_foreign_files(spark: SparkSession, folder: str) -> None:
+    if exists(spark, folder):
+        files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+        foreign = files.where(~F.col("_metadata.file_name").endswith(".csv")).select("path").first()
+        if foreign:
+            raise SetupError(f"{folder} is not an earlier export, since it holds {foreign.path}")
+
+
 def export_csv(
     rows: DataFrame,
     folder: str,
@@ -60,11 +68,14 @@ def export_csv(
 ) -> None:
     """Write the rows in parallel as ``*.csv`` files of bounded size, each with a header.
 
-    ``mode`` is Spark's save mode, so ``overwrite`` leaves no file of an earlier export.
+    ``mode`` is Spark's save mode, so ``overwrite`` leaves no file of an earlier export. It is
+    refused for a folder that holds other files than CSV, which would be lost too.
     """
     if max_records_per_file < 1:
         raise SetupError("max_records_per_file must be positive")
     refuse_unfit_for_csv(rows)
+    if mode.lower() == "overwrite":
+        _refuse_foreign_files(rows.sparkSession, folder)
     writer = spread_for_write(rows, n_writers).write.mode(mode)
     writer.options(**_DIALECT, **_TIME_FORMATS, maxRecordsPerFile=max_records_per_file).csv(folder)
 

@@ -17,6 +17,8 @@ from loadbay.frames import small_frame
 from loadbay.operators.distribute import spread_for_write
 from loadbay.sources.database import read_in_ranges, read_query, sql_name
 from loadbay.targets.base import JOURNAL_DDL, Entry, Staged, TableName, Target, checked_load_id
+from loadbay.targets.bulk_copy import copy_rows
+from loadbay.targets.csv_files import columns_unfit_for_csv
 
 log = logging.getLogger(__name__)
 
@@ -169,6 +171,8 @@ class DatabaseTable(Target):
             no_rows.write.save(format="jdbc", mode="overwrite", **options)
         connections, sent = self.database.max_connections, Observation()
         spread = spread_for_write(rows, connections).coalesce(connections)
+        if self.database.use_copy and not columns_unfit_for_csv(rows.schema):
+            return copy_rows(spread, self._qualified(table), self.database.copy_connector())
         counted = spread.observe(sent, F.count("*").alias("n_rows"))
         counted.write.save(format="jdbc", mode="append", **options)
         return sent.get["n_rows"]

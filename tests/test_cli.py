@@ -51,6 +51,7 @@ def test_direct_loads_into_a_database(command, sandbox, landing):
     assert command("count", *where) == {"n_rows": 6}
     assert command("reconcile", pattern, *where) == 1
     assert command("direct", pattern, *where, "--mode", "error") == 1
+    assert command("direct", landing / "absent.parquet", *where) == 1
 
 
 def test_a_staged_load_is_recorded_and_can_be_taken_back(spark, command, landing, table, tmp_path):

@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
 from loadbay import PRODUCT_LAYOUT, export_csv, staged_load
-from loadbay.errors import LayoutError
+from loadbay.errors import LayoutError, SetupError
 from loadbay.frames import small_frame
 from loadbay.jobs.staged import TableOutcome, load_tables
 from loadbay.plans import csv_staging
@@ -84,6 +84,14 @@ def test_another_reader_gets_the_same_rows_from_capped_files(spark, tmp_path):
     assert sorted(n for _, n in numbered.collect()) == sorted(len(file) - 1 for file in files)
 
 
+def test_an_export_does_not_overwrite_other_files(spark, sandbox):
+    numbers(spark, 2).write.parquet(sandbox.path("data/source"))
+    source = spark.read.parquet(sandbox.path("data/source"))
+    with pytest.raises(SetupError, match="not an earlier export"):
+        export_csv(source, sandbox.path("data"))
+    assert ids(source) == [0, 1]
+
+
 def test_what_csv_cannot_hold_is_refused_by_name(spark, tmp_path):
     nested = spark.range(1).selectExpr("id", "array(1) AS readings", "struct(1) AS device")
     with pytest.raises(LayoutError, match="readings, device"):
