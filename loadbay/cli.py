@@ -17,7 +17,7 @@ from loadbay.connection import PASSWORD_VARIABLE, Database
 from loadbay.errors import CheckFailedError, LoadError, SetupError
 from loadbay.functions.csv_text import BACKSLASH_QUOTES, DOUBLED_QUOTES
 from loadbay.jobs.chunked import ChunkedLoad
-from loadbay.jobs.csv_loads import load_csv_folder
+from loadbay.jobs.csv_loads import load_csv_folder, load_new_csv_files
 from loadbay.jobs.direct import direct_load
 from loadbay.jobs.incremental import load_unrecorded_deliveries, run_daily_loads
 from loadbay.jobs.load import RETRIES, RETRY_DELAY_SECONDS, SAVE_MODES, with_retries
@@ -107,6 +107,12 @@ def load_csv(spark: SparkSession, args: Arguments) -> object:
     )
 
 
+def new_csv(spark: SparkSession, args: Arguments) -> object:
+    """Append the CSV files that <table>_csv_files does not list yet, or note there why not."""
+    target, file_log = _target(spark, args), _target(spark, args, "_csv_files")
+    return {"n_files": load_new_csv_files(args.folder, target, file_log, _layout(args))}
+
+
 def _landed(spark: SparkSession, args: Arguments) -> tuple[DataFrame, DataFrame]:
     # Listing first ensures that the scan sees every listed file, even while more are landing.
     deliveries = list_landing_folder(spark, args.folder)
@@ -218,6 +224,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("--last", type=date.fromisoformat, metavar="DAY")
 
     command(new_files, _folder, _table, _retries)
+    command(new_csv, _folder, _table, _retries)
 
     add = command(stream, _folder, _table, _retries)
     add("--checkpoint", required=True, metavar="FOLDER")

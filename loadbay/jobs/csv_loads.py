@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from loadbay.functions.csv_text import DOUBLED_QUOTES, Quoting
 from loadbay.jobs.load import ensure_target, load, load_together
 from loadbay.jobs.receipts import load_with_receipts, settle
 from loadbay.operators.csv_checks import Header, check_csv
-from loadbay.sources.csv_records import CsvRecords
+from loadbay.sources.csv_records import CsvRecords, list_csv_folder
+from loadbay.sources.files import MAX_NAMED_FILES
 from loadbay.targets import Entry, Target
 
 log = logging.getLogger(__name__)
@@ -83,10 +85,11 @@ def load_csv_folder(
         ensure_target(target, layout)
         target.record(Entry(load_id, "missing_folder", 0, detail=folder))
         return CsvLoadResult(load_id, "missing_folder")
-    source = CsvRecords.from_folder(target.spark, folder, quoting)
-    return load_csv_files(
-        source, target, rejects, layout, header=header, strict=strict, load_id=load_id
-    )
+    with storage.Scratch(target.spark) as scratch:
+        source = CsvRecords.from_folder(target.spark, folder, quoting, scratch=scratch)
+        return load_csv_files(
+            source, target, rejects, layout, header=header, strict=strict, load_id=load_id
+        )
 
 
 def salvage_csv_records(
@@ -145,3 +148,30 @@ def load_unlogged_csv_files(
             rows = sound.where(commit_no == number)
             rows = rows if keep_file_path else rows.drop("file_path")
             load_with_receipts(rows, target, outcomes.where(commit_no == number), file_log)
+
+
+def load_new_csv_files(
+    folder: str,
+    target: Target,
+    file_log: Target,
+    layout: StructType,
+    *,
+    files_per_commit: int = MAX_NAMED_FILES,
+) -> int:
+    """``load_unlogged_csv_files`` for a growing folder. Returns the number of files it took up.
+
+    Logged files are not opened again, so a run costs only as much as its new files.
+    """
+    spark, n_files = target.spark, 0
+    settle(target, file_log)
+    waiting = list_csv_folder(spark, folder)
+    if file_log.exists():
+        waiting = waiting.join(file_log.read(), "file_path", "left_anti")
+    with storage.Scratch(spark) as listing:
+        paths = (path for (path,) in listing.keep(waiting).toLocalIterator())
+        for group in batched(paths, files_per_commit):
+            with storage.Scratch(spark) as scratch:
+                source = CsvRecords.from_folder(spark, folder, only=group, scratch=scratch)
+                load_unlogged_csv_files(source, target, file_log, layout, n_commits=1)
+            n_files += len(group)
+    return n_files

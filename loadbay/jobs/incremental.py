@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadbay.frames import literal
 from loadbay.functions.times import at_hour, next_run_day, utc_now
 from loadbay.jobs.load import LoadResult, load
 from loadbay.jobs.receipts import load_with_receipts, settle
@@ -18,11 +17,10 @@ from loadbay.operators.joins import join_lookup
 from loadbay.operators.layouts import select_layout
 from loadbay.products import RUN_HOUR
 from loadbay.reports.deliveries import DELIVERY_IDENTITY, mark_recorded
+from loadbay.sources.files import MAX_NAMED_FILES, is_named
 from loadbay.storage import Scratch, new_id
 from loadbay.targets import CatalogTable, Target
 
-_MAX_NAMED_FILES = 20_000
-
 
 def load_unrecorded_deliveries(
     rows: DataFrame,
@@ -103,13 +101,11 @@ def run_daily_loads(
 
 
 def _skipping_other_files(rows: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
-    """Name the chosen files, if they are few. With a join alone, a scan opens its whole folder."""
+    """Let a folder's scan pass over all but the chosen files, if those are few enough to name."""
     if key != "file_path":
         return rows
-    paths = [literal(path) for (path,) in chosen.select(key).take(_MAX_NAMED_FILES + 1)]
-    if len(paths) > _MAX_NAMED_FILES:
-        return rows
-    return rows.where(f"file_path IN ({', '.join(paths) or 'NULL'})")
+    paths = [path for (path,) in chosen.select(key).take(MAX_NAMED_FILES + 1)]
+    return rows if len(paths) > MAX_NAMED_FILES else rows.where(is_named(paths))
 
 
 def daily_run_report(run_log: DataFrame) -> DataFrame:

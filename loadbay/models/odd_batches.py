@@ -51,11 +51,12 @@ def _traits() -> dict[str, tuple[Column, Column]]:
     """Each trait on a scale where it is roughly normal, and the scatter that chance alone gives.
 
     On the arcsine scale a share of n values scatters by 1 / (2 * sqrt(n)) whatever its level, so
-    two nulls in a tiny file are not mistaken for a fault.
+    two nulls in a tiny file are not mistaken for a fault. The scale of sizes puts an empty file
+    far below even a file of one row.
     """
     n_rows = F.greatest("n_rows", F.lit(1))
     return {
-        "size": (F.log1p("n_rows"), F.lit(0.1)),
+        "size": (F.log(F.col("n_rows") + 0.001), F.lit(0.1)),
         "nulls": (F.asin(F.sqrt("null_share")), 0.5 / F.sqrt(n_rows * len(PRODUCT_COLUMNS))),
         "repeats": (F.asin(F.sqrt("repeat_share")), 0.5 / F.sqrt(n_rows)),
         "delay": (F.asinh("delay_hours"), F.lit(0.25)),

@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions.csv_text import DOUBLED_QUOTES, Quoting, without_byte_order_mark
 from loadbay.operators.distribute import spread_for_write
 from loadbay.operators.joins import join_lookup
 from loadbay.sizing import shuffle_tasks
-from loadbay.sources.files import Folder, file_name, is_top_level
+from loadbay.sources.csv_splits import cut_in_splits
+from loadbay.sources.files import Folder, file_name, is_named, is_top_level
 from loadbay.storage import Scratch
 
 CSV_SUFFIX = ".csv"
 
-# Files up to this size are cut up in one go and need no shuffle. Larger ones are read in splits.
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
+# Files up to this size are held in memory and cut up in one go. Larger ones are read in splits.
+WHOLE_FILE_BYTES = 8 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -45,20 +47,25 @@ class CsvRecords:
         folder: str,
         quoting: Quoting = DOUBLED_QUOTES,
         *,
+        only: Sequence[str] | None = None,
+        scratch: Scratch | None = None,
         whole_file_bytes: int = WHOLE_FILE_BYTES,
     ) -> CsvRecords:
-        """From files of any size. Files of zero bytes are not listed."""
+        """From files of any size, or ``only`` those named. Files of zero bytes are not listed."""
         listed = _scan(spark, folder, "binaryFile")
+        is_chosen = F.lit(True) if only is None else is_named(only)
         is_large = F.col("_metadata.file_size") > whole_file_bytes
         # Left alone, Spark gives every 32 files a task and an output file, however tiny they are.
-        small = listed.where(~is_large).coalesce(shuffle_tasks(listed))
+        small = listed.where(is_chosen & ~is_large).coalesce(shuffle_tasks(listed))
         source = cls(spread_for_write(_cut_whole(small, quoting)), quoting)
-        return source if listed.where(is_large).isEmpty() else source.with_large(folder, is_large)
-
-    def with_large(self, folder: str, chosen: Column) -> CsvRecords:
-        """Add the ``chosen`` files of a folder, each read by many tasks."""
-        lines = _scan(self.records.sparkSession, folder, "text").where(chosen)
-        added = _cut_in_splits(lines, self.quoting)
+        if listed.where(is_chosen & is_large).isEmpty():
+            return source
+        return source.with_large(folder, is_chosen & is_large, scratch or Scratch(spark))
+
+    def with_large(self, folder: str, chosen: Column, scratch: Scratch) -> CsvRecords:
+        """Add the ``chosen`` files of a folder, each read by many tasks into ``scratch``."""
+        lines = _scan(scratch.spark, folder, "text").where(chosen)
+        added = cut_in_splits(lines, self.quoting, scratch)
         return CsvRecords(self.records.unionByName(added), self.quoting)
 
     def without(self, paths: DataFrame) -> CsvRecords:
@@ -67,6 +74,11 @@ class CsvRecords:
         return CsvRecords(left, self.quoting)
 
 
+def list_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_path`` of each file that ``CsvRecords.from_folder`` would read."""
+    return _scan(spark, folder, "binaryFile").select("file_path")
+
+
 def _scan(spark: SparkSession, folder: str, file_format: str) -> DataFrame:
     reader = spark.read.format(file_format).option("lineSep", "\n")
     return Folder(spark, folder).scan_files(reader, CSV_SUFFIX).withColumn("file_path", file_name())
@@ -80,95 +92,3 @@ def _cut_whole(files: DataFrame, quoting: Quoting) -> DataFrame:
     fault = F.when(F.col("record_no").isNotNull() & F.col("raw_text").isNull(), "encoding")
     cut = files.select("file_path", numbered.alias("record_no", "raw_text"))
     return cut.withColumn("fault", fault)
-
-
-def _cut_in_splits(text_scan: DataFrame, quoting: Quoting) -> DataFrame:
-    """Rebuild records from lines that many tasks read side by side.
-
-    Most lines are a record of their own. The others are gathered per record, unless their file's
-    quoting is broken: a stray quote would make one record of everything after it.
-    """
-    scratch = Scratch(text_scan.sparkSession)
-    lines = _place_lines(text_scan, quoting, scratch)
-    line, starts_inside, ends_inside = F.col("line"), F.col("starts_inside"), F.col("ends_inside")
-    encoding = F.when(~F.is_valid_utf8(line), "encoding")
-
-    pieces = lines.where(starts_inside | ends_inside)
-    closed = F.concat_ws("", F.when(starts_inside, '"'), line, F.when(ends_inside, '\n"'))
-    is_faulty = F.col("left_open") | encoding.isNotNull() | ~quoting.is_well_formed(closed)
-    fault = F.coalesce(F.max(encoding), F.lit("quoting")).alias("fault")
-    faulty_files = pieces.where(is_faulty).groupBy("file_path")
-    broken = scratch.keep(faulty_files.agg(F.min("record_no").alias("record_no"), fault))
-    in_order = F.sort_array(F.collect_list(F.struct("split", "line_no", "line")))["line"]
-    gathered = (
-        join_lookup(pieces, broken.select("file_path"), ["file_path"], "left_anti")
-        .groupBy("file_path", "record_no")
-        .agg(F.array_join(in_order, "\n").alias("raw_text"))
-    )
-    return (
-        lines.where(~starts_inside & ~ends_inside)
-        .select("file_path", "record_no", line.alias("raw_text"), encoding.alias("fault"))
-        .unionByName(gathered, allowMissingColumns=True)
-        .unionByName(broken, allowMissingColumns=True)
-    )
-
-
-def _place_lines(text_scan: DataFrame, quoting: Quoting, scratch: Scratch) -> DataFrame:
-    """Tell for every line its ``record_no`` and whether it starts or ends inside quotes.
-
-    A split does not know whether it begins inside quotes, so it first counts as if it did not.
-    A running sum over the splits of each file then says which of them have to turn that around.
-    """
-    in_split = Window.partitionBy("file_path", "split").orderBy("read_order")
-    flips_before = F.sum("flips").over(in_split) - F.col("flips")
-    lines = scratch.keep(
-        text_scan.select(
-            "file_path",
-            "_metadata.file_size",
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("read_order"),
-            F.col("value").alias("line"),
-            quoting.flips_state(F.col("value")).alias("flips"),
-        )
-        .withColumns({"line_no": F.row_number().over(in_split), "parity": flips_before % 2})
-        .withColumn("n_even", F.sum(1 - F.col("parity")).over(in_split))
-        .drop("read_order")
-    )
-
-    in_file = Window.partitionBy("file_path")
-    earlier = in_file.orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    n_even = F.col("n_even")
-    n_starts = F.when(F.col("entered") == 0, n_even).otherwise(F.col("line_no") - n_even)
-    # Lines and their ends make up the whole file, but for the three bytes of a byte-order mark.
-    lacks_line_end = (F.col("file_size") - F.sum("n_bytes").over(in_file)) % 3 != 0
-    is_last = F.col("split") == F.max("split").over(in_file)
-    splits = (
-        lines.groupBy("file_path", "file_size", "split")
-        .agg(
-            F.sum("flips").alias("flips"),
-            F.sum(F.octet_length("line") + 1).alias("n_bytes"),
-            *(F.max(name).alias(name) for name in ("line_no", "n_even")),
-        )
-        .withColumn("entered", F.coalesce(F.sum("flips").over(earlier), F.lit(0)) % 2)
-        .select(
-            "file_path",
-            "split",
-            "entered",
-            F.coalesce(F.sum(n_starts).over(earlier), F.lit(0)).alias("records_before"),
-            (F.sum("flips").over(in_file) % 2 == 1).alias("left_open"),
-            F.when(is_last & lacks_line_end, F.col("line_no")).alias("unended_line"),
-        )
-    )
-
-    line, state = F.col("line"), F.col("entered") + F.col("parity")
-    ends_inside = (state + F.col("flips")) % 2 == 1
-    ends_in_crlf = line.endswith("\r") & ~F.col("line_no").eqNullSafe(F.col("unended_line"))
-    without_return = F.when(~ends_inside & ends_in_crlf, F.left(line, F.length(line) - 1))
-    return join_lookup(lines, scratch.sized(splits), ["file_path", "split"]).withColumns(
-        {
-            "record_no": F.col("records_before") + n_starts - 1,
-            "starts_inside": state % 2 == 1,
-            "ends_inside": ends_inside,
-            "line": F.when(F.is_valid_utf8(line), without_return.otherwise(line)).otherwise(line),
-        }
-    )

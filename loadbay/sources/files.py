@@ -1,6 +1,7 @@
 """Choosing the files that lie directly in a folder."""
 
 import re
+from collections.abc import Iterable
 from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,15 +10,24 @@ from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from loadbay import storage
+from loadbay.frames import literal
 
 Reader = DataFrameReader | DataStreamReader
 
+# The most files that are named to one scan.
+MAX_NAMED_FILES = 20_000
+
 
 def is_top_level(file_path: Column, suffix: str) -> Column:
     """Whether a path within a folder names no subfolder and ends in exactly this suffix."""
     return ~file_path.contains("/") & file_path.endswith(suffix)
 
 
+def is_named(paths: Iterable[str]) -> Column:
+    """Whether ``file_path`` is one of these. Unlike a join, this keeps other files unopened."""
+    return F.expr(f"file_path IN ({', '.join(map(literal, paths)) or 'NULL'})")
+
+
 def percent_decoded(text: Column) -> Column:
     """Undo percent-encoding. Names in which only blanks are encoded take a cheaper way."""
     with_blanks = F.replace(text, F.lit("%20"), F.lit(" "))

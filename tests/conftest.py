@@ -87,6 +87,11 @@ def like_a_cluster(spark):
 
 @pytest.fixture
 def tiny_splits(spark):
-    """Files are read in splits of 4 KB."""
-    with _settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+    """Files are read in splits of 4 KB. Small ones share a task, and Arrow batches cut across."""
+    values = {
+        "spark.sql.files.maxPartitionBytes": "4096",
+        "spark.sql.files.openCostInBytes": "128",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
+    }
+    with _settings(spark, values):
         yield

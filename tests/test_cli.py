@@ -67,6 +67,12 @@ def test_an_export_can_be_loaded(spark, command, landing, table, tmp_path):
     assert_same_rows(spark.table(table), ROWS)
 
 
+def test_new_csv_files_are_taken_once(command, landing, table, tmp_path):
+    command("export", landing, "--output", tmp_path / "csv", "--max-records-per-file", 1)
+    runs = [command("new-csv", tmp_path / "csv", "--table", table) for _ in range(2)]
+    assert runs == [{"n_files": 3}, {"n_files": 0}]
+
+
 def test_daily_runs(spark, command, landing, table):
     assert command("daily", landing, "--table", table, "--last", "2025-03-03")["rows_written"] == 2
     assert command("daily", landing, "--table", table, "--last", "2025-03-09")["rows_written"] == 1

@@ -5,7 +5,7 @@ from pyspark.sql.types import StructType
 
 from loadbay import load_csv_folder
 from loadbay.errors import BadFilesError
-from loadbay.jobs.csv_loads import load_unlogged_csv_files, salvage_csv_records
+from loadbay.jobs.csv_loads import load_new_csv_files, load_unlogged_csv_files, salvage_csv_records
 from loadbay.plans.faults import PlannedStop, failing_mid_write, stopping_after_commit
 from loadbay.sources.csv_records import CsvRecords
 from tests.support import actions, assert_same_rows, ids, numbers
@@ -83,3 +83,12 @@ def test_a_stopped_load_resumes_and_takes_new_files_too(spark, new_target, folde
     run(target)
     assert ids(target.read()) == [1, 2, 3, 10]
     assert_same_rows(file_log.read().groupBy("outcome").count(), [("loaded", 4), ("rejected", 2)])
+
+
+def test_a_growing_folder_is_loaded_in_groups_across_a_stop(sandbox, folder):
+    target, file_log = sandbox.table("t"), sandbox.table("file_log")
+    with pytest.raises(PlannedStop):
+        unreliable = stopping_after_commit(file_log)
+        load_new_csv_files(str(folder), target, unreliable, LAYOUT, files_per_commit=2)
+    assert load_new_csv_files(str(folder), target, file_log, LAYOUT, files_per_commit=2) == 3
+    assert (ids(target.read()), file_log.count()) == ([1, 2, 3], 5)
