@@ -2,18 +2,19 @@
 
 import sys
 from contextlib import nullcontext
+from io import BytesIO
 from types import SimpleNamespace
 from uuid import uuid4
 
 import pytest
 
-from loadbay import Database
-from loadbay.errors import SetupError
+from loadbay import Database, load
+from loadbay.errors import CheckFailedError, SetupError
 from loadbay.frames import small_frame
 from loadbay.targets.bulk_copy import copy_rows
 from tests.odd_tables import ODD_TEXTS, ODD_TIMES
 from tests.plain_csv import read_records, read_time
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, ids, numbers
 
 
 def test_each_partition_is_one_stream_that_loses_nothing(spark, tmp_path):
@@ -36,6 +37,23 @@ def test_each_partition_is_one_stream_that_loses_nothing(spark, tmp_path):
     assert_same_rows(sent, rows)
 
 
+def test_a_load_by_copy_is_not_published_if_its_rows_do_not_arrive(spark, sandbox, monkeypatch):
+    def connect():
+        cursor = SimpleNamespace(copy=lambda statement: BytesIO())
+        return nullcontext(SimpleNamespace(cursor=lambda: cursor))
+
+    table = sandbox.database_table("t", holding=numbers(spark, 1))
+    monkeypatch.setitem(vars(table.database), "use_copy", True)
+    monkeypatch.setattr(Database, "copy_connector", lambda database: connect)
+    with pytest.raises(CheckFailedError, match="5 rows were sent .* but 0 arrived"):
+        load(numbers(spark, 5), table)
+    assert ids(table.read()) == [0]
+
+    # Columns that text cannot hold go by inserts instead.
+    load(spark.range(2).selectExpr("id", "x'00ff' AS tag"), table)
+    assert ids(table.read()) == [0, 1]
+
+
 def test_the_connection_keeps_address_credentials_and_tls(monkeypatch):
     # The credentials are made up for the test.
     url = "jdbc:postgresql://db.example:5432/plant?reWriteBatchedInserts=true&ssl=true"
