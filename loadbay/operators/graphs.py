@@ -1,7 +1,5 @@
 """Following links of any length with a logarithmic number of joins."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,6 +8,7 @@ from pyspark.sql import functions as F
 from loadbay.frames import union_all
 from loadbay.operators.joins import join_lookup
 from loadbay.storage import Scratch
+from loadbay.tasks import Batches, map_batches
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -55,21 +54,26 @@ def _is_forest_of_stars(edges: DataFrame) -> bool:
 def _merge_within_batches(edges: DataFrame) -> DataFrame:
     """Replace each batch of edges by stars that connect the same nodes."""
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge(batches: Batches) -> Batches:
         for batch in batches:
-            ends = np.concatenate([values.to_numpy() for values in batch.columns])
-            nodes, ends = np.unique(ends, return_inverse=True)
-            high, low = np.split(ends, 2)
-            root = np.arange(len(nodes))
-            while (root[high] != root[low]).any():
-                a, b = root[high], root[low]
-                np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-                while (root[root] != root).any():
-                    root = root[root]
-            is_leaf = root != np.arange(len(nodes))
-            yield pa.record_batch({"high": nodes[is_leaf], "low": nodes[root[is_leaf]]})
-
-    return edges.mapInArrow(merge, "high bigint, low bigint")
+            stars = spanning_stars(*(values.to_numpy() for values in batch.columns))
+            yield pa.record_batch(list(stars), names=["high", "low"])
+
+    return map_batches(edges, merge, "high bigint, low bigint")
+
+
+def spanning_stars(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Edges that connect what the given ones connect: from each node to the least of its group."""
+    nodes, ends = np.unique(np.concatenate([first, second]), return_inverse=True)
+    high, low = np.split(ends, 2)
+    root = np.arange(len(nodes))
+    while (root[high] != root[low]).any():
+        a, b = root[high], root[low]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root[root] != root).any():
+            root = root[root]
+    is_leaf = root != np.arange(len(nodes))
+    return nodes[is_leaf], nodes[root[is_leaf]]
 
 
 def trace_to_roots(nodes: DataFrame) -> DataFrame:

@@ -118,14 +118,19 @@ class NumberedCopy:
 
 def _sorted(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     rest = [field for field in rows.schema if field.name not in order_by]
-    order = [*map(column, order_by), *map(flat_value, rest)]
-    # Identical rows are interchangeable, so a large group of them may span many ranges. They
-    # compress so well that adaptive execution would merge those again, unless given their number.
+    return sort_evenly(rows, [*map(column, order_by), *map(flat_value, rest)])
+
+
+def sort_evenly(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort into ranges of about equal size, also if most rows are equal in ``order``."""
+    # Such rows are interchangeable, so a large group of them may span many ranges. They compress
+    # so well that adaptive execution would merge those again, unless given their number.
     n_ranges = [shuffle_tasks(rows)] if scan_tasks(rows) > 1 else []
     return (
         rows.withColumn(_PART, F.spark_partition_id())
         .repartitionByRange(*n_ranges, *order, _PART)
         .sortWithinPartitions(*order)
+        .drop(_PART)
     )
 
 

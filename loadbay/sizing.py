@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 # What Spark reports for a source that cannot tell its size, such as a database table.
 _UNKNOWN_BYTES = 2**63 - 1
 
-_MAX_SHUFFLE_TASKS = 200_000
+MAX_SHUFFLE_TASKS = 200_000
 
 
 def ceil_div(number: int, divisor: int) -> int:
@@ -47,7 +47,7 @@ def scan_tasks(rows: DataFrame) -> int:
 
 def shuffle_tasks(rows: DataFrame) -> int:
     """Enough tasks to occupy every core and to give none much more than a split."""
-    return min(max(scan_tasks(rows), n_cores(rows.sparkSession)), _MAX_SHUFFLE_TASKS)
+    return min(max(scan_tasks(rows), n_cores(rows.sparkSession)), MAX_SHUFFLE_TASKS)
 
 
 def _plan(rows: DataFrame) -> Any:
