@@ -75,7 +75,7 @@ def find_leaks(
     found = [small_frame(spark, [], _LEAK)]
     for items in _blocks(benchmark, block_bytes):
         index = spark.sparkContext.broadcast(ItemIndex(items, tolerance))
-        leaks = map_texts(texts_of(docs), lambda texts: index.value.search(texts), _LEAK, 2**22)
+        leaks = map_texts(texts_of(docs), lambda texts: index.value.search(texts), _LEAK, 2**21)
         found.append(scratch.keep(leaks))
         index.destroy()
     return union_all(found)
@@ -136,6 +136,7 @@ class ItemIndex:
         # A slot has bit ``size % 64`` set if a word pair of a passage of that size hashes to it.
         self.pair_slots = np.zeros(2 ** max(16, len(self.words).bit_length() + 1), np.uint64)
         slots, sizes = self._slots(self.words), self.ends - self.starts
+        changes = np.cumsum(np.diff(self.words, prepend=self.words[:1]) != 0)
         self.by_size = {}
         for size in np.unique(sizes).tolist():
             passages = np.flatnonzero(sizes == size)
@@ -144,7 +145,8 @@ class ItemIndex:
             walks = walks_for(size, tolerance.edit_share, tolerance.recall, tolerance.seed)
             keys = walks.keys(self.words, starts, starts + size).ravel()
             order = np.argsort(keys)
-            self.by_size[size] = walks, keys[order], passages[order % len(passages)]
+            least_changes = np.min(changes[starts + size - 1] - changes[starts])
+            self.by_size[size] = walks, keys[order], passages[order % len(passages)], least_changes
 
     def search(self, texts: pa.RecordBatch) -> dict:
         words = Words.folded(texts["text"])
@@ -166,9 +168,9 @@ class ItemIndex:
         sizes_with_pair = self.pair_slots[self._slots(hashes)]
         known_pairs = np.flatnonzero(sizes_with_pair > 0)
         sizes_with_pair = sizes_with_pair[known_pairs]
-        for size, (walks, keys, passages) in self.by_size.items():
+        for size, (walks, keys, passages, least_changes) in self.by_size.items():
             pairs = known_pairs[(sizes_with_pair & _size_bit(size)) > 0]
-            possible, hits = self._possible_starts(pairs, size, len(hashes)), []
+            possible, hits = self._possible_starts(hashes, pairs, size, least_changes), []
             for offset in range(0, len(possible), _WINDOWS_PER_PASS):
                 starts = possible[offset : offset + _WINDOWS_PER_PASS]
                 ends = np.minimum(starts + size, bounds[np.searchsorted(bounds, starts, "right")])
@@ -180,16 +182,26 @@ class ItemIndex:
             if hits:
                 yield from _runs(np.sort(np.concatenate(hits)), bounds, size)
 
-    def _possible_starts(self, pairs: np.ndarray, size: int, n_words: int) -> np.ndarray:
-        """The windows with enough of the known ``pairs``, of which an edit spoils at most two."""
-        needed = size - 1 - 2 * allowed_edits(size, self.edit_share)
+    def _possible_starts(
+        self, hashes: np.ndarray, pairs: np.ndarray, size: int, least_changes: int
+    ) -> np.ndarray:
+        """The windows with enough of the known ``pairs``, of which an edit spoils at most two.
+
+        The same holds for just the pairs of unequal words, of which every passage has at least
+        ``least_changes``. That rules out text in which one common word is repeated over and over.
+        """
+        spoiled = 2 * allowed_edits(size, self.edit_share)
+        needed = size - 1 - spoiled
         if needed <= 0:
-            return np.arange(n_words)
+            return np.arange(len(hashes))
         last = pairs[needed - 1 :]
         first, before = pairs[: len(last)], np.append(-1, pairs)[: len(last)]
         earliest = np.maximum(last - (size - 2), before + 1)
         fits = np.flatnonzero(earliest <= first)
-        return ranges(earliest[fits], first[fits] - earliest[fits] + 1)
+        starts = ranges(earliest[fits], first[fits] - earliest[fits] + 1)
+        unequal = pairs[hashes[pairs] != hashes[pairs + 1]]
+        n_changes = np.searchsorted(unequal, starts + size - 1) - np.searchsorted(unequal, starts)
+        return starts[n_changes >= least_changes - spoiled]
 
     def _slots(self, hashes: np.ndarray) -> np.ndarray:
         return extend_hash(hashes[:-1], hashes[1:]).view(np.int64) & (len(self.pair_slots) - 1)

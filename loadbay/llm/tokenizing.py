@@ -13,6 +13,7 @@ from loadbay.llm.words import slices
 # Bounds the memory of one Python worker; forgotten words are simply encoded again.
 _REMEMBERED_BYTES = 48 * 2**20
 _BYTES_PER_CALL = 2**17
+_WORD_BYTES_PER_CALL = 2**12
 
 _BLANKS_PROBE = " It's  2.5\tkm,\r\n\u0301ΟΔΟΣ\v(naïve)\f- a\n\nb !? "
 
@@ -58,10 +59,18 @@ class Encoder:
         new = np.flatnonzero(entry < 0)
         entry[new] = len(self._words) + np.arange(len(new))
         unknown = coded.dictionary.take(new)
-        self._word_ids = pa.concat_arrays([self._word_ids, self._encode_each(unknown)])
+        learned = (self._encode_new(unknown[part]) for part in slices(unknown, _WORD_BYTES_PER_CALL))
+        self._word_ids = pa.concat_arrays([self._word_ids, *learned])
         self._words = pa.concat_arrays([self._words, unknown])
         return self._word_ids.take(entry).take(coded.indices)
 
+    def _encode_new(self, words: pa.Array) -> pa.ListArray:
+        found = self.tokenizer.encode(
+            words.to_pylist(), is_pretokenized=True, add_special_tokens=False
+        )
+        offsets = np.searchsorted(found.word_ids, np.arange(len(words) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.array(found.ids, np.uint32))
+
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         found = [pa.array([], self._word_ids.type)]
         for part in slices(texts, _BYTES_PER_CALL):

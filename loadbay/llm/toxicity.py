@@ -8,6 +8,7 @@ du Plessis and Sugiyama, 2017).
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -29,15 +30,32 @@ N_FEATURES = 4096
 
 # Besides a word itself, its beginnings of so many bytes are features, which inflections share.
 _STEM_BYTES = (4, 5, 6, 7, 8)
-_LEAST_EVIDENCE = 3.0
-_N_STEPS = 600
-_LEARNING_RATE = 0.1
-_SPARSITY = 0.1
+# A feature that occurs once in this many words has half of its full strength.
+_HALF_STRENGTH_WORDS = 100
+_LEAST_EVIDENCE = 4.0
+_N_STEPS = 400
+_LEARNING_RATE = 0.2
+_SPARSITY = 0.05
+_EXAMPLE = "doc_id long, toxic boolean, unlabelled boolean, columns array<int>, values array<float>"
+
+
+class Entries(NamedTuple):
+    """A sparse matrix with a row per text and a column per feature."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    def times(self, weights: np.ndarray, n_rows: int) -> np.ndarray:
+        return np.bincount(self.rows, self.values * weights[self.columns], n_rows)
+
+    def transposed(self) -> "Entries":
+        return Entries(self.columns, self.rows, self.values)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A logistic model over the presence of words and word stems."""
+    """A logistic model over how densely a text has certain words and word stems."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -51,8 +69,8 @@ class ToxicityModel:
         """
 
         def score(texts: pa.RecordBatch) -> dict:
-            rows, columns = _find_features(texts["text"], self.features)
-            margins = self.bias + np.bincount(rows, self.weights[columns], len(texts))
+            found = _find_features(texts["text"], self.features)
+            margins = self.bias + found.times(self.weights, len(texts))
             return {"doc_id": texts["doc_id"], "score": _sigmoid(margins)}
 
         scores = map_texts(texts_of(docs), score, "doc_id bigint, score double")
@@ -77,7 +95,7 @@ def train_toxicity(
 
     ``prior`` is the share of toxic texts in the corpus. Training uses seeded samples of at most
     ``max_toxic`` and ``max_unlabelled`` whole texts. Spark counts their features and picks the
-    ``n_features`` most telling ones; only which of those each text has is collected.
+    ``n_features`` most telling ones; only the strength of those in each text is collected.
 
     Confirmed ids that no document has are ignored, as are null ids. Of rows that share an id, the
     least text is used. Without a toxic example, the model scores every text 0.
@@ -85,14 +103,12 @@ def train_toxicity(
     if not 0 <= prior <= 1:
         raise SetupError("the prior must be within 0 and 1")
     known = confirmed.select("doc_id").join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    roles = sample_ids(known, max_toxic, seed).withColumn("toxic", F.lit(True)).join(
-        sample_ids(docs, max_unlabelled, seed).withColumn("unlabelled", F.lit(True)),
-        "doc_id",
-        "full",
-    )
+    toxic = sample_ids(known, max_toxic, seed).withColumn("toxic", F.lit(True))
+    unlabelled = sample_ids(docs, max_unlabelled, seed).withColumn("unlabelled", F.lit(True))
+    roles = toxic.join(unlabelled, "doc_id", "full").fillna(False)
     examples, n_toxic, n_unlabelled = Scratch(docs.sparkSession).keep_measured(
         texts_of(docs)
-        .join(F.broadcast(roles.fillna(False)), "doc_id")
+        .join(F.broadcast(roles), "doc_id")
         .groupBy("doc_id", "toxic", "unlabelled")
         .agg(F.min("text").alias("text")),
         F.count_if("toxic"),
@@ -105,58 +121,54 @@ def train_toxicity(
     features = _telling_features(examples, n_toxic, n_unlabelled, n_features)
 
     def describe(texts: pa.RecordBatch) -> dict:
-        rows, columns = _find_features(texts["text"], features)
-        offsets = np.searchsorted(rows, np.arange(len(texts) + 1)).astype(np.int32)
-        found = pa.ListArray.from_arrays(offsets, columns.astype(np.int32))
-        return {name: texts[name] for name in ("doc_id", "toxic", "unlabelled")} | {"found": found}
-
-    schema = "doc_id bigint, toxic boolean, unlabelled boolean, found array<int>"
-    described = map_texts(examples, describe, schema).toArrow().sort_by("doc_id")
-    found = described["found"].combine_chunks()
-    weights, bias = fit_non_negative_pu(
-        found.value_parent_indices().to_numpy(),
-        found.flatten().to_numpy(),
-        len(features),
-        described["toxic"].to_numpy(),
-        described["unlabelled"].to_numpy(),
-        prior,
-    )
+        found = _find_features(texts["text"], features)
+        offsets = np.searchsorted(found.rows, np.arange(len(texts) + 1)).astype(np.int32)
+        return {
+            **{name: texts[name] for name in ("doc_id", "toxic", "unlabelled")},
+            "columns": pa.ListArray.from_arrays(offsets, found.columns.astype(np.int32)),
+            "values": pa.ListArray.from_arrays(offsets, found.values.astype(np.float32)),
+        }
+
+    described = map_texts(examples, describe, _EXAMPLE).toArrow().sort_by("doc_id")
+    columns, values = (described[name].combine_chunks() for name in ("columns", "values"))
+    arrays = columns.value_parent_indices(), columns.flatten(), values.flatten()
+    roles = described["toxic"].to_numpy(), described["unlabelled"].to_numpy()
+    found = Entries(*map(np.asarray, arrays))
+    weights, bias = fit_non_negative_pu(found, len(features), *roles, prior)
     return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
 
 
 def fit_non_negative_pu(
-    rows: np.ndarray,
-    columns: np.ndarray,
-    n_columns: int,
-    positive: np.ndarray,
-    unlabelled: np.ndarray,
-    prior: float,
+    found: Entries, n_columns: int, positive: np.ndarray, unlabelled: np.ndarray, prior: float
 ) -> tuple[np.ndarray, float]:
-    """Weights and bias for a 0/1 matrix that is given by the ``rows`` and ``columns`` of its ones.
+    """The weights and bias of a logistic model, from masks of the positive and unlabelled rows.
 
-    Adam minimises ``prior * P+ + max(0, U- - prior * P-)``, where ``P+`` is the mean logistic loss
-    of the positive rows taken as positive, and so on. While the second term is below zero, steps
-    raise it instead. Weights are never negative, so harmless padding cannot hide an insult, and
-    are penalised by their size.
+    Adam minimises ``prior * P+ + max(0, U- - prior * P-)``, where ``P+`` is the mean loss of the
+    positive rows taken as positive, and so on. While the second term is below zero, steps raise it
+    instead. The loss is the squared error of the score: it is bounded, as this estimator needs,
+    and it makes scores probabilities. Weights are penalised by their size, and are never negative,
+    since every feature was chosen as a sign of toxicity.
     """
     in_positive, in_unlabelled = prior * positive / positive.sum(), unlabelled / unlabelled.sum()
     in_negative = in_unlabelled - in_positive
     penalty = _SPARSITY * prior / positive.sum()
-    values, mean, square = np.zeros((3, n_columns + 1))
+    parameters, mean, square = np.zeros((3, n_columns + 1))
+    weights, bias = parameters[:-1], parameters[-1:]
+    bias += np.log((prior + 1e-6) / (1 - prior + 1e-6))
     for step in range(1, _N_STEPS + 1):
-        margins = values[-1] + np.bincount(rows, values[columns], len(positive))
-        chances = _sigmoid(margins)
-        if in_negative @ np.logaddexp(0, margins) >= 0:
-            slopes = in_positive * (chances - 1) + in_negative * chances
+        scores = _sigmoid(bias + found.times(weights, len(positive)))
+        if in_negative @ scores**2 >= 0:
+            slopes = in_negative * scores - in_positive * (1 - scores)
         else:
-            slopes = -in_negative * chances
-        gradient = np.append(np.bincount(columns, slopes[rows], n_columns) + penalty, slopes.sum())
+            slopes = -in_negative * scores
+        slopes *= 2 * scores * (1 - scores)
+        gradient = np.append(found.transposed().times(slopes, n_columns) + penalty, slopes.sum())
         mean += 0.1 * (gradient - mean)
         square += 0.001 * (gradient**2 - square)
         scale = np.sqrt(square / (1 - 0.999**step)) + 1e-12
-        values -= _LEARNING_RATE * (1 - step / _N_STEPS) * mean / (1 - 0.9**step) / scale
-        np.maximum(values[:-1], 0, out=values[:-1])
-    return values[:-1], float(values[-1])
+        parameters -= _LEARNING_RATE * (1 - step / _N_STEPS) * mean / (1 - 0.9**step) / scale
+        np.maximum(weights, 0, out=weights)
+    return weights, bias.item()
 
 
 def _telling_features(
@@ -165,9 +177,9 @@ def _telling_features(
     """The features that toxic texts have most clearly more often than chance would have it."""
 
     def count(texts: pa.RecordBatch) -> dict:
-        owners, values = _features(texts["text"])
-        codes, features = pd.factorize(values)
-        rows, columns = _distinct_pairs(owners, codes)
+        owners, names = _features(Words.folded(texts["text"]))
+        codes, features = pd.factorize(names)
+        rows, columns, _ = _count_pairs(owners, codes)
         counts = {
             f"in_{role}": np.bincount(columns[np.asarray(texts[role])[rows]], None, len(features))
             for role in ("toxic", "unlabelled")
@@ -186,29 +198,29 @@ def _telling_features(
     return np.array([row.feature for row in best.take(n_features)], np.int64).view(np.uint64)
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Every occurrence of a feature: the text it is in, and its 64-bit name."""
-    words = Words.folded(texts)
     lengths, heads = words.ends - words.starts, octets(words.data)[words.starts]
     owners, values = [words.owners], [words.hashes()]
     for n_bytes in _STEM_BYTES:
-        long_enough = np.flatnonzero(lengths >= n_bytes)
+        long_enough = np.flatnonzero(lengths > n_bytes)
         owners.append(owners[0][long_enough])
         values.append(heads[long_enough] & np.uint64(256**n_bytes - 1))
     return np.concatenate(owners), np.concatenate(values)
 
 
-def _find_features(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which text has which of the features, as pairs of positions in ascending order."""
-    owners, values = _features(texts)
-    columns = pd.Index(features).get_indexer(values)
-    return _distinct_pairs(owners[columns >= 0], columns[columns >= 0])
+def _find_features(texts: pa.Array, features: np.ndarray) -> Entries:
+    """The strength of each feature in each text, which grows with its density towards 1."""
+    words = Words.folded(texts)
+    owners, names = _features(words)
+    columns = pd.Index(features).get_indexer(names)
+    rows, columns, counts = _count_pairs(owners[columns >= 0], columns[columns >= 0])
+    return Entries(rows, columns, counts / (counts + words.counts[rows] / _HALF_STRENGTH_WORDS))
 
 
-def _distinct_pairs(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(rows << 32 | columns)
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    return pairs >> 32, pairs & 0xFFFFFFFF
+def _count_pairs(rows: np.ndarray, columns: np.ndarray) -> Entries:
+    pairs, counts = np.unique(rows << 32 | columns, return_counts=True)
+    return Entries(pairs >> 32, pairs & 0xFFFFFFFF, counts)
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
