@@ -21,7 +21,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -31,7 +31,7 @@ from loadbay.llm.elias_fano import EliasFano
 from loadbay.llm.tasks import cut_bytes, new_output
 from loadbay.llm.tokenizing import Encoder, encoder_for
 from loadbay.llm.words import slices
-from loadbay.operators.ordering import sort_evenly, sorted_copy
+from loadbay.operators.ordering import sort_evenly
 from loadbay.sizing import MAX_SHUFFLE_TASKS
 from loadbay.tasks import Batches, create_file, map_batches, open_file
 
@@ -71,10 +71,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     ordered = sort_evenly(texts.withColumn("tie", F.xxhash64("text")), ["doc_id", "tie"])
-    parts = storage.Scratch(spark).keep(map_batches(ordered, write, _PART))
-    manifest = sorted_copy(parts, ["part_no"]).running_totals(["n_ids"])
-    start = F.col("n_ids_so_far") - F.col("n_ids")
-    manifest.select(*parts.columns, start.alias("start")).write.parquet(f"{folder}/manifest")
+    # There is one part per sort task, and so at most 200,000 to sum up.
+    start = F.sum("n_ids").over(Window.orderBy("part_no")) - F.col("n_ids")
+    parts = map_batches(ordered, write, _PART).withColumn("start", start)
+    parts.write.parquet(f"{folder}/manifest")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -179,7 +179,7 @@ def read_archive_files(files: DataFrame) -> DataFrame:
 
     paths = files.select("path").dropna()
     n_tasks = min(max(1, paths.count()), MAX_SHUFFLE_TASKS)
-    return map_batches(paths.repartition(n_tasks, "path"), read, RECORD)
+    return map_batches(paths.repartition(n_tasks), read, RECORD)
 
 
 def _with_originals(records: DataFrame) -> DataFrame:
