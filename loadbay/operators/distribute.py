@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loadbay.frames import column
 from loadbay.functions.hashing import flat_value
-from loadbay.sizing import ceil_div, input_bytes, n_cores, scan_tasks
+from loadbay.sizing import ceil_div, input_bytes, n_cores, scan_tasks, shuffle_tasks
 
 COPIES_PER_TASK = 100_000
 ROWS_PER_LANE = 25_000
@@ -91,6 +91,15 @@ def spread_for_write(rows: DataFrame, n_writers: int | None = None) -> DataFrame
     return rows.repartition(n_writers, _salt(rows)) if scan_tasks(rows) < n_writers else rows
 
 
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Finish a shuffle in no more tasks than the bytes behind it call for.
+
+    For results no larger than their input. A session that is tuned for its largest tables would
+    otherwise spend a task, and a file, on every handful of rows.
+    """
+    return rows.coalesce(shuffle_tasks(rows))
+
+
 def gather_for_write(rows: DataFrame, by: str) -> DataFrame:
     """Bring the rows of each value together, so that a folder per value gets few, large files.
 

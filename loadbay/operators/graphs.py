@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.frames import union_all
+from loadbay.operators.distribute import in_few_tasks
 from loadbay.operators.joins import join_lookup
 from loadbay.storage import Scratch
 from loadbay.tasks import Batches, map_batches
@@ -24,10 +25,10 @@ def connected_groups(links: DataFrame) -> DataFrame:
         F.greatest(first, second).alias("high"), F.least(first, second).alias("low")
     )
     while True:
-        edges = scratch.keep(_merge_within_batches(edges.distinct()))
+        edges = scratch.keep(_merge_within_batches(in_few_tasks(edges.distinct())))
         if _is_forest_of_stars(edges):
             return edges.toDF("node", "group_id")
-        edges = _small_star(scratch.keep(_large_star(edges)))
+        edges = _small_star(scratch.keep(in_few_tasks(_large_star(edges))))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def _is_forest_of_stars(edges: DataFrame) -> bool:
     """True once every node that points at another has no further edge."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("points", "node"))
     nodes = ends.groupBy("node").agg(F.max("points").alias("points"), F.count("*").alias("n_edges"))
-    return nodes.where((F.col("points") == 1) & (F.col("n_edges") > 1)).isEmpty()
+    return in_few_tasks(nodes).where((F.col("points") == 1) & (F.col("n_edges") > 1)).isEmpty()
 
 
 def _merge_within_batches(edges: DataFrame) -> DataFrame:
