@@ -121,7 +121,7 @@ def _digests(known: DataFrame) -> DataFrame:
 
 
 def _canonical(rows: DataFrame) -> DataFrame:
-    """Replace ``text`` by ``canonical``, its letters and digits line by line, and its ``digest``."""
+    """Replace ``text`` by ``canonical``, its letters and digits line by line, and ``digest``."""
     lowered = F.lower(F.concat_ws("\n", F.lit(""), "text"))
     stripped = F.replace(F.regexp_replace(lowered, _IGNORED, "\n"), F.lit("&"), F.lit(" and "))
     worded = rows.withColumn("text", F.regexp_replace(stripped, _PUNCTUATION, " "))

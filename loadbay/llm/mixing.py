@@ -59,7 +59,7 @@ class Mixture:
         max_epochs: int = 1,
         seed: int = 0,
     ):
-        weights = [weight for level in levels for weight in (level.default, *level.weights.values())]
+        weights = [each for level in levels for each in (level.default, *level.weights.values())]
         if not levels or max_epochs < 1 or min(share, total_tokens or 0, *weights) < 0:
             raise SetupError("a mixture needs a level, an epoch, and no negative weight or budget")
         self._docs, self._levels, self._seed = docs, levels, seed
@@ -166,7 +166,8 @@ class Mixture:
         chosen = join_lookup(placed, self._cuts, self._path, "inner", keys_from=self._sizes)
         in_prefix = F.coalesce(self._rank() <= F.col("last"), F.lit(False))
         n_uses = (F.col("whole_epochs") + in_prefix.cast("int")).cast("int")
-        return chosen.select("*", F.posexplode(F.array_repeat(F.lit(0), n_uses)).alias("epoch", "_"))
+        epochs = F.when(n_uses > 0, F.sequence(F.lit(0), n_uses - 1))
+        return chosen.withColumn("epoch", F.explode(epochs))
 
 
 def _fill(nodes: DataFrame, parent: Sequence[str], label: str) -> DataFrame:

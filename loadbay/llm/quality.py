@@ -105,7 +105,7 @@ def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     without an id. Other columns are not read, and no rows give no rows.
     """
     ship_code(docs.sparkSession)
-    measure = F.arrow_udf(_measure_words, "n_words bigint, word_chars bigint, n_repeat_words bigint")
+    measure = F.arrow_udf(_measure_words, "n_words long, word_chars long, n_repeat_words long")
     text = F.coalesce("text", F.lit(""))
     split = texts_of(docs).select(
         "doc_id",

@@ -164,8 +164,9 @@ def _write_part(
 
     offsets, doc_ids = np.cumsum(np.concatenate(lengths)), np.concatenate(named)
     n_docs, first_doc_id = len(offsets) - 1, int(doc_ids[0]) if len(doc_ids) else None
+    header = _HEADER.pack(_MAGIC, id_type.itemsize, n_docs - len(doc_ids), first_doc_id or 0)
     with create_file(f"{folder}/{name}.index") as index:
-        index.write(_HEADER.pack(_MAGIC, id_type.itemsize, n_docs - len(doc_ids), first_doc_id or 0))
+        index.write(header)
         index.write(EliasFano.encode(offsets).to_bytes())
         index.write(EliasFano.encode((doc_ids - doc_ids[:1]).view(np.uint64)).to_bytes())
     return pa.record_batch(

@@ -59,7 +59,7 @@ class Encoder:
         new = np.flatnonzero(entry < 0)
         entry[new] = len(self._words) + np.arange(len(new))
         unknown = coded.dictionary.take(new)
-        learned = (self._encode_new(unknown[part]) for part in slices(unknown, _WORD_BYTES_PER_CALL))
+        learned = (self._encode_new(unknown[at]) for at in slices(unknown, _WORD_BYTES_PER_CALL))
         self._word_ids = pa.concat_arrays([self._word_ids, *learned])
         self._words = pa.concat_arrays([self._words, unknown])
         return self._word_ids.take(entry).take(coded.indices)

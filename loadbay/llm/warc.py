@@ -44,7 +44,7 @@ def page_records(pages: DataFrame, fetched_at: datetime) -> DataFrame:
     """A response for every row of ``page_id``, ``url`` and ``html``; other columns are not read.
 
     The payload is the HTML in UTF-8, and empty for null. A null URL becomes ``about:blank``. The
-    record id is derived from the row, so a repeated task makes the same one, as does a repeated row.
+    record id is derived from the row, so a repeated task or row makes the same one.
     """
     date = fetched_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     captured = spread_for_write(pages.select("page_id", "url", "html")).select(
