@@ -20,7 +20,9 @@ from loadbay.jobs.chunked import ChunkedLoad
 from loadbay.jobs.csv_loads import load_csv_folder, load_new_csv_files
 from loadbay.jobs.direct import direct_load
 from loadbay.jobs.incremental import load_unrecorded_deliveries, run_daily_loads
+from loadbay.jobs.landing_loads import load_landing_folder
 from loadbay.jobs.load import RETRIES, RETRY_DELAY_SECONDS, SAVE_MODES, with_retries
+from loadbay.jobs.reclaim import reclaim_space
 from loadbay.jobs.staged import STAGED_RECORDS_PER_FILE, staged_load
 from loadbay.jobs.upkeep import take_back_load
 from loadbay.operators.csv_checks import Header
@@ -28,10 +30,11 @@ from loadbay.operators.layouts import select_layout
 from loadbay.operators.reconcile import count_differences
 from loadbay.plans import all_plans
 from loadbay.products import PRODUCT_LAYOUT, PRODUCT_TABLE, RUN_HOUR
-from loadbay.sources.parquet import list_landing_folder, scan_landing_folder, scan_parquet
+from loadbay.sources.landing import audit_landing_folder, list_landing_folder
+from loadbay.sources.parquet import scan_parquet
 from loadbay.storage import new_id
-from loadbay.streaming.ingest import ingest_rows
-from loadbay.streaming.runner import Runner, watch_parquet
+from loadbay.streaming.ingest import ingest_landed_files
+from loadbay.streaming.runner import Runner
 from loadbay.targets import CatalogTable, DatabaseTable, Target
 from loadbay.targets.csv_files import DEFAULT_RECORDS_PER_FILE, export_csv
 
@@ -57,7 +60,8 @@ def _layout(args: Arguments) -> StructType | None:
 
 
 def _rows(spark: SparkSession, args: Arguments) -> DataFrame:
-    return scan_parquet(spark, args.source, merge_schemas=args.merge_schemas)
+    needed = (layout := _layout(args)) and layout.names
+    return scan_parquet(spark, args.source, needed=needed, merge_schemas=args.merge_schemas)
 
 
 def direct(spark: SparkSession, args: Arguments) -> object:
@@ -103,6 +107,7 @@ def load_csv(spark: SparkSession, args: Arguments) -> object:
         quoting=BACKSLASH_QUOTES if args.backslash_escapes else DOUBLED_QUOTES,
         header=Header(args.header),
         strict=args.strict,
+        file_log=_target(spark, args, "_csv_outcomes"),
         load_id=args.load_id,
     )
 
@@ -113,25 +118,19 @@ def new_csv(spark: SparkSession, args: Arguments) -> object:
     return {"n_files": load_new_csv_files(args.folder, target, file_log, _layout(args))}
 
 
-def _landed(spark: SparkSession, args: Arguments) -> tuple[DataFrame, DataFrame]:
-    # Listing first ensures that the scan sees every listed file, even while more are landing.
-    deliveries = list_landing_folder(spark, args.folder)
-    return scan_landing_folder(spark, args.folder, layout_if_empty=_layout(args)), deliveries
-
-
 def daily(spark: SparkSession, args: Arguments) -> object:
     """Carry out the daily 01:00 UTC runs that are due; they are logged in <table>_runs."""
     last_due = (datetime.now(timezone.utc) - timedelta(hours=RUN_HOUR)).date()
     if args.last and args.last > last_due:
         raise SetupError(f"the run of {args.last} is not due yet")
     result = run_daily_loads(
-        *_landed(spark, args),
+        None,
+        list_landing_folder(spark, args.folder),
         _target(spark, args),
         _target(spark, args, "_runs"),
         _layout(args),
         first_run=args.first,
         last_run=args.last or last_due,
-        key="file_path",
     )
     return result or {"outcome": "nothing_due"}
 
@@ -139,23 +138,35 @@ def daily(spark: SparkSession, args: Arguments) -> object:
 def new_files(spark: SparkSession, args: Arguments) -> object:
     """Append the landed files that <table>_manifest does not list yet."""
     target, manifest = _target(spark, args), _target(spark, args, "_manifest")
-    result = load_unrecorded_deliveries(
-        *_landed(spark, args), target, manifest, _layout(args), key="file_path"
-    )
+    deliveries = list_landing_folder(spark, args.folder)
+    result = load_unrecorded_deliveries(None, deliveries, target, manifest, _layout(args))
     return result or {"outcome": "nothing_due"}
 
 
+def load_landing(spark: SparkSession, args: Arguments) -> object:
+    """Append the sound landed files, going past bad ones; <table>_landed_files tells of each."""
+    target, file_log = _target(spark, args), _target(spark, args, "_landed_files")
+    result = load_landing_folder(args.folder, target, file_log, _layout(args))
+    return result or {"outcome": "nothing_due"}
+
+
+def audit(spark: SparkSession, args: Arguments) -> object:
+    """List the landed files whose footers do not show exactly the expected columns."""
+    report = audit_landing_folder(spark, args.folder, _layout(args))
+    return _deliver(report.where("verdict <> 'ok'"), args)
+
+
 def stream(spark: SparkSession, args: Arguments) -> object:
     """Append Parquet files as they land in a folder, each exactly once."""
-    rows = watch_parquet(spark, args.folder, _layout(args))
-    ingest_rows(rows, _target(spark, args), Runner(args.checkpoint, args.every))
+    runner = Runner(args.checkpoint, args.every)
+    ingest_landed_files(args.folder, _target(spark, args), _layout(args), runner)
     return {"outcome": "caught_up"}
 
 
 def reconcile(spark: SparkSession, args: Arguments) -> object:
     """Fail unless a table holds exactly the rows of some Parquet files."""
     held = _target(spark, args).read()
-    source = select_layout(scan_parquet(spark, args.source), held.schema)
+    source = select_layout(scan_parquet(spark, args.source, needed=held.columns), held.schema)
     if n_different := count_differences(source, held):
         raise CheckFailedError(f"{args.table} and the source differ by {n_different} rows")
     return {"n_different": 0}
@@ -177,13 +188,28 @@ def take_back(spark: SparkSession, args: Arguments) -> object:
     return {"rows_removed": take_back_load(CatalogTable(spark, args.table), args.load)}
 
 
+def unused(spark: SparkSession, args: Arguments) -> object:
+    """List the folders of a catalog table that overwrites and failed loads have left behind."""
+    report = reclaim_space(CatalogTable(spark, args.table))
+    return _deliver(report.where("state IN ('replaced', 'abandoned')"), args)
+
+
+def dismiss_writer(spark: SparkSession, args: Arguments) -> object:
+    """Give up a table's hung writer, so that the next load can start and that one cannot end."""
+    _target(spark, args).dismiss_writer()
+    return {"outcome": "free"}
+
+
 def plan(spark: SparkSession, args: Arguments) -> object:
     """Run a ready-made report or rehearsal over a folder of the plant's tables."""
-    result = all_plans()[args.name](spark, args.data_dir)
+    return _deliver(all_plans()[args.name](spark, args.data_dir), args)
+
+
+def _deliver(report: DataFrame, args: Arguments) -> object:
     if args.output:
-        result.write.parquet(args.output)
+        report.write.parquet(args.output)
         return {"folder": args.output}
-    result.show(truncate=40)
+    report.show(truncate=80)
     return None
 
 
@@ -225,6 +251,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(new_files, _folder, _table, _retries)
     command(new_csv, _folder, _table, _retries)
+    command(load_landing, _folder, _table, _retries)
+    command(audit, _folder, _report)
 
     add = command(stream, _folder, _table, _retries)
     add("--checkpoint", required=True, metavar="FOLDER")
@@ -238,13 +266,19 @@ def build_parser() -> argparse.ArgumentParser:
     add("load", metavar="LOAD_ID")
     add("--table", default=PRODUCT_TABLE)
 
-    add = command(plan)
+    command(unused, _report)("--table", default=PRODUCT_TABLE)
+    command(dismiss_writer, _table)
+
+    add = command(plan, _report)
     add("name", choices=sorted(all_plans()), metavar="NAME")
     add("data_dir")
-    add("--output", metavar="FOLDER", help="write the whole result instead of showing its start")
     return parser
 
 
+def _report(add: Callable) -> None:
+    add("--output", metavar="FOLDER", help="write the whole result instead of showing its start")
+
+
 def _source(add: Callable) -> None:
     add("source", nargs="+", help="Parquet files, folders or patterns")
     add("--layout", help='"products" or column definitions; by default the source\'s own')

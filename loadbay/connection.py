@@ -163,6 +163,10 @@ class Transaction:
         finally:
             result.close()
 
+    def column_names(self, table: str) -> list[str]:
+        described = self._prepare(f"SELECT * FROM {table}", ()).getMetaData()
+        return [described.getColumnName(at + 1) for at in range(described.getColumnCount())]
+
     def has_namespace(self, namespace: str) -> bool:
         found = self._connection.getMetaData().getSchemas(None, namespace)
         return self._lists(found, TABLE_SCHEM=namespace)

@@ -32,3 +32,11 @@ class BadFilesError(RefusedError):
 
 class CheckFailedError(LoadError):
     """What was written does not agree with the source."""
+
+
+class TargetBusyError(LoadError):
+    """Another writer is at work on the target. Trying again later may well succeed."""
+
+
+class StaleWriterError(RefusedError):
+    """The writer was given up for dead, so what it has read may no longer be true."""

@@ -2,7 +2,6 @@
 
 import logging
 from dataclasses import dataclass
-from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,15 +10,17 @@ from pyspark.sql.types import StructType
 from loadbay import storage
 from loadbay.errors import BadFilesError
 from loadbay.functions.csv_text import DOUBLED_QUOTES, Quoting
-from loadbay.jobs.load import ensure_target, load, load_together
+from loadbay.jobs.load import ensure_target, exclusive, load, load_together
 from loadbay.jobs.receipts import load_with_receipts, settle
 from loadbay.operators.csv_checks import Header, check_csv
+from loadbay.operators.ordering import NumberedCopy
 from loadbay.sources.csv_records import CsvRecords, list_csv_folder
-from loadbay.sources.files import MAX_NAMED_FILES
 from loadbay.targets import Entry, Target
 
 log = logging.getLogger(__name__)
 
+FILES_PER_COMMIT = 20_000
+
 
 @dataclass(frozen=True)
 class CsvLoadResult:
@@ -34,6 +35,11 @@ def _stamped(rows: DataFrame, load_id: str) -> DataFrame:
     return rows.withColumn("load_id", F.lit(load_id))
 
 
+def _with_outcome(files: DataFrame) -> DataFrame:
+    outcome = F.when(F.col("reason").isNull(), "loaded").otherwise("rejected")
+    return files.withColumn("outcome", outcome)
+
+
 def load_csv_files(
     source: CsvRecords,
     target: Target,
@@ -43,12 +49,14 @@ def load_csv_files(
     header: Header = Header.SKIP,
     strict: bool = False,
     keep_file_path: bool = False,
+    file_log: Target | None = None,
     load_id: str | None = None,
 ) -> CsvLoadResult:
     """Append every sound file as a whole, and list each bad one in ``rejects`` with its reason.
 
     All files are judged before any row becomes visible. With ``strict`` a single bad file refuses
-    the whole load with ``BadFilesError``. The files themselves are never touched.
+    the whole load with ``BadFilesError``. ``file_log`` gets every file's ``outcome`` and counts.
+    The files themselves are never touched.
     """
     load_id = load_id or storage.new_id()
     with storage.Scratch(target.spark) as scratch:
@@ -63,6 +71,8 @@ def load_csv_files(
             target.record(Entry(load_id, "failed", 0, detail=str(error)))
             raise error
         loads = {rejects: report, target: checked.rows_of_sound_files(keep_file_path)}
+        if file_log is not None:
+            loads[file_log] = _stamped(_with_outcome(checked.files), load_id)
         result = load_together(loads, "append", load_id=load_id)[target]
     return CsvLoadResult(load_id, result.outcome, n_files, n_bad, result.rows_written)
 
@@ -76,6 +86,7 @@ def load_csv_folder(
     quoting: Quoting = DOUBLED_QUOTES,
     header: Header = Header.SKIP,
     strict: bool = False,
+    file_log: Target | None = None,
     load_id: str | None = None,
 ) -> CsvLoadResult:
     """``load_csv_files`` for a staging folder. A missing folder loads nothing and says so."""
@@ -87,9 +98,8 @@ def load_csv_folder(
         return CsvLoadResult(load_id, "missing_folder")
     with storage.Scratch(target.spark) as scratch:
         source = CsvRecords.from_folder(target.spark, folder, quoting, scratch=scratch)
-        return load_csv_files(
-            source, target, rejects, layout, header=header, strict=strict, load_id=load_id
-        )
+        settings = {"header": header, "strict": strict, "file_log": file_log, "load_id": load_id}
+        return load_csv_files(source, target, rejects, layout, **settings)
 
 
 def salvage_csv_records(
@@ -118,6 +128,7 @@ def salvage_csv_records(
         load_together(loads, "append", load_id=load_id)
 
 
+@exclusive("target")
 def load_unlogged_csv_files(
     source: CsvRecords,
     target: Target,
@@ -141,8 +152,7 @@ def load_unlogged_csv_files(
         commits = checked.files.select(F.collect_set(commit_no)).first()[0]
         if not commits and not file_log.exists():
             commits = [0]
-        outcome = F.when(F.col("reason").isNull(), "loaded").otherwise("rejected")
-        outcomes = checked.files.withColumn("outcome", outcome)
+        outcomes = _with_outcome(checked.files)
         sound = checked.rows_of_sound_files(keep_file_path=True)
         for number in sorted(commits):
             rows = sound.where(commit_no == number)
@@ -150,28 +160,28 @@ def load_unlogged_csv_files(
             load_with_receipts(rows, target, outcomes.where(commit_no == number), file_log)
 
 
+@exclusive("target")
 def load_new_csv_files(
     folder: str,
     target: Target,
     file_log: Target,
     layout: StructType,
     *,
-    files_per_commit: int = MAX_NAMED_FILES,
+    files_per_commit: int = FILES_PER_COMMIT,
 ) -> int:
     """``load_unlogged_csv_files`` for a growing folder. Returns the number of files it took up.
 
     Logged files are not opened again, so a run costs only as much as its new files.
     """
-    spark, n_files = target.spark, 0
+    spark = target.spark
     settle(target, file_log)
     waiting = list_csv_folder(spark, folder)
     if file_log.exists():
         waiting = waiting.join(file_log.read(), "file_path", "left_anti")
     with storage.Scratch(spark) as listing:
-        paths = (path for (path,) in listing.keep(waiting).toLocalIterator())
-        for group in batched(paths, files_per_commit):
+        numbered = NumberedCopy.write(waiting, (), listing.path())
+        for offset in range(0, numbered.n_rows, files_per_commit):
             with storage.Scratch(spark) as scratch:
-                source = CsvRecords.from_folder(spark, folder, only=group, scratch=scratch)
+                source = CsvRecords.from_listing(numbered.slice(offset, files_per_commit), scratch)
                 load_unlogged_csv_files(source, target, file_log, layout, n_commits=1)
-            n_files += len(group)
-    return n_files
+    return numbered.n_rows

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from loadbay.errors import SetupError
 from loadbay.frames import column, union_all
 from loadbay.functions.times import is_among_days
-from loadbay.jobs.load import LoadResult, Pending, discarded_on_error, load, require_rows
+from loadbay.jobs.load import LoadResult, Pending, discarded_on_error, exclusive, load, require_rows
 from loadbay.operators.layouts import select_layout
 from loadbay.operators.reconcile import compare_fingerprints, take_fingerprints
 from loadbay.storage import Scratch, new_id
@@ -25,6 +25,7 @@ def days_of(rows: DataFrame, day_column: str) -> list[date | None]:
     return [day for (day,) in rows.select(column(day_column)).distinct().collect()]
 
 
+@exclusive("table")
 def overwrite_days(
     rows: DataFrame,
     table: CatalogTable,
@@ -49,6 +50,7 @@ def overwrite_days(
     return result
 
 
+@exclusive("table")
 def repair_days(source: DataFrame, table: CatalogTable) -> DataFrame:
     """Reload just those days of the source whose rows the table does not hold exactly.
 

@@ -1,7 +1,8 @@
 """Loads that take only the deliveries they have not taken before.
 
-``deliveries`` lists the landed files by ``file_path``, ``size_bytes`` and ``modified_at``. The
-column named by ``key`` ties each delivery to its ``rows``. Rows of unlisted files are not loaded.
+``deliveries`` lists the landed files by ``file_path``, ``size_bytes`` and ``modified_at``. Their
+``rows`` are a table that shares ``file_id`` with them, or None if ``deliveries`` is the listing of
+a landing folder. Rows of unlisted files are not loaded.
 """
 
 from datetime import date
@@ -11,25 +12,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadbay.functions.times import at_hour, next_run_day, utc_now
-from loadbay.jobs.load import LoadResult, load
+from loadbay.jobs.load import LoadResult, exclusive, load
 from loadbay.jobs.receipts import load_with_receipts, settle
 from loadbay.operators.joins import join_lookup
 from loadbay.operators.layouts import select_layout
 from loadbay.products import RUN_HOUR
 from loadbay.reports.deliveries import DELIVERY_IDENTITY, mark_recorded
-from loadbay.sources.files import MAX_NAMED_FILES, is_named
+from loadbay.sources.landing import LandedFiles
 from loadbay.storage import Scratch, new_id
 from loadbay.targets import CatalogTable, Target
 
 
+@exclusive("target")
 def load_unrecorded_deliveries(
-    rows: DataFrame,
+    rows: DataFrame | None,
     deliveries: DataFrame,
     target: Target,
     manifest: Target,
     layout: StructType,
     *,
-    key: str = "file_id",
     target_name: str | None = None,
 ) -> LoadResult | None:
     """Append the deliveries that the manifest lacks and enter them there. None if there are none.
@@ -46,8 +47,7 @@ def load_unrecorded_deliveries(
         pending, n_pending = scratch.keep_measured(deliveries, F.count("*"))
         if not n_pending:
             return None
-        rows = _skipping_other_files(rows, pending, key)
-        new_rows = select_layout(join_lookup(rows, pending.select(key), [key], "left_semi"), layout)
+        new_rows, _ = fetch_deliveries(rows, pending, layout, scratch)
         entries = pending.select(
             F.lit(target_name).alias("target_name"),
             *DELIVERY_IDENTITY,
@@ -56,8 +56,9 @@ def load_unrecorded_deliveries(
         return load_with_receipts(new_rows, target, entries, manifest)
 
 
+@exclusive("target")
 def run_daily_loads(
-    rows: DataFrame,
+    rows: DataFrame | None,
     deliveries: DataFrame,
     target: Target,
     run_log: Target,
@@ -65,7 +66,6 @@ def run_daily_loads(
     *,
     first_run: date | None = None,
     last_run: date | None = None,
-    key: str = "file_id",
 ) -> LoadResult | None:
     """Carry out the daily runs from ``first_run`` to ``last_run`` that the log lacks.
 
@@ -75,7 +75,7 @@ def run_daily_loads(
     """
     settle(target, run_log)
     run_day = next_run_day(F.col("modified_at"), RUN_HOUR)
-    landed = deliveries.select(key, at_hour(run_day, F.lit(RUN_HOUR)).alias("run_at"))
+    landed = deliveries.withColumn("run_at", at_hour(run_day, F.lit(RUN_HOUR)))
     first = F.coalesce(F.lit(first_run).cast("date"), F.min(run_day))
     last = F.coalesce(F.lit(last_run).cast("date"), F.max(run_day))
     days = deliveries.select(F.explode(F.when(first <= last, F.sequence(first, last))).alias("day"))
@@ -89,23 +89,33 @@ def run_daily_loads(
         if not n_due and run_log.exists():
             return None
         taken = scratch.keep(join_lookup(landed, due, ["run_at"], "left_semi"))
-        rows = _skipping_other_files(rows, taken, key)
-        new_rows = join_lookup(rows, taken.select(key), [key], "left_semi")
-        files = taken.join(rows.groupBy(key).count(), key, "left")
+        new_rows, files = fetch_deliveries(rows, taken, layout, scratch)
+        n_rows = F.zeroifnull(F.sum("n_rows")).alias("n_rows")
         counted = (
             due.unionByName(files, allowMissingColumns=True)
             .groupBy(F.lit(str(target.name)).alias("target_name"), "run_at")
-            .agg(F.count(key).alias("n_files"), F.zeroifnull(F.sum("count")).alias("n_rows"))
+            .agg(F.count("file_path").alias("n_files"), n_rows)
         )
-        return load_with_receipts(select_layout(new_rows, layout), target, counted, run_log)
+        return load_with_receipts(new_rows, target, counted, run_log)
 
 
-def _skipping_other_files(rows: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
-    """Let a folder's scan pass over all but the chosen files, if those are few enough to name."""
-    if key != "file_path":
-        return rows
-    paths = [path for (path,) in chosen.select(key).take(MAX_NAMED_FILES + 1)]
-    return rows if len(paths) > MAX_NAMED_FILES else rows.where(is_named(paths))
+def fetch_deliveries(
+    rows: DataFrame | None, chosen: DataFrame, layout: StructType, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of some stored deliveries, and those deliveries with their ``n_rows``.
+
+    Of a folder only the chosen files are opened, however many they are, and each is checked
+    against the layout. Of a table only the range of their ids is scanned.
+    """
+    if rows is None:
+        files = LandedFiles.open(chosen, scratch)
+        counts = files.footers.select("file_path", "n_rows")
+        return files.checked_rows(layout).drop("file_path"), chosen.join(counts, "file_path")
+    first, last = chosen.select(F.min("file_id"), F.max("file_id")).first()
+    nearby = rows.where(F.col("file_id").between(first, last))
+    found = join_lookup(nearby, chosen.select("file_id"), ["file_id"], "left_semi")
+    counts = nearby.groupBy("file_id").agg(F.count("*").alias("n_rows"))
+    return select_layout(found, layout), chosen.join(counts, "file_id", "left")
 
 
 def daily_run_report(run_log: DataFrame) -> DataFrame:

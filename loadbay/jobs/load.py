@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import inspect
 import logging
 import time
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import partial
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass, replace
+from functools import partial, wraps
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from loadbay.errors import CheckFailedError, RefusedError, SetupError, TargetExistsError
 from loadbay.frames import concurrently, small_frame
-from loadbay.operators.layouts import refuse_differences, select_layout
+from loadbay.operators.layouts import widened_to
 from loadbay.storage import new_id
 from loadbay.targets import Entry, Staged, Target
 
@@ -40,6 +41,25 @@ class LoadResult:
     seconds: float = 0.0
 
 
+def exclusive(parameter: str) -> Callable[[Callable[..., T]], Callable[..., T]]:
+    """Make a job the only writer of the target it is given as ``parameter``, from start to end.
+
+    Every job needs this that reads the target, or a record of it, to decide what to write.
+    """
+
+    def decorate(job: Callable[..., T]) -> Callable[..., T]:
+        @wraps(job)
+        def run(*args: object, **kwargs: object) -> T:
+            call = inspect.signature(job).bind(*args, **kwargs)
+            with call.arguments[parameter].writing(call.arguments.get("load_id")) as writer:
+                call.arguments[parameter] = writer
+                return job(*call.args, **call.kwargs)
+
+        return run
+
+    return decorate
+
+
 def decide(target: Target, mode: str) -> str:
     """What a save mode means for the target as it is now: append, replace or skip."""
     if mode not in SAVE_MODES:
@@ -61,23 +81,26 @@ class Pending:
     began: float
 
     @classmethod
-    def stage(cls, rows: DataFrame, target: Target, action: str, load_id: str) -> Pending:
-        began = time.monotonic()
+    def stage(
+        cls, rows: DataFrame, target: Target, action: str, load_id: str, tag: str | None = None
+    ) -> Pending:
+        """The column ``tag`` is staged with the rows, to count them by, but is never published."""
+        began, tags = time.monotonic(), [tag] if tag else []
         if action == "append":
             # Unchecked, a missing column would be filled with nulls and an extra one dropped.
-            layout = target.layout()
-            refuse_differences(layout, rows.schema, "missing", "extra", "wrong_type")
-            rows = select_layout(rows, layout)
-        return cls(target, action, target.stage(rows, load_id), began)
+            rows = rows.select(*widened_to(target.layout(), rows.drop(*tags).schema), *tags)
+        staged = target.stage(rows, load_id)
+        layout = StructType([field for field in staged.layout if field.name != tag])
+        return cls(target, action, replace(staged, layout=layout, lease=target.lease), began)
 
-    def publish(self, *, recount: bool = False) -> LoadResult:
+    def publish(self, *, recount: bool = False, detail: str | None = None) -> LoadResult:
         """Show the rows to readers and record that; ``recount`` checks the target's growth."""
         target, load_id, n_rows = self.target, self.staged.load_id, self.staged.n_rows
         (target.append if self.action == "append" else target.replace)(self.staged)
         if recount:
             require_rows(target.count_load(load_id), n_rows, f"reached {target.name}")
         result = LoadResult(load_id, "written", n_rows, time.monotonic() - self.began)
-        target.record(Entry(load_id, self.action, n_rows, result.seconds))
+        target.record(Entry(load_id, self.action, n_rows, result.seconds, detail))
         log.info("load %s wrote %d rows to %s", load_id, n_rows, target.name)
         return result
 
@@ -113,6 +136,8 @@ def load(
 
     Repeating a ``load_id`` changes nothing, so give one wherever the call may be retried. Nothing
     is published unless ``expected_rows`` were staged and ``check`` accepts them as read back.
+    An append matches columns by name and widens types that fit the target's without loss. While
+    another writer is at work, the load is refused with ``TargetBusyError``.
     """
     checks = {target: check} if check else {}
     return load_together(
@@ -133,6 +158,19 @@ def load_together(
     All are staged and checked before the first is published. After a stop between two
     publications, repeating the ``load_id`` publishes just the rest.
     """
+    with ExitStack() as held:
+        writers = {target: held.enter_context(target.writing(load_id)) for target in loads}
+        return _load_as(writers, loads, mode, load_id, expected_rows, checks or {})
+
+
+def _load_as(
+    writers: Mapping[Target, Target],
+    loads: Mapping[Target, DataFrame],
+    mode: str,
+    load_id: str | None,
+    expected_rows: int | None,
+    checks: Mapping[Target, Callable[[DataFrame], None]],
+) -> dict[Target, LoadResult]:
     done = {target for target in loads if load_id and target.has_load(load_id)}
     load_id = load_id or new_id()
     actions = {target: decide(target, mode) for target in loads if target not in done}
@@ -140,13 +178,13 @@ def load_together(
         return dict.fromkeys(loads, LoadResult(load_id, "skipped" if actions else "already_loaded"))
 
     writes = (
-        partial(Pending.stage, rows, target, actions.get(target, "append"), load_id)
+        partial(Pending.stage, rows, writers[target], actions.get(target, "append"), load_id)
         for target, rows in loads.items()
     )
     parts = dict(zip(loads, concurrently(next(iter(loads)).spark, *writes)))
     with discarded_on_error(*parts.values()):
         require_rows(sum(part.staged.n_rows for part in parts.values()), expected_rows)
-        for target, check in (checks or {}).items():
+        for target, check in checks.items():
             check(target.read_staged(parts[target].staged))
 
     results = dict.fromkeys(loads, LoadResult(load_id, "already_loaded"))
@@ -161,10 +199,10 @@ def load_together(
 def ensure_target(target: Target, layout: StructType) -> bool:
     """Create the namespace and an empty table unless they exist. True if the table is new.
 
-    An existing table is left alone, but refused if its columns are not those of the layout.
+    An existing table is left alone, but refused if it cannot take rows of the layout.
     """
     if target.exists():
-        refuse_differences(target.layout(), layout, "missing", "extra", "wrong_type")
+        widened_to(target.layout(), layout)
         return False
     load(small_frame(target.spark, [], layout.toDDL()), target, "error")
     return True

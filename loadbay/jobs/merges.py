@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.jobs.days import Rewrite
-from loadbay.jobs.load import LoadResult, load
+from loadbay.jobs.load import LoadResult, exclusive, load
 from loadbay.operators.distribute import repeat_rows
 from loadbay.operators.joins import join_lookup
 from loadbay.operators.layouts import select_layout
@@ -19,6 +19,7 @@ from loadbay.targets import Target
 PRODUCT_KEY = ["create_at", "sensor_serial"]
 
 
+@exclusive("target")
 def append_missing_rows(source: DataFrame, target: Target) -> LoadResult:
     """Top up a target without a key with the copies of each row that it still lacks."""
     if not target.exists():
@@ -29,6 +30,7 @@ def append_missing_rows(source: DataFrame, target: Target) -> LoadResult:
     return load(repeat_rows(lacking, "_wanted"), target, "append")
 
 
+@exclusive("table")
 def replace_by_key(
     table: Target,
     outdated: DataFrame,
@@ -49,6 +51,7 @@ def replace_by_key(
     return part.replace(staying.unionByName(added), load_id=load_id)
 
 
+@exclusive("target")
 def upsert_products(
     rows: DataFrame,
     deliveries: DataFrame,
@@ -83,6 +86,7 @@ def upsert_products(
         return replace_by_key(target, winners, winners, PRODUCT_KEY, load_id=load_id)
 
 
+@exclusive("target")
 def replace_redelivered_files(
     rows: DataFrame, deliveries: DataFrame, target: Target, versions: Target
 ) -> LoadResult | None:

@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StructTy
 
 from loadbay.errors import CheckFailedError, LayoutError
 from loadbay.frames import column, concurrently, union_all
-from loadbay.jobs.load import LoadResult, load, load_together
+from loadbay.jobs.load import LoadResult, exclusive, load, load_together
 from loadbay.operators.joins import join_lookup
 from loadbay.operators.layouts import refuse_differences
 from loadbay.sizing import shuffle_partitions
@@ -27,6 +27,7 @@ class LayoutChange:
     left_out: list[str]
 
 
+@exclusive("table")
 def append_widening(
     rows: DataFrame, table: CatalogTable, *, load_id: str | None = None
 ) -> LayoutChange:
@@ -114,14 +115,15 @@ class Lookup:
         Of n tasks each hands out every n-th id, so ids stay small and nothing has to be sorted.
         """
         unseen, last_id = rows.select(self.text_column).dropna().distinct(), 0
-        if self.target.exists():
-            known = self.target.read()
-            unseen = unseen.join(known, self.text_column, "left_anti")
-            last_id = known.select(F.max(self.id_column)).first()[0] or 0
         n_tasks, task = shuffle_partitions(rows.sparkSession), F.spark_partition_id()
         place_in_task = F.monotonically_increasing_id() - F.shiftleft(task.cast("bigint"), 33)
-        new_id = (place_in_task * n_tasks + task + last_id + 1).alias(self.id_column)
-        load(unseen.coalesce(n_tasks).select(new_id, self.text_column), self.target, "append")
+        with self.target.writing() as writer:
+            if writer.exists():
+                known = writer.read()
+                unseen = unseen.join(known, self.text_column, "left_anti")
+                last_id = known.select(F.max(self.id_column)).first()[0] or 0
+            new_id = (place_in_task * n_tasks + task + last_id + 1).alias(self.id_column)
+            load(unseen.coalesce(n_tasks).select(new_id, self.text_column), writer, "append")
 
 
 def load_normalized(

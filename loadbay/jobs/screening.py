@@ -81,7 +81,7 @@ def load_ordinary_deliveries(
 ) -> DataFrame:
     """Append the deliveries that look normal, list the others in ``held_back``, return all scores.
 
-    Rows of unlisted files are not loaded.
+    Files that ``deliveries`` lacks are held back too.
     """
     scores = score_deliveries(rows, deliveries)
     ordinary = scores.where(~F.col("held_back")).select("file_id")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from loadbay.errors import CheckFailedError
 from loadbay.frames import column, concurrently
 from loadbay.jobs.days import Rewrite, days_of, overwrite_days
-from loadbay.jobs.load import load
+from loadbay.jobs.load import exclusive, load
+from loadbay.jobs.receipts import RECEIPTS_IN
 from loadbay.operators.joins import join_lookup
 from loadbay.products import create_date
 from loadbay.storage import Scratch, new_id
@@ -18,6 +19,7 @@ from loadbay.targets.parquet_files import write_fewest_files
 COMPACTED_ROWS_PER_FILE = 100_000
 
 
+@exclusive("target")
 def remove_repeats(target: Target, removal_log: Target) -> int:
     """Leave one copy of each distinct row in the target, and return how many were removed.
 
@@ -39,17 +41,24 @@ def remove_repeats(target: Target, removal_log: Target) -> int:
     return n_removed
 
 
+@exclusive("table")
 def take_back_load(table: CatalogTable, load_id: str) -> int:
     """Remove one load's rows without its source and without rewriting a file; returns how many.
 
-    A load whose rows a later overwrite or merge has rewritten can no longer be taken back.
+    Its id and its receipts are withdrawn too, so the same load can be run again. A load whose rows
+    a later overwrite or merge has rewritten can no longer be taken back.
     """
     n_rows = table.count_load(load_id)
     if table.remove_load(load_id):
         table.record(Entry(load_id, "taken_back", n_rows))
+    if not table.has_load(load_id):
+        names_ledger = (F.col("load_id") == load_id) & F.col("detail").startswith(RECEIPTS_IN)
+        for (detail,) in table.journal().where(names_ledger).select("detail").distinct().collect():
+            CatalogTable(table.spark, detail.removeprefix(RECEIPTS_IN)).remove_load(load_id)
     return n_rows
 
 
+@exclusive("target")
 def archive_expired(target: Target, archive: CatalogTable, cutoff: datetime) -> int:
     """Move the products that expire before ``cutoff`` to the archive, and return how many.
 
@@ -63,7 +72,7 @@ def archive_expired(target: Target, archive: CatalogTable, cutoff: datetime) ->
 
     held, load_id = target.read(), new_id()
     is_expired = F.col("product_expire") < F.lit(cutoff.isoformat()).cast("timestamp_ntz")
-    archive.record(Entry(load_id, f"moving from {target.name}", detail=cutoff.isoformat()))
+    archive.pin(Entry(load_id, f"moving from {target.name}", detail=cutoff.isoformat()))
     n_moved = load(held.where(is_expired), archive, "append", load_id=load_id).rows_written
     if n_moved:
         part = Rewrite.around(target, held.where(is_expired))
@@ -72,6 +81,7 @@ def archive_expired(target: Target, archive: CatalogTable, cutoff: datetime) ->
     return n_moved
 
 
+@exclusive("summary")
 def refresh_daily_summary(
     appended: DataFrame, load_id: str, sensor_totals: CatalogTable, summary: CatalogTable
 ) -> None:

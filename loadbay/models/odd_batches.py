@@ -19,6 +19,7 @@ def describe_deliveries(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per delivery: ``n_rows``, ``null_share``, ``repeat_share`` and ``delay_hours``.
 
     The delay runs from the median creation time to the landing, so stray clocks don't move it.
+    A file that has rows but is not among the ``deliveries`` has a null ``file_path``.
     """
     n_nulls = sum(F.col(name).isNull().cast("int") for name in PRODUCT_COLUMNS)
     contents = (
@@ -37,7 +38,7 @@ def describe_deliveries(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
         )
     )
     delay = (epoch_micros(F.col("modified_at")) - F.col("created")) / MICROS_PER_HOUR
-    return deliveries.join(contents, "file_id", "left").select(
+    return deliveries.join(contents, "file_id", "full").select(
         "file_id",
         "file_path",
         F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
@@ -69,7 +70,7 @@ def score_deliveries(
     """Add to each described delivery its ``oddness``, its ``oddest_trait`` and ``held_back``.
 
     What is normal is learnt as the median and quartiles of each trait over all deliveries, which
-    the odd ones themselves hardly move.
+    the odd ones themselves hardly move. A file that is not listed is held back as ``unlisted``.
     """
     described = Scratch(rows.sparkSession).keep(describe_deliveries(rows, deliveries))
     traits = _traits()
@@ -82,6 +83,11 @@ def score_deliveries(
         score = F.abs(value - median) / F.hypot(chance, (high - low) / _NORMAL_IQR)
         scores.append(F.struct(score.alias("oddness"), F.lit(name).alias("oddest_trait")))
     scored = described.withColumn("oddest", F.greatest(*scores))
-    return scored.select(*described.columns, "oddest.*").withColumn(
-        "held_back", F.col("oddness") > odd_score
+    is_unlisted = F.col("file_path").isNull()
+    trait = F.when(is_unlisted, "unlisted").otherwise(F.col("oddest.oddest_trait"))
+    return scored.select(
+        *described.columns,
+        "oddest.oddness",
+        trait.alias("oddest_trait"),
+        (is_unlisted | (F.col("oddest.oddness") > odd_score)).alias("held_back"),
     )

@@ -9,7 +9,6 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import product
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
@@ -29,6 +28,9 @@ _START_UP_ROWS = 100_000
 # The 90th percentile of the standard normal distribution.
 _NINE_IN_TEN = 1.2816
 
+# The spread of log durations that is assumed until the runs outnumber the model's weights.
+_UNTESTED_SPREAD = 0.5
+
 
 def _features() -> list[str]:
     """Sizes enter as logarithms, because their effects multiply. A null setting contributes 0."""
@@ -81,22 +83,26 @@ def decided_first_attempts(runs: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class DurationModel:
-    """A linear model of the logarithm of a load's seconds; ``spread`` is its standard error."""
+    """A linear model of the logarithm of a load's seconds, learnt from ``n_runs`` runs.
+
+    ``spread`` is its standard error. Without any run it predicts the goal for every load.
+    """
 
     intercept: float
     weights: Sequence[float] = ()
-    spread: float = 0.0
+    spread: float = _UNTESTED_SPREAD
+    n_runs: int = 0
 
     @classmethod
     def fit(cls, timed: DataFrame) -> DurationModel:
-        """Solve the normal equations, which takes one pass over the runs."""
+        """Ridge regression in one pass over the runs. The fewer they are, the more it shrinks."""
         examples = _examples(timed, F.log("actual_seconds"))
-        n_runs, mean, spread = examples.agg(F.count("*"), F.avg("label"), F.std("label")).first()
-        if n_runs <= len(_features()) or not spread:
-            return cls(math.log(GOAL_SECONDS) if mean is None else mean, spread=spread or 0.0)
-        fitted = LinearRegression(solver="normal", regParam=1e-4).fit(examples)
-        error = fitted.summary.rootMeanSquaredError
-        return cls(fitted.intercept, fitted.coefficients.toArray().tolist(), error)
+        if not (n_runs := examples.count()):
+            return cls(math.log(GOAL_SECONDS))
+        fitted = LinearRegression(solver="normal", regParam=1e-4 + 0.1 / n_runs).fit(examples)
+        squares = n_runs * fitted.summary.meanSquaredError + _UNTESTED_SPREAD**2
+        spread = math.sqrt(squares / max(1, n_runs - len(_features())))
+        return cls(fitted.intercept, fitted.coefficients.toArray().tolist(), spread, n_runs)
 
     def seconds(self) -> Column:
         """The typical duration, kept between a millisecond and a year."""
@@ -141,38 +147,37 @@ SETTINGS_DDL = (
     "executor_instances int"
 )
 
-_USUAL_ROUTES = [
-    ("direct", None, None),
-    ("chunked", 250_000, None),
-    ("chunked", 500_000, None),
-    ("chunked", 1_000_000, None),
-    ("staged", None, 100_000),
-    ("staged", None, 1_000_000),
-]
-USUAL_SETTINGS = [
-    Settings(*route, cores, instances)
-    for route, cores, instances in product(_USUAL_ROUTES, (1, 2, 4, 8), (1, 2, 4, 8))
-]
+
+def tried_settings(runs: DataFrame, model: DurationModel) -> list[Settings]:
+    """Of the settings that the runs had, the fastest for each route and number of cores.
+
+    In the model these rank alike for every load, so no other could ever be recommended.
+    """
+    any_load = runs.select(*Settings._fields).withColumns(
+        {"source_rows": F.lit(0), "save_mode": F.lit("append"), "executor_memory_gb": F.lit(0)}
+    )
+    fastest = F.min(F.struct(model.seconds(), *Settings._fields))
+    found = any_load.groupBy("route", total_cores()).agg(fastest).collect()
+    return [Settings(*settings) for *_, (_, *settings) in found]
 
 
 def recommend_settings(
-    runs: DataFrame, choices: Sequence[Settings] = USUAL_SETTINGS, goal_seconds: int = GOAL_SECONDS
+    runs: DataFrame, choices: Sequence[Settings] | None = None, goal_seconds: int = GOAL_SECONDS
 ) -> DataFrame:
     """For each target, the choice that meets the goal nine times in ten with the fewest cores.
 
-    A target is planned for a heavy day, the 90th percentile of its past loads' rows, and keeps
-    the save mode and memory of its latest run. If no choice meets the goal, the fastest is given
-    and ``meets_goal`` is false. Routes that no successful load has taken are not recommended,
-    and a target with no load of known size is planned like a heavy load of any target.
+    The choices default to the settings of successful loads, or of all if none succeeded. A target
+    is planned for a heavy day, the 90th percentile of its past loads' rows, and keeps the save
+    mode and memory of its latest run; one with no load of known size is planned like a heavy load
+    of any target. If no choice meets the goal, the fastest is given and ``meets_goal`` is false.
+    ``n_runs_learnt_from`` tells what the advice rests on. At 0, time and verdict are null.
     """
     timed = timed_runs(runs)
     model = DurationModel.fit(timed)
-    routes = sorted({choice.route for choice in choices})
     heavy_day = F.percentile_approx("source_rows", 0.9)
-    tried, usual_rows = timed.select(
-        F.collect_set(F.when(F.col("route").isin(routes), F.col("route"))), heavy_day
-    ).first()
-    offered = [choice for choice in choices if choice.route in tried] or choices
+    (usual_rows,) = timed.select(heavy_day).first()
+    offered = choices or tried_settings(timed if model.n_runs else runs, model)
+    is_founded = F.lit(model.n_runs > 0)
 
     latest = F.max(F.struct("started_at", "run_id", "save_mode", "executor_memory_gb"))
     planned = runs.groupBy("target_name").agg(
@@ -195,7 +200,9 @@ def recommend_settings(
         .select(
             "target_name",
             "expected_rows",
-            *(f"best.{name}" for name in [*Settings._fields, "total_cores", "predicted_seconds"]),
-            (~F.col("best.misses_goal")).alias("meets_goal"),
+            *(f"best.{name}" for name in [*Settings._fields, "total_cores"]),
+            F.when(is_founded, F.col("best.predicted_seconds")).alias("predicted_seconds"),
+            F.when(is_founded, ~F.col("best.misses_goal")).alias("meets_goal"),
+            F.lit(model.n_runs).cast("bigint").alias("n_runs_learnt_from"),
         )
     )

@@ -5,17 +5,31 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructType, TimestampNTZType
+from pyspark.sql.types import DataType, DecimalType, StringType, StructType, TimestampNTZType
 
 from loadbay.errors import LayoutError
 from loadbay.frames import column
-from loadbay.functions.times import parse_sender_time
+from loadbay.functions.times import epoch_micros, from_epoch_micros, parse_sender_time
 
 COLUMN_DIFF_DDL = (
     "column_name string, expected_type string, actual_type string, expected_pos int, "
     "actual_pos int, verdict string"
 )
 
+# The other types that hold every value of a type. Decimals go by their digits instead.
+_WIDER_TYPES = {
+    "tinyint": ("smallint", "int", "bigint", "float", "double"),
+    "smallint": ("int", "bigint", "float", "double"),
+    "int": ("bigint", "double"),
+    "float": ("double",),
+    "date": ("timestamp_ntz", "timestamp"),
+    "timestamp": ("timestamp_ntz",),
+    "timestamp_ntz": ("timestamp",),
+}
+
+# The digits of each integer type's largest value.
+_INTEGER_DIGITS = {"tinyint": 3, "smallint": 5, "int": 10, "bigint": 19}
+
 
 class ColumnDiff(NamedTuple):
     """Positions count from 1. The verdict is missing, extra, wrong_type, moved or ok."""
@@ -70,6 +84,45 @@ def select_layout(rows: DataFrame, layout: StructType) -> DataFrame:
     return rows if rows.columns == layout.names else rows.select(*map(column, layout.names))
 
 
+def fits_without_loss(source: DataType, target: DataType) -> bool:
+    """Whether every value of one type is also a value of the other."""
+    have, want = source.simpleString(), target.simpleString()
+    if isinstance(source, DecimalType) and want in _INTEGER_DIGITS:
+        return source.scale == 0 and source.precision < _INTEGER_DIGITS[want]
+    if have in _INTEGER_DIGITS:
+        source = DecimalType(_INTEGER_DIGITS[have], 0)
+    if isinstance(source, DecimalType) and isinstance(target, DecimalType):
+        return 0 <= target.scale - source.scale <= target.precision - source.precision
+    return have in (want, "void") or want in _WIDER_TYPES.get(have, ())
+
+
+def converted(value: Column, source: DataType, target: DataType) -> Column:
+    """A cast in which a zoned time stands for its UTC clock time, whatever the session's zone."""
+    have, want = source.simpleString(), target.simpleString()
+    if have == "timestamp" and want in ("timestamp_ntz", "date"):
+        value = from_epoch_micros(F.unix_micros(value))
+    elif want == "timestamp" and have in ("timestamp_ntz", "date"):
+        value = F.timestamp_micros(epoch_micros(value.cast("timestamp_ntz")))
+    return value if have == want else value.cast(target)
+
+
+def widened_to(layout: StructType, actual: StructType) -> list[Column]:
+    """The columns of ``actual`` in the layout's order and types.
+
+    Refuses a missing or an extra column, and one whose type could lose values, whatever it holds.
+    """
+    wanted, widened = {field.name: field.dataType for field in layout}, StructType()
+    for field in actual:
+        target = wanted.get(field.name, field.dataType)
+        fits = fits_without_loss(field.dataType, target)
+        widened.add(field.name, target if fits else field.dataType)
+    refuse_differences(layout, widened, "missing", "extra", "wrong_type")
+    return [
+        converted(column(name), actual[name].dataType, target).alias(name)
+        for name, target in wanted.items()
+    ]
+
+
 def from_text(text: Column, data_type: DataType, parse_time: Callable[[Column], Column]) -> Column:
     """The value that a text spells, or null if it spells none of this type."""
     if isinstance(data_type, StringType):

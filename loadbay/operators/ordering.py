@@ -15,7 +15,7 @@ from pyspark.sql.types import DateType, IntegralType, StructType, TimestampNTZTy
 from loadbay.errors import SetupError
 from loadbay.frames import column
 from loadbay.functions.hashing import flat_value
-from loadbay.sizing import scan_tasks, shuffle_tasks
+from loadbay.sizing import MAX_SHUFFLE_TASKS, scan_tasks, shuffle_tasks
 from loadbay.storage import Scratch
 
 _PART = "_sort_part"
@@ -31,7 +31,7 @@ class NumberedCopy:
 
     Storing the sorted rows pins the ranges, which Spark would otherwise sample anew on every
     pass, so positions stay the same after a lost executor or a restart. ``files`` has one entry
-    per sort task and does not grow with the rows.
+    per task, of which there are at most 200,000 whatever the number of rows.
     """
 
     spark: SparkSession
@@ -45,7 +45,8 @@ class NumberedCopy:
 
         Without ``order_by`` the rows keep the order in which they are read, which needs no shuffle.
         """
-        ordered = (_sorted(rows, order_by) if order_by else rows).withColumns(
+        ordered = _sorted(rows, order_by) if order_by else rows.coalesce(MAX_SHUFFLE_TASKS)
+        ordered = ordered.withColumns(
             {_PART: F.spark_partition_id(), _ORDINAL: F.monotonically_increasing_id()}
         )
         ordered.write.option("maxRecordsPerFile", 0).parquet(folder)

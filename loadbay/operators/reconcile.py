@@ -14,6 +14,7 @@ from loadbay.errors import CheckFailedError
 from loadbay.frames import column, union_all
 from loadbay.functions.hashing import fingerprint
 from loadbay.functions.times import cut_to_milliseconds
+from loadbay.operators.layouts import converted
 
 
 def count_copies(sides: Mapping[str, DataFrame]) -> DataFrame:
@@ -69,7 +70,11 @@ def compare_fingerprints(source: DataFrame, target: DataFrame) -> DataFrame:
 
 def same_rows(source: DataFrame, target: DataFrame) -> bool:
     """Whether both hold the same rows equally often. One scan of each; no row is shuffled."""
-    target = target.select(*(column(f.name).cast(f.dataType) for f in source.schema))
+    as_in_source = (
+        converted(column(f.name), target.schema[f.name].dataType, f.dataType).alias(f.name)
+        for f in source.schema
+    )
+    target = target.select(*as_in_source)
     first, second = take_fingerprints(source).union(take_fingerprints(target)).collect()
     return first == second
 

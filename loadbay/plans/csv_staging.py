@@ -143,7 +143,8 @@ def load_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     sandbox = Sandbox(spark)
     folder, target = sandbox.path("staging"), sandbox.table("product_master")
     restore_files(read_table(spark, data_dir, "staged_files"), folder)
-    csv_loads.load_csv_folder(folder, target, sandbox.table("rejected_files"), PRODUCT_LAYOUT)
+    rejects, file_log = sandbox.table("rejected_files"), sandbox.table("csv_file_log")
+    csv_loads.load_csv_folder(folder, target, rejects, PRODUCT_LAYOUT, file_log=file_log)
     return target.read()
 
 

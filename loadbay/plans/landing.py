@@ -1,15 +1,20 @@
-"""Reports on what has landed."""
+"""Reports on what has landed, and loads of a landing folder that many senders fill."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions.times import batch_time
+from loadbay.jobs.landing_loads import load_landing_folder
+from loadbay.operators.joins import join_lookup
 from loadbay.operators.time_ranges import find_gaps
+from loadbay.plans.sandbox import Sandbox
 from loadbay.plans.scanning import BATCH_TIME_SQL
 from loadbay.plans.tables import PRODUCT_SQL, read_table, read_tables, same_product_sql
 from loadbay.plans.updating import RECORDED_SQL
-from loadbay.products import PRODUCT_TABLE
+from loadbay.products import PRODUCT_LAYOUT, PRODUCT_TABLE
 from loadbay.reports import deliveries as reports
+from loadbay.sources.landing import audit_landing_folder
+from loadbay.sources.replay import restore_files
 
 DELIVERY_VERDICTS_SQL = f"""
 WITH last_loads AS (
@@ -155,3 +160,26 @@ FROM product_feed JOIN grouped USING (file_id) GROUP BY file_id, group_id
 def overlapping_file_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the deliveries that share rows, so that each group can be cleaned up on its own."""
     return reports.group_overlapping_files(read_table(spark, data_dir, "product_feed"))
+
+
+def landing_footer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold every landed file's own footer against the target's layout."""
+    return audit_landing_folder(spark, _senders_folder(Sandbox(spark), data_dir), PRODUCT_LAYOUT)
+
+
+def landing_folder_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each sound landed file as a whole, going past bad ones. A second run adds nothing."""
+    sandbox = Sandbox(spark)
+    folder = _senders_folder(sandbox, data_dir)
+    target, file_log = sandbox.table("product_rows"), sandbox.table("landed_file_log")
+    for _ in range(2):
+        load_landing_folder(folder, target, file_log, PRODUCT_LAYOUT)
+    return target.read()
+
+
+def _senders_folder(sandbox: Sandbox, data_dir: str) -> str:
+    """Restore the folder from the last content that landed at each path."""
+    files, folder = read_table(sandbox.spark, data_dir, "landing_files"), sandbox.path("landing")
+    last = files.groupBy("file_path").agg(F.max("landed_id").alias("landed_id"))
+    restore_files(join_lookup(files, last.select("landed_id"), ["landed_id"], "left_semi"), folder)
+    return folder

@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loadbay.frames import concurrently, small_frame, union_all
 from loadbay.operators import chunks, ordering
@@ -20,8 +19,8 @@ from loadbay.plans.tables import (
 )
 from loadbay.products import PRODUCT_COLUMNS, PRODUCT_LAYOUT, PRODUCT_ORDER
 from loadbay.reports.deliveries import newest_per_path
-from loadbay.sources.files import percent_decoded
-from loadbay.sources.parquet import scan_landing_folder, scan_parquet
+from loadbay.sources.landing import scan_landing_folder
+from loadbay.sources.parquet import scan_parquet
 from loadbay.sources.replay import restore_parquet_files
 from loadbay.targets.parquet_files import write_shares
 
@@ -50,10 +49,8 @@ def scan_landing_glob(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the landing folder from each path's newest delivery and read its ``*.parquet``."""
     feed, deliveries = read_tables(spark, data_dir, "product_feed", "source_files")
     folder = Sandbox(spark).path("landing")
-    visible = deliveries.where(~F.col("file_path").rlike(r"\A[._]"))
-    restore_parquet_files(feed.drop("row_no"), newest_per_path(visible), folder)
-    landed = scan_landing_folder(spark, folder, layout_if_empty=PRODUCT_LAYOUT)
-    return landed.withColumn("file_path", percent_decoded(F.col("file_path")))
+    restore_parquet_files(feed.drop("row_no"), newest_per_path(deliveries), folder)
+    return scan_landing_folder(spark, folder, layout_if_empty=PRODUCT_LAYOUT)
 
 
 BOTH_LAYOUTS_SQL = "SELECT * FROM product_feed UNION ALL BY NAME SELECT * FROM product_feed_wide"

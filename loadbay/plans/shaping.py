@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from loadbay.jobs import reshaping, screening
 from loadbay.plans.sandbox import Sandbox
-from loadbay.plans.tables import PRODUCT_SQL, read_products, read_table, read_tables
+from loadbay.plans.tables import PRODUCT_SQL, read_products, read_table, read_tables, table_path
 from loadbay.products import PRODUCT_COLUMNS, PRODUCT_LAYOUT
+from loadbay.sources.parquet import open_source
 
 
 def _sender_time_sql(name: str) -> str:
@@ -37,7 +38,7 @@ def conform_to_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the all-text batches in the target's types, and show how each row was read."""
     sandbox = Sandbox(spark)
     conformed = screening.load_text_rows(
-        read_table(spark, data_dir, "product_feed_text"),
+        open_source(spark, table_path(data_dir, "product_feed_text"), PRODUCT_LAYOUT),
         sandbox.table("product_master"),
         sandbox.table("unreadable_rows"),
         PRODUCT_LAYOUT,

@@ -3,12 +3,10 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loadbay.plans.sandbox import Sandbox
 from loadbay.plans.tables import PRODUCT_SQL, read_table, read_tables
 from loadbay.products import PRODUCT_LAYOUT, PRODUCT_TABLE
-from loadbay.sources.files import percent_decoded
 from loadbay.sources.replay import N_WAVES, Replay, restore_files, wave_of
 from loadbay.streaming import ingest, monitors
 from loadbay.streaming.runner import Runner, watch_parquet
@@ -45,12 +43,12 @@ def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load staged CSV files as they appear, each wholly or not at all, and log the rejected."""
     staged, sandbox = read_table(spark, data_dir, "staged_files"), Sandbox(spark)
-    target, rejects = sandbox.table("product_rows"), sandbox.table("rejected_files")
+    target, rejects, log = map(sandbox.table, ["product_rows", "rejected_files", "csv_file_log"])
     folder, runner = sandbox.path("staging"), Runner(sandbox.path("checkpoint"))
     for wave in range(N_WAVES):
         restore_files(staged.where(wave_of("staged_id") == wave), folder)
-        ingest.ingest_csv_files(folder, target, rejects, PRODUCT_LAYOUT, runner)
-    return target.read().withColumn("file_path", percent_decoded(F.col("file_path")))
+        ingest.ingest_csv_files(folder, target, rejects, PRODUCT_LAYOUT, runner, file_log=log)
+    return target.read()
 
 
 DISTINCT_FEED_SQL = f"SELECT DISTINCT {PRODUCT_SQL} FROM product_feed"
@@ -82,7 +80,7 @@ def stream_latest_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(read_table(spark, data_dir, "product_feed"), "file_id")
     rows = _watch(replay)
     _play(sandbox, lambda runner: monitors.track_latest_per_sensor(rows, table, runner), replay)
-    return table.read()
+    return monitors.latest_per_sensor(table)
 
 
 HOURLY_VOLUME_SQL = """
@@ -120,7 +118,7 @@ def stream_open_units(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(read_table(spark, data_dir, "load_events"), "event_id")
     events = _watch(replay)
     _play(sandbox, lambda runner: monitors.track_open_units(events, table, runner), replay)
-    return table.read()
+    return monitors.open_units(table)
 
 
 LOAD_LATENCY_SQL = f"""

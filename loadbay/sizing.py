@@ -34,14 +34,31 @@ def input_bytes(rows: DataFrame) -> int:
     size = sum(_estimated_bytes(sources.apply(index)) for index in range(sources.size()))
     if size < _UNKNOWN_BYTES:
         return size
-    return shuffle_partitions(spark) * _largest_split(spark)
+    return shuffle_partitions(spark) * largest_split(spark)
+
+
+def n_input_files(rows: DataFrame) -> int:
+    return len(rows._jdf.inputFiles())
+
+
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether rows come straight from Parquet or from memory, cheaply and the same every time."""
+    plan = _plan(rows)
+    while plan.nodeName() in ("Project", "Filter") and plan.deterministic():
+        plan = plan.child()
+    if plan.nodeName() == "LogicalRelation":
+        return plan.relation().toString() == "parquet"
+    return plan.nodeName() in ("LocalRelation", "Range")
 
 
 def scan_tasks(rows: DataFrame) -> int:
-    """About how many splits those bytes make: one per core, within the limits on a split's size."""
-    spark, size = rows.sparkSession, input_bytes(rows)
+    return tasks_for(rows.sparkSession, input_bytes(rows))
+
+
+def tasks_for(spark: SparkSession, size: int) -> int:
+    """About how many splits some bytes make: one per core, within the limits on a split's size."""
     smallest_split = _bytes_setting(spark, "spark.sql.files.openCostInBytes")
-    split = min(_largest_split(spark), max(smallest_split, size // n_cores(spark) + 1))
+    split = min(largest_split(spark), max(smallest_split, size // n_cores(spark) + 1))
     return max(1, ceil_div(size, split))
 
 
@@ -58,7 +75,7 @@ def _estimated_bytes(plan: Any) -> int:
     return int(str(plan.stats().sizeInBytes()))
 
 
-def _largest_split(spark: SparkSession) -> int:
+def largest_split(spark: SparkSession) -> int:
     return _bytes_setting(spark, "spark.sql.files.maxPartitionBytes")
 
 

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions.csv_text import DOUBLED_QUOTES, Quoting, without_byte_order_mark
 from loadbay.operators.distribute import spread_for_write
 from loadbay.operators.joins import join_lookup
-from loadbay.sizing import shuffle_tasks
+from loadbay.sizing import tasks_for
 from loadbay.sources.csv_splits import cut_in_splits
-from loadbay.sources.files import Folder, file_name, is_named, is_top_level
+from loadbay.sources.files import OPENING_BYTES, is_top_level, list_folder, reading_cost
 from loadbay.storage import Scratch
+from loadbay.tasks import Batches, map_batches, open_file
 
 CSV_SUFFIX = ".csv"
 
@@ -47,26 +48,34 @@ class CsvRecords:
         folder: str,
         quoting: Quoting = DOUBLED_QUOTES,
         *,
-        only: Sequence[str] | None = None,
         scratch: Scratch | None = None,
         whole_file_bytes: int = WHOLE_FILE_BYTES,
     ) -> CsvRecords:
-        """From files of any size, or ``only`` those named. Files of zero bytes are not listed."""
-        listed = _scan(spark, folder, "binaryFile")
-        is_chosen = F.lit(True) if only is None else is_named(only)
-        is_large = F.col("_metadata.file_size") > whole_file_bytes
-        # Left alone, Spark gives every 32 files a task and an output file, however tiny they are.
-        small = listed.where(is_chosen & ~is_large).coalesce(shuffle_tasks(listed))
-        source = cls(spread_for_write(_cut_whole(small, quoting)), quoting)
-        if listed.where(is_chosen & is_large).isEmpty():
-            return source
-        return source.with_large(folder, is_chosen & is_large, scratch or Scratch(spark))
-
-    def with_large(self, folder: str, chosen: Column, scratch: Scratch) -> CsvRecords:
-        """Add the ``chosen`` files of a folder, each read by many tasks into ``scratch``."""
-        lines = _scan(scratch.spark, folder, "text").where(chosen)
-        added = cut_in_splits(lines, self.quoting, scratch)
-        return CsvRecords(self.records.unionByName(added), self.quoting)
+        """From all ``*.csv`` files of a folder, whatever their names and sizes."""
+        listed, scratch = list_csv_folder(spark, folder), scratch or Scratch(spark)
+        return cls.from_listing(listed, scratch, quoting, whole_file_bytes=whole_file_bytes)
+
+    @classmethod
+    def from_listing(
+        cls,
+        listed: DataFrame,
+        scratch: Scratch,
+        quoting: Quoting = DOUBLED_QUOTES,
+        *,
+        whole_file_bytes: int = WHOLE_FILE_BYTES,
+    ) -> CsvRecords:
+        """From some of the files that ``list_csv_folder`` gave. No others are opened."""
+        size = F.col("size_bytes")
+        is_large, cost = size > whole_file_bytes, reading_cost(scratch.spark, size)
+        listed, n_large, small_bytes = scratch.keep_measured(
+            listed, F.count_if(is_large), F.sum(F.when(~is_large, cost))
+        )
+        small = listed.where(~is_large).repartition(tasks_for(scratch.spark, small_bytes or 0))
+        contents = map_batches(small, _read_whole, "file_path string, content binary")
+        records = _cut_whole(contents, quoting)
+        if n_large:
+            records = records.unionByName(cut_in_splits(listed.where(is_large), quoting, scratch))
+        return cls(records, quoting)
 
     def without(self, paths: DataFrame) -> CsvRecords:
         """All but the files whose ``file_path`` is in ``paths``."""
@@ -75,13 +84,21 @@ class CsvRecords:
 
 
 def list_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_path`` of each file that ``CsvRecords.from_folder`` would read."""
-    return _scan(spark, folder, "binaryFile").select("file_path")
-
-
-def _scan(spark: SparkSession, folder: str, file_format: str) -> DataFrame:
-    reader = spark.read.format(file_format).option("lineSep", "\n")
-    return Folder(spark, folder).scan_files(reader, CSV_SUFFIX).withColumn("file_path", file_name())
+    """The ``*.csv`` files that lie directly in a folder, as ``list_folder`` describes them."""
+    return list_folder(spark, folder).where(is_top_level(F.col("file_path"), CSV_SUFFIX))
+
+
+def _read_whole(batches: Batches) -> Batches:
+    held, n_bytes = [], 0
+    for file in (row for batch in batches for row in batch.to_pylist()):
+        with open_file(file["uri"]) as stored:
+            held.append({"file_path": file["file_path"], "content": stored.read()})
+        n_bytes += file["size_bytes"] + OPENING_BYTES
+        if n_bytes >= WHOLE_FILE_BYTES:
+            yield pa.RecordBatch.from_pylist(held)
+            held, n_bytes = [], 0
+    if held:
+        yield pa.RecordBatch.from_pylist(held)
 
 
 def _cut_whole(files: DataFrame, quoting: Quoting) -> DataFrame:

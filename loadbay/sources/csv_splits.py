@@ -1,6 +1,7 @@
 """Reading one large CSV file with many tasks, although its quoted fields may span lines."""
 
-from collections.abc import Iterator
+import codecs
+import io
 from itertools import pairwise
 
 import numpy as np
@@ -11,19 +12,24 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.csv_text import Quoting
 from loadbay.operators.joins import join_lookup
+from loadbay.sizing import largest_split
+from loadbay.sources.files import deal_out
 from loadbay.storage import Scratch
+from loadbay.tasks import Batches, map_batches, open_file
+
+_SPLIT_BYTES = 8 * 2**20
 
 # The records begun in a split up to a line. They begin where the quotes so far are balanced.
 _RECORDS_BEGUN = "if(entered = 0, n_even, line_no - n_even)"
 
 
-def cut_in_splits(text_scan: DataFrame, quoting: Quoting, scratch: Scratch) -> DataFrame:
-    """Rebuild records from lines that many tasks read side by side.
+def cut_in_splits(files: DataFrame, quoting: Quoting, scratch: Scratch) -> DataFrame:
+    """Rebuild the records of some listed files from lines that many tasks read side by side.
 
     Most lines are a record of their own. The others are gathered per record, unless their file's
     quoting is broken: a stray quote would make one record of everything after it.
     """
-    lines = _place_lines(text_scan, quoting, scratch)
+    lines = _place_lines(files, quoting, scratch)
     line, starts_inside, ends_inside = F.col("line"), F.col("starts_inside"), F.col("ends_inside")
     encoding = F.when(~F.is_valid_utf8(line), "encoding")
 
@@ -47,19 +53,14 @@ def cut_in_splits(text_scan: DataFrame, quoting: Quoting, scratch: Scratch) -> D
     )
 
 
-def _place_lines(text_scan: DataFrame, quoting: Quoting, scratch: Scratch) -> DataFrame:
+def _place_lines(files: DataFrame, quoting: Quoting, scratch: Scratch) -> DataFrame:
     """Tell for every line its ``record_no`` and whether it starts or ends inside quotes.
 
     A split does not know whether it begins inside quotes, so it first counts as if it did not.
     A running sum over the splits of each file then says which of them have to turn that around.
     """
-    scanned = text_scan.select(
-        "file_path",
-        "_metadata.file_size",
-        F.col("_metadata.file_block_start").alias("split"),
-        F.col("value").cast("binary").alias("line"),
-        quoting.flips_state(F.col("value")).alias("flips"),
-    )
+    flips = quoting.flips_state(F.col("line").cast("string"))
+    scanned = _read_lines(files, scratch).withColumn("flips", flips)
     counted = _count_within_splits(scanned)
     lines = scratch.keep(counted.withColumn("line", F.col("line").cast("string")))
     splits = scratch.keep(_place_splits(lines))
@@ -78,13 +79,39 @@ def _place_lines(text_scan: DataFrame, quoting: Quoting, scratch: Scratch) -> Da
     )
 
 
+def _read_lines(files: DataFrame, scratch: Scratch) -> DataFrame:
+    """Every ``line`` without its LF. It belongs to the ``split`` in which it begins."""
+    step = min(largest_split(scratch.spark), _SPLIT_BYTES)
+
+    def read(batches: Batches) -> Batches:
+        for split in (row for batch in batches for row in batch.to_pylist()):
+            start = split["split"]
+            with io.BufferedReader(open_file(split["uri"])) as stored:
+                stored.seek(max(0, start - 1))
+                if start:
+                    stored.readline(step + 1)
+                block = stored.read(start + step - stored.tell())
+                if block and not block.endswith(b"\n"):
+                    block += stored.readline()
+            if block := block.removeprefix(b"" if start else codecs.BOM_UTF8):
+                lines = pc.split_pattern(pa.array([block.removesuffix(b"\n")]), "\n").values
+                known = {name: pa.repeat(split[name], len(lines)) for name in place}
+                yield pa.record_batch({**known, "line": lines})
+
+    place = ["file_path", "file_size", "split"]
+    starts = F.explode(F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(step).cast("bigint")))
+    splits = files.select("file_path", "size_bytes", starts, "uri").toDF(*place, "uri")
+    schema = "file_path string, file_size bigint, split bigint, line binary"
+    return map_batches(deal_out(splits, F.lit(step), scratch), read, schema)
+
+
 def _count_within_splits(lines: DataFrame) -> DataFrame:
     """Add ``line_no``, the ``parity`` of earlier flips, and ``n_even``: lines of parity 0 so far.
 
     The lines of a split reach their task together and in order. A window would shuffle them.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Batches:
         totals = {}
         for batch in batches:
             keys = batch["file_path"], batch["split"]

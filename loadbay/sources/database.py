@@ -3,13 +3,15 @@
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegralType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DateType, IntegralType, StringType, StructType, TimestampNTZType
 
 from loadbay.connection import Database
 from loadbay.errors import SetupError
 
-_SPLITTABLE_TYPES = (TimestampNTZType, DateType, IntegralType)
+# How SQL names each type that a table can be cut by.
+_SPLITTABLE_TYPES = {TimestampNTZType: "TIMESTAMP", DateType: "DATE", IntegralType: "BIGINT"}
+
+_SAMPLED_ROWS_PER_RANGE = 400
 
 
 def sql_name(name: str) -> str:
@@ -28,76 +30,66 @@ def read_in_ranges(
     split_by: str | None = None,
     n_ranges: int | None = None,
 ) -> DataFrame:
-    """Read every row of ``table`` once, as up to ``n_ranges`` independent ranges of one column.
+    """Read every row of ``table`` once, as up to ``n_ranges`` evenly filled ranges of one column.
 
-    ``split_by`` defaults to the first time, date or integer column; a table that has none is
-    read in one piece. The outer ranges are open-ended and the first also takes the nulls, so
-    where the cuts fall affects only the balance, never the result.
+    ``split_by`` defaults to the first time, date or integer column, or else the length of the first
+    text. The outer ranges are open-ended, and nulls get a range of their own if they would fill
+    half of one, so where the cuts fall affects only the balance, never the result. Rows that are
+    equal in the column stay in one range.
     """
     whole = read_query(spark, database, f"SELECT * FROM {table}")
-    field = _split_field(whole.schema, split_by)
+    key, sql_type = _split_key(whole.schema, split_by)
     n_ranges = n_ranges or database.max_connections
-    if field is None or n_ranges == 1:
+    if key is None or n_ranges == 1:
         return whole
-    find_cuts = _even_steps if isinstance(field.dataType, IntegralType) else _even_fills
-    cuts = find_cuts(spark, database, table, field, n_ranges)
-    if not cuts:
+    sample = _sorted_sample(spark, database, table, key, n_ranges * _SAMPLED_ROWS_PER_RANGE)
+    values = [text for text in sample if text is not None]
+    if not values:
         return whole
-    name = sql_name(field.name)
+
+    has_many_nulls = 2 * (len(sample) - len(values)) * n_ranges >= len(sample)
+    n_filled = n_ranges - has_many_nulls
+    quantiles = dict.fromkeys(values[len(values) * step // n_filled] for step in range(1, n_filled))
+    cuts = [None, *(f"CAST('{text.strip()}' AS {sql_type})" for text in quantiles), None]
     predicates = [
-        f"{name} < {cuts[0]} OR {name} IS NULL",
-        *(f"{name} >= {low} AND {name} < {high}" for low, high in pairwise(cuts)),
-        f"{name} >= {cuts[-1]}",
+        (f"{key} >= {low}" if low else f"{key} IS NOT NULL")
+        + (f" AND {key} < {high}" if high else "")
+        for low, high in pairwise(cuts)
     ]
+    if has_many_nulls:
+        predicates.append(f"{key} IS NULL")
+    else:
+        predicates[0] += f" OR {key} IS NULL"
     options = database.spark_options()
     ranges = spark.read.jdbc(database.url, table, predicates=predicates, properties=options)
     return ranges.coalesce(database.max_connections)
 
 
-def _split_field(schema: StructType, split_by: str | None) -> StructField | None:
-    usable = [field for field in schema if isinstance(field.dataType, _SPLITTABLE_TYPES)]
-    if split_by is None:
-        return usable[0] if usable else None
-    if split_by not in {field.name for field in usable}:
+def _split_key(schema: StructType, split_by: str | None) -> tuple[str | None, str]:
+    """The SQL expression to cut by, if there is one, and its type."""
+    for field in schema:
+        for kind, sql_type in _SPLITTABLE_TYPES.items():
+            if isinstance(field.dataType, kind) and split_by in (None, field.name):
+                return sql_name(field.name), sql_type
+    if split_by is not None:
         raise SetupError(f"{split_by} is not a time, date or integer column of the table")
-    return schema[split_by]
-
-
-def _even_steps(
-    spark: SparkSession, database: Database, table: str, field: StructField, n_ranges: int
-) -> list[str]:
-    name = sql_name(field.name)
-    query = f'SELECT MIN({name}) AS "low", MAX({name}) AS "high" FROM {table}'
-    low, high = read_query(spark, database, query).first()
-    if low is None:
-        return []
-    cuts = {low + (high - low + 1) * step // n_ranges for step in range(1, n_ranges)}
-    return [str(cut) for cut in sorted(cuts)]
+    texts = [field.name for field in schema if isinstance(field.dataType, StringType)]
+    return f"LENGTH({sql_name(texts[0])})" if texts else None, "BIGINT"
 
 
-def _even_fills(
-    spark: SparkSession, database: Database, table: str, field: StructField, n_ranges: int
-) -> list[str]:
-    """Cuts with about equally many rows between them.
+def _sorted_sample(
+    spark: SparkSession, database: Database, table: str, key: str, size: int
+) -> list[str | None]:
+    """About ``size`` random values in the database's own spelling and order.
 
-    Equal steps in time would not do: one clock reset to 1970 puts all other rows in one range.
-    The database counts its rows per hour, and the cuts are quantiles of that small histogram.
+    Equal steps would not do: one clock reset to 1970 puts all other rows in one range.
     """
-    name = sql_name(field.name)
-    is_date = isinstance(field.dataType, DateType)
-    cell = name if is_date else f"CAST({name} AS DATE), {{fn HOUR({name})}}"
-    histogram = read_query(
-        spark,
-        database,
-        f'SELECT MIN({name}) AS "first", COUNT(*) AS "n_rows" FROM {table} '
-        f"WHERE {name} IS NOT NULL GROUP BY {cell}",
+    with database.transaction(spark) as sql:
+        share = size / max(1, sql.number(f"SELECT COUNT(*) FROM {table}"))
+    # Unless the draw mentions a column, Derby makes it once for the whole table.
+    draw = f"RANDOM() + CASE WHEN {key} IS NULL THEN 0 ELSE 0 END"
+    query = (
+        f'SELECT {key} AS "value", CAST({key} AS CHAR(30)) AS "text" FROM {table} '
+        f"WHERE {draw} < {share:e}"
     )
-    shares = [step / n_ranges for step in range(1, n_ranges)]
-    first = F.col("first").cast("timestamp_ntz")
-    hour_no = F.unix_date(first.cast("date")) * 24 + F.hour(first)
-    quantiles = F.percentile(hour_no, shares, F.col("n_rows").cast("bigint"))
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    cuts = F.transform(quantiles, lambda hour: F.timestamp_add("HOUR", hour.cast("int"), epoch))
-    texts = F.array_distinct(cuts.cast(f"array<{field.dataType.simpleString()}>"))
-    found = histogram.select(texts.cast("array<string>")).first()[0] or []
-    return [f"CAST('{cut}' AS {'DATE' if is_date else 'TIMESTAMP'})" for cut in found]
+    return [row.text for row in read_query(spark, database, query).orderBy("value").take(2 * size)]

@@ -1,21 +1,62 @@
-"""Choosing the files that lie directly in a folder."""
+"""Listing a folder as a table, so that every file in it is accounted for.
 
-import re
-from collections.abc import Iterable
-from urllib.parse import urlsplit
+Spark's own file sources pass over empty files and names that start with ``.`` or ``_``, and cannot
+open a name with a colon. Jobs that must answer for each file list the folder here instead, choose
+files with ordinary filters and joins, and let tasks open just those.
+"""
 
+from itertools import batched
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.readwriter import DataFrameReader
-from pyspark.sql.streaming import DataStreamReader
 
 from loadbay import storage
-from loadbay.frames import literal
+from loadbay.frames import arrow_schema, small_frame
+from loadbay.sizing import largest_split, tasks_for
+from loadbay.tasks import Batches, locate, map_batches
+
+LISTING_DDL = "file_path string, size_bytes bigint, modified_at timestamp_ntz, uri string"
+
+# Opening a file takes about as long as working through this much of it.
+OPENING_BYTES = 16 * 1024
+
+
+def list_folder(spark: SparkSession, folder: str, *, recursive: bool = False) -> DataFrame:
+    """``file_path`` within the folder, ``size_bytes``, ``modified_at`` in UTC and ``uri`` per file.
+
+    ``folder`` may be a pattern, and a missing one has no files. A task lists each match whenever
+    the result is used, so store what has to stay the same.
+    """
+    folders = [folder] if storage.exists(spark, folder) else storage.glob(spark, folder)
+    schema = arrow_schema(LISTING_DDL)
+
+    def look(batches: Batches) -> Batches:
+        for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
+            files, root = locate(uri)
+            entries = files.get_file_info(FileSelector(root, recursive=recursive))
+            for some in batched((entry for entry in entries if entry.is_file), 10_000):
+                paths = [entry.path[len(root) + 1 :] for entry in some]
+                sizes = [entry.size for entry in some]
+                times = [entry.mtime_ns // 10**6 * 1000 for entry in some]
+                uris = [f"{uri}/{quote(path)}" for path in paths]
+                yield pa.record_batch([paths, sizes, times, uris], schema=schema)
+
+    roots = [(storage.uri(spark, found).rstrip("/"),) for found in folders]
+    return map_batches(small_frame(spark, roots, "uri string"), look, LISTING_DDL)
 
-Reader = DataFrameReader | DataStreamReader
 
-# The most files that are named to one scan.
-MAX_NAMED_FILES = 20_000
+def reading_cost(spark: SparkSession, n_bytes: Column) -> Column:
+    """The bytes that a file or a part of one counts for when tasks are sized."""
+    return n_bytes + min(OPENING_BYTES, largest_split(spark) // 32)
+
+
+def deal_out(pieces: DataFrame, n_bytes: Column, scratch: storage.Scratch) -> DataFrame:
+    """Store a list of files, or of parts of files, and spread it over enough tasks to read them."""
+    kept, total = scratch.keep_measured(pieces, F.sum(reading_cost(scratch.spark, n_bytes)))
+    return kept.repartition(tasks_for(scratch.spark, total or 0))
 
 
 def is_top_level(file_path: Column, suffix: str) -> Column:
@@ -23,11 +64,6 @@ def is_top_level(file_path: Column, suffix: str) -> Column:
     return ~file_path.contains("/") & file_path.endswith(suffix)
 
 
-def is_named(paths: Iterable[str]) -> Column:
-    """Whether ``file_path`` is one of these. Unlike a join, this keeps other files unopened."""
-    return F.expr(f"file_path IN ({', '.join(map(literal, paths)) or 'NULL'})")
-
-
 def percent_decoded(text: Column) -> Column:
     """Undo percent-encoding. Names in which only blanks are encoded take a cheaper way."""
     with_blanks = F.replace(text, F.lit("%20"), F.lit(" "))
@@ -38,45 +74,3 @@ def percent_decoded(text: Column) -> Column:
 def file_name() -> Column:
     """The name of the file that a scanned row came from, spelled as in its folder."""
     return percent_decoded(F.col("_metadata.file_name"))
-
-
-class Folder:
-    """Scans of what lies directly in a folder.
-
-    Like every Spark file source they pass over names that start with ``.`` or ``_``. The folder
-    is listed once, where a glob path would be listed match by match. The lookup is recursive,
-    which stops Spark from taking a subfolder named ``a=b`` for a partition and ignoring the files
-    beside it; files that lie too deep are then pruned without being opened.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.path = path
-        self._uri = storage.uri(spark, path).replace(":///", ":/", 1).rstrip("/") + "/"
-
-    def scan_files(self, reader: Reader, suffix: str) -> DataFrame:
-        """Read the files whose names end in ``suffix``."""
-        return self._load(reader, suffix).where(self._is_file_in_folder())
-
-    def scan_entries(self, reader: Reader, suffix: str) -> DataFrame:
-        """Read those files, and the folders of ``part-*`` files that stand in for such a file."""
-        is_part = self._path_within().rlike(rf"\A[^/]*{re.escape(suffix)}/part-[^/]*+\z")
-        return self._load(reader, suffix).where(self._is_file_in_folder() | is_part)
-
-    def entry_name(self) -> Column:
-        """The name under which the folder lists what a scanned row came from."""
-        return percent_decoded(F.substring_index(self._path_within(), "/", 1))
-
-    def _load(self, reader: Reader, suffix: str) -> DataFrame:
-        return reader.options(pathGlobFilter=f"*{suffix}", recursiveFileLookup=True).load(self.path)
-
-    def _is_file_in_folder(self) -> Column:
-        return self._path_within() == F.col("_metadata.file_name")
-
-    def _path_within(self) -> Column:
-        """Spark works this out for every row, so the usual spelling is cut off without a search."""
-        path, depth = F.col("_metadata.file_path"), urlsplit(self._uri).path.count("/")
-        after_prefix = F.substr(path.cast("binary"), F.lit(len(self._uri.encode()) + 1))
-        scheme_and_host = r"[^/]*+(?://[^/]*+)?+"
-        after_depth = F.regexp_replace(path, rf"\A{scheme_and_host}(?:[^/]*+/){{{depth}}}", "")
-        is_usual = path.startswith(self._uri)
-        return F.when(is_usual, after_prefix.cast("string")).otherwise(after_depth)

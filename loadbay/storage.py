@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import re
 import tempfile
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from loadbay.errors import SetupError
@@ -18,6 +20,12 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _RELEASE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Tells the folders of this process from those of any other.
+RUN_ID = uuid.uuid4().hex[-16:]
+
+# What this process has made, other than scratch folders, and may therefore remove.
+_own_paths: set[str] = set()
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
@@ -89,6 +97,70 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    files, location = _locate(spark, path)
+    stream = files.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
+def create_if_absent(spark: SparkSession, path: str) -> bool:
+    """Create an empty file. Of several processes that try at once, just one is told that it did."""
+    files, location = _locate(spark, path)
+    if files.getUri().getScheme() == "file":
+        # Hadoop's local file system looks first and creates afterwards, so two could win.
+        local = files.pathToFile(location)
+        local.getParentFile().mkdirs()
+        return local.createNewFile()
+    try:
+        files.create(location, False).close()
+    except Py4JJavaError:
+        if files.exists(location):
+            return False
+        raise
+    return True
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Give an empty file the present time. An object store does that only by writing it anew."""
+    files, location = _locate(spark, path)
+    if files.getUri().getScheme() == "file":
+        files.pathToFile(location).setLastModified(time.time_ns() // 10**6)
+    else:
+        files.create(location, True).close()
+
+
+def seconds_since_change(spark: SparkSession, path: str) -> float | None:
+    """None if there is no such file."""
+    files, location = _locate(spark, path)
+    try:
+        if files.exists(location):
+            return time.time() - files.getFileStatus(location).getModificationTime() / 1000
+    except Py4JJavaError:
+        if files.exists(location):
+            raise
+    return None
+
+
+def claim(path: str) -> str:
+    """Note that this process is making the file or folder, which must not have existed before."""
+    _own_paths.add(path)
+    return path
+
+
+def remove_own(spark: SparkSession, path: str) -> bool:
+    """Remove what this process has claimed, or something within that. False for anything else."""
+    steps = path.split("/")
+    depths = (depth for depth in range(1, len(steps) + 1) if ".." not in steps[depth:])
+    if _own_paths.isdisjoint("/".join(steps[:depth]) for depth in depths):
+        return False
+    _own_paths.discard(path)
+    files, location = _locate(spark, path)
+    return files.delete(location, True)
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Let Spark free the shuffle files of each write within, as soon as that write is done.

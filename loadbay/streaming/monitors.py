@@ -5,11 +5,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.frames import small_frame
+from loadbay.frames import evaluate, small_frame
 from loadbay.functions.times import hour_start, hours, seconds_between
 from loadbay.jobs.days import days_of, overwrite_days
-from loadbay.jobs.load import ensure_target
-from loadbay.jobs.merges import replace_by_key
+from loadbay.jobs.load import ensure_target, load
 from loadbay.operators.distribute import drop_nearby_copies
 from loadbay.operators.joins import join_lookup
 from loadbay.reports.deliveries import DELIVERY_IDENTITY
@@ -20,9 +19,18 @@ from loadbay.targets import CatalogTable, Target
 LATE_AFTER_HOURS = 24
 OVERDUE_AFTER_HOURS = 48
 
+# A log of changes is compacted when it has this many batches and more changes than older rows.
+BATCHES_PER_COMPACTION = 16
+
+_SENSOR_KEY = ["sensor_serial"]
+_UNIT_KEY = ["run_id", "unit_no"]
+
 
 def track_latest_per_sensor(rows: DataFrame, table: Target, runner: Runner) -> None:
-    """Keep each sensor's row count and its latest row, by time, then file, then position."""
+    """Keep each sensor's row count and its latest row, by time, then file, then position.
+
+    The table is a log of changes, which ``latest_per_sensor`` reads.
+    """
     details = ["department_name", "product_name", "product_expire"]
     latest = F.max(F.struct("create_at", "file_id", "row_no", *details)).alias("latest")
     sensors = (
@@ -32,13 +40,18 @@ def track_latest_per_sensor(rows: DataFrame, table: Target, runner: Runner) -> N
         .select("sensor_serial", "n_rows", "latest.*")
         .drop("file_id", "row_no")
     )
-    _mirror_state(sensors, ["sensor_serial"], F.lit(True), table, runner)
+    _log_changes(sensors, _SENSOR_KEY, F.lit(True), table, runner)
+
+
+def latest_per_sensor(table: Target) -> DataFrame:
+    return _current(table.read(), _SENSOR_KEY)
 
 
 def track_open_units(events: DataFrame, table: Target, runner: Runner) -> None:
     """Keep the list of chunks and files whose last message says that they have started.
 
     Closed units stay in the stream's state, so an older start that comes late reopens nothing.
+    The table is a log of changes, which ``open_units`` reads.
     """
     last = F.max(F.struct("logged_at", "event_id", "unit_state"))
     open_since = F.when(last["unit_state"] == "started", last["logged_at"])
@@ -51,7 +64,11 @@ def track_open_units(events: DataFrame, table: Target, runner: Runner) -> None:
         .groupBy("run_id", "unit_no")
         .agg(open_since.alias("open_since"), F.count_if(is_start).alias("n_starts"))
     )
-    _mirror_state(units, ["run_id", "unit_no"], F.col("open_since").isNotNull(), table, runner)
+    _log_changes(units, _UNIT_KEY, F.col("open_since").isNotNull(), table, runner)
+
+
+def open_units(table: Target) -> DataFrame:
+    return _current(table.read(), _UNIT_KEY)
 
 
 def track_hourly_volume(
@@ -125,18 +142,36 @@ def load_latency_report(table: CatalogTable) -> DataFrame:
     return files.select("file_id", first, waited, first.isNull().alias("overdue"))
 
 
-def _mirror_state(
+def _log_changes(
     aggregated: DataFrame, keys: Sequence[str], is_listed: Column, table: Target, runner: Runner
 ) -> None:
-    """Copy the changed rows of a streaming aggregation into a table, or strike them from it."""
-    ensure_target(table, aggregated.schema)
+    """Append just the changed rows of a streaming aggregation, numbered by batch.
+
+    Compaction leaves the current rows as batch 0. It waits until the changes outweigh the rows
+    that it would copy, so all writing stays in proportion to what changes.
+    """
+
+    def numbered(rows: DataFrame, batch_no: int) -> DataFrame:
+        return rows.withColumns({"is_listed": is_listed, "batch_no": F.lit(batch_no)})
+
+    def append(batch: DataFrame, load_id: str) -> None:
+        with table.writing(load_id) as writer:
+            last, n_changes, n_older = writer.read().selectExpr(*sizes).first()
+            result = load(numbered(batch, last + 1), writer, "append", load_id=load_id)
+            if result.outcome == "already_loaded":
+                # The state moves on only if the batch is computed.
+                evaluate(batch)
+            elif last + 1 >= BATCHES_PER_COMPACTION and n_changes + result.rows_written > n_older:
+                load(numbered(_current(writer.read(), keys), 0), writer, "overwrite")
+
+    sizes = "zeroifnull(max(batch_no))", "count_if(batch_no > 0)", "count_if(batch_no = 0)"
+    ensure_target(table, numbered(aggregated, 0).schema)
+    runner.run(aggregated, append, "update")
 
-    def merge(batch: DataFrame, load_id: str) -> None:
-        with Scratch(table.spark) as scratch:
-            changed = scratch.keep(batch)
-            replace_by_key(table, changed, changed.where(is_listed), keys, load_id=load_id)
 
-    runner.run(aggregated, merge, "update")
+def _current(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct("*"), "batch_no").alias("latest"))
+    return latest.select("latest.*").where("is_listed").drop("is_listed", "batch_no")
 
 
 def _fold_into_days(
@@ -153,9 +188,9 @@ def _fold_into_days(
     def fold(batch: DataFrame, load_id: str) -> None:
         if table.has_load(load_id):
             return
-        with Scratch(table.spark) as scratch:
+        with table.writing(load_id) as writer, Scratch(table.spark) as scratch:
             new = scratch.keep(prepare(batch))
-            held = table.read_days(days_of(new, table.day_column))
-            overwrite_days(combine(held.unionByName(new)), table, load_id=load_id)
+            held = writer.read_days(days_of(new, table.day_column))
+            overwrite_days(combine(held.unionByName(new)), writer, load_id=load_id)
 
     runner.run(rows, fold)

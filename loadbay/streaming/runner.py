@@ -6,13 +6,17 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from loadbay import storage
+from loadbay.frames import literal
 from loadbay.sizing import n_cores
 
 # Bounds the work of one batch, and with it what any one key can bring to a task.
 BYTES_PER_BATCH = 64 * 1024**3
+FILES_PER_BATCH = 10_000
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -50,11 +54,12 @@ class Runner:
         rows: DataFrame,
         write_batch: Callable[[DataFrame, str], object],
         output_mode: str = "append",
+        poll: Callable[[], None] | None = None,
     ) -> None:
         """Call ``write_batch`` with each batch and a load id that a replay of it gets again.
 
         The id includes the stream's own, so a stream that starts over with a new checkpoint is
-        not mistaken for a replay.
+        not mistaken for a replay. A stream that goes on calls ``poll`` at every interval.
         """
         stream_id: Future[str] = Future()
 
@@ -66,8 +71,39 @@ class Runner:
         with _stream_defaults(rows.sparkSession):
             query = writer.start(checkpointLocation=self.checkpoint)
             stream_id.set_result(str(query.id))
+            if poll and self.every:
+                interval = rows.sparkSession.sql(f"SELECT INTERVAL {literal(self.every)}").head()[0]
+                try:
+                    while not query.awaitTermination(interval.total_seconds()):
+                        poll()
+                finally:
+                    query.stop()
             query.awaitTermination()
 
+    def run_on_new_files(
+        self, listing: DataFrame, write_batch: Callable[[DataFrame, str], object]
+    ) -> None:
+        """Like ``run``, with batches of the rows that turn up in a ``list_folder`` listing.
+
+        Spark's file streams would pass over some names. So the paths not seen before are announced
+        in a table within the checkpoint, and the stream follows that table.
+        """
+        spark, announced = listing.sparkSession, f"{self.checkpoint}/announced"
+
+        def announce() -> None:
+            known = spark.read.schema(listing.schema).parquet(announced)
+            new = listing.join(known, "file_path", "left_anti").hint("rebalance")
+            with storage.Scratch(spark) as scratch:
+                new, n_new = scratch.keep_measured(new, F.count("*"))
+                if n_new:
+                    writer = new.write.option("maxRecordsPerFile", FILES_PER_BATCH)
+                    writer.parquet(announced, "append")
+
+        storage.make_folder(spark, announced)
+        announce()
+        reader = file_stream_reader(spark, "parquet").option("maxFilesPerTrigger", 1)
+        self.run(reader.schema(listing.schema).load(announced), write_batch, poll=announce)
+
 
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:

@@ -3,16 +3,25 @@
 from __future__ import annotations
 
 import json
+import logging
 import re
+import threading
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
+from copy import copy
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadbay.errors import SetupError
+from loadbay.errors import SetupError, StaleWriterError, TargetBusyError
+from loadbay.storage import new_id
+from loadbay.targets.leases import Leases
+
+log = logging.getLogger(__name__)
 
 JOURNAL_DDL = (
     "load_id string, action string, n_rows bigint, seconds double, detail string, "
@@ -52,12 +61,17 @@ def checked_load_id(load_id: str) -> str:
 
 @dataclass(frozen=True)
 class Staged:
-    """Rows that are stored durably beside a target but that no reader sees yet."""
+    """Rows that are stored durably beside a target but that no reader sees yet.
+
+    They are published only while ``lease`` still holds. Stored columns that the ``layout`` does not
+    name never become part of the table.
+    """
 
     load_id: str
     place: str
     layout: StructType
     n_rows: int
+    lease: int | None = None
 
     def to_json(self) -> str:
         return json.dumps({**vars(self), "layout": self.layout.jsonValue()})
@@ -89,7 +103,7 @@ class Target(ABC):
 
     Publishing is one step that also registers the load's id. A load that stops at any point has
     therefore either happened or not, and ``has_load`` tells which. A target takes one writer at
-    a time.
+    a time; see ``writing``. Readers never wait.
     """
 
     spark: SparkSession
@@ -98,6 +112,58 @@ class Target(ABC):
     # The date column by which the table is stored, if it is.
     day_column: str | None = None
 
+    # The lease that this handle holds, and how long a silent writer keeps its own.
+    lease: int | None = None
+    lease_seconds: float = 240.0
+
+    @contextmanager
+    def writing(self, load_id: str | None = None) -> Iterator[Self]:
+        """A handle through which alone the table can be changed for the time being.
+
+        Raises ``TargetBusyError`` while another writer is alive, and takes over from one that has
+        been silent for ``lease_seconds``. A job that rewrites rows must begin this before it reads
+        them. Refusals are recorded in the journal.
+        """
+        if self.lease is not None:
+            yield self
+            return
+        try:
+            writer, leases = copy(self), self.leases()
+            writer.lease = self._take_lease(leases)
+            with _kept_alive(leases, writer.lease, self.lease_seconds / 8):
+                yield writer
+        except (TargetBusyError, StaleWriterError) as refusal:
+            self.record(Entry(load_id or new_id(), "refused", detail=str(refusal)))
+            raise
+
+    def has_writer(self) -> bool:
+        """Whether some writer could still publish."""
+        return self.leases().current()[1] is not None
+
+    def dismiss_writer(self) -> None:
+        """Give up the present writer for dead, at once. It can publish nothing from now on."""
+        self._dismiss(self.leases(), 0.0)
+
+    def _dismiss(self, leases: Leases, if_silent_for: float) -> None:
+        lease, silence = leases.current()
+        if silence is not None and max(silence, 0.0) >= if_silent_for:
+            leases.revoke(lease)
+            self.record(Entry(new_id(), "writer_dismissed", seconds=silence))
+
+    def _take_lease(self, leases: Leases) -> int:
+        for _ in range(2):
+            lease, silence = leases.current()
+            if silence is None and leases.take(lease):
+                return lease
+            self._dismiss(leases, self.lease_seconds)
+        raise TargetBusyError(f"another writer is at work on {self.name}")
+
+    def _stale(self) -> StaleWriterError:
+        return StaleWriterError(f"another writer has taken over {self.name}")
+
+    @abstractmethod
+    def leases(self) -> Leases: ...
+
     @abstractmethod
     def exists(self) -> bool: ...
 
@@ -121,6 +187,10 @@ class Target(ABC):
     @abstractmethod
     def read_staged(self, staged: Staged) -> DataFrame: ...
 
+    @abstractmethod
+    def count_staged(self, staged: Staged, by: str) -> DataFrame:
+        """The ``n_rows`` that were staged with each value of a bigint column."""
+
     @abstractmethod
     def append(self, staged: Staged) -> None:
         """Add staged rows to the existing table and keep its definition."""
@@ -135,7 +205,7 @@ class Target(ABC):
 
     @abstractmethod
     def has_load(self, load_id: str) -> bool:
-        """Whether the load was ever published, even if its rows have been rewritten since."""
+        """Whether the load was published and not taken back, even if its rows were rewritten."""
 
     @abstractmethod
     def count_load(self, load_id: str) -> int:
@@ -149,7 +219,31 @@ class Target(ABC):
     def journal(self) -> DataFrame:
         """Every recorded ``Entry``, in no order."""
 
+    def pin(self, entry: Entry) -> None:
+        """Record an entry so that ``latest_entry`` finds it without reading the whole journal."""
+        self.record(entry)
+
+    @abstractmethod
     def latest_entry(self, action: str) -> Entry | None:
-        entries = self.journal().where(F.col("action") == action)
-        latest = entries.orderBy(F.desc("recorded_at")).first()
-        return Entry(**latest.asDict()) if latest else None
+        """The entry last pinned with this action."""
+
+
+@contextmanager
+def _kept_alive(leases: Leases, lease: int, every_seconds: float) -> Iterator[None]:
+    done = threading.Event()
+
+    def renew() -> None:
+        while not done.wait(every_seconds):
+            try:
+                leases.renew(lease)
+            except Exception:
+                log.exception("a lease could not be renewed")
+
+    renewer = threading.Thread(target=renew, daemon=True)
+    renewer.start()
+    try:
+        yield
+    finally:
+        done.set()
+        renewer.join()
+        leases.release(lease)

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import json
 from collections.abc import Collection
-from datetime import date
+from dataclasses import dataclass, field, replace
+from datetime import date, datetime
 from functools import cached_property
+from itertools import batched
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,27 +20,48 @@ from loadbay.frames import column, literal, max_concurrent_jobs, quoted, small_f
 from loadbay.functions.times import is_among_days
 from loadbay.operators.distribute import gather_for_write
 from loadbay.targets.base import JOURNAL_DDL, Entry, Staged, TableName, Target, checked_load_id
+from loadbay.targets.leases import FileLeases, Leases
 
-# Partition columns that tell one write, and one load, from another. Readers never see them.
+# Partition columns that tell one commit, write and load from another. Readers never see them.
+_COMMIT = "lb_commit"
 _WRITE = "lb_write"
 _LOAD = "lb_load"
 
+# Within a table's folder: where a partition's files lie, and what marks a write as once published.
+DATA_FOLDER = rf"\A{_WRITE}=([^/]+)/{_LOAD}=([^/]+)(?:/[^/=]+=[^/]+(?=/))?"
+RETIRED_MARK = r"\Aretired/[^/]+/([^/]+)\z"
+
 # How Spark spells a null partition value in folder names.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Spark hands new partitions to the catalog in batches of this size, and only a batch is atomic.
 _PARTITIONS_PER_STEP = 100
 
+# Beyond these a new generation is begun, so that the view and its hidden partitions stay small.
+_MAX_REPLACED_DAYS = 150
+_MAX_COMMITS = 500
+
+
+@dataclass(frozen=True)
+class _Version:
+    """What the view shows: the partitions of one generation that were added up to ``commit``.
+
+    Of a day in ``replaced_at`` it shows only those added from that commit on.
+    """
+
+    generation: int = 0
+    commit: int = 0
+    replaced_at: dict[str, int] = field(default_factory=dict)
 
-def _values(partition: str) -> dict[str, str | None]:
+
+def _values(partition: str) -> dict[str, str]:
     """The columns and values named by a partition's relative path."""
-    pairs = (piece.split("=", 1) for piece in partition.split("/"))
-    return {name: None if value == _NULL_PARTITION else value for name, value in pairs}
+    return dict(piece.split("=", 1) for piece in partition.split("/"))
 
 
 def _partition_clause(partition: str) -> str:
     values = (
-        f"{quoted(name)} = {'null' if value is None else literal(value)}"
+        f"{quoted(name)} = {'null' if value == _NULL_PARTITION else literal(value)}"
         for name, value in _values(partition).items()
     )
     return f"PARTITION ({', '.join(values)})"
@@ -47,10 +71,11 @@ class CatalogTable(Target):
     """Snappy-compressed Parquet that readers reach as ``schema.table`` in Spark's catalog.
 
     The name is a view over an external table that is partitioned by load, and by ``day_column``
-    if one is given. Rows are staged in a new folder that the catalog does not list. An append
-    is one ``ADD PARTITION``; any other change registers the partitions to keep under the next
-    generation of the external table and points the view at it. Files are never moved, changed
-    or removed, so this is as safe on an object store as on HDFS.
+    if one is given. Rows are staged in a new folder that the catalog does not list. An append is
+    one ``ADD PARTITION``. Replacing days adds their partitions and lets the view hide the older
+    ones, so it costs what those days do. Any other change registers the partitions to keep under
+    the next generation of the external table and points the view at it. No load moves, changes or
+    removes a data file, so this is as safe on an object store as on HDFS.
 
     A namespace that does not exist yet is created in ``warehouse``, or else in Spark's own.
     """
@@ -90,7 +115,7 @@ class CatalogTable(Target):
 
     def read_with_load_id(self) -> DataFrame:
         """The table's rows, each with the ``load_id`` that wrote it."""
-        stored = self.spark.table(self._store(self._generation()))
+        stored = self._visible_rows()
         return stored.select(*map(column, self.layout().names), F.col(_LOAD).alias("load_id"))
 
     def read_days(self, days: Collection[date | None]) -> DataFrame:
@@ -102,12 +127,13 @@ class CatalogTable(Target):
 
     def stage(self, rows: DataFrame, load_id: str) -> Staged:
         place = f"{_WRITE}={storage.new_id()}/{_LOAD}={checked_load_id(load_id)}"
+        path = storage.claim(f"{self.folder}/{place}")
         days = [self.day_column] if self.day_column else []
         if days:
             rows = gather_for_write(rows, self.day_column)
         written = Observation()
         rows.observe(written, F.count("*").alias("n_rows")).write.parquet(
-            f"{self.folder}/{place}", partitionBy=days, compression="snappy"
+            path, partitionBy=days, compression="snappy"
         )
         return Staged(load_id, place, rows.schema.toNullable(), written.get["n_rows"])
 
@@ -118,54 +144,71 @@ class CatalogTable(Target):
         rows = self.spark.read.schema(staged.layout).parquet(f"{self.folder}/{staged.place}")
         return rows.select(*map(column, staged.layout.names))
 
+    def count_staged(self, staged: Staged, by: str) -> DataFrame:
+        stored = self.read_staged(replace(staged, layout=StructType().add(by, "long")))
+        return stored.groupBy(by).agg(F.count("*").alias("n_rows"))
+
     def append(self, staged: Staged) -> None:
-        generation, added = self._generation(), self._staged_partitions(staged)
+        version, added = self._version(), self._staged_partitions(staged)
         if len(added) <= _PARTITIONS_PER_STEP:
-            self._add_partitions(generation, added)
+            self._confirm(staged.lease)
+            self._add_partitions(version, added)
         else:
-            self._switch(generation, self.layout(), self._partitions(generation) + added)
+            self._commit(version, staged, added, set())
 
     def replace(self, staged: Staged) -> None:
-        self._switch(self._generation(), staged.layout, self._staged_partitions(staged))
+        self._switch(self._version(), staged.layout, self._staged_partitions(staged), staged.lease)
 
     def replace_days(self, staged: Staged, also: Collection[date | None] = ()) -> None:
         """Replace the days that have staged rows, and empty those in ``also``, in one step."""
-        generation, added = self._generation(), self._staged_partitions(staged)
-        days = {day and day.isoformat() for day in also}
+        added = self._staged_partitions(staged)
+        days = {day.isoformat() if day else _NULL_PARTITION for day in also}
         if staged.n_rows:
             days.update(_values(partition)[self.day_column] for partition in added)
-        kept = [p for p in self._partitions(generation) if _values(p)[self.day_column] not in days]
-        self._switch(generation, staged.layout, kept + added)
+        self._commit(self._version(), staged, added, days)
 
     def remove_load(self, load_id: str) -> bool:
-        """Take one load's rows out of the table. False if it holds none of that load."""
-        generation = self._generation()
-        held = self._partitions(generation)
-        kept = [partition for partition in held if _values(partition)[_LOAD] != load_id]
-        if len(kept) < len(held):
-            self._switch(generation, self.layout(), kept)
-        return len(kept) < len(held)
+        """Take one load's rows out of the table, and forget its id. False if it holds none."""
+        with self.writing(load_id) as writer:
+            version = self._version()
+            held = self._visible_partitions(version)
+            writes = {_values(p)[_WRITE] for p in held if _values(p)[_LOAD] == load_id}
+            if writes:
+                kept = [partition for partition in held if _values(partition)[_LOAD] != load_id]
+                self._switch(version, self.layout(), kept, writer.lease, forgotten=load_id)
+        return bool(writes)
 
     def add_columns(self, columns: StructType) -> None:
         """Widen the table. Its files stay as they are and read as null in the new columns."""
-        generation = self._generation()
-        layout = StructType([*self.layout(), *columns.toNullable()])
-        self._switch(generation, layout, self._partitions(generation))
+        with self.writing() as writer:
+            version, layout = self._version(), StructType([*self.layout(), *columns.toNullable()])
+            self._switch(version, layout, self._visible_partitions(version), writer.lease)
 
     def discard(self, staged: Staged) -> None:
         self.record(Entry(staged.load_id, "discarded", staged.n_rows, detail=staged.place))
 
     def has_load(self, load_id: str) -> bool:
-        generation = self._generation()
-        if not generation:
+        version = self._version()
+        if not version.generation:
             return False
-        only = f"{_LOAD}={checked_load_id(load_id)}"
-        held = self._partitions(generation, _partition_clause(only))
-        return bool(held) or storage.exists(self.spark, f"{self.folder}/retired/{load_id}")
+        held = self._partitions(version, f"{_LOAD}={checked_load_id(load_id)}").collect()
+        is_held = any(int(_values(found)[_COMMIT]) <= version.commit for (found,) in held)
+        return is_held or storage.exists(self.spark, f"{self.folder}/retired/{load_id}")
 
     def count_load(self, load_id: str) -> int:
-        stored = self.spark.table(self._store(self._generation()))
-        return stored.where(F.col(_LOAD) == load_id).count()
+        return self._visible_rows().where(F.col(_LOAD) == load_id).count()
+
+    def live_folders(self) -> DataFrame:
+        """The ``folder``, within the table's own, of every partition that readers see."""
+        return self._visible_folders(self._version())
+
+    def registered_writes(self) -> DataFrame:
+        """The ``write_id`` of every partition of the present generation, hidden or not."""
+        write_id = F.regexp_extract("partition", f"/{_WRITE}=([^/]+)", 1)
+        return self._partitions(self._version()).select(write_id.alias("write_id"))
+
+    def leases(self) -> Leases:
+        return FileLeases(self.spark, f"{self.folder}/writers")
 
     def record(self, entry: Entry) -> None:
         path = f"{self.folder}/journal/{storage.new_id()}.json"
@@ -178,6 +221,23 @@ class CatalogTable(Target):
         # A line that was cut short by a stop counts as never recorded.
         return self.spark.read.schema(JOURNAL_DDL).json(path, mode="DROPMALFORMED")
 
+    def pin(self, entry: Entry) -> None:
+        self.record(entry)
+        text = json.dumps(vars(entry), default=str)
+        storage.write_text(self.spark, self._pinned(entry.action), text)
+
+    def latest_entry(self, action: str) -> Entry | None:
+        if not storage.exists(self.spark, self._pinned(action)):
+            return None
+        try:
+            values = json.loads(storage.read_text(self.spark, self._pinned(action)))
+        except json.JSONDecodeError:
+            return None
+        return Entry(**values | {"recorded_at": datetime.fromisoformat(values["recorded_at"])})
+
+    def _pinned(self, action: str) -> str:
+        return f"{self.folder}/pinned/{quote(action, safe='')}.json"
+
     def _store(self, generation: int) -> str:
         return f"{quoted(self.name.namespace)}.{quoted(f'{self.name.table}__g{generation}')}"
 
@@ -185,19 +245,41 @@ class CatalogTable(Target):
         if not self.exists():
             return {}
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._view}").collect())
-        if "loadbay.generation" not in properties:
+        if "loadbay.version" not in properties:
             raise SetupError(f"{self.name} exists but was not created as a CatalogTable")
         return properties
 
-    def _generation(self) -> int:
-        """The number of the external table behind the view, or 0 while there is no view."""
-        return int(self._properties().get("loadbay.generation", 0))
-
-    def _partitions(self, generation: int, only: str = "") -> list[str]:
-        if not generation:
-            return []
-        listed = self.spark.sql(f"SHOW PARTITIONS {self._store(generation)} {only}")
-        return [row.partition for row in listed.collect()]
+    def _version(self) -> _Version:
+        """Generation 0 stands for a table that does not exist."""
+        return _Version(**json.loads(self._properties().get("loadbay.version", "{}")))
+
+    def _is_visible(self, version: _Version) -> str:
+        """The view's condition on the partition columns, as SQL."""
+        days = (f"WHEN {literal(day)} THEN {commit}" for day, commit in version.replaced_at.items())
+        day = f"coalesce(string({quoted(self.day_column or '')}), '{_NULL_PARTITION}')"
+        first = f"CASE {day} {' '.join(days)} ELSE 0 END" if version.replaced_at else "0"
+        return f"{_COMMIT} >= {first} AND {_COMMIT} <= {version.commit}"
+
+    def _visible_rows(self) -> DataFrame:
+        version = self._version()
+        return self.spark.table(self._store(version.generation)).where(self._is_visible(version))
+
+    def _partitions(self, version: _Version, only: str = "") -> DataFrame:
+        if not version.generation:
+            return small_frame(self.spark, [], "partition string")
+        chosen = _partition_clause(only) if only else ""
+        return self.spark.sql(f"SHOW PARTITIONS {self._store(version.generation)} {chosen}")
+
+    def _visible_folders(self, version: _Version) -> DataFrame:
+        values = F.str_to_map("partition", F.lit("/"), F.lit("="))
+        day = [values[self.day_column].alias(self.day_column)] if self.day_column else []
+        folder = F.regexp_replace("partition", r"\A[^/]*/", "").alias("_folder")
+        commit = values[_COMMIT].cast("int").alias(_COMMIT)
+        listed = self._partitions(version).select(commit, *day, folder)
+        return listed.where(self._is_visible(version)).select("_folder").toDF("folder")
+
+    def _visible_partitions(self, version: _Version) -> list[str]:
+        return [folder for (folder,) in self._visible_folders(version).collect()]
 
     def _staged_partitions(self, staged: Staged) -> list[str]:
         """A load without rows still gets one empty partition, which registers its id."""
@@ -207,36 +289,76 @@ class CatalogTable(Target):
         days = [folder.rsplit("=", 1)[1] for folder in folders] or [_NULL_PARTITION]
         return [f"{staged.place}/{self.day_column}={day}" for day in days]
 
-    def _add_partitions(self, generation: int, partitions: list[str]) -> None:
-        if partitions:
-            clauses = " ".join(map(_partition_clause, partitions))
-            self.spark.sql(f"ALTER TABLE {self._store(generation)} ADD IF NOT EXISTS {clauses}")
+    def _add_partitions(self, version: _Version, partitions: list[str]) -> None:
+        for some in batched(partitions, _PARTITIONS_PER_STEP):
+            clauses = " ".join(
+                f"{_partition_clause(f'{_COMMIT}={version.commit}/{folder}')} "
+                f"LOCATION {literal(f'{self.folder}/{folder}')}"
+                for folder in some
+            )
+            store = self._store(version.generation)
+            self.spark.sql(f"ALTER TABLE {store} ADD IF NOT EXISTS {clauses}")
+
+    def _confirm(self, lease: int | None) -> None:
+        """Renew the lease, so that it cannot run out during the step that follows."""
+        if lease is not None and not self.leases().renew(lease):
+            raise self._stale()
+
+    def _commit(self, version: _Version, staged: Staged, added: list[str], days: set[str]) -> None:
+        """Show more partitions and hide the earlier ones of some days, touching no others."""
+        commit = version.commit + 1
+        replaced_at = version.replaced_at | dict.fromkeys(sorted(days), commit)
+        # A writer that stopped halfway may have left partitions under this number.
+        is_used = bool(self._partitions(version, f"{_COMMIT}={commit}").collect())
+        if is_used or commit > _MAX_COMMITS or len(replaced_at) > _MAX_REPLACED_DAYS:
+            following = replace(version, replaced_at=replaced_at)
+            kept = self._visible_partitions(following)
+            self._switch(version, staged.layout, kept + added, staged.lease)
+        else:
+            following = _Version(version.generation, commit, replaced_at)
+            self._confirm(staged.lease)
+            self._add_partitions(following, added)
+            self._show(following, staged.layout, staged.lease)
 
-    def _switch(self, generation: int, layout: StructType, partitions: list[str]) -> None:
+    def _switch(
+        self,
+        version: _Version,
+        layout: StructType,
+        partitions: list[str],
+        lease: int | None,
+        forgotten: str | None = None,
+    ) -> None:
         """Make the view show exactly these partitions. Only the view's switch is seen outside."""
-        staying = {_values(partition)[_LOAD] for partition in partitions}
-        for load_id in {_values(p)[_LOAD] for p in self._partitions(generation)} - staying:
-            storage.make_folder(self.spark, f"{self.folder}/retired/{load_id}")
-
-        store = self._store(generation + 1)
-        keys = [_WRITE, _LOAD, *([quoted(self.day_column)] if self.day_column else [])]
-        self._drop_store(generation + 1)
+        self._confirm(lease)
+        staying = {_values(partition)[_WRITE] for partition in partitions}
+        held = (_values(partition) for (partition,) in self._partitions(version).collect())
+        writes = {p[_WRITE]: p[_LOAD] for p in held if int(p[_COMMIT]) <= version.commit}
+        for write in writes.keys() - staying:
+            load_id = "_taken_back" if writes[write] == forgotten else writes[write]
+            storage.create_if_absent(self.spark, f"{self.folder}/retired/{load_id}/{write}")
+
+        following = _Version(version.generation + 1)
+        keys = [_COMMIT, _WRITE, _LOAD, *([quoted(self.day_column)] if self.day_column else [])]
+        self._drop_store(following.generation)
         self.spark.sql(
-            f"CREATE TABLE {store} ({layout.toDDL()}, {_WRITE} string, {_LOAD} string) "
+            f"CREATE TABLE {self._store(following.generation)} "
+            f"({layout.toDDL()}, {_COMMIT} int, {_WRITE} string, {_LOAD} string) "
             f"USING parquet PARTITIONED BY ({', '.join(keys)}) LOCATION {literal(self.folder)}"
         )
-        self._add_partitions(generation + 1, partitions)
-        # The filter removes nothing. Without one on a partition column, Spark would not look at
-        # the files' sizes and would plan every join as if the table were huge.
+        self._add_partitions(following, partitions)
+        self._show(following, layout, lease)
+        # The generation just replaced stays registered for queries that are already under way.
+        self._drop_store(version.generation - 1)
+
+    def _show(self, version: _Version, layout: StructType, lease: int | None) -> None:
+        self._confirm(lease)
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self._view} TBLPROPERTIES ("
-            f"'loadbay.generation' = '{generation + 1}', "
+            f"'loadbay.version' = {literal(json.dumps(vars(version)))}, "
             f"'loadbay.day_column' = {literal(self.day_column or '')}) "
-            f"AS SELECT {', '.join(map(quoted, layout.names))} FROM {store} "
-            f"WHERE {_LOAD} IS NOT NULL"
+            f"AS SELECT {', '.join(map(quoted, layout.names))} "
+            f"FROM {self._store(version.generation)} WHERE {self._is_visible(version)}"
         )
-        # The generation just replaced stays registered for queries that are already under way.
-        self._drop_store(generation - 1)
 
     def _drop_store(self, generation: int) -> None:
         """Forget an external table; its files are not touched."""

@@ -9,28 +9,36 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 from loadbay.connection import CONTROL_LOCK, Database, Transaction
 from loadbay.errors import CheckFailedError
-from loadbay.frames import small_frame
+from loadbay.frames import column, small_frame
 from loadbay.operators.distribute import spread_for_write
+from loadbay.operators.layouts import widened_to
+from loadbay.sizing import is_plain_scan
 from loadbay.sources.database import read_in_ranges, read_query, sql_name
+from loadbay.storage import Scratch, new_id
 from loadbay.targets.base import JOURNAL_DDL, Entry, Staged, TableName, Target, checked_load_id
 from loadbay.targets.bulk_copy import copy_rows
 from loadbay.targets.csv_files import columns_unfit_for_csv
+from loadbay.targets.leases import LEASES_DDL, DatabaseLeases
 
 log = logging.getLogger(__name__)
 
 DEFAULT_NAMESPACE = "public"
 
-# An executor that is lost just after its commit has its rows sent again, and the write is redone.
-_WRITE_ATTEMPTS = 3
+# Staged rows are numbered. The upper bits tell the share, which one task sends in one transaction.
+_ROW_NO = "lb_row_no"
+_SHARE_BITS = 33
+_REPAIRS = 5
 
 # Bookkeeping tables, shared by all targets of a namespace.
 _LOADS = "loadbay_loads"
 _JOURNAL = "loadbay_journal"
+_LEASES = "loadbay_leases"
 _BOOKKEEPING = {
+    _LEASES: LEASES_DDL,
     _LOADS: (
         '"table_name" VARCHAR(63) NOT NULL, "load_id" VARCHAR(200) NOT NULL, '
         '"n_rows" BIGINT NOT NULL, PRIMARY KEY ("table_name", "load_id")'
@@ -47,7 +55,9 @@ class DatabaseTable(Target):
 
     Spark commits each partition on its own, so a failed job leaves some rows behind and a
     repeated task may insert its rows twice. Rows therefore go to a staging table first and are
-    counted there. One transaction then moves them into the target and registers the load.
+    counted there; a share that arrived twice is sent again, alone. One transaction then moves
+    them into the target and registers the load. For an append that is one ``INSERT ... SELECT``,
+    so a very large one is better loaded in chunks.
 
     An overwrite swaps the staging table in. With ``keep_definition`` it refills the existing
     table instead, which keeps its indexes, grants and dependent views.
@@ -75,18 +85,34 @@ class DatabaseTable(Target):
     def count(self) -> int:
         return self._count(self.name.table)
 
+    def create_index(self, name: str) -> None:
+        """Index a column, so that reading by its ranges does not scan the table for each."""
+        index = sql_name(f"loadbay_index_{new_id()}")
+        with self.database.transaction(self.spark) as sql:
+            sql.execute(f"CREATE INDEX {index} ON {self._sql_table} ({sql_name(name)})")
+
     def stage(self, rows: DataFrame, load_id: str) -> Staged:
         # The name follows from the load, so that a retry drops what a failed attempt left.
         digest = hashlib.sha256(f"{self.name.table}/{checked_load_id(load_id)}".encode())
         place = f"loadbay_stage_{digest.hexdigest()[:24]}"
-        self._prepare_namespace()
-        for _ in range(_WRITE_ATTEMPTS):
-            staged = Staged(load_id, place, rows.schema.toNullable(), self._send(rows, place))
-            n_arrived = self._count(place)
-            if n_arrived == staged.n_rows:
-                return staged
-            mismatch = f"{staged.n_rows} rows were sent to {self.name} but {n_arrived} arrived"
-            log.warning(mismatch)
+        rows = self._storable(rows)
+        layout = rows.schema.toNullable()
+        with Scratch(self.spark) as scratch:
+            # Stored first, costly rows are computed by all cores rather than one per connection,
+            # and each share stays the same should it have to be sent again.
+            ready = rows if is_plain_scan(rows) else scratch.keep(rows)
+            numbered = spread_for_write(ready, self.database.max_connections).withColumn(
+                _ROW_NO, F.monotonically_increasing_id()
+            )
+            self._create(place, numbered.schema)
+            staged = Staged(load_id, place, layout, self._send(numbered, place))
+            for _ in range(_REPAIRS):
+                if (n_arrived := self._count(place)) == staged.n_rows:
+                    return staged
+                mismatch = f"{staged.n_rows} rows were sent to {self.name} but {n_arrived} arrived"
+                log.warning(mismatch)
+                if not self._redo_repeated_shares(numbered, place):
+                    break
         self.discard(staged)
         raise CheckFailedError(mismatch)
 
@@ -96,15 +122,23 @@ class DatabaseTable(Target):
         return [writer] * self.database.max_connections
 
     def read_staged(self, staged: Staged) -> DataFrame:
-        return read_in_ranges(self.spark, self.database, self._qualified(staged.place))
+        stored = read_in_ranges(self.spark, self.database, self._qualified(staged.place), _ROW_NO)
+        return stored.select(*map(column, staged.layout.names))
+
+    def count_staged(self, staged: Staged, by: str) -> DataFrame:
+        key, staging = sql_name(by), self._qualified(staged.place)
+        query = f'SELECT {key}, CAST(COUNT(*) AS BIGINT) AS "n_rows" FROM {staging} GROUP BY {key}'
+        return read_query(self.spark, self.database, query)
 
     def append(self, staged: Staged) -> None:
         with self.database.transaction(self.spark) as sql:
+            self._confirm(sql, staged)
             self._move_rows(sql, staged)
             self._register(sql, staged)
 
     def replace(self, staged: Staged) -> None:
         with self.database.transaction(self.spark) as sql:
+            self._confirm(sql, staged)
             if self.keep_definition and self._has(sql, self.name.table):
                 sql.execute(f"TRUNCATE TABLE {self._sql_table}")
                 self._move_rows(sql, staged)
@@ -134,12 +168,29 @@ class DatabaseTable(Target):
             )
 
     def journal(self) -> DataFrame:
+        return self._entries()
+
+    def latest_entry(self, action: str) -> Entry | None:
+        text = action.replace("'", "''")
+        newest = f"""AND "action" = '{text}' ORDER BY "recorded_at" DESC FETCH FIRST ROW ONLY"""
+        latest = self._entries(newest).first()
+        return latest and Entry(**latest.asDict())
+
+    def leases(self) -> DatabaseLeases:
+        self._prepare_namespace()
+        return self._leases
+
+    def _entries(self, narrowing: str = "") -> DataFrame:
         with self.database.transaction(self.spark) as sql:
             if not self._has(sql, _JOURNAL):
                 return small_frame(self.spark, [], JOURNAL_DDL)
-        query = f"SELECT * FROM {self._qualified(_JOURNAL)}"
-        entries = read_query(self.spark, self.database, query)
-        return entries.where(F.col("table_name") == self.name.table).drop("table_name")
+        own = f""" WHERE "table_name" = '{self.name.table}' """
+        query = f"SELECT * FROM {self._qualified(_JOURNAL)}{own}{narrowing}"
+        return read_query(self.spark, self.database, query).drop("table_name")
+
+    @property
+    def _leases(self) -> DatabaseLeases:
+        return DatabaseLeases(self.spark, self.database, self._qualified(_LEASES), self.name.table)
 
     @property
     def _sql_table(self) -> str:
@@ -163,20 +214,54 @@ class DatabaseTable(Target):
                 if not self._has(sql, table):
                     sql.execute(f"CREATE TABLE {self._qualified(table)} ({columns})")
 
-    def _send(self, rows: DataFrame, table: str) -> int:
-        """Create the table afresh with these rows, and return how many Spark has sent."""
-        options = {**self.database.spark_options(), "dbtable": self._qualified(table)}
-        no_rows = small_frame(self.spark, [], rows.schema.toNullable().toDDL())
+    def _storable(self, rows: DataFrame) -> DataFrame:
+        """Derby has no zoned times, and would store their clock time in the machine's zone."""
+        if self.database.kind != "derby":
+            return rows
+        zoneless = [
+            StructField(f.name, TimestampNTZType()) if f.dataType == TimestampType() else f
+            for f in rows.schema
+        ]
+        return rows.select(*widened_to(StructType(zoneless), rows.schema))
+
+    def _create(self, table: str, layout: StructType) -> None:
+        self._prepare_namespace()
+        no_rows = small_frame(self.spark, [], layout.toNullable().toDDL())
         with CONTROL_LOCK:
-            no_rows.write.save(format="jdbc", mode="overwrite", **options)
-        connections, sent = self.database.max_connections, Observation()
-        spread = spread_for_write(rows, connections).coalesce(connections)
+            no_rows.write.save(format="jdbc", mode="overwrite", **self._options(table))
+
+    def _send(self, rows: DataFrame, table: str) -> int:
+        """Insert the rows, and return how many Spark has sent."""
+        limited, sent = rows.coalesce(self.database.max_connections), Observation()
         if self.database.use_copy and not columns_unfit_for_csv(rows.schema):
-            return copy_rows(spread, self._qualified(table), self.database.copy_connector())
-        counted = spread.observe(sent, F.count("*").alias("n_rows"))
-        counted.write.save(format="jdbc", mode="append", **options)
+            return copy_rows(limited, self._qualified(table), self.database.copy_connector())
+        counted = limited.observe(sent, F.count("*").alias("n_rows"))
+        counted.write.save(format="jdbc", mode="append", **self._options(table))
         return sent.get["n_rows"]
 
+    def _redo_repeated_shares(self, numbered: DataFrame, table: str) -> bool:
+        """Replace the shares of tasks that were lost just after their commit, and so ran twice."""
+        staging, row_no, size = self._qualified(table), sql_name(_ROW_NO), 2**_SHARE_BITS
+        repeated = (
+            f'SELECT "share" FROM (SELECT {row_no} / {size} AS "share", {row_no} FROM {staging}) t '
+            f'GROUP BY "share" HAVING COUNT(*) > MAX({row_no}) - MIN({row_no}) + 1'
+        )
+        shares = [share for (share,) in read_query(self.spark, self.database, repeated).collect()]
+        if shares:
+            listed = ", ".join(map(str, shares))
+            with self.database.transaction(self.spark) as sql:
+                sql.execute(f"DELETE FROM {staging} WHERE {row_no} / {size} IN ({listed})")
+            self._send(numbered.where(F.shiftright(_ROW_NO, _SHARE_BITS).isin(shares)), table)
+        return bool(shares)
+
+    def _options(self, table: str) -> dict[str, str]:
+        return {**self.database.spark_options(), "dbtable": self._qualified(table)}
+
+    def _confirm(self, sql: Transaction, staged: Staged) -> None:
+        """The lease's row stays locked until the commit, so nobody can take over in between."""
+        if staged.lease is not None and not self._leases.renew_within(sql, staged.lease):
+            raise self._stale()
+
     def _move_rows(self, sql: Transaction, staged: Staged) -> None:
         columns = ", ".join(map(sql_name, staged.layout.names))
         staging = self._qualified(staged.place)
@@ -191,6 +276,8 @@ class DatabaseTable(Target):
             forget = f'DELETE FROM {self._qualified(_LOADS)} WHERE "table_name" = ?'
             sql.execute(forget, self.name.table)
         staging = self._qualified(staged.place)
+        for name in set(sql.column_names(staging)) - set(staged.layout.names):
+            sql.execute(f"ALTER TABLE {staging} DROP COLUMN {sql_name(name)}")
         sql.execute(self.database.rename_statement(staging, sql_name(self.name.table)))
         self._require_unchanged(staged, sql.number(f"SELECT COUNT(*) FROM {self._sql_table}"))
 

@@ -88,6 +88,8 @@ ODD_CSV_FILES = {
     "older doubled.csv": 'a,b,,"c""d",\n',
     "50% a+b: [c].csv": f"{_HEADER}\n{_RECORD}\n",
     "_underscore.csv": f"{_HEADER}\n{_RECORD}\n",
+    ".dot.csv": f"{_HEADER}\n{_RECORD}\n",
+    "%" * 200 + ".csv": f"{_HEADER}\n{_RECORD}\n",
     "day=1/inside.csv": f"{_HEADER}\n{_RECORD}\n",
     "capitals.CSV": f"{_HEADER}\n{_RECORD}\n",
 }

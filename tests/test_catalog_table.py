@@ -9,8 +9,12 @@ from loadbay import CatalogTable, load
 from loadbay.errors import SetupError
 from loadbay.frames import small_frame
 from loadbay.jobs.days import overwrite_days
+from loadbay.jobs.reclaim import reclaim_space
 from loadbay.jobs.upkeep import take_back_load
-from tests.support import actions, assert_same_rows, ids, numbers
+from loadbay.plans import drills
+from loadbay.plans.faults import PlannedStop, before_publishing, stop
+from loadbay.targets import catalog
+from tests.support import actions, assert_same_rows, ids, numbers, read_rows
 
 MONDAY, TUESDAY, FAR_OFF = date(2025, 3, 3), date(2025, 3, 4), date(1, 1, 1)
 
@@ -74,3 +78,75 @@ def test_a_table_of_another_origin_is_never_replaced(spark, sandbox):
     with pytest.raises(SetupError, match="not created as a CatalogTable"):
         load(numbers(spark, 5), sandbox.table("other"))
     assert ids(spark.table(f"{namespace}.other")) == [0, 1]
+
+
+def test_a_load_that_was_taken_back_can_be_loaded_again(spark, sandbox):
+    table = sandbox.table("t")
+    load(numbers(spark, 2), table, "append", load_id="monday")
+    take_back_load(table, "monday")
+    assert load(numbers(spark, 3), table, "append", load_id="monday").rows_written == 3
+    assert ids(table.read()) == [0, 1, 2]
+
+
+def test_replacing_a_day_registers_and_lists_no_other(spark, sandbox, monkeypatch):
+    def recorded(statement):
+        statements.append(statement)
+        return run(statement)
+
+    table = sandbox.table("t", holding=dated(spark, (MONDAY, 1), (TUESDAY, 2)), day_column="day")
+    reader, run, statements = table.read(), spark.sql, []
+    monkeypatch.setattr(spark, "sql", recorded)
+    for number in (3, 4, 5):
+        overwrite_days(dated(spark, (TUESDAY, number)), table)
+    assert not any(str(MONDAY) in statement for statement in statements)
+    assert all("PARTITION (" in text for text in statements if text.startswith("SHOW PARTITIONS"))
+    assert (ids(reader), ids(table.read())) == ([1, 2], [1, 5])
+    assert ids(table.read_with_load_id()) == [1, 5]
+
+
+def test_days_survive_a_half_done_commit_and_a_new_generation(spark, sandbox, monkeypatch):
+    table = sandbox.table("t", holding=dated(spark, (MONDAY, 1), (None, 2)), day_column="day")
+    overwrite_days(dated(spark, (None, 3)), table)
+    with monkeypatch.context() as patch, pytest.raises(PlannedStop):
+        patch.setattr(CatalogTable, "_show", lambda *_: stop())
+        overwrite_days(dated(spark, (MONDAY, -1)), table, load_id="stopped")
+    assert ids(table.read()) == [1, 3] and not table.has_load("stopped")
+    overwrite_days(dated(spark, (TUESDAY, 4)), table)
+    monkeypatch.setattr(catalog, "_MAX_REPLACED_DAYS", 0)
+    overwrite_days(dated(spark, (TUESDAY, 5)), table)
+    assert ids(table.read()) == [1, 3, 5] and not table.has_load("stopped")
+
+
+def test_only_unused_folders_of_this_process_are_removed(spark, sandbox):
+    def reclaim():
+        found = reclaim_space(table, remove=True)
+        reports.append(found.selectExpr("load_id", "state", "n_rows", "bytes_freed > 0").collect())
+
+    table = sandbox.table("t", holding=dated(spark, (MONDAY, 1), (None, 2)), day_column="day")
+    overwrite_days(dated(spark, (None, 3)), table, load_id="repair")
+    foreign, reports = f"{table.folder}/lb_write=0/lb_load=earlier", []
+    numbers(spark, 4).write.parquet(foreign)
+    assert reclaim_space(table).where("bytes_freed > 0").isEmpty()
+    load(dated(spark, (TUESDAY, 4)), before_publishing(table, reclaim), "append", load_id="busy")
+    reclaim()
+    live = [("start", "live", 1, False), ("repair", "live", 1, False)]
+    unpublished = [("busy", "running", 1, False), ("earlier", "running", 4, False)]
+    assert_same_rows(reports[0], [*live, *unpublished, ("start", "replaced", 1, True)])
+    settled = [("busy", "live", 1, False), ("earlier", "abandoned", 4, False)]
+    assert_same_rows(reports[1], live + settled)
+    assert ids(table.read()) == [1, 3, 4] and spark.read.parquet(foreign).count() == 4
+
+
+def test_the_space_of_replaced_and_abandoned_loads_is_freed(spark, odd_tables):
+    tables = ["product_master", "product_feed", "product_feed_wide"]
+    old, feed, newer = (read_rows(odd_tables, name, "count(*)")[0][0] for name in tables)
+    found = drills.reclaim_table_space(spark, odd_tables)
+    assert_same_rows(
+        found.withColumn("bytes_freed", F.col("bytes_freed") > 0),
+        [
+            (1, "replaced", old, 0, True),
+            (2, "live", feed, feed, False),
+            (3, "abandoned", newer, 0, True),
+            (4, "live", newer, newer, False),
+        ],
+    )

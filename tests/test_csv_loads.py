@@ -5,7 +5,12 @@ from pyspark.sql.types import StructType
 
 from loadbay import load_csv_folder
 from loadbay.errors import BadFilesError
-from loadbay.jobs.csv_loads import load_new_csv_files, load_unlogged_csv_files, salvage_csv_records
+from loadbay.jobs.csv_loads import (
+    load_csv_files,
+    load_new_csv_files,
+    load_unlogged_csv_files,
+    salvage_csv_records,
+)
 from loadbay.plans.faults import PlannedStop, failing_mid_write, stopping_after_commit
 from loadbay.sources.csv_records import CsvRecords
 from tests.support import actions, assert_same_rows, ids, numbers
@@ -92,3 +97,18 @@ def test_a_growing_folder_is_loaded_in_groups_across_a_stop(sandbox, folder):
         load_new_csv_files(str(folder), target, unreliable, LAYOUT, files_per_commit=2)
     assert load_new_csv_files(str(folder), target, file_log, LAYOUT, files_per_commit=2) == 3
     assert (ids(target.read()), file_log.count()) == ([1, 2, 3], 5)
+
+
+@pytest.mark.parametrize("whole_file_bytes", [100, 0], ids=["whole", "in splits"])
+def test_every_file_gets_one_outcome_whatever_its_name(spark, sandbox, tmp_path, whole_file_bytes):
+    files = {"_a.csv": "h\n1,x", ".b.csv": "h\n2,x", "2025-03-01 10:00.csv": "h\n3,x", "0.csv": ""}
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    target, rejects, file_log = map(sandbox.table, ["t", "rejects", "file_log"])
+    source = CsvRecords.from_folder(spark, str(tmp_path), whole_file_bytes=whole_file_bytes)
+    load_csv_files(source, target, rejects, LAYOUT, file_log=file_log)
+    assert ids(target.read()) == [1, 2, 3]
+    assert_same_rows(
+        file_log.read().select("file_path", "outcome", "n_records"),
+        [(name, "loaded", text.count("\n")) for name, text in files.items()],
+    )

@@ -5,8 +5,10 @@ from datetime import datetime, timedelta
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
-from loadbay import Database, DatabaseTable, load
+from loadbay import Database, DatabaseTable, direct_load, load
 from loadbay.connection import PASSWORD_VARIABLE, URL_SETTING
 from loadbay.errors import CheckFailedError, SetupError
 from loadbay.frames import small_frame
@@ -50,7 +52,7 @@ def test_ranges_share_a_limited_number_of_connections(spark, readings_table):
     assert table.read("at", 32).rdd.getNumPartitions() == 3
 
 
-def test_a_table_without_a_column_to_cut_by_is_read_whole(spark, sandbox):
+def test_a_table_of_only_text_is_read_completely(spark, sandbox):
     table = sandbox.database_table("t", holding=numbers(spark, 2).select("label"))
     assert_same_rows(table.read(), [("row 0",), ("row 1",)])
 
@@ -72,24 +74,48 @@ def test_the_tables_own_constraints_are_kept_and_a_breach_rolls_back(spark, sand
 def test_rows_that_a_stray_task_adds_to_the_staging_table_are_noticed(spark, sandbox, publish):
     table = sandbox.database_table("t", holding=numbers(spark, 2))
     staged = table.stage(numbers(spark, 2, 4), "monday")
-    execute(table, f"""INSERT INTO {{}}."{staged.place}" VALUES (3, 'row 3')""")
+    execute(table, f"""INSERT INTO {{}}."{staged.place}" VALUES (3, 'row 3', 0)""")
     with pytest.raises(CheckFailedError):
         publish(table, staged)
     assert ids(table.read()) == [0, 1]
 
 
-def test_a_write_is_redone_if_a_task_commits_twice(spark, sandbox, monkeypatch):
-    table, sent = sandbox.database_table("t"), []
+def test_only_the_share_of_a_task_that_commits_twice_is_redone(spark, sandbox, monkeypatch):
+    table, send, sent = sandbox.database_table("t"), DatabaseTable._send, []
 
-    def send_with_one_repeat(rows, staging):
-        sent.append(DatabaseTable._send(table, rows, staging))
+    def send_with_one_repeat(self, rows, staging):
+        sent.append(send(self, rows, staging))
         if len(sent) == 1:
-            execute(table, f"""INSERT INTO {{}}."{staging}" VALUES (1, 'row 1')""")
-        return sent[-1]
+            sent.append(send(self, rows.where("spark_partition_id() = 1"), staging))
+        return sent[0]
 
-    monkeypatch.setattr(table, "_send", send_with_one_repeat)
-    load(numbers(spark, 2), table)
-    assert (ids(table.read()), sent) == ([0, 1], [2, 2])
+    monkeypatch.setattr(DatabaseTable, "_send", send_with_one_repeat)
+    load(numbers(spark, 100), table)
+    assert ids(table.read()) == list(range(100))
+    assert sent[0] == 100 and 0 < sent[1] == sent[2] < 50
+
+
+def test_rows_are_computed_by_more_tasks_than_there_are_connections(spark, sandbox):
+    table, task = sandbox.database_table("t"), F.udf(lambda: TaskContext.get().partitionId())
+    shuffled = spark.range(64).repartition(16, "id")
+    load(shuffled.select(task.asNondeterministic()().alias("task")), table)
+    assert table.read().distinct().count() > table.database.max_connections
+
+
+def test_a_crowded_hour_and_many_nulls_do_not_unbalance_the_ranges(spark, sandbox):
+    seconds = "CASE id % 10 WHEN 0 THEN NULL WHEN 1 THEN id * 1000 ELSE id / 4 END"
+    at = f"TIMESTAMP_NTZ '2025-03-01' + make_dt_interval(0, 0, 0, {seconds}) AS at"
+    table = sandbox.database_table("t", holding=spark.range(10_000).selectExpr(at))
+    table.database = replace(table.database, max_connections=8)
+    sizes = rows_per_task(table.read("at", 8))
+    assert sum(sizes) == 10_000 and max(sizes) < 1.5 * 10_000 / 8
+
+
+def test_a_table_takes_the_source_it_was_created_from(spark, sandbox):
+    rows = spark.sql("SELECT 7S AS small, TIMESTAMP '2025-03-30 02:30:00.000001Z' AS at")
+    table = sandbox.database_table("t", holding=rows)
+    direct_load(rows, table, "append", verify_content=True)
+    assert_same_rows(table.read(), [(7, datetime(2025, 3, 30, 2, 30, 0, 1))] * 2)
 
 
 def test_a_table_made_from_filled_columns_still_takes_nulls(spark, sandbox):

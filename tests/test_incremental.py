@@ -6,20 +6,27 @@ from datetime import date, datetime
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import StructType
 
 from loadbay import PRODUCT_LAYOUT
+from loadbay.errors import LayoutError
 from loadbay.frames import small_frame
 from loadbay.jobs.incremental import (
     daily_run_report,
+    fetch_deliveries,
     load_unrecorded_deliveries,
     load_with_file_audit,
     run_daily_loads,
 )
+from loadbay.jobs.upkeep import take_back_load
 from loadbay.plans.faults import PlannedStop, failing_mid_write, stopping_after_commit
-from loadbay.sources.parquet import list_landing_folder, scan_batch_files, scan_landing_folder
+from loadbay.sources.landing import list_landing_folder, scan_landing_folder
+from loadbay.sources.parquet import scan_batch_files
 from loadbay.sources.replay import restore_files, restore_parquet_files
+from loadbay.storage import Scratch
 from tests.support import assert_same_rows, feed_of, ids, product, table_of
 
+IDS = StructType().add("id", "long")
 ROW = product("S-1", None)
 NAMED_BY_TIME = "2025-03-30 02-30-00.parquet"
 
@@ -44,29 +51,28 @@ def landing(tmp_path):
     return folder
 
 
-def test_a_delivery_is_a_file_or_a_folder_of_parts(spark, landing):
+def test_subfolders_affect_neither_columns_nor_rows(spark, landing):
+    (landing / "2024").mkdir()
+    pq.write_table(pa.table({"x": ["old"]}), landing / "2024" / "old.parquet")
     assert_same_rows(
         scan_landing_folder(spark, str(landing)),
         [
             (NAMED_BY_TIME, datetime(2025, 3, 30, 2, 30), 0),
             ("a+b \u00e9.parquet", None, 1),
-            ("parts.parquet", None, 2),
-            ("parts.parquet", None, 3),
         ],
     )
     size = (landing / NAMED_BY_TIME).stat().st_size
     assert_same_rows(
-        list_landing_folder(spark, f"{landing}/"),
+        list_landing_folder(spark, f"{landing}/").drop("uri"),
         [
             (NAMED_BY_TIME, size, datetime(1970, 1, 1)),
             ("a+b \u00e9.parquet", size, datetime(1970, 1, 1, 1)),
-            ("parts.parquet", 2 * size, datetime(1970, 1, 1, 3)),
         ],
     )
 
 
 def test_a_landing_folder_may_be_given_as_a_pattern(spark, landing):
-    assert ids(scan_landing_folder(spark, f"{landing.parent}/land*")) == [0, 1, 2, 3]
+    assert ids(scan_landing_folder(spark, f"{landing.parent}/land*")) == [0, 1]
 
 
 def test_a_file_a_list_or_a_pattern_can_be_read(spark, landing):
@@ -76,12 +82,12 @@ def test_a_file_a_list_or_a_pattern_can_be_read(spark, landing):
     assert ids(scan_batch_files(spark, f"{landing}/* *.parquet")) == [0, 1]
 
 
-def test_a_very_large_delivery_is_restored_by_several_tasks(spark, tmp_path):
+def test_a_very_large_delivery_is_one_file_like_a_small_one(spark, tmp_path):
     rows = spark.range(-3, 200_000).selectExpr("int(sign(id)) AS file_id", "id")
     names = [(0, "small.parquet"), (1, "large.parquet"), (2, "empty.parquet")]
     deliveries = small_frame(spark, names, "file_id int, file_path string")
     restore_parquet_files(rows, deliveries, str(tmp_path))
-    assert len(list(tmp_path.glob("large.parquet/part-*"))) >= 3
+    assert pq.ParquetFile(tmp_path / "large.parquet").num_row_groups > 1
     assert pq.read_table(tmp_path / "empty.parquet").num_rows == 0
     listed = rows.join(deliveries, "file_id").select("file_path", "id")
     assert_same_rows(scan_landing_folder(spark, str(tmp_path)).drop("batch_time"), listed)
@@ -89,12 +95,13 @@ def test_a_very_large_delivery_is_restored_by_several_tasks(spark, tmp_path):
 
 def test_no_restored_path_leads_out_of_the_folder(spark, tmp_path):
     # The hostile paths are made up for the test.
-    paths = ["../out.csv", "/root.csv", "a/../../out.csv", "b.csv", "b.csv/in.csv", "c//d", "c"]
-    files = [(path, path.encode()) for path in [*paths, "", "names no file/"]]
-    contents = small_frame(spark, files, "file_path string, content binary")
-    restore_files(contents, str(tmp_path / "staging"))
-    written = [path.read_text() for path in (tmp_path / "staging").rglob("*") if path.is_file()]
-    assert sorted(written) == sorted(paths)
+    hostile = ["../out.csv", "/root.csv", "a/../../out.csv", "b.csv/in.csv", "c//d", "", "e/"]
+    possible = ["b.csv", "c", "..f", "g/10:00.csv"]
+    files = [(path, path.encode()) for path in hostile + possible]
+    staging = tmp_path / "staging"
+    restore_files(small_frame(spark, files, "file_path string, content binary"), str(staging))
+    written = {path: path.read_text() for path in staging.rglob("*") if path.is_file()}
+    assert written == {staging / path: path for path in possible}
     assert os.listdir(tmp_path) == ["staging"]
 
 
@@ -123,9 +130,8 @@ def test_a_stop_before_the_manifest_is_updated_repeats_no_row(new_target, landed
 
 def test_a_file_that_is_already_loaded_is_not_opened_again(spark, sandbox, landing):
     def run():
-        rows = scan_landing_folder(spark, str(landing))
-        deliveries, layout = list_landing_folder(spark, str(landing)), rows.select("id").schema
-        load_unrecorded_deliveries(rows, deliveries, target, manifest, layout, key="file_path")
+        deliveries = list_landing_folder(spark, str(landing))
+        load_unrecorded_deliveries(None, deliveries, target, manifest, IDS)
 
     target, manifest = sandbox.table("t"), sandbox.table("manifest")
     run()
@@ -135,7 +141,27 @@ def test_a_file_that_is_already_loaded_is_not_opened_again(spark, sandbox, landi
     os.utime(loaded, (0, 3600))
     pq.write_table(pa.table({"id": [9]}), landing / "it's ${spark.master}.parquet")
     run()
-    assert ids(target.read()) == [0, 1, 2, 3, 9]
+    assert ids(target.read()) == [0, 1, 9]
+    pq.write_table(pa.table({"other": [10]}), landing / "10:00.parquet")
+    with pytest.raises(LayoutError, match="10:00.parquet .*missing: id"):
+        run()
+    assert (target.count(), manifest.count()) == (3, 3)
+
+
+def test_only_the_range_of_the_pending_ids_is_scanned(spark, landed, capsys):
+    scratch = Scratch(spark)
+    rows, deliveries = map(scratch.keep, landed)
+    found, _ = fetch_deliveries(rows, deliveries.where("file_id > 1"), PRODUCT_LAYOUT, scratch)
+    found.explain("formatted")
+    assert "GreaterThanOrEqual(file_id,2), LessThanOrEqual(file_id,3)" in capsys.readouterr().out
+
+
+def test_deliveries_are_due_again_once_their_load_is_taken_back(sandbox, landed):
+    target, manifest = sandbox.table("t"), sandbox.table("manifest")
+    first = load_unrecorded_deliveries(*landed, target, manifest, PRODUCT_LAYOUT)
+    assert take_back_load(target, first.load_id) == 3
+    assert load_unrecorded_deliveries(*landed, target, manifest, PRODUCT_LAYOUT).rows_written == 3
+    assert (target.count(), manifest.count()) == (3, 3)
 
 
 def test_daily_runs_one_by_one_and_as_a_range(sandbox, landed):

@@ -1,5 +1,8 @@
 """Save modes, checks and retries, against both kinds of target."""
 
+from datetime import datetime
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -7,9 +10,10 @@ from pyspark.sql.types import StructType
 from loadbay import PRODUCT_LAYOUT, direct_load, ensure_target, load
 from loadbay.errors import CheckFailedError, LayoutError, SetupError, TargetExistsError
 from loadbay.jobs.load import SAVE_MODES, load_together, with_retries
+from loadbay.operators.layouts import fits_without_loss
 from loadbay.plans.faults import PlannedStop, stopping_after_commit
 from loadbay.targets import TableName
-from tests.support import actions, ids, numbers
+from tests.support import actions, assert_same_rows, ids, numbers
 
 
 @pytest.mark.parametrize("mode", SAVE_MODES)
@@ -157,3 +161,31 @@ def test_table_names_fold_case_and_get_a_default_namespace():
 def test_unsafe_load_ids_are_refused(spark, new_target):
     with pytest.raises(SetupError):
         load(numbers(spark, 1), new_target("t"), load_id="../x'")
+
+
+def test_an_append_widens_types_that_fit(spark, new_target):
+    target = new_target("t")
+    ensure_target(target, StructType.fromDDL("n bigint, price decimal(9,3), at timestamp_ntz"))
+    load(spark.sql("SELECT DATE '2025-03-30' AS at, 1.25 AS price, 7 AS n"), target, "append")
+    assert_same_rows(target.read(), [(7, Decimal("1.250"), datetime(2025, 3, 30))])
+
+
+@pytest.mark.parametrize(
+    ("source", "target", "fits"),
+    [
+        ("smallint", "float", True),
+        ("int", "decimal(12,2)", True),
+        ("decimal(9,0)", "int", True),
+        ("int", "float", False),
+        ("bigint", "double", False),
+        ("bigint", "int", False),
+        ("double", "bigint", False),
+        ("int", "decimal(11,2)", False),
+        ("decimal(10,0)", "int", False),
+        ("decimal(12,4)", "decimal(18,3)", False),
+        ("decimal(12,4)", "decimal(12,5)", False),
+        ("timestamp_ntz", "date", False),
+    ],
+)
+def test_which_types_fit_without_loss(spark, source, target, fits):
+    assert fits_without_loss(StructType.fromDDL(source), StructType.fromDDL(target)) == fits

@@ -131,6 +131,16 @@ def test_a_stopped_staged_load_keeps_its_files_and_can_be_repeated(
     staged_load(rows, str(tmp_path), target, **options)
     assert ids(target.read()) == list(range(50))
     assert sum(row.n_rows for row in options["file_log"].read().collect()) == 50
+    assert not list(tmp_path.iterdir())
+
+
+def test_staged_files_are_parsed_once(spark, sandbox):
+    target, file_log = sandbox.table("t"), sandbox.table("file_log")
+    staged_load(numbers(spark, 9), sandbox.path("csv"), target, file_log=file_log)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = (runs.apply(at).physicalPlanDescription() for at in range(runs.size())[-80:])
+    assert sum("Scan csv" in plan and sandbox.namespace in plan for plan in plans) == 1
 
 
 def test_an_empty_source_creates_an_empty_target(spark, sandbox):

@@ -4,12 +4,14 @@ import os
 from datetime import datetime
 from itertools import count
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
-from loadbay.plans.faults import stopping_after_commit
+from loadbay import PRODUCT_LAYOUT
+from loadbay.plans.faults import before_publishing, stopping_after_commit
 from loadbay.streaming import ingest, monitors
 from loadbay.streaming.runner import Runner, watch_parquet
 from tests.support import assert_same_rows, product, table_of
@@ -72,7 +74,7 @@ def test_a_late_row_is_counted_once_and_displaces_nothing(spark, sandbox, tmp_pa
         monitors.track_latest_per_sensor(landing.stream, stopping_after_commit(table), runner)
     landing.land((2, 0, *product("S-1", EARLY)), (2, 1, *product("S-1", None)))
     monitors.track_latest_per_sensor(landing.stream, table, runner)
-    assert_same_rows(table.read(), [("S-1", 2, LATE, "Packing", None, None)])
+    assert_same_rows(monitors.latest_per_sensor(table), [("S-1", 2, LATE, "Packing", None, None)])
 
 
 def test_a_late_start_does_not_reopen_a_closed_unit(spark, sandbox, tmp_path, runner):
@@ -86,7 +88,7 @@ def test_a_late_start_does_not_reopen_a_closed_unit(spark, sandbox, tmp_path, ru
     monitors.track_open_units(landing.stream, table, runner)
     landing.land(repeated, message(3, 0, EARLY, "started"), message(4, 1, LATE, "started"))
     monitors.track_open_units(landing.stream, table, runner)
-    assert_same_rows(table.read(), [(7, 1, LATE, 2)])
+    assert_same_rows(monitors.open_units(table), [(7, 1, LATE, 2)])
 
 
 def test_hourly_counts_survive_a_lost_commit_record(spark, sandbox, tmp_path, runner):
@@ -133,3 +135,45 @@ def test_small_and_large_csv_files_in_one_batch(sandbox, tmp_path, runner):
     expected = [("small.csv", 1, "x"), *[("large 100%.csv", 2, "two\nlines")] * 10]
     assert_same_rows(target.read(), expected)
     assert_same_rows(rejects.read().select("file_path", "reason"), [("cut.csv", "quoting")])
+
+
+def test_every_csv_file_gets_one_outcome_whatever_its_name(sandbox, tmp_path, runner):
+    folder, layout = tmp_path / "staging", StructType.fromDDL("id bigint")
+    folder.mkdir()
+    target, rejects, file_log = map(sandbox.table, ["t", "rejects", "file_log"])
+    for wave in [{"_a.csv": "id\n1", "empty.csv": ""}, {".b.csv": "id\n2", "10:00.csv": "id\nx"}]:
+        for name, text in wave.items():
+            (folder / name).write_text(text)
+        ingest.ingest_csv_files(str(folder), target, rejects, layout, runner, file_log=file_log)
+    assert_same_rows(target.read(), [("_a.csv", 1), (".b.csv", 2)])
+    loaded = [(name, "loaded") for name in ("_a.csv", "empty.csv", ".b.csv")]
+    outcomes = file_log.read().select("file_path", "outcome")
+    assert_same_rows(outcomes, [*loaded, ("10:00.csv", "rejected")])
+
+
+def test_a_running_stream_notices_new_files_and_stops_at_one_that_lacks_a_column(
+    spark, sandbox, tmp_path
+):
+    def land_misfit():
+        if target.exists():
+            pq.write_table(pa.table({"sensor_serial": ["S-2"]}), landing.folder / "misfit.parquet")
+
+    landing, target = Landing(spark, tmp_path, "product_master"), sandbox.table("t")
+    landing.land(product("S-1", EARLY))
+    watched = before_publishing(target, land_misfit)
+    runner = Runner(str(tmp_path / "checkpoint"), "1 second")
+    with pytest.raises(StreamingQueryException, match="misfit.parquet does not fit"):
+        ingest.ingest_landed_files(str(landing.folder), watched, PRODUCT_LAYOUT, runner)
+    assert_same_rows(target.read(), [product("S-1", EARLY)])
+
+
+def test_a_batch_writes_only_the_sensors_it_changes(spark, sandbox, tmp_path, runner, monkeypatch):
+    monkeypatch.setattr(monitors, "BATCHES_PER_COMPACTION", 2)
+    landing, table = Landing(spark, tmp_path, "product_feed"), sandbox.table("t")
+    for file_id, sensors in enumerate(["abcde", "a", "b"]):
+        landing.land(*((file_id, 0, *product(sensor, EARLY)) for sensor in sensors))
+        monitors.track_latest_per_sensor(landing.stream, table, runner)
+    writes = table.journal().where("n_rows > 0").orderBy("recorded_at").select("action", "n_rows")
+    assert writes.collect() == [("append", 5), ("append", 1), ("replace", 5), ("append", 1)]
+    counts = monitors.latest_per_sensor(table).select("sensor_serial", "n_rows")
+    assert dict(counts.collect()) == {"a": 2, "b": 2, "c": 1, "d": 1, "e": 1}
