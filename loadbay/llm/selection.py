@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.operators.distribute import in_few_tasks
 from loadbay.operators.joins import join_lookup
 from loadbay.storage import Scratch
 
@@ -17,14 +18,15 @@ def without_ids(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
     The ids are stored first. If they prove few enough to broadcast, no text is shuffled.
     """
-    ids = Scratch(docs.sparkSession).keep(rejected.select("doc_id").dropna().distinct())
+    distinct = rejected.select("doc_id").dropna().distinct()
+    ids = Scratch(docs.sparkSession).keep(in_few_tasks(distinct))
     wrapped = docs.select("doc_id", F.struct("*").alias("row"))
     return join_lookup(wrapped, ids, ["doc_id"], "left_anti").select("row.*")
 
 
 def sample_ids(docs: DataFrame, n_ids: int, seed: int) -> DataFrame:
     """Up to ``n_ids`` distinct ids: those with the least seeded hashes, so that samples nest."""
-    ids = docs.select(F.col("doc_id").cast("bigint")).dropna().distinct()
+    ids = in_few_tasks(docs.select(F.col("doc_id").cast("bigint")).dropna().distinct())
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 1)
     # Thinned first, or every task would send its own least ids to the one that picks the sample.
     share = (2 * n_ids + 100) / max(1, ids.count())

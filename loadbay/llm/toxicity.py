@@ -20,7 +20,7 @@ from loadbay.errors import SetupError
 from loadbay.llm.selection import sample_ids, without_ids
 from loadbay.llm.tasks import map_texts, texts_of
 from loadbay.llm.words import Words, octets
-from loadbay.operators.distribute import spread_for_write
+from loadbay.operators.distribute import in_few_tasks, spread_for_write
 from loadbay.storage import Scratch
 
 THRESHOLD = 0.3
@@ -106,11 +106,9 @@ def train_toxicity(
     toxic = sample_ids(known, max_toxic, seed).withColumn("toxic", F.lit(True))
     unlabelled = sample_ids(docs, max_unlabelled, seed).withColumn("unlabelled", F.lit(True))
     roles = toxic.join(unlabelled, "doc_id", "full").fillna(False)
+    sampled = texts_of(docs).join(F.broadcast(roles), "doc_id").groupBy(*roles.columns)
     examples, n_toxic, n_unlabelled = Scratch(docs.sparkSession).keep_measured(
-        texts_of(docs)
-        .join(F.broadcast(roles), "doc_id")
-        .groupBy("doc_id", "toxic", "unlabelled")
-        .agg(F.min("text").alias("text")),
+        in_few_tasks(sampled.agg(F.min("text").alias("text"))),
         F.count_if("toxic"),
         F.count_if("unlabelled"),
     )
