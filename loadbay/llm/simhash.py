@@ -20,9 +20,10 @@ from loadbay.frames import union_all
 from loadbay.llm.selection import without_ids
 from loadbay.llm.tasks import map_texts, texts_of
 from loadbay.llm.words import Words, extend_hash, hash_spans, ranges, run_sums
+from loadbay.operators.distribute import in_few_tasks
 from loadbay.operators.graphs import connected_groups, spanning_stars
 from loadbay.operators.joins import join_lookup
-from loadbay.sizing import MAX_SHUFFLE_TASKS, ceil_div, shuffle_partitions
+from loadbay.sizing import MAX_SHUFFLE_TASKS, ceil_div, n_cores
 from loadbay.storage import Scratch
 from loadbay.tasks import Batches, map_batches, ship_code
 
@@ -61,22 +62,19 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id``, the least id that links lead to.
 
-    Every row gives one row, also a repeated one. Texts without words link like any others. Rows
-    without an id pass links on, and a group with only such rows has a null ``component_id``.
-    Copies become one fingerprint before the search, however many there are. Other columns are
-    not read, and no rows give no rows.
+    Every row gives one row, also a repeated one. Texts without words link like any others. A row
+    without an id links nothing: it joins the group of its very fingerprint, or else has a null
+    ``component_id``. An id that is the least of two fingerprints joins their groups. Copies become
+    one fingerprint before the search, however many there are. Other columns are not read, and no
+    rows give no rows.
     """
     scratch = Scratch(docs.sparkSession)
     prints = scratch.keep(fingerprints(docs, shingle_words))
-    distinct = scratch.keep(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")))
-    linked = connected_groups(hamming_links(distinct, max_distance)).toDF("fingerprint", "group")
-    members = distinct.join(linked, "fingerprint", "left").select(
-        "fingerprint", "least_id", F.coalesce("group", "fingerprint").alias("group")
-    )
-    members = scratch.keep(members)
-    names = members.groupBy("group").agg(F.min("least_id").alias("component_id"))
-    named = join_lookup(members, names, ["group"]).select("fingerprint", "component_id")
-    return join_lookup(prints, named, ["fingerprint"])
+    least = prints.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
+    nodes = scratch.keep(in_few_tasks(least))
+    named = nodes.join(connected_groups(hamming_links(nodes, max_distance)), "node", "left")
+    component_id = F.coalesce("group_id", "node").alias("component_id")
+    return join_lookup(prints, named.select("fingerprint", component_id), ["fingerprint"])
 
 
 def drop_near_duplicates(
@@ -91,10 +89,11 @@ def drop_near_duplicates(
 
 
 def hamming_links(
-    distinct: DataFrame, max_distance: int, max_cell_rows: int = MAX_CELL_ROWS
+    nodes: DataFrame, max_distance: int, max_cell_rows: int = MAX_CELL_ROWS
 ) -> DataFrame:
-    """Pairs of the distinct ``fingerprint`` values that connect exactly what all links connect.
+    """Pairs of ``node`` values that connect exactly what all links of their fingerprints connect.
 
+    ``nodes`` has one row per distinct ``fingerprint``, and they begin as one crowded cell.
     A cell with more than ``max_cell_rows`` is split: the bits in which its members vary are dealt
     into ``max_distance + 1`` sets, and each member goes to one new cell per set, by its bits
     there. Linked members differ in too few bits to touch every set. Splitting repeats until all
@@ -102,21 +101,23 @@ def hamming_links(
     """
     if not 0 <= max_distance < 64 or max_cell_rows < 2**max_distance:
         raise SetupError("max_distance must be within 0 and log2(max_cell_rows)")
-    scratch = Scratch(distinct.sparkSession)
-    rows = distinct.select("fingerprint", F.lit(0).cast("bigint").alias("cell"))
-    settled = []
+    scratch, split = Scratch(nodes.sparkSession), partial(_split_cells, n_sets=max_distance + 1)
+    waiting, settled = nodes.selectExpr("node", "fingerprint", "0L AS cell", "-1L AS varying"), []
+    n_rows = 0
     while True:
+        dealt = map_batches(waiting, split, "node bigint, fingerprint bigint, cell bigint")
+        rows, n_dealt = scratch.keep_measured(dealt, F.count("*"))
+        n_rows += n_dealt
         varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying")
-        sizes = rows.groupBy("cell").agg(F.count("*").alias("n_rows"), varying)
+        sizes = in_few_tasks(rows.groupBy("cell").agg(F.count("*").alias("size"), varying))
         crowded, n_crowded = scratch.keep_measured(
-            sizes.where(F.col("n_rows") > max_cell_rows).drop("n_rows"), F.count("*")
+            sizes.where(F.col("size") > max_cell_rows).drop("size"), F.count("*")
         )
         if not n_crowded:
-            return _search_cells(union_all([*settled, rows]), max_distance)
+            return _search_cells(union_all([*settled, rows]), n_rows, max_distance)
         marked = join_lookup(rows, crowded, ["cell"])
         settled.append(marked.where(F.col("varying").isNull()).drop("varying"))
-        split = partial(_split_cells, n_sets=max_distance + 1)
-        rows = scratch.keep(map_batches(marked.dropna(), split, "fingerprint bigint, cell bigint"))
+        waiting = marked.dropna()
 
 
 def hex_digits(fingerprint: str) -> Column:
@@ -150,17 +151,17 @@ def _split_cells(batches: Batches, n_sets: int) -> Batches:
             varying = varying ^ lowest
         for mask in masks:
             cell = extend_hash(extend_hash(cells, mask), prints & mask).view(np.int64)
-            yield pa.record_batch({"fingerprint": batch["fingerprint"], "cell": cell})
+            yield batch.select(["node", "fingerprint"]).append_column("cell", pa.array(cell))
 
 
-def _search_cells(rows: DataFrame, max_distance: int) -> DataFrame:
+def _search_cells(rows: DataFrame, n_rows: int, max_distance: int) -> DataFrame:
     """Give each task some whole cells, for which it builds one pivot table."""
     ship_code(rows.sparkSession)
-    n_tables = max(ceil_div(rows.count(), _ROWS_PER_TABLE), shuffle_partitions(rows.sparkSession))
+    n_tables = max(ceil_div(n_rows, _ROWS_PER_TABLE), n_cores(rows.sparkSession))
 
     def search(members: pa.Table) -> pa.Table:
-        prints, cells = members["fingerprint"].to_numpy(), members["cell"].to_numpy()
-        return pa.table(_pivot_links(prints, cells, max_distance), names=["high", "low"])
+        columns = (members[name].to_numpy() for name in ("node", "fingerprint", "cell"))
+        return pa.table(_pivot_links(*columns, max_distance), names=["high", "low"])
 
     return (
         rows.withColumn("table", F.pmod(F.xxhash64("cell"), F.lit(n_tables)).cast("int"))
@@ -170,7 +171,9 @@ def _search_cells(rows: DataFrame, max_distance: int) -> DataFrame:
     )
 
 
-def _pivot_links(prints: np.ndarray, cells: np.ndarray, max_distance: int) -> list[np.ndarray]:
+def _pivot_links(
+    nodes: np.ndarray, prints: np.ndarray, cells: np.ndarray, max_distance: int
+) -> list[np.ndarray]:
     """Links within cells, reduced to fewer than there are fingerprints.
 
     Rows are sorted by cell and first coordinate. Each is held against the one ``gap`` places on,
@@ -179,9 +182,9 @@ def _pivot_links(prints: np.ndarray, cells: np.ndarray, max_distance: int) -> li
     bits = prints.view(np.uint64)
     table = np.stack([np.bitwise_count(bits ^ pivot) for pivot in _PIVOTS]).view(np.int8)
     order = np.lexsort((table[0], cells))
-    prints, bits, cells, table = prints[order], bits[order], cells[order], table[:, order]
+    nodes, bits, cells, table = nodes[order], bits[order], cells[order], table[:, order]
 
-    high, low, n_links = [prints[:0]], [prints[:0]], 0
+    high, low, n_links = [nodes[:0]], [nodes[:0]], 0
     left, gap = np.arange(len(prints)), 0
     while len(left):
         gap += 1
@@ -191,8 +194,8 @@ def _pivot_links(prints: np.ndarray, cells: np.ndarray, max_distance: int) -> li
         for pivots in np.split(table, [1, 4, 12])[1:]:
             near = near[np.abs(pivots[:, near] - pivots[:, near + gap]).max(axis=0) <= max_distance]
         near = near[np.bitwise_count(bits[near] ^ bits[near + gap]) <= max_distance]
-        high.append(prints[near])
-        low.append(prints[near + gap])
+        high.append(nodes[near])
+        low.append(nodes[near + gap])
         n_links += len(near)
         if n_links > len(prints) or not len(left):
             stars = spanning_stars(np.concatenate(high), np.concatenate(low))
