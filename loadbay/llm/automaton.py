@@ -50,13 +50,29 @@ def ngram_keys(tokens: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.
 
     ``tokens`` begins with ``END``, which may open or close an n-gram but not lie within one.
     """
-    at, keys = np.arange(len(tokens)), extend_hash(np.zeros_like(tokens), tokens)
-    yield at, keys
+    keys, is_whole = extend_hash(np.zeros_like(tokens), tokens), np.ones(len(tokens), bool)
+    yield np.arange(len(tokens)), keys
     for length in range(1, order):
-        goes_on = (at + 1 < len(tokens)) & ((tokens[at] != END) | (length == 1))
-        at = at[goes_on] + 1
-        keys = extend_hash(keys[goes_on], tokens[at])
-        yield at, keys
+        keys = extend_hash(keys[:-1], tokens[length:])
+        is_whole = is_whole[:-1] & ((tokens[length - 1 : -1] != END) | (length == 1))
+        yield np.flatnonzero(is_whole) + length, keys[is_whole]
+
+
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of some hashes, and where each run of equal ones begins in it.
+
+    A plain sort is several times as fast as an indirect one, so positions ride along in the low
+    bits. The few hashes that differ only there are put right afterwards.
+    """
+    low_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
+    tagged = hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    order = (tagged & low_bits).view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = hashes[order]
+    return order, np.flatnonzero(np.append(len(hashes) > 0, ordered[1:] != ordered[:-1]))
 
 
 class BackoffAutomaton:
@@ -74,35 +90,37 @@ class BackoffAutomaton:
         smoothing: Smoothing,
     ):
         self.order = smoothing.order
-        self.n_seen = np.concatenate([[0], *(found[found > 0] for found in counts)])
-        own_share = smoothing.own_share(self.n_seen)
-        keys = np.zeros(len(self.n_seen), np.uint64)
-        chance = (self.n_seen + 1) / unigram_total
-        self.failure = np.full(len(keys), _ROOT, np.int32)
-        self.target = np.arange(len(keys), dtype=np.int32)
-
-        n_states, longest = 1, np.full(len(tokens), _ROOT, np.int32)
+        size = 1 + sum(map(np.count_nonzero, counts))
+        keys, n_seen, chance = np.zeros(size, np.uint64), np.zeros(size), np.ones(size)
+        self.failure = np.full(size, _ROOT, np.int32)
+        self.target = np.arange(size, dtype=np.int32)
+
+        # The state of the longest n-gram so far that ends at each position and was seen.
+        longest, new = np.full(len(tokens), _ROOT, np.int32), slice(0, 1)
         for length, (at, hashes) in enumerate(ngram_keys(tokens, self.order), 1):
-            is_seen = counts[length - 1] > 0
-            rank = np.unique(hashes, return_inverse=True)[1]
-            seen = is_seen[rank]
-            at, states = at[seen], (n_states - 1 + np.cumsum(is_seen))[rank[seen]]
-            keys[states], self.failure[states] = hashes[seen], longest[at]
-            if length > 1:
-                history = longest[at - 1]
-                own, shorter = self.n_seen[states] / self.n_seen[history], chance[longest[at]]
-                chance[states] = shorter + own_share[history] * (own - shorter)
-            # The longest n-grams, and those that close a text, are no history to anything.
-            forgets = states[(length == self.order) | ((length > 1) & (tokens[at] == END))]
-            self.target[forgets] = self.target[self.failure[forgets]]
-            longest[at] = states
-            n_states += is_seen.sum()
+            order, runs = sort_hashes(hashes)
+            first, count = np.empty(len(at), np.int32), np.zeros(len(at))
+            first[order] = np.repeat(order[runs], np.diff(runs, append=len(at)))
+            count[order[runs]] = counts[length - 1]
+            # States are numbered as the stream meets them, so a walk reads memory mostly in order.
+            is_new = count > 0
+            new, ends = slice(new.stop, new.stop + is_new.sum()), at[is_new]
+            keys[new], n_seen[new], self.failure[new] = hashes[is_new], count[is_new], longest[ends]
             if length == 1:
-                self.token_counts = self.n_seen[longest]
+                chance[new], self.token_counts = (n_seen[new] + 1) / unigram_total, count[first]
+            else:
+                n_before, shorter = n_seen[longest[ends - 1]], chance[self.failure[new]]
+                own = n_seen[new] / n_before
+                chance[new] = shorter + smoothing.own_share(n_before) * (own - shorter)
+            # The longest n-grams, and those that close a text, are no history to anything.
+            forgets = (length == self.order) | ((length > 1) & (tokens[ends] == END))
+            self.target[new][forgets] = self.target[self.failure[new][forgets]]
+            states = ((np.cumsum(is_new, dtype=np.int32) + new.start - 1) * is_new)[first]
+            longest[at] = np.maximum(longest[at], states)
 
         self.keys, self.arcs = keys, pd.Index(keys)
         self.weight = np.log10(chance)
-        self.failure_weight = np.log10(1 - own_share)
+        self.failure_weight = np.log10(1 - smoothing.own_share(n_seen))
         # The root has nowhere to fail to: it takes the token as an unknown word.
         self.failure_weight[_ROOT] = -np.log10(unigram_total)
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.frames import union_all
-from loadbay.llm.automaton import END, BackoffAutomaton, Smoothing, ngram_keys
+from loadbay.llm.automaton import END, BackoffAutomaton, Smoothing, ngram_keys, sort_hashes
 from loadbay.llm.tasks import cut_bytes, map_texts
 from loadbay.llm.words import Words, run_sums
 from loadbay.operators.distribute import spread_for_write
@@ -127,8 +127,8 @@ def _ask(batches: Batches, length: int, n_shards: int) -> Batches:
         tokens, ends = _decode_block(block)
         learned = np.repeat([False, *np.logical_not(block["held_out"])], np.diff(ends, prepend=-1))
         at, hashes = deque(ngram_keys(tokens, length), maxlen=1).pop()
-        keys, rank = np.unique(hashes, return_inverse=True)
-        counts = np.bincount(rank[learned[at]], minlength=len(keys)).astype(np.int32)
+        order, runs = sort_hashes(hashes)
+        keys, counts = hashes[order[runs]], _add_up(learned[at][order], runs).astype(np.int32)
         shard = (((keys >> 32) * n_shards) >> 32).astype(np.int32)
         cuts = np.flatnonzero(np.diff(shard, prepend=-1, append=n_shards))
         yield pa.record_batch(
@@ -144,8 +144,9 @@ def _ask(batches: Batches, length: int, n_shards: int) -> Batches:
 def _answer(questions: pa.Table) -> pa.Table:
     """The total count for every n-gram that a shard was asked about, in the order of asking."""
     keys, counts = _join(questions["keys"], np.uint64), _join(questions["counts"], np.int32)
-    rank = np.unique(keys, return_inverse=True)[1]
-    totals = np.bincount(rank, counts).astype(np.int64)
+    order, runs = sort_hashes(keys)
+    totals, answers = _add_up(counts[order], runs), np.empty(len(keys), np.int64)
+    answers[order] = np.repeat(totals, np.diff(runs, append=len(keys)))
     cuts = np.cumsum([0, *(asked.as_buffer().size // 8 for asked in questions["keys"])])
     n_distinct = np.zeros(len(questions), np.int64)
     n_distinct[0] = np.count_nonzero(totals)
@@ -153,7 +154,7 @@ def _answer(questions: pa.Table) -> pa.Table:
         {
             "block": questions["block"],
             "shard": questions["shard"],
-            "counts": cut_bytes(totals[rank], cuts),
+            "counts": cut_bytes(answers, cuts),
             "n_distinct": n_distinct,
         }
     )
@@ -186,5 +187,10 @@ def _score_block(
     )
 
 
+def _add_up(counts: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """The sum of the counts from each run's beginning to the next one's."""
+    return np.diff(np.cumsum(counts, dtype=np.int64)[np.roll(runs, -1) - 1], prepend=0)
+
+
 def _join(pieces: pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(pieces.to_pylist()), dtype)

@@ -153,6 +153,12 @@ def _rotate(values: np.ndarray, bits: int) -> np.ndarray:
 
 
 def _avalanche(values: np.ndarray) -> np.ndarray:
-    values = (values ^ (values >> 33)) * _P2
-    values = (values ^ (values >> 29)) * _P3
-    return values ^ (values >> 32)
+    """Mix the bits of each value, in place."""
+    for first in range(0, len(values), _SPANS_PER_PASS):
+        part = values[first : first + _SPANS_PER_PASS]
+        part ^= part >> 33
+        part *= _P2
+        part ^= part >> 29
+        part *= _P3
+        part ^= part >> 32
+    return values
