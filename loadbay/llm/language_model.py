@@ -30,12 +30,15 @@ from loadbay.tasks import Batches, map_batches
 BLOCK_BYTES = 6 * 2**20
 TOKENS_PER_SHARD = 2_000_000
 
+# Answers take two bytes each. This value stands for a larger count, which is listed apart.
+_LARGE = 2**16 - 1
+
 _BLOCK = (
     "doc_ids array<bigint>, held_out array<boolean>, vocabulary binary, codes binary, "
     "n_tokens bigint, n_train_tokens bigint"
 )
 _QUESTION = "block bigint, shard int, keys binary, counts binary"
-_ANSWER = "block bigint, shard int, counts binary, n_distinct bigint"
+_ANSWER = "block bigint, shard int, counts binary, large_counts binary, n_distinct bigint"
 _SCORES = (
     "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
     "base_score double, score double"
@@ -78,13 +81,14 @@ def score_texts(
     n_shards = max(ceil_div(n_tokens, tokens_per_shard), n_cores(spark))
 
     answers = []
-    for length in range(1, smoothing.order + 1):
+    # The largest exchange goes first, while no answers take up room yet.
+    for length in range(smoothing.order, 0, -1):
         questions = map_batches(blocks, partial(_ask, length=length, n_shards=n_shards), _QUESTION)
         shards = questions.repartitionById(min(n_shards, MAX_SHUFFLE_TASKS), "shard")
         with releasing_shuffles(spark):
             counted = scratch.keep(shards.groupBy("shard").applyInArrow(_answer, _ANSWER))
         answers.append(counted.withColumn("length", F.lit(length)))
-    n_distinct = answers[0].select(F.sum("n_distinct")).first()[0] or 0
+    n_distinct = answers[-1].select(F.sum("n_distinct")).first()[0] or 0
 
     def score(block: pa.Table, told: pa.Table) -> pa.Table:
         return _score_block(block, told, n_train_tokens, n_distinct, smoothing)
@@ -148,13 +152,14 @@ def _answer(questions: pa.Table) -> pa.Table:
     totals, answers = _add_up(counts[order], runs), np.empty(len(keys), np.int64)
     answers[order] = np.repeat(totals, np.diff(runs, append=len(keys)))
     cuts = np.cumsum([0, *(asked.as_buffer().size // 8 for asked in questions["keys"])])
-    n_distinct = np.zeros(len(questions), np.int64)
+    large, n_distinct = np.flatnonzero(answers >= _LARGE), np.zeros(len(questions), np.int64)
     n_distinct[0] = np.count_nonzero(totals)
     return pa.table(
         {
             "block": questions["block"],
             "shard": questions["shard"],
-            "counts": cut_bytes(answers, cuts),
+            "counts": cut_bytes(np.minimum(answers, _LARGE).astype(np.uint16), cuts),
+            "large_counts": cut_bytes(answers[large], np.searchsorted(large, cuts)),
             "n_distinct": n_distinct,
         }
     )
@@ -165,12 +170,7 @@ def _score_block(
 ) -> pa.Table:
     (block,) = stored.to_pylist()
     tokens, ends = _decode_block(block)
-    answers = answers.sort_by("shard")
-    lengths = answers["length"].to_numpy()
-    counts = [
-        _join(answers["counts"].filter(lengths == length + 1), np.int64)
-        for length in range(smoothing.order)
-    ]
+    counts = [_counts_told(answers, length + 1) for length in range(smoothing.order)]
     total = n_train_tokens + n_distinct + 1
     automaton = BackoffAutomaton(tokens, counts, total, smoothing)
     n_seen = automaton.token_counts[1:]
@@ -187,6 +187,13 @@ def _score_block(
     )
 
 
+def _counts_told(answers: pa.Table, length: int) -> np.ndarray:
+    told = answers.filter(answers["length"].to_numpy() == length).sort_by("shard")
+    counts = _join(told["counts"], np.uint16).astype(np.int64)
+    counts[counts == _LARGE] = _join(told["large_counts"], np.int64)
+    return counts
+
+
 def _add_up(counts: np.ndarray, runs: np.ndarray) -> np.ndarray:
     """The sum of the counts from each run's beginning to the next one's."""
     return np.diff(np.cumsum(counts, dtype=np.int64)[np.roll(runs, -1) - 1], prepend=0)
