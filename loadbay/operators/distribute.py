@@ -24,6 +24,7 @@ _MAX_LANES = 8192
 _SAMPLED_ROWS_PER_LANE = 25
 
 _WRITERS_PER_VALUE = 4
+_ROWS_PER_WRITER = 1_000_000
 _LEAST_BYTES_PER_WRITER = 256 * 1024
 
 
@@ -105,7 +106,11 @@ def gather_for_write(rows: DataFrame, by: str) -> DataFrame:
 
     Rebalancing cuts a crowded value into as many tasks as its bytes call for. A small input
     would end up in one task that creates every file in turn, so it is given all cores instead.
+    Without adaptive execution nothing is rebalanced, and crowded values are salted.
     """
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "false":
+        lane = HotKeys.find(rows, [by], _ROWS_PER_WRITER).lane(rows)
+        return rows.repartition(shuffle_tasks(rows), column(by), lane)
     n_tasks, cores = scan_tasks(rows), n_cores(rows.sparkSession)
     n_writers = min(ceil_div(n_tasks, 2), _WRITERS_PER_VALUE)
     salted = rows.withColumn("_writer", F.spark_partition_id() % n_writers)

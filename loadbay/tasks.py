@@ -1,9 +1,9 @@
 """What the Python side of a task needs: this package's code, and the shared files."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterator
-from functools import cache
 from pathlib import Path
 from urllib.parse import unquote, urlsplit
 
@@ -16,17 +16,27 @@ from loadbay import storage
 
 Batches = Iterator[pa.RecordBatch]
 
+_applications_with_code: set[str] = set()
+_SHIPPING_LOCK = threading.Lock()
+
 
-@cache
 def ship_code(spark: SparkSession) -> None:
     """Let executors import this package even if only the submitting machine has it."""
+    context = spark.sparkContext
+    with _SHIPPING_LOCK:
+        if context.applicationId not in _applications_with_code:
+            path = f"{storage.Scratch(spark).path()}.zip"
+            storage.write_bytes(spark, path, _zipped_package())
+            context.addPyFile(storage.uri(spark, path))
+            _applications_with_code.add(context.applicationId)
+
+
+def _zipped_package() -> bytes:
     package, archive = Path(__file__).parent, io.BytesIO()
     with zipfile.ZipFile(archive, "w") as zipped:
         for source in package.rglob("*.py"):
             zipped.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    path = f"{storage.Scratch(spark).path()}.zip"
-    storage.write_bytes(spark, path, archive.getvalue())
-    spark.sparkContext.addPyFile(storage.uri(spark, path))
+    return archive.getvalue()
 
 
 def map_batches(

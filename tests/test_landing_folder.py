@@ -88,6 +88,12 @@ def test_sound_files_are_loaded_once_and_every_file_is_logged(new_target, folder
     )
 
 
+def utc_time_sql(name, stored_type):
+    """Left to itself, DuckDB would round nanoseconds rather than cut them."""
+    micros = f"epoch_ns({name}) // 1000" if stored_type == "TIMESTAMP_NS" else f"epoch_us({name})"
+    return f"make_timestamp({micros}) AS {name}"
+
+
 def test_the_senders_files_agree_with_another_parquet_reader(spark, data_root, tmp_path):
     data_dir, verdicts, rows = f"{data_root}/sf0.01", [], []
     connection, stored = duckdb.connect(), tmp_path / "one.parquet"
@@ -105,7 +111,7 @@ def test_the_senders_files_agree_with_another_parquet_reader(spark, data_root, t
         verdicts.append((path, False, ",".join(sorted(set(PRODUCT_COLUMNS) - set(types)))))
         allowed = {n: "VARCHAR" if n in TEXT_COLUMNS else ("TIME", "DATE") for n in PRODUCT_COLUMNS}
         if all(types.get(name, "").startswith(kinds) for name, kinds in allowed.items()):
-            times = (f"make_timestamp(epoch_us({n})) AS {n}" for n in allowed.keys() - TEXT_COLUMNS)
+            times = (utc_time_sql(name, types[name]) for name in allowed.keys() - TEXT_COLUMNS)
             converted = file.select(PRODUCT_SQL).select(f"* REPLACE ({', '.join(times)})")
             with suppress(duckdb.Error, OSError):
                 rows += [(path, *row) for row in bag(converted.to_arrow_table()).elements()]

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadbay.frames import small_frame
+from loadbay.operators import distribute
 from loadbay.operators.distribute import gather_for_write, repeat_rows
 from loadbay.operators.joins import join_lookup
 from loadbay.plans import scanning
@@ -79,3 +80,12 @@ def test_a_salted_join_on_several_columns(spark, skewed):
 def test_a_crowded_day_has_several_writers(spark):
     one_day = spark.range(0, 8000, 1, 16).selectExpr("DATE '2025-03-03' AS day")
     assert max(rows_per_task(gather_for_write(one_day, "day"))) <= 4000
+
+
+def test_a_crowded_value_gets_many_writers_without_adaptive_execution(spark, monkeypatch):
+    monkeypatch.setattr(distribute, "_ROWS_PER_WRITER", 100)
+    monkeypatch.setattr(distribute, "shuffle_tasks", lambda rows: 16)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = session.range(5000).withColumn("key", F.col("id") > 10)
+    assert len(rows_per_task(gather_for_write(rows, "key"))) > 8

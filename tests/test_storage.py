@@ -25,3 +25,13 @@ def test_a_cluster_never_falls_back_to_a_local_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(SetupError, match=storage.CHECKPOINT_SETTING):
         storage.Scratch(spark)
+
+
+def test_only_what_this_process_claimed_can_be_removed(spark, tmp_path):
+    for name in ("own/inner", "other"):
+        (tmp_path / name).mkdir(parents=True)
+    own = storage.claim(f"{tmp_path}/own")
+    for path in (f"{tmp_path}/other", f"{own}/../other", str(tmp_path)):
+        assert not storage.remove_own(spark, path)
+    assert storage.remove_own(spark, f"{own}/inner")
+    assert sorted(path.name for path in tmp_path.rglob("*")) == ["other", "own"]
