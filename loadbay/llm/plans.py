@@ -2,6 +2,7 @@
 
 ``data_dir`` holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, toxic),
 ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html), each as ``<table>.parquet``.
+Where DuckDB SQL can state a result, it stands beside the plan, and the tests compare the two.
 """
 
 import os
@@ -94,12 +95,56 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_contaminated(docs, benchmark)
 
 
+QUALITY_MEASURES_SQL = r"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
+           len(regexp_extract_all(coalesce(text, ''), '[#*$%&|<>]')) AS n_symbols,
+           [line FOR line IN string_split(coalesce(text, ''), chr(10))
+                 IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+    FROM documents
+), placed AS (
+    SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM split
+), windows AS (
+    SELECT doc_id, place, list(word) OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS run
+    FROM placed
+), repeated AS (
+    SELECT doc_id, place FROM windows WHERE len(run) = 5
+    QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1
+), covered AS (
+    SELECT doc_id, count(DISTINCT place) AS n
+    FROM (SELECT doc_id, unnest(range(place, place + 5)) AS place FROM repeated) GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, coalesce(length(array_to_string(words, '')), 0) AS word_chars,
+       n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+       coalesce(n, 0) AS n_repeat_words,
+       n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
+FROM split LEFT JOIN covered USING (doc_id)
+"""
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures and verdict, and the length of its cleaned text."""
     cleaned = clean_documents(read_table(spark, data_dir, "documents"))
     return cleaned.withColumn("clean_chars", F.length("clean_text")).drop("clean_text")
 
 
+# Five hexadecimal digits make four in base 32.
+ARCHIVED_PAGES_SQL = """
+WITH hashed AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha1(coalesce(html, '')) AS digits,
+           nullif(min(page_id) OVER (PARTITION BY coalesce(html, '')), page_id) AS refers_to
+    FROM pages
+)
+SELECT page_id, payload_bytes,
+       array_to_string(['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
+           1 + ((('0x' || substr(digits, 1 + n // 4 * 5, 5))::INTEGER >> (15 - n % 4 * 5)) & 31)
+       ] FOR n IN range(32)], '') AS payload_digest,
+       if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+FROM hashed
+"""
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What deduplicated archives of all pages say about each page when they are read back."""
     folder = Scratch(spark).path()

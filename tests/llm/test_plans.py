@@ -12,7 +12,6 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from loadbay.llm import plans
-from loadbay.llm.reference_sql import ARCHIVED_PAGES_SQL, QUALITY_MEASURES_SQL
 from tests.llm.support import words_of
 from tests.llm.test_simhash import all_links, plain_fingerprint, plain_groups
 from tests.support import assert_matches_sql, assert_same_rows, read_rows
@@ -94,14 +93,14 @@ def test_toxicity_is_recognised_in_held_out_texts(spark, large_tables):
 
 def test_quality_verdicts_agree_with_sql_and_with_the_labels(spark, corpus):
     found = plans.quality_verdicts(spark, corpus)
-    assert_matches_sql(found.select(found.columns[:7]), corpus, QUALITY_MEASURES_SQL)
+    assert_matches_sql(found.select(found.columns[:7]), corpus, plans.QUALITY_MEASURES_SQL)
     kept = dict(found.select("doc_id", "kept").collect())
     labels = read_rows(corpus, "labels", "doc_id, quality")
     assert fmean(kept[doc_id] == quality for doc_id, quality in labels) > 0.96
 
 
 def test_archived_pages_agree_with_sql(spark, corpus):
-    assert_matches_sql(plans.archived_pages(spark, corpus), corpus, ARCHIVED_PAGES_SQL)
+    assert_matches_sql(plans.archived_pages(spark, corpus), corpus, plans.ARCHIVED_PAGES_SQL)
 
 
 def test_each_stage_of_the_pipeline_acts_on_what_the_last_kept(spark, corpus, texts, monkeypatch):
