@@ -106,11 +106,11 @@ def train_toxicity(
     toxic = sample_ids(known, max_toxic, seed).withColumn("toxic", F.lit(True))
     unlabelled = sample_ids(docs, max_unlabelled, seed).withColumn("unlabelled", F.lit(True))
     roles = toxic.join(unlabelled, "doc_id", "full").fillna(False)
-    sampled = texts_of(docs).join(F.broadcast(roles), "doc_id").groupBy(*roles.columns)
+    sampled = texts_of(docs).join(F.broadcast(roles), "doc_id")
+    if not in_few_tasks(docs.groupBy("doc_id").count()).where(F.col("count") > 1).isEmpty():
+        sampled = in_few_tasks(sampled.groupBy(*roles.columns).agg(F.min("text").alias("text")))
     examples, n_toxic, n_unlabelled = Scratch(docs.sparkSession).keep_measured(
-        in_few_tasks(sampled.agg(F.min("text").alias("text"))),
-        F.count_if("toxic"),
-        F.count_if("unlabelled"),
+        sampled, F.count_if("toxic"), F.count_if("unlabelled")
     )
     if not n_toxic or not n_unlabelled:
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), -np.inf)
