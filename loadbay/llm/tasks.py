@@ -32,10 +32,17 @@ def map_texts(
         for batch in batches:
             for part in slices(batch["text"], slice_bytes):
                 yield pa.record_batch(work(batch[part]))
+        release_memory()
 
     return map_batches(rows, run, schema)
 
 
+def release_memory() -> None:
+    """Hand freed memory back. A Python worker outlives its task, and would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def cut_bytes(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
     """The bytes of ``values[cuts[i]:cuts[i + 1]]`` for each ``i``, without copying them."""
     offsets = pa.array(cuts * values.itemsize, pa.int32()).buffers()[1]

@@ -28,7 +28,7 @@ from tokenizers import Tokenizer
 from loadbay import storage
 from loadbay.errors import SetupError
 from loadbay.llm.elias_fano import EliasFano
-from loadbay.llm.tasks import cut_bytes, new_output
+from loadbay.llm.tasks import cut_bytes, new_output, release_memory
 from loadbay.llm.tokenizing import Encoder, encoder_for
 from loadbay.llm.words import slices
 from loadbay.operators.ordering import sort_evenly
@@ -161,6 +161,7 @@ def _write_part(
                 ids, ends = encoder.encode(batch["text"][part])
                 output.write(np.insert(ids.astype(id_type), ends, end_id))
                 lengths.append(np.diff(ends, prepend=0) + 1)
+            release_memory()
 
     offsets, doc_ids = np.cumsum(np.concatenate(lengths)), np.concatenate(named)
     n_docs, first_doc_id = len(offsets) - 1, int(doc_ids[0]) if len(doc_ids) else None
