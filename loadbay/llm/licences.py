@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.frames import small_frame
-from loadbay.llm.licence_texts import known_wordings
+from loadbay.llm.licence_texts import DIGESTS, known_wordings
 from loadbay.llm.tasks import texts_of
 from loadbay.operators.joins import join_lookup
 from loadbay.storage import Scratch
@@ -70,21 +70,27 @@ _PUNCTUATION = r"[^\p{L}\p{N}\n]{2,}|[^\p{L}\p{N}\n ]"
 
 
 def common_licences(spark: SparkSession) -> DataFrame:
-    """``licence`` and ``text`` of the short licences and the notices that come with the library."""
-    return small_frame(spark, known_wordings(), "licence string, text string")
+    """``licence`` and ``digest`` of the licences and the notices that come with the library."""
+    worded = licence_digests(small_frame(spark, known_wordings(), "licence string, text string"))
+    return worded.union(small_frame(spark, DIGESTS, "licence string, digest string"))
 
 
 def read_licences(spark: SparkSession, folder: str) -> DataFrame:
-    """``licence`` and ``text`` from a folder with one ``<licence>.txt`` each, as SPDX publishes."""
+    """``licence`` and ``digest`` from a folder of ``<licence>.txt`` files, as SPDX publishes."""
     files = spark.read.text(folder, wholetext=True)
     licence = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
-    return files.select(licence.alias("licence"), F.col("value").alias("text"))
+    return licence_digests(files.select(licence.alias("licence"), F.col("value").alias("text")))
+
+
+def licence_digests(texts: DataFrame) -> DataFrame:
+    """``licence`` and ``digest`` of each row that has a ``licence`` and a ``text``."""
+    return _canonical(texts.select("licence", "text").dropna()).select("licence", "digest")
 
 
 def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     """``doc_id``, ``digest``, ``text_licence``, ``licences`` and ``has_licence`` per document.
 
-    ``known`` has ``licence`` and ``text``. ``digest`` is the SHA-256 of the entire canonical text
+    ``known`` has ``licence`` and ``digest``. A digest is the SHA-256 of an entire canonical text,
     and ``text_licence`` the licence that has this digest, if any. ``licences`` lists it together
     with those whose notice makes up an entire line of the text, in alphabetical order.
 
@@ -115,8 +121,8 @@ def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _digests(known: DataFrame) -> DataFrame:
-    worded = _canonical(known.select("licence", "text").dropna())
-    digests = worded.groupBy("digest").agg(F.min("licence").alias("licence"))
+    listed = known.select("licence", "digest").dropna()
+    digests = listed.groupBy("digest").agg(F.min("licence").alias("licence"))
     return Scratch(known.sparkSession).keep(digests).where(F.col("digest") != _digest(F.lit("")))
 
 

@@ -2,12 +2,17 @@
 
 import hashlib
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from loadbay.llm.licence_texts import TEXTS
 from loadbay.llm.licences import common_licences, read_licences, scan_licences
 from tests.llm.support import LONG_TEXT, ODD_DOCS, documents
 from tests.support import assert_same_rows
 
+SYSTEM_LICENCES = Path("/usr/share/common-licenses")
+
 
 def test_variants_of_a_licence_match_and_changed_terms_do_not(spark):
     mit, bsd = TEXTS["MIT"], TEXTS["BSD-3-Clause"]
@@ -32,6 +37,20 @@ def test_variants_of_a_licence_match_and_changed_terms_do_not(spark):
     )
 
 
+@pytest.mark.skipif(not SYSTEM_LICENCES.is_dir(), reason="the system keeps no licence texts")
+def test_long_licences_are_known_by_their_digests(spark):
+    apache, gpl = ((SYSTEM_LICENCES / name).read_text() for name in ("Apache-2.0", "GPL-3"))
+    cases = [
+        (apache.replace("[yyyy] [name of copyright owner]", "2031 A. Nobody"), "Apache-2.0"),
+        (apache.partition("APPENDIX:")[0].upper(), "Apache-2.0"),
+        (textwrap.indent(gpl.replace("https:", "http:"), "# "), "GPL-3.0"),
+        (gpl.replace("You may convey", "You may not convey"), None),
+    ]
+    docs = documents(spark, [(number, text) for number, (text, _) in enumerate(cases)])
+    found = scan_licences(docs, common_licences(spark)).select("doc_id", "text_licence")
+    assert_same_rows(found, [(number, licence) for number, (_, licence) in enumerate(cases)])
+
+
 def test_odd_documents_against_a_folder_of_licences(spark, tmp_path):
     for name, text in {"B-1.0": "One, two!", "A-1.0": "one\ntwo", "Blank": "--"}.items():
         (tmp_path / f"{name}.txt").write_text(text)
