@@ -2,6 +2,7 @@
 
 import os
 from functools import lru_cache
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -17,23 +18,32 @@ _WORD_BYTES_PER_CALL = 2**12
 
 _BLANKS_PROBE = " It's  2.5\tkm,\r\n\u0301ΟΔΟΣ\v(naïve)\f- a\n\nb !? "
 
+_MARKS = ".,;:!?"
+_PLAIN_WORD = f"^[A-Za-z]+[{_MARKS}]?$"
+
 
 class Encoder:
     """Encodes texts exactly as the tokenizer does without special tokens, padding or truncation.
 
     A tokenizer that drops white space and never looks across it gives a text the ids of its words
-    in turn. Then each distinct word is encoded once, which is about ten times as fast.
+    in turn. Then each distinct word is encoded once, which is about ten times as fast. If it also
+    lower-cases words and splits marks off them, "Word" and "word," are both known from "word".
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
+        self._bare_model = Tokenizer(self.tokenizer.model)
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         by_word = [piece for word in _BLANKS_PROBE.split() for piece in self._pieces(word)]
-        self.goes_by_word = self._pieces(_BLANKS_PROBE) == by_word and not any(
-            len(added.content.split()) != 1 or added.content != added.content.strip()
-            for added in self.tokenizer.get_added_tokens_decoder().values()
+        self.goes_by_word = self._pieces(_BLANKS_PROBE) == by_word and all(
+            token.split() == [token] for token in added
         )
+        self.folds_plain_words = all(
+            self._pieces(ascii_letters + mark) == [ascii_letters.lower(), *self._pieces(mark)]
+            for mark in ["", *_MARKS]
+        ) and all(token.isascii() and token.strip(ascii_letters + _MARKS) for token in added)
         self._words = pa.array([], pa.string())
         self._word_ids = pa.array([], pa.list_(pa.uint32()))
 
@@ -48,6 +58,19 @@ class Encoder:
         return ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets.to_numpy()[1:]]
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        if not self.folds_plain_words:
+            return self._look_up(words)
+        coded = words.dictionary_encode()
+        lowered = pc.ascii_lower(coded.dictionary)
+        letters, marks = pc.ascii_rtrim(lowered, _MARKS), pc.ascii_ltrim(lowered, ascii_letters)
+        apart = pc.binary_join_element_wise(letters, marks, " ")
+        is_plain = pc.match_substring_regex(coded.dictionary, _PLAIN_WORD)
+        pieces = pc.ascii_split_whitespace(pc.if_else(is_plain, apart, coded.dictionary))
+        ids = self._look_up(pieces.values)
+        by_word = pa.ListArray.from_arrays(ids.offsets.take(pieces.offsets), ids.values)
+        return by_word.take(coded.indices)
+
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
         while self._words.nbytes + self._word_ids.nbytes > _REMEMBERED_BYTES:
             # Frequent words turn up early, so the older half is the one to keep.
             half = len(self._words) // 2
@@ -57,19 +80,22 @@ class Encoder:
         entry = np.full(len(coded.dictionary), -1)
         entry[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
         new = np.flatnonzero(entry < 0)
-        entry[new] = len(self._words) + np.arange(len(new))
-        unknown = coded.dictionary.take(new)
-        learned = (self._encode_new(unknown[at]) for at in slices(unknown, _WORD_BYTES_PER_CALL))
-        self._word_ids = pa.concat_arrays([self._word_ids, *learned])
-        self._words = pa.concat_arrays([self._words, unknown])
+        # Normalising and splitting would leave such words as they are, so they skip both.
+        is_lower = pc.match_substring_regex(coded.dictionary.take(new), "^[a-z]+$")
+        is_piece = np.asarray(is_lower, bool) & self.folds_plain_words
+        for tokenizer, at in (self._bare_model, new[is_piece]), (self.tokenizer, new[~is_piece]):
+            entry[at] = len(self._words) + np.arange(len(at))
+            self._learn(tokenizer, coded.dictionary.take(at))
         return self._word_ids.take(entry).take(coded.indices)
 
-    def _encode_new(self, words: pa.Array) -> pa.ListArray:
-        found = self.tokenizer.encode(
-            words.to_pylist(), is_pretokenized=True, add_special_tokens=False
-        )
-        offsets = np.searchsorted(found.word_ids, np.arange(len(words) + 1)).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.array(found.ids, np.uint32))
+    def _learn(self, tokenizer: Tokenizer, words: pa.Array) -> None:
+        learned = [self._word_ids]
+        for some in (words[at].to_pylist() for at in slices(words, _WORD_BYTES_PER_CALL)):
+            found = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            offsets = np.searchsorted(found.word_ids, np.arange(len(some) + 1)).astype(np.int32)
+            learned.append(pa.ListArray.from_arrays(offsets, np.array(found.ids, np.uint32)))
+        self._word_ids = pa.concat_arrays(learned)
+        self._words = pa.concat_arrays([self._words, words])
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         found = [pa.array([], self._word_ids.type)]

@@ -82,3 +82,17 @@ def test_an_empty_corpus_and_a_folder_that_is_taken(spark, tmp_path):
     assert read_token_files(spark, str(tmp_path)).isEmpty()
     with pytest.raises(TargetExistsError):
         write_token_files(documents(spark, []), str(tmp_path), vocabulary(), 1)
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_case_and_marks_around_a_word_are_encoded_as_the_tokenizer_does(name):
+    rng, tokenizer = random.Random(5), Tokenizer.from_file(vocabulary(name))
+    parts = ["word", "Word", "WORD", "'s", "'S", "<|endoftext|>", "<|ENDOFTEXT|>", *".,;:!?"]
+    parts += "   \n\x1c\xa0\u0301éİΣ7"
+    texts = ["".join(rng.choices(parts, k=rng.randrange(9))) for _ in range(3000)]
+    encoder = tokenizing.Encoder(tokenizer.to_str())
+    assert encoder.folds_plain_words == (name == "word_bpe_49k.json")
+    for batch in [""], texts[:1000], texts:
+        ids, ends = encoder.encode(pa.array(batch))
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in batch]
+        assert [each.tolist() for each in np.split(ids, ends[:-1])] == expected
