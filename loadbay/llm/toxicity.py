@@ -7,6 +7,7 @@ memorises its examples drives this estimate below zero, so it is kept non-negati
 du Plessis and Sugiyama, 2017).
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from loadbay.errors import SetupError
 from loadbay.llm.selection import sample_ids, without_ids
 from loadbay.llm.tasks import map_texts, texts_of
-from loadbay.llm.words import Words, octets
+from loadbay.llm.words import Words, octets, run_sums
 from loadbay.operators.distribute import in_few_tasks, spread_for_write
 from loadbay.storage import Scratch
 
@@ -49,6 +50,20 @@ class Entries(NamedTuple):
     def times(self, weights: np.ndarray, n_rows: int) -> np.ndarray:
         return np.bincount(self.rows, self.values * weights[self.columns], n_rows)
 
+    def multiplier(self, n_rows: int) -> Callable[[np.ndarray], np.ndarray]:
+        """``times`` for many vectors in turn: entries are sorted once and one buffer is reused."""
+        order = np.argsort(self.rows, kind="stable")
+        bounds = np.searchsorted(self.rows[order], np.arange(n_rows + 1))
+        columns, values = self.columns[order].astype(np.intp), self.values[order]
+        terms = np.empty(len(order))
+
+        def times(weights: np.ndarray) -> np.ndarray:
+            # In its default mode, take would fill a buffer of its own first.
+            np.take(weights, columns, out=terms, mode="clip")
+            return run_sums(np.multiply(terms, values, out=terms), bounds)
+
+        return times
+
     def transposed(self) -> "Entries":
         return Entries(self.columns, self.rows, self.values)
 
@@ -153,14 +168,16 @@ def fit_non_negative_pu(
     parameters, mean, square = np.zeros((3, n_columns + 1))
     weights, bias = parameters[:-1], parameters[-1:]
     bias += np.log((prior + 1e-6) / (1 - prior + 1e-6))
+    by_row, by_column = found.multiplier(len(positive)), found.transposed().multiplier(n_columns)
     for step in range(1, _N_STEPS + 1):
-        scores = _sigmoid(bias + found.times(weights, len(positive)))
-        if in_negative @ scores**2 >= 0:
+        scores = _sigmoid(bias + by_row(weights))
+        # A dot product would keep the BLAS threads spinning on every core between the steps.
+        if np.sum(in_negative * scores**2) >= 0:
             slopes = in_negative * scores - in_positive * (1 - scores)
         else:
             slopes = -in_negative * scores
         slopes *= 2 * scores * (1 - scores)
-        gradient = np.append(found.transposed().times(slopes, n_columns) + penalty, slopes.sum())
+        gradient = np.append(by_column(slopes) + penalty, slopes.sum())
         mean += 0.1 * (gradient - mean)
         square += 0.001 * (gradient**2 - square)
         scale = np.sqrt(square / (1 - 0.999**step)) + 1e-12
