@@ -22,7 +22,7 @@ from loadbay.errors import SetupError
 from loadbay.frames import small_frame, union_all
 from loadbay.llm.cgk import allowed_edits, best_match, walks_for
 from loadbay.llm.selection import without_ids
-from loadbay.llm.tasks import map_texts, texts_of
+from loadbay.llm.tasks import map_texts, small_batches, texts_of
 from loadbay.llm.words import Words, extend_hash, ranges
 from loadbay.operators.joins import join_lookup
 from loadbay.operators.ordering import sorted_copy
@@ -76,7 +76,8 @@ def find_leaks(
     for items in _blocks(benchmark, block_bytes):
         index = spark.sparkContext.broadcast(ItemIndex(items, tolerance))
         leaks = map_texts(texts_of(docs), lambda texts: index.value.search(texts), _LEAK, 2**21)
-        found.append(scratch.keep(leaks))
+        with small_batches(spark):
+            found.append(scratch.keep(leaks))
         index.destroy()
     return union_all(found)
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from loadbay.errors import SetupError
 from loadbay.frames import union_all
 from loadbay.llm.selection import without_ids
-from loadbay.llm.tasks import map_texts, texts_of
+from loadbay.llm.tasks import map_texts, small_batches, texts_of
 from loadbay.llm.words import Words, extend_hash, hash_spans, ranges, run_sums
 from loadbay.operators.distribute import in_few_tasks
 from loadbay.operators.graphs import connected_groups, spanning_stars
@@ -69,7 +69,8 @@ def near_duplicate_groups(
     rows give no rows.
     """
     scratch = Scratch(docs.sparkSession)
-    prints = scratch.keep(fingerprints(docs, shingle_words))
+    with small_batches(docs.sparkSession):
+        prints = scratch.keep(fingerprints(docs, shingle_words))
     least = prints.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
     nodes = scratch.keep(in_few_tasks(least))
     named = nodes.join(connected_groups(hamming_links(nodes, max_distance)), "node", "left")

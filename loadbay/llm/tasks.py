@@ -1,6 +1,7 @@
 """Handing texts to the Python side of a task, and arrays back from it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,10 @@ from loadbay.llm.words import SLICE_BYTES, slices
 from loadbay.operators.distribute import spread_for_write
 from loadbay.tasks import Batches, map_batches
 
+BATCH_BYTES = 4_000_000
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def texts_of(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, dealt out to all cores if there are too few splits for them."""
@@ -37,6 +42,21 @@ def map_texts(
     return map_batches(rows, run, schema)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Let the jobs within send Python no more than ``BATCH_BYTES`` and one row at a time.
+
+    By default a batch of texts grows to tens of megabytes. Every task holds several copies of it
+    outside the JVM's heap, where they count against the executor's small memory overhead.
+    """
+    before = spark.conf.get(_BATCH_SETTING)
+    spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_SETTING, before)
+
+
 def release_memory() -> None:
     """Hand freed memory back. A Python worker outlives its task, and would keep its peak."""
     pa.default_memory_pool().release_unused()

@@ -28,7 +28,7 @@ from tokenizers import Tokenizer
 from loadbay import storage
 from loadbay.errors import SetupError
 from loadbay.llm.elias_fano import EliasFano
-from loadbay.llm.tasks import cut_bytes, new_output, release_memory
+from loadbay.llm.tasks import cut_bytes, new_output, release_memory, small_batches
 from loadbay.llm.tokenizing import Encoder, encoder_for
 from loadbay.llm.words import slices
 from loadbay.operators.ordering import sort_evenly
@@ -74,7 +74,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     # There is one part per sort task, and so at most 200,000 to sum up.
     start = F.sum("n_ids").over(Window.orderBy("part_no")) - F.col("n_ids")
     parts = map_batches(ordered, write, _PART).withColumn("start", start)
-    parts.write.parquet(f"{folder}/manifest")
+    with small_batches(spark):
+        parts.write.parquet(f"{folder}/manifest")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from loadbay.errors import SetupError
 from loadbay.llm.selection import sample_ids, without_ids
-from loadbay.llm.tasks import map_texts, texts_of
+from loadbay.llm.tasks import map_texts, small_batches, texts_of
 from loadbay.llm.words import Words, octets, run_sums
 from loadbay.operators.distribute import in_few_tasks, spread_for_write
 from loadbay.storage import Scratch
@@ -93,7 +93,8 @@ class ToxicityModel:
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows, with all their columns, but for those whose id a toxic text has."""
-        return without_ids(docs, self.score(docs, threshold).where(F.col("predicted") == 1))
+        with small_batches(docs.sparkSession):
+            return without_ids(docs, self.score(docs, threshold).where(F.col("predicted") == 1))
 
 
 def train_toxicity(
@@ -131,7 +132,8 @@ def train_toxicity(
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), -np.inf)
 
     examples = spread_for_write(examples)
-    features = _telling_features(examples, n_toxic, n_unlabelled, n_features)
+    with small_batches(docs.sparkSession):
+        features = _telling_features(examples, n_toxic, n_unlabelled, n_features)
 
     def describe(texts: pa.RecordBatch) -> dict:
         found = _find_features(texts["text"], features)
@@ -142,7 +144,8 @@ def train_toxicity(
             "values": pa.ListArray.from_arrays(offsets, found.values.astype(np.float32)),
         }
 
-    described = map_texts(examples, describe, _EXAMPLE).toArrow().sort_by("doc_id")
+    with small_batches(docs.sparkSession):
+        described = map_texts(examples, describe, _EXAMPLE).toArrow().sort_by("doc_id")
     columns, values = (described[name].combine_chunks() for name in ("columns", "values"))
     arrays = columns.value_parent_indices(), columns.flatten(), values.flatten()
     roles = described["toxic"].to_numpy(), described["unlabelled"].to_numpy()
