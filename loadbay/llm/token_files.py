@@ -43,7 +43,7 @@ _HEADER = struct.Struct("<8sBIq")
 _PART = "part_no int, name string, n_docs bigint, n_ids bigint, first_doc_id bigint"
 _DOCUMENT = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 
-_TEXT_BYTES_PER_WRITE = 8 * 2**20
+_TEXT_BYTES_PER_WRITE = 2 * 2**20
 _DOCS_PER_READ = 1024
 
 

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from loadbay.llm.words import slices
 
 # Bounds the memory of one Python worker; forgotten words are simply encoded again.
-_REMEMBERED_BYTES = 48 * 2**20
+_REMEMBERED_BYTES = 24 * 2**20
 _BYTES_PER_CALL = 2**17
 _WORD_BYTES_PER_CALL = 2**12
 
