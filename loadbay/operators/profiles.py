@@ -1,16 +1,22 @@
 """Exact profiles of a table's columns."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, TimestampNTZType
 
 from loadbay.frames import column, small_frame, union_all
 from loadbay.functions.times import sub_millisecond_micros
-from loadbay.operators.joins import join_lookup
-from loadbay.storage import Scratch
+from loadbay.operators.distribute import (
+    ROWS_PER_LANE,
+    HotKeys,
+    merge_hot_copies,
+    spread_for_grouping,
+)
+from loadbay.storage import Scratch, rereadable
 
 # Texts that common CSV dialects use to mean null.
 NULL_LIKE_TEXTS = ["\\N", "NULL"]
@@ -87,31 +93,30 @@ def profile_keys(rows: DataFrame, max_columns: int = 3) -> DataFrame:
     counts its values, ``n_clashing_keys`` those of several rows, and ``largest_group`` the most
     rows that share one.
 
-    Only the clashes are searched for, and the number of keys follows from them. A value that is
-    alone in its column cannot clash, which keeps most rows out of most combinations' shuffle.
+    Only the clashes are searched for, and the number of keys follows from them. A combination is
+    led by its most varied column, and all with the same lead are counted after one shuffle by it.
+    More rows make more tasks, not larger ones.
     """
     names, scratch = rows.columns, Scratch(rows.sparkSession)
     candidates = [
         chosen for size in range(1, max_columns + 1) for chosen in combinations(names, size)
     ]
     distinct, n_rows, *n_values = scratch.keep_measured(
-        rows.distinct(), F.count("*"), *(F.approx_count_distinct(column(n), 0.1) for n in names)
+        _distinct(rows), F.count("*"), *(F.approx_count_distinct(column(n), 0.1) for n in names)
+    )
+    variety, led_by = dict(zip(names, n_values)), defaultdict(list)
+    for chosen in candidates:
+        led_by[max(chosen, key=variety.get)].append(chosen)
+    groups = union_all(
+        _group_sizes(distinct, lead, led, n_rows, variety[lead]) for lead, led in led_by.items()
     )
-    contenders = distinct
-    for name, n_distinct in zip(names, n_values):
-        if n_distinct > n_rows / 2:
-            repeated = distinct.groupBy(column(name)).agg(F.count("*").alias("_copies"))
-            repeated = scratch.sized(repeated.where(F.col("_copies") > 1))
-            unless_alone = F.when(F.col("_copies").isNotNull(), column(name))
-            marked = join_lookup(contenders, repeated, [name], keys_from=distinct)
-            contenders = marked.withColumn(name, unless_alone).drop("_copies")
 
     labels = [(_left_out(names, chosen), ",".join(chosen)) for chosen in candidates]
     n_keys = F.col("n_complete") - F.col("n_surplus")
     return (
         small_frame(rows.sparkSession, labels, "_left_out bigint, key_columns string")
         .join(_count_complete(distinct, candidates), "_left_out", "left")
-        .join(_count_clashes(contenders, candidates), "_left_out", "left")
+        .join(_count_clashes(groups), "_left_out", "left")
         .fillna(0)
         .select(
             "key_columns",
@@ -123,6 +128,12 @@ def profile_keys(rows: DataFrame, max_columns: int = 3) -> DataFrame:
     )
 
 
+def _distinct(rows: DataFrame) -> DataFrame:
+    rows = rereadable(rows)
+    thinned = merge_hot_copies(rows, "_copies").drop("_copies")
+    return spread_for_grouping(thinned, rows.columns, rows.count()).distinct()
+
+
 def _left_out(names: Sequence[str], chosen: Sequence[str]) -> int:
     """The ``grouping_id`` of a combination: one bit per column, set if it is left out."""
     return int("".join("0" if name in chosen else "1" for name in names), 2)
@@ -146,13 +157,52 @@ def _count_complete(rows: DataFrame, candidates: Sequence[Sequence[str]]) -> Dat
     )
 
 
-def _count_clashes(rows: DataFrame, candidates: Sequence[Sequence[str]]) -> DataFrame:
+def _group_sizes(
+    rows: DataFrame, lead: str, candidates: Sequence[Sequence[str]], n_rows: int, n_values: int
+) -> DataFrame:
+    """The ``_size`` of every complete value that may clash, for combinations that have ``lead``.
+
+    A value of ``lead``, of which there are about ``n_values``, is finished by one task. If it is
+    hot, it is counted in lanes instead, and a second shuffle adds their counts up.
+    """
+    names = rows.columns
+    others = [name for name in names if name != lead and any(name in c for c in candidates)]
+    keys = ["_left_out", lead, *others]
+
+    def count_values(dealt: DataFrame, *within: str) -> DataFrame:
+        each_candidate = F.explode(F.lit([_left_out(names, chosen) for chosen in candidates]))
+        values = dealt.withColumn("_left_out", each_candidate)
+        for name in others:
+            is_chosen = F.col("_left_out").bitwiseAND(2 ** names[::-1].index(name)) == 0
+            values = values.where(~is_chosen | column(name).isNotNull())
+            values = values.withColumn(name, F.when(is_chosen, column(name)))
+        return values.groupBy(*map(column, keys), *within).agg(F.count("*").alias("_size"))
+
+    present = rows.select(*map(column, [lead, *others])).where(column(lead).isNotNull())
+    hot = HotKeys.find(present, [lead])
+    n_sharing = min(n_rows, 2 * (n_rows - n_values))
+    n_groups = max(n_rows, n_sharing * len(candidates))
+    contenders = spread_for_grouping(present.where(~hot.is_hot()), [lead], n_groups)
+    if n_values > n_rows / 2:
+        # A value that is alone in its column cannot clash in any combination.
+        n_alike = F.count("*").over(Window.partitionBy(column(lead)))
+        contenders = contenders.withColumn("_alike", n_alike).where(F.col("_alike") > 1)
+    sizes = count_values(contenders).select("_left_out", "_size")
+    if not hot.lanes:
+        return sizes
+
+    n_hot_groups = sum(hot.lanes.values()) * ROWS_PER_LANE * len(candidates)
+    salted = present.where(hot.is_hot()).withColumn("_lane", hot.lane(present))
+    by_lane = count_values(spread_for_grouping(salted, [lead, "_lane"], n_hot_groups), "_lane")
+    merged = spread_for_grouping(by_lane, keys, n_hot_groups).groupBy(*map(column, keys))
+    return sizes.unionByName(merged.agg(F.sum("_size").alias("_size")).select(*sizes.columns))
+
+
+def _count_clashes(groups: DataFrame) -> DataFrame:
     """Per combination, its complete values that several rows share."""
-    sets, size = [list(map(column, chosen)) for chosen in candidates], F.col("_size")
+    size = F.col("_size")
     return (
-        rows.groupingSets(sets, *map(column, rows.columns))
-        .agg(F.grouping_id().alias("_left_out"), F.count("*").alias("_size"))
-        .where((_null_bits(rows.columns) == F.col("_left_out")) & (size > 1))
+        groups.where(size > 1)
         .groupBy("_left_out")
         .agg(
             F.count("*").alias("n_clashing_keys"),

@@ -87,6 +87,15 @@ def like_a_cluster(spark):
         yield
 
 
+@pytest.fixture
+def one_shuffle_partition(spark):
+    """The session is tuned for far less data than it gets."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 @pytest.fixture
 def tiny_splits(spark):
     """Files are read in splits of 4 KB. Small ones share a task, and Arrow batches cut across."""
