@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from collections.abc import Callable
 from datetime import datetime
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from loadbay.frames import small_frame
 from loadbay.plans.tables import LAYOUTS
+from loadbay.storage import new_id
 from loadbay.targets import Target
 
 
@@ -80,6 +82,21 @@ def rows_per_task(rows: DataFrame) -> list[int]:
     return [n for _, n in rows.groupBy(F.spark_partition_id()).count().collect()]
 
 
+def rows_scanned(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The rows that all the jobs of an action take from files and ranges."""
+    context, tag = spark.sparkContext, new_id()
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    inner = context._jsc.sc()
+    inner.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(inner.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def read_rows(data_dir: str, table: str, columns: str = "*") -> list[tuple]:
     """A table's rows as plain tuples, read without Spark."""
     return list(bag(run_sql(data_dir, f"SELECT {columns} FROM {table}")).elements())
