key_candidates: scan the distinct rows less often

Symptom: profile_keys read its stored distinct rows 14 times: five to sample hot values, one to count nulls, and eight to count keys.
Evidence: For a feed of 2,240,036 rows, key_candidates read 35,263,784 rows in 17 scans and 34 stages; a column of only 252 values took three scans and three shuffles for its counts.
Fix: One sample finds the hot values of every column, complete rows are counted while the distinct rows are written, and combinations with few values are grouped in the scan that reads them.
Effect: at 1 GB of input CPU 1365 -> 1451 s, shuffle 4.95 -> 4.91 GB, spill 0.00 -> 0.00 GB, read 5.01 -> 4.30 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 6994 -> 5363 s, shuffle 31.59 -> 31.54 GB, spill 0.00 -> 0.00 GB, read 39.12 -> 34.01 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1632 -> 1276 s, shuffle 4.86 -> 4.81 GB, spill 0.00 -> 0.00 GB, read 4.85 -> 4.15 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -72,6 +72,27 @@ class HotKeys:
         )
         return cls(key_hash, {key: min(lanes, _MAX_LANES) for key, lanes in busiest})
 
+    @classmethod
+    def find_each(cls, rows: DataFrame, names: Sequence[str]) -> dict[str, HotKeys]:
+        """The hot values of each of several columns, from one scan. Null is never among them."""
+        hashes = {name: F.xxhash64(column(name)) for name in names}
+        present = F.array(*(F.when(column(name).isNotNull(), hashes[name]) for name in names))
+        busiest = (
+            rows.sample(fraction=_SAMPLED_ROWS_PER_LANE / ROWS_PER_LANE, seed=0)
+            .select(F.posexplode(present).alias("at", "key"))
+            .dropna()
+            .groupBy("at", "key")
+            .agg(F.ceil(F.count("*") / _SAMPLED_ROWS_PER_LANE).alias("lanes"))
+            .where(F.col("lanes") > 1)
+            .orderBy(F.desc("lanes"))
+            .take(_MAX_HOT_KEYS * len(names))
+        )
+        found = {name: {} for name in names}
+        for at, key, lanes in busiest:
+            if len(found[names[at]]) < _MAX_HOT_KEYS:
+                found[names[at]][key] = min(lanes, _MAX_LANES)
+        return {name: cls(hashes[name], found[name]) for name in names}
+
     def is_hot(self) -> Column:
         return self.key_hash.isin(list(self.lanes))
 
@@ -91,6 +112,11 @@ class HotKeys:
         return F.explode(F.sequence(F.lit(0), self.n_lanes() - 1))
 
 
+def fits_one_task(n_groups: int) -> bool:
+    """Whether groups are so few that every task may hold them all, and no row need be dealt out."""
+    return n_groups <= GROUPS_PER_TASK
+
+
 def spread_for_grouping(rows: DataFrame, by: Sequence[str], n_groups: int) -> DataFrame:
     """Deal the rows out over as many tasks as about ``n_groups`` groups call for.
 

@@ -1,8 +1,9 @@
 """Exact profiles of a table's columns."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import combinations
+from math import prod
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from loadbay.functions.times import sub_millisecond_micros
 from loadbay.operators.distribute import (
     ROWS_PER_LANE,
     HotKeys,
+    fits_one_task,
     merge_hot_copies,
     spread_for_grouping,
 )
@@ -101,21 +103,27 @@ def profile_keys(rows: DataFrame, max_columns: int = 3) -> DataFrame:
     candidates = [
         chosen for size in range(1, max_columns + 1) for chosen in combinations(names, size)
     ]
-    distinct, n_rows, *n_values = scratch.keep_measured(
-        _distinct(rows), F.count("*"), *(F.approx_count_distinct(column(n), 0.1) for n in names)
+    distinct, n_rows, n_complete, *n_values = scratch.keep_measured(
+        _distinct(rows),
+        F.count("*"),
+        _count_complete(names, candidates),
+        *(F.approx_count_distinct(column(name), 0.1) for name in names),
     )
     variety, led_by = dict(zip(names, n_values)), defaultdict(list)
     for chosen in candidates:
         led_by[max(chosen, key=variety.get)].append(chosen)
+    hot = HotKeys.find_each(distinct, names)
+    # Each lead scans just its own columns. In a shared scan a task would buffer a row per lead.
     groups = union_all(
-        _group_sizes(distinct, lead, led, n_rows, variety[lead]) for lead, led in led_by.items()
+        _group_sizes(distinct, lead, led, n_rows, variety, hot[lead])
+        for lead, led in led_by.items()
     )
 
-    labels = [(_left_out(names, chosen), ",".join(chosen)) for chosen in candidates]
+    labels = [(_left_out(names, c), ",".join(c), n) for c, n in zip(candidates, n_complete)]
+    ddl = "_left_out bigint, key_columns string, n_complete bigint"
     n_keys = F.col("n_complete") - F.col("n_surplus")
     return (
-        small_frame(rows.sparkSession, labels, "_left_out bigint, key_columns string")
-        .join(_count_complete(distinct, candidates), "_left_out", "left")
+        small_frame(rows.sparkSession, labels, ddl)
         .join(_count_clashes(groups), "_left_out", "left")
         .fillna(0)
         .select(
@@ -144,26 +152,26 @@ def _null_bits(names: Sequence[str]) -> Column:
     return sum(column(name).isNull().cast("bigint") * 2**at for at, name in enumerate(names[::-1]))
 
 
-def _count_complete(rows: DataFrame, candidates: Sequence[Sequence[str]]) -> DataFrame:
-    """Per combination, the rows that have nulls only in the columns it leaves out."""
-    each_candidate = F.explode(F.lit([_left_out(rows.columns, chosen) for chosen in candidates]))
-    return (
-        rows.groupBy(_null_bits(rows.columns).alias("nulls"))
-        .count()
-        .withColumn("_left_out", each_candidate)
-        .where("nulls & _left_out = nulls")
-        .groupBy("_left_out")
-        .agg(F.sum("count").alias("n_complete"))
-    )
+def _count_complete(names: Sequence[str], candidates: Sequence[Sequence[str]]) -> Column:
+    """Aggregate: per combination, the rows that have nulls only in the columns it leaves out."""
+    nulls = _null_bits(names)
+    is_complete = (nulls.bitwiseAND(~_left_out(names, chosen)) == 0 for chosen in candidates)
+    return F.array(*(F.count(F.when(applies, True)) for applies in is_complete))
 
 
 def _group_sizes(
-    rows: DataFrame, lead: str, candidates: Sequence[Sequence[str]], n_rows: int, n_values: int
+    rows: DataFrame,
+    lead: str,
+    candidates: Sequence[Sequence[str]],
+    n_rows: int,
+    variety: Mapping[str, int],
+    hot: HotKeys,
 ) -> DataFrame:
     """The ``_size`` of every complete value that may clash, for combinations that have ``lead``.
 
-    A value of ``lead``, of which there are about ``n_values``, is finished by one task. If it is
-    hot, it is counted in lanes instead, and a second shuffle adds their counts up.
+    ``variety`` says about how many values each column has. Few are counted where they are read.
+    Otherwise a value of ``lead`` is finished by one task. If it is ``hot``, it is counted in lanes
+    instead, and a second shuffle adds their counts up.
     """
     names = rows.columns
     others = [name for name in names if name != lead and any(name in c for c in candidates)]
@@ -179,11 +187,13 @@ def _group_sizes(
         return values.groupBy(*map(column, keys), *within).agg(F.count("*").alias("_size"))
 
     present = rows.select(*map(column, [lead, *others])).where(column(lead).isNotNull())
-    hot = HotKeys.find(present, [lead])
-    n_sharing = min(n_rows, 2 * (n_rows - n_values))
+    if fits_one_task(sum(prod(variety[name] for name in chosen) for chosen in candidates)):
+        return count_values(present).select("_left_out", "_size")
+
+    n_sharing = min(n_rows, 2 * (n_rows - variety[lead]))
     n_groups = max(n_rows, n_sharing * len(candidates))
     contenders = spread_for_grouping(present.where(~hot.is_hot()), [lead], n_groups)
-    if n_values > n_rows / 2:
+    if variety[lead] > n_rows / 2:
         # A value that is alone in its column cannot clash in any combination.
         n_alike = F.count("*").over(Window.partitionBy(column(lead)))
         contenders = contenders.withColumn("_alike", n_alike).where(F.col("_alike") > 1)

@@ -4,12 +4,14 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from loadbay.frames import small_frame
 from loadbay.operators import distribute
+from loadbay.operators.distribute import HotKeys
 from loadbay.operators.profiles import profile_keys
 from loadbay.sizing import n_cores
-from tests.support import assert_same_rows, bag, numbers
+from tests.support import assert_same_rows, bag, numbers, rows_scanned
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster", "one_shuffle_partition")
 
@@ -51,3 +53,29 @@ def test_hot_shared_and_lone_values_are_counted_exactly(spark):
 def test_rows_without_values_have_no_keys(spark, n_rows):
     found = profile_keys(small_frame(spark, [(None, None)] * n_rows, "a int, b string"))
     assert_same_rows(found, [(name, n_rows, 0, 0, 0) for name in ("a", "b", "a,b")])
+
+
+def test_a_column_costs_one_scan_also_if_its_few_values_are_hot(spark):
+    n_rows = 150_000
+    rows = spark.range(n_rows).selectExpr("id", "id % 1000 AS lot", "id % 2 AS line")
+    # The source is sampled, counted and made distinct. That copy is sampled, and read per column.
+    assert rows_scanned(spark, lambda: profile_keys(rows).collect()) == (3 + 1 + 3) * n_rows
+
+
+def test_each_column_has_its_own_hot_values_and_null_is_none(spark):
+    rows = spark.range(200_000).selectExpr(
+        "IF(id % 2 = 0, -1, id) AS a", "IF(id % 2 = 0, null, -id) AS b", "id % 2 AS `line no.`"
+    )
+    hot = HotKeys.find_each(rows, rows.columns)
+    in_lanes = rows.select(*(F.count_if(hot[name].is_hot()) for name in rows.columns))
+    assert_same_rows(in_lanes, [(100_000, 0, 200_000)])
+
+
+@pytest.mark.parametrize("groups_per_task", [1, distribute.GROUPS_PER_TASK])
+def test_null_blank_and_repeated_rows_count_alike_among_few_and_many_values(
+    spark, monkeypatch, groups_per_task
+):
+    monkeypatch.setattr(distribute, "GROUPS_PER_TASK", groups_per_task)
+    rows = [("", 1), ("", 1), ("", 2), (" ", 1), ("", None), (None, 1), (None, None)]
+    found = profile_keys(small_frame(spark, rows, "a string, b int"))
+    assert_same_rows(found, [("a", 2, 2, 1, 3), ("b", 2, 2, 1, 3), ("a,b", 3, 3, 0, 1)])
