@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.frames import column, small_frame
 from loadbay.jobs.days import Rewrite
 from loadbay.jobs.load import LoadResult, exclusive, load
 from loadbay.operators.distribute import repeat_rows
@@ -37,16 +38,19 @@ def replace_by_key(
     added: DataFrame,
     keys: Sequence[str],
     *,
+    days_from: DataFrame | None = None,
     load_id: str | None = None,
 ) -> LoadResult:
     """Remove the rows whose keys are in ``outdated`` and add ``added``, in one step.
 
     A table stored by day has only the days of these two frames rewritten, so both must carry
     its day column. They are evaluated more than once and should be stored or cheap.
+    ``days_from`` names a smaller frame with the same days, which spares them one scan.
     """
     if not table.exists():
         return load(added, table, load_id=load_id)
-    part = Rewrite.around(table, outdated, added)
+    touched = [outdated, added] if days_from is None else [days_from]
+    part = Rewrite.around(table, *touched)
     staying = join_lookup(part.rows(), outdated.select(*keys), keys, "left_anti")
     return part.replace(staying.unionByName(added), load_id=load_id)
 
@@ -79,11 +83,22 @@ def upsert_products(
         .select(*PRODUCT_KEY, "latest.*")
         .select(*PRODUCT_COLUMNS)
     )
-    if target.day_column:
-        winners = with_create_date(winners)
     with Scratch(target.spark) as scratch:
-        winners = scratch.keep(winners)
-        return replace_by_key(target, winners, winners, PRODUCT_KEY, load_id=load_id)
+        if target.day_column:
+            winners, days = _keep_with_days(with_create_date(winners), target.day_column, scratch)
+        else:
+            winners, days = scratch.keep(winners), None
+        return replace_by_key(
+            target, winners, winners, PRODUCT_KEY, days_from=days, load_id=load_id
+        )
+
+
+def _keep_with_days(rows: DataFrame, day: str, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Store rows whose ``day`` is never null, and note their distinct days in the same pass."""
+    # As dates, the earliest days would be shifted by Java's calendar on their way to Python.
+    kept, numbers = scratch.keep_measured(rows, F.collect_set(F.unix_date(column(day))))
+    days = small_frame(scratch.spark, [(number,) for number in numbers], "number int")
+    return kept, days.select(F.date_from_unix_date("number").alias(day)).coalesce(1)
 
 
 @exclusive("target")
